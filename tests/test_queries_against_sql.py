@@ -1,0 +1,21 @@
+"""Every query that has a SQL statement of its result is held to it."""
+
+import sys
+
+import pytest
+
+from tests.support import assert_matches_sql
+from unspent.queries import catalog
+
+QUERIES = catalog()
+STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(spark, data_root, name):
+    data_dir = str(data_root / "sf0.001")
+    result = QUERIES[name](spark, data_dir)
+    if STATEMENTS[name]:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        result.collect()

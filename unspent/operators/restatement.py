@@ -1,0 +1,48 @@
+"""How rows that were posted late changed figures that had already been published."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unspent.functions.money import to_money
+from unspent.functions.months import month_date, month_start
+from unspent.ledgers import LIFETIME_MONTHS, Ledgers
+from unspent.operators.frames import union_all
+from unspent.operators.lifecycle import card_terms, horizon_month
+from unspent.operators.mart import MOVEMENT_MEASURES, accumulate, movements_between
+from unspent.sources.scratch import materialize
+
+
+def mart_restatement(ledgers: Ledgers, cutoff: str | None = None, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """Today's mart minus the mart as it stood at `cutoff`, for each row of the earlier one that differs.
+
+    `cutoff` is an ISO date or timestamp, by default the start of the month of the latest `posted_at`. Rows
+    without `posted_at` were there before it. Only cards with a late row are recomputed.
+    """
+    posted_at = F.col("posted_at")
+    late_from = F.lit(cutoff or _last_month_end(ledgers)).cast("timestamp_ntz")
+
+    def as_published(current: Ledgers) -> Ledgers:
+        return Ledgers(*(rows.where(posted_at.isNull() | (posted_at < late_from)) for rows in current))
+
+    late_cards = union_all(rows.where(posted_at >= late_from).select("card_id") for rows in ledgers)
+    affected = ledgers.of_cards(materialize(late_cards.distinct(), "late-cards"))
+    published = as_published(ledgers)
+    published_cohorts = card_terms(published.issuance).select("cohort").distinct()
+    return (
+        accumulate(movements_between(as_published(affected), affected, lifetime), horizon_month(published), lifetime)
+        .where(F.greatest(*(F.abs(name) for name in MOVEMENT_MEASURES)) > 0)
+        .join(published_cohorts, "cohort")
+        .select(
+            month_date("cohort").alias("cohort_month"),
+            month_date(F.col("cohort") + F.col("age")).alias("activity_month"),
+            F.col("cards").alias("cards_change"),
+            to_money("issued").alias("issued_change"),
+            to_money("flow").alias("flow_change"),
+            to_money("redeemed").alias("cumulative_change"),
+        )
+    )
+
+
+def _last_month_end(ledgers: Ledgers) -> str | None:
+    postings = union_all(rows.select("posted_at") for rows in ledgers)
+    return postings.agg(month_start(F.max("posted_at").cast("date")).cast("string")).first()[0]
