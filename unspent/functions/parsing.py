@@ -23,7 +23,7 @@ def is_number(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written as yyyy-MM-dd."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.when((F.octet_length(text) == len("yyyy-MM-dd")) & text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def parse_amount(text: Column, kind: DecimalType = AMOUNT) -> Column:

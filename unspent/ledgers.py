@@ -18,10 +18,6 @@ class Ledgers(NamedTuple):
     issuance: DataFrame
     redemptions: DataFrame
 
-    def of_cards(self, card_ids: DataFrame) -> "Ledgers":
-        """Both ledgers, narrowed to the cards named in the `card_id` column of `card_ids`."""
-        return Ledgers(*(ledger.join(card_ids, "card_id", "left_semi") for ledger in self))
-
 
 def expiry_age(lifetime: int) -> int:
     """The age, in calendar months since issue, at which a card with this lifetime expires."""

@@ -13,6 +13,8 @@ from unspent.sources.scratch import materialize
 # Signals are binned on a logarithmic scale with this many bins per doubling. The last bin is open-ended.
 BINS_PER_DOUBLING = 8
 BINS = 40 * BINS_PER_DOUBLING
+# One error often sets off several signals, so all but a card's strongest count only this much.
+FURTHER_SIGNAL_WEIGHT = 0.1
 # Scores are given in steps of one part in this many.
 SCORE_STEPS = 100
 
@@ -68,8 +70,8 @@ def anomaly_scores(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFra
     """Each used card's `anomaly_score`, its `anomaly_rank` from 1, the `main_signal` behind it and all signals.
 
     A signal's surprise is minus the logarithm of the share of cards that have as much of it or more, and the
-    score is the sum of the surprises. What is normal is thus learned from the ledgers, without thresholds or
-    labels (after Li et al., "ECOD", IEEE TKDE 2022). Cards with equal scores share a rank.
+    score is mostly the card's greatest surprise. What is normal is thus learned from the ledgers, without
+    thresholds or labels (after Li et al., "ECOD", IEEE TKDE 2022). Cards with equal scores share a rank.
     """
     cards = materialize(card_signals(ledgers, lifetime), "card-signals")
     signals = cards.columns[1:]
@@ -78,12 +80,14 @@ def anomaly_scores(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFra
     strongest = F.greatest(
         *(F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for surprise, name in zip(surprises, signals))
     )
-    scored = cards.withColumns({"step": F.rint(sum(surprises) * SCORE_STEPS).cast("int"), "strongest": strongest})
+    greatest = F.col("strongest.surprise")
+    score = greatest + FURTHER_SIGNAL_WEIGHT * (sum(surprises) - greatest)
+    scored = cards.withColumn("strongest", strongest).withColumn("step", F.rint(score * SCORE_STEPS).cast("int"))
     return scored.select(
         "card_id",
         (F.col("step") / SCORE_STEPS).alias("anomaly_score"),
         array_literal(_rank_by_step(scored))[F.col("step")].cast("long").alias("anomaly_rank"),
-        F.when(F.col("strongest.surprise") > 0, F.col("strongest.name")).alias("main_signal"),
+        F.when(greatest > 0, F.col("strongest.name")).alias("main_signal"),
         *signals,
     )
 
@@ -104,7 +108,7 @@ def _surprise_by_bin(cards: DataFrame, signals: list[str]) -> np.ndarray:
 def _rank_by_step(scored: DataFrame) -> np.ndarray:
     """The rank of every score, from a count of cards per score rather than from a sort of all cards.
 
-    No surprise exceeds the logarithm of the number of cards, so there are some 30,000 scores at the most.
+    No surprise exceeds the logarithm of the number of cards, so there are a few thousand scores at the most.
     """
     cards_at = dict(scored.groupBy("step").count().collect())
     counts = np.array([cards_at.get(step, 0) for step in range(max(cards_at, default=0) + 1)], dtype=float)

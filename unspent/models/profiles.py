@@ -1,112 +1,54 @@
 """Typical ways of spending a card, found by k-means on the monthly curves of expired cards."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unspent.functions.literals import array_literal
 from unspent.functions.money import clamp, only_if
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
 from unspent.operators.lifecycle import card_activity, monthly_flows
 from unspent.operators.portfolio import expired_cards
 from unspent.sources.scratch import materialize
 
-# The search starts from the customary grouping: by the age at which half the value was gone. These are the
-# last ages of all but two groups, which hold the cards that got there later and those that never did.
-HALF_SPENT_BY = (1, 3, 6, 11)
-CLUSTERS = len(HALF_SPENT_BY) + 2
-
 MAX_ITERATIONS = 100
-# The search ends once no more than this share of the cards would change cluster.
-SETTLED_SHARE = 0.01
-# Squared distances below this are rounding error.
-NEGLIGIBLE = 1e-12
-
+# The search ends once no center moves further than this. Next to no card changes cluster by then.
+TOLERANCE = 0.005
 
-def redemption_profiles(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
-    """Each expired card's `cluster`, and the `squared_distance` of its curve from the cluster's mean curve.
-
-    A curve is the share of the face value redeemed at each age. MLlib's k-means only starts at random.
-    Starting from the customary grouping instead makes the result repeatable and never worse than that
-    grouping. Each iteration is one aggregation that returns a row per cluster.
-    """
-    shares = [f"share_{age}" for age in range(lifetime)]
-    # Declaring the shares free of nulls halves the generated code, which keeps it small enough to be compiled.
-    curves = materialize(_curves(ledgers, shares), "curves").fillna(0.0)
 
-    cluster = _customary_group(shares)
-    means, _ = _cluster_means(curves, shares, cluster, cluster)
-    for _ in range(MAX_ITERATIONS if means else 0):
-        centers = _with_empty_cluster_refilled(curves, shares, cluster, means)
-        nearest = _nearest(shares, centers)
-        next_means, moved = _cluster_means(curves, shares, nearest, cluster)
-        if len(centers) == len(means) and moved <= SETTLED_SHARE:
-            break
-        cluster, means = nearest, next_means
-    return curves.withColumn("cluster", cluster).select(
-        "card_id", "cluster", _distance_to_mean(shares, means).alias("squared_distance")
-    )
-
-
-def _curves(ledgers: Ledgers, shares: list[str]) -> DataFrame:
-    lifetime = len(shares)
+def redemption_curves(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """For each expired card with a positive face value, its `curve`: the share redeemed at every age."""
     cards = expired_cards(ledgers, lifetime).where(F.col("issued_amount") > 0).select("card_id", "cohort", "face")
-    nets = (F.sum(only_if(F.col("age") <= age, "flow")).alias(name) for age, name in enumerate(shares))
+    age, flow, face = F.col("age"), F.col("flow"), F.col("face")
     return (
         card_activity(cards, monthly_flows(ledgers.redemptions), lifetime, keep_unused=True)
-        .groupBy("card_id", "face")
-        .agg(*nets)
-        .select("card_id", *((clamp(name, "face") / F.col("face")).alias(name) for name in shares))
-    )
-
-
-def _customary_group(shares: list[str]) -> Column:
-    half_spent_at = F.coalesce(*(F.when(F.col(name) >= 0.5, age) for age, name in enumerate(shares)))
-    group = sum((half_spent_at > age).cast("int") for age in HALF_SPENT_BY)
-    return F.coalesce(group, F.lit(CLUSTERS - 1))
-
-
-def _cluster_means(
-    curves: DataFrame, shares: list[str], cluster: Column, previous: Column
-) -> tuple[dict[int, np.ndarray], float]:
-    """The mean curve of each `cluster` that has cards, and the share of cards whose `previous` one differs."""
-    clusters = (
-        curves.withColumns({"cluster": cluster, "previous": previous})
-        .groupBy("cluster")
-        .agg(
-            F.array(*(F.avg(name) for name in shares)).alias("mean"),
-            F.count("*").alias("cards"),
-            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
-        )
-        .collect()
+        .groupBy("card_id", face)
+        .agg(F.array(*(F.sum(only_if(age <= reached, flow)) for reached in range(lifetime))).alias("nets"))
+        .select("card_id", F.transform("nets", lambda net: clamp(net, face) / face).alias("curve"))
     )
-    moved = sum(row.moved for row in clusters) / max(sum(row.cards for row in clusters), 1)
-    return {row.cluster: np.array(row.mean) for row in clusters}, moved
-
 
-def _with_empty_cluster_refilled(
-    curves: DataFrame, shares: list[str], cluster: Column, means: dict[int, np.ndarray]
-) -> dict[int, np.ndarray]:
-    """`means`, plus the worst-fitting curve as the center of one cluster that has no cards, if there is one."""
-    empty = sorted(set(range(CLUSTERS)) - set(means))
-    if not empty:
-        return means
-    fits = curves.withColumn("cluster", cluster).select(_distance_to_mean(shares, means).alias("distance"), *shares)
-    distance, *curve = fits.orderBy(F.desc("distance"), *shares).first()
-    return {**means, empty[0]: np.array(curve)} if distance > NEGLIGIBLE else means
-
-
-def _nearest(shares: list[str], centers: dict[int, np.ndarray]) -> Column:
-    """The nearest center's number. A curve's own length is the same for all centers, so it is left out."""
-    options = []
-    for number, center in centers.items():
-        terms = " + ".join(f"{name} * {-2 * value:.17e}" for name, value in zip(shares, center))
-        options.append(f"struct({center @ center:.17e} + {terms} AS distance, {number} AS cluster)")
-    return F.expr(f"array_min(array({', '.join(options)})).cluster")
 
+def redemption_profiles(
+    ledgers: Ledgers, clusters: int = 6, seed: int = 0, lifetime: int = LIFETIME_MONTHS
+) -> DataFrame:
+    """Each expired card's `cluster`, and the `squared_distance` of its curve from the cluster's mean curve.
 
-def _distance_to_mean(shares: list[str], means: dict[int, np.ndarray]) -> Column:
-    distance = F.lit(None).cast("double")
-    for number, mean in means.items():
-        terms = " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(shares, mean))
-        distance = F.when(F.col("cluster") == number, F.expr(terms)).otherwise(distance)
-    return distance
+    The clusters' numbers mean nothing. There are fewer than `clusters` if there are fewer distinct curves.
+    """
+    curves = materialize(redemption_curves(ledgers, lifetime), "curves").withColumn("features", array_to_vector("curve"))
+    if curves.isEmpty():
+        assigned = curves.withColumn("cluster", F.lit(0))
+    else:
+        search = KMeans(k=clusters, seed=seed, initSteps=3, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        assigned = search.fit(curves).transform(curves).withColumnRenamed("prediction", "cluster")
+
+    # The model's centers are the means of its last assignment but one.
+    means = np.zeros((clusters, lifetime))
+    for cluster, mean in assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect():
+        means[cluster] = mean.toArray()
+    gaps = F.zip_with("curve", array_literal(means)[F.col("cluster")], lambda share, mean: share - mean)
+    squared_distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+    return assigned.select("card_id", "cluster", squared_distance.alias("squared_distance"))

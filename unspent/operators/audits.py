@@ -107,7 +107,7 @@ def refund_matching(redemptions: DataFrame) -> DataFrame:
     amount, date = F.col("redemption_amount"), F.col("redemption_date")
     transactions = redemptions.select(*REDEMPTION.columns).where(amount != 0).withColumn("is_refund", amount < 0)
     is_refund = F.col("is_refund")
-    blocks = CardBlocks(transactions, [date, is_refund, F.col("redemption_id")])
+    blocks = CardBlocks(transactions, ["redemption_date", "is_refund", "redemption_id"])
     payment = F.when(~is_refund, F.struct(date.alias("date"), F.col("redemption_id").alias("id"), amount.alias("amount")))
     return (
         blocks.accumulate(blocks.rows, payment=running_max(payment))

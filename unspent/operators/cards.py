@@ -52,7 +52,7 @@ def card_statements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
     """Each active card's transactions, numbered by date and then id, with the balance after each."""
     cards = card_terms(ledgers.issuance).select("card_id", "cohort", "face")
     transactions = ledgers.redemptions.select(*REDEMPTION.columns)
-    blocks = CardBlocks(transactions, [F.col("redemption_date"), F.col("redemption_id")])
+    blocks = CardBlocks(transactions, ["redemption_date", "redemption_id"])
     lines = blocks.accumulate(
         blocks.with_cards(cards).where(is_within_life(lifetime)),
         line_no=running_sum(F.lit(1)),

@@ -16,21 +16,15 @@ def active_card_count(issuance: DataFrame) -> DataFrame:
     return active_cards(issuance).agg(F.count("*").alias("active_cards"))
 
 
-def kpi_summary(mart: DataFrame, issuance: DataFrame) -> DataFrame:
+def kpi_summary(mart: DataFrame) -> DataFrame:
     """The five headline figures in one row. `breakage_rate` is an unrounded percentage."""
-    return (
-        cohort_totals(mart)
-        .agg(
-            sum_or_zero("cohort_issued_amount").cast(TOTAL).alias("total_issued"),
-            sum_or_zero("cumulative_redeemed_amount").cast(TOTAL).alias("total_redeemed"),
-            sum_or_zero("breakage_amount").cast(TOTAL).alias("total_breakage"),
-        )
-        .withColumns(
-            {
-                "breakage_rate": ratio(F.col("total_breakage") * 100, "total_issued"),
-                "active_cards": active_card_count(issuance).scalar(),
-            }
-        )
+    issued, breakage = sum_or_zero("cohort_issued_amount"), sum_or_zero("breakage_amount")
+    return cohort_totals(mart).agg(
+        issued.cast(TOTAL).alias("total_issued"),
+        sum_or_zero("cumulative_redeemed_amount").cast(TOTAL).alias("total_redeemed"),
+        breakage.cast(TOTAL).alias("total_breakage"),
+        ratio(breakage * 100, issued).alias("breakage_rate"),
+        sum_or_zero("cards").alias("active_cards"),
     )
 
 

@@ -37,7 +37,14 @@ def cohort_mart(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[
 
 def cohort_movements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = ()) -> DataFrame:
     """What each `cohort` gains at each `age`: `cards`, and cents `issued`, of net `flow` and `redeemed`."""
-    cards = card_terms(ledgers.issuance)
+    return card_movements(card_terms(ledgers.issuance), monthly_flows(ledgers.redemptions), lifetime, by)
+
+
+def card_movements(cards: DataFrame, flows: DataFrame, lifetime: int, by: Sequence[str] = ()) -> DataFrame:
+    """The cohort movements of some `card_terms` under their `monthly_flows`.
+
+    A card's month may be split over several rows of `flows`: their gains add up to the month's in any order.
+    """
     nothing = F.lit(0).cast("long")
     at_issue = cards.groupBy(*by, "cohort").agg(
         F.lit(0).alias("age"),
@@ -49,7 +56,7 @@ def cohort_movements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequ
     )
     gain = clamp("net", "face") - clamp(F.col("net") - F.col("flow"), "face")
     in_use = (
-        card_activity(cards, monthly_flows(ledgers.redemptions), lifetime)
+        card_activity(cards, flows, lifetime)
         .withColumn("net", running_net())
         .groupBy(*by, "cohort", "age")
         .agg(
@@ -62,12 +69,6 @@ def cohort_movements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequ
     return at_issue.unionByName(in_use)
 
 
-def movements_between(before: Ledgers, after: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
-    """The movements that turn the mart of `before` into the mart of `after`."""
-    undone = cohort_movements(before, lifetime).withColumns({name: -F.col(name) for name in MOVEMENT_MEASURES})
-    return cohort_movements(after, lifetime).unionByName(undone)
-
-
 def movements_of_mart(mart: DataFrame) -> DataFrame:
     """The movements that a mart adds up, recovered from its rows alone."""
     is_opening = F.col(AGE) == 0
@@ -120,15 +121,3 @@ def mart_from_movements(
             to_money(only_if(is_expired, balance), COHORT_AMOUNT).alias("breakage_amount"),
         )
     )
-
-
-def corrected_mart(
-    mart: DataFrame, before: Ledgers, after: Ledgers, horizon: Column, lifetime: int = LIFETIME_MONTHS
-) -> DataFrame:
-    """`mart` once some cards have changed, extended or cut back to `horizon`.
-
-    `before` and `after` hold all rows of those cards and of no others. The remaining cards are not read:
-    their share of each figure is carried over from `mart`.
-    """
-    movements = movements_of_mart(mart).unionByName(movements_between(before, after, lifetime))
-    return mart_from_movements(movements, horizon, lifetime)

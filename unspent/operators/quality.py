@@ -7,8 +7,8 @@ judged exactly as delivered: nothing is trimmed or case-folded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.parsing import is_missing, is_number, parse_amount, parse_date
-from unspent.operators.skew import lookup
+from unspent.functions.parsing import is_missing, is_number, typed_columns
+from unspent.operators.skew import hot_keys, lookup
 from unspent.schemas import LedgerSpec
 
 
@@ -20,7 +20,8 @@ def null_violations(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
 
 def type_violations(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One row for each value that is `too_long`, a `bad_date`, `not_a_number` or an `overflow`."""
-    return _findings(feed, spec, {name: _unfit_value(name, spec) for name in spec.columns})
+    problems = {name: _unfit_value(name, parsed, spec) for name, parsed in zip(spec.columns, typed_columns(spec))}
+    return _findings(feed, spec, problems)
 
 
 def duplicate_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -43,28 +44,36 @@ def orphan_redemptions(redemptions: DataFrame, issuance: DataFrame) -> DataFrame
 
 
 def review(feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None) -> DataFrame:
-    """The feed with `reasons`: everything that bars a row from the ledger, or null for a sound row.
+    """The feed with the struct `parsed`, its typed values, and with `reasons` that bar it from the ledger.
 
-    All rows of a repeated key are barred, since nothing says which is right. With `cards`, which holds each
-    `card_id` once, so are rows that name any other card.
+    `reasons` is null for a sound row. All rows of a repeated key are barred, since nothing says which is right.
+    With `cards`, which holds each `card_id` once, so are rows that name any other card.
     """
     repeated = _repeated_keys(feed, spec).withColumn("key_problem", F.lit("duplicate"))
     rows = lookup(feed, repeated, spec.key, "left")
-    problems = [(name, F.coalesce(_missing_value(name), _unfit_value(name, spec))) for name in spec.columns]
-    return with_reasons(rows, [*problems, (spec.key, F.col("key_problem"))], cards).drop("key_problem")
+    problems = [
+        (name, F.coalesce(_missing_value(name), _unfit_value(name, F.col("parsed")[name], spec)))
+        for name in spec.columns
+    ]
+    problems.append((spec.key, F.col("key_problem")))
+    if cards is not None:
+        rows = with_card_problem(rows, cards, hot_keys(feed, "card_id"))
+        problems.append(("card_id", F.col("card_problem")))
+    rows = rows.withColumn("parsed", F.struct(*typed_columns(spec)))
+    return with_reasons(rows, problems).select(*feed.columns, "parsed", "reasons")
 
 
-def with_reasons(rows: DataFrame, problems: list[tuple[str, Column]], cards: DataFrame | None = None) -> DataFrame:
-    """Add `reasons`, such as `currency: too_long; status: missing`, from pairs of a column and its problem.
+def with_card_problem(rows: DataFrame, cards: DataFrame, hot_cards: list[str] | None = None) -> DataFrame:
+    """Add `card_problem`, which is `unknown_card` for a row that names a card other than `cards`."""
+    joined = lookup(rows, cards.select("card_id", F.lit(True).alias("is_known")), "card_id", "left", hot_cards)
+    is_unknown = F.col("is_known").isNull() & F.col("card_id").isNotNull()
+    return joined.withColumn("card_problem", F.when(is_unknown, "unknown_card")).drop("is_known")
 
-    With `cards`, a `card_id` that is not among them is a further problem.
-    """
-    if cards is not None:
-        rows = lookup(rows, cards.select("card_id", F.lit(True).alias("is_known")), "card_id", "left")
-        is_unknown = F.col("is_known").isNull() & F.col("card_id").isNotNull()
-        problems = [*problems, ("card_id", F.when(is_unknown, "unknown_card"))]
+
+def with_reasons(rows: DataFrame, problems: list[tuple[str, Column]]) -> DataFrame:
+    """Add `reasons`, such as `currency: too_long; status: missing`, from pairs of a column and its problem."""
     listed = F.concat_ws("; ", *(F.concat(F.lit(f"{name}: "), problem) for name, problem in problems))
-    return rows.withColumn("reasons", listed).withColumn("reasons", F.nullif("reasons", F.lit(""))).drop("is_known")
+    return rows.withColumn("reasons", listed).withColumn("reasons", F.nullif("reasons", F.lit("")))
 
 
 def _repeated_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -76,12 +85,12 @@ def _missing_value(name: str) -> Column:
     return F.when(is_missing(F.col(name)), "missing")
 
 
-def _unfit_value(name: str, spec: LedgerSpec) -> Column:
+def _unfit_value(name: str, parsed: Column, spec: LedgerSpec) -> Column:
     text = F.col(name)
     if name == spec.date:
-        problem = F.when(parse_date(text).isNull(), "bad_date")
+        problem = F.when(parsed.isNull(), "bad_date")
     elif name == spec.amount:
-        problem = F.when(parse_amount(text).isNull(), F.when(is_number(text), "overflow").otherwise("not_a_number"))
+        problem = F.when(parsed.isNull(), F.when(is_number(text), "overflow").otherwise("not_a_number"))
     else:
         problem = F.when(F.length(text) > spec.max_lengths[name], "too_long")
     return F.when(~is_missing(text), problem)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from unspent.operators.skew import pieces
 
-MIN_BLOCK_ROWS = 2_000
-# The bound on everything that is broadcast here: there are never more cuts than this.
-MAX_CUTS = 2**17 - 1
+MIN_BLOCK_ROWS = 1_000
+# The bound on everything that is broadcast here: there are never more than twice this many cuts.
+MAX_BLOCKS = 65_536
 
 
 class Running(NamedTuple):
@@ -27,7 +27,7 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda earlier, own: F.coalesce(earlier, F.lit(0)) + own)
+    return Running(value, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
 
 
 def running_max(value: Column) -> Running:
@@ -35,76 +35,68 @@ def running_max(value: Column) -> Running:
 
 
 class CardBlocks:
-    """`transactions` cut into blocks along `order`, which must tell the rows of one card apart.
+    """`transactions` cut into blocks along the columns in `order`, which must tell one card's rows apart.
 
     `rows` is `transactions` with each row's `block`. It may be filtered and joined before `accumulate`.
     """
 
-    def __init__(self, transactions: DataFrame, order: list[Column], min_block_rows: int = MIN_BLOCK_ROWS):
+    def __init__(self, transactions: DataFrame, order: list[str], min_block_rows: int = MIN_BLOCK_ROWS):
+        blocks = min(pieces(transactions), MAX_BLOCKS)
         self._order = order
-        position = F.struct(*(column.alias(f"part{index}") for index, column in enumerate(order)))
-        self._cuts = F.broadcast(_choose_cuts(transactions, position, min_block_rows))
-        block = F.when(F.col("cuts").isNull(), 0).otherwise(_count_up_to(F.col("cuts"), position) + 1)
-        self.rows = transactions.join(self._cuts, "card_id", "left").withColumn("block", block).drop("cuts")
+        self._max_cuts = 2 * blocks - 1
+        positioned = transactions.withColumn("position", F.struct(*order))
+        self._cuts = F.broadcast(self._choose_cuts(positioned, blocks, min_block_rows))
+        self.rows = self._assign_blocks(positioned).drop("position")
 
     def with_cards(self, cards: DataFrame) -> DataFrame:
         """`rows` joined to `cards` block by block, in the one shuffle that `accumulate` needs anyway."""
-        is_whole = F.col("cuts").isNull()
-        blocks = F.when(is_whole, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.size("cuts") + 1))
+        cuts = F.col("cuts")
+        blocks = F.when(cuts.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.size(cuts) + 1))
         per_block = cards.join(self._cuts, "card_id", "left").withColumn("block", F.explode(blocks)).drop("cuts")
-        return self.rows.join(per_block, ["card_id", "block"])
-
-    def accumulate(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """`rows` with each of `columns` aggregated over the card's rows up to and including this one."""
-        in_block = (
-            Window.partitionBy("card_id", "block")
-            .orderBy(*self._order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        return per_block.join(self.rows, ["card_id", "block"])
+
+    def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
+        """`rows` with each of `totals` aggregated over the card's rows up to and including this one."""
+        in_block = Window.partitionBy("card_id", "block").orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
         earlier_blocks = Window.partitionBy("card_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
+        carried = (total.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, total in totals.items())
+        block_starts = (
             rows.where(F.col("block") > 0)
             .groupBy("card_id", "block")
-            .agg(*(column.aggregate(column.value).alias(name) for name, column in columns.items()))
-            .select(
-                "card_id",
-                "block",
-                F.struct(
-                    *(column.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, column in columns.items())
-                ).alias("carried"),
-            )
+            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+            .select("card_id", "block", F.struct(*carried).alias("carried"))
         )
         return (
-            rows.withColumns({name: column.aggregate(column.value).over(in_block) for name, column in columns.items()})
-            .join(F.broadcast(carried), ["card_id", "block"], "left")
-            .withColumns({name: column.combine(F.col("carried")[name], F.col(name)) for name, column in columns.items()})
+            rows.withColumns({name: total.aggregate(total.value).over(in_block) for name, total in totals.items()})
+            .join(F.broadcast(block_starts), ["card_id", "block"], "left")
+            .withColumns({name: total.combine(F.col("carried")[name], F.col(name)) for name, total in totals.items()})
             .drop("carried", "block")
         )
 
+    def _choose_cuts(self, rows: DataFrame, blocks: int, min_block_rows: int) -> DataFrame:
+        """The sorted positions at which to cut each card that is large enough to draw several.
 
-def _choose_cuts(transactions: DataFrame, position: Column, min_block_rows: int) -> DataFrame:
-    """The sorted positions at which to cut each card that is large enough to draw several.
+        Rows are drawn by their hash, so every evaluation and every retry finds the same cuts. The cuts decide
+        only where the work is done: any choice of them gives the same totals.
+        """
+        block_rows = rows.agg(F.greatest(F.floor(F.count("*") / blocks), F.lit(min_block_rows))).scalar()
+        return (
+            rows.select("card_id", "position", F.xxhash64("card_id", *self._order).alias("draw"))
+            .where(F.pmod("draw", block_rows) == 0)
+            .orderBy("draw", "card_id", "position")
+            .limit(self._max_cuts)
+            .groupBy("card_id")
+            .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
+            .where(F.size("cuts") > 1)
+        )
 
-    Rows are drawn by their hash, so every evaluation and every retry finds the same cuts.
-    """
-    blocks = min(pieces(transactions), MAX_CUTS // 2)
-    block_rows = transactions.agg(F.greatest(F.floor(F.count("*") / blocks), F.lit(min_block_rows))).scalar()
-    return (
-        transactions.select("card_id", position.alias("position"), F.xxhash64("card_id", position).alias("draw"))
-        .where(F.pmod("draw", block_rows) == 0)
-        .orderBy("draw", "card_id", "position")
-        .limit(2 * blocks)
-        .groupBy("card_id")
-        .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
-        .where(F.size("cuts") > 1)
-    )
-
-
-def _count_up_to(cuts: Column, position: Column) -> Column:
-    """How many of the sorted `cuts` lie at or before `position`, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count),
-    )
+    def _assign_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number the blocks of a card with cuts from 1, by a binary search for each row's position."""
+        cuts, block = F.col("cuts"), F.col("block")
+        rows = rows.join(self._cuts, "card_id", "left").withColumn("block", cuts.isNotNull().cast("int"))
+        # Unrolled, because a higher-order function would leave generated code and copy the cuts for every row.
+        for power in reversed(range(self._max_cuts.bit_length())):
+            is_past_cut = F.get(cuts, block + (2**power - 2)) <= F.col("position")
+            rows = rows.withColumn("block", F.when(is_past_cut, block + 2**power).otherwise(block))
+        # A filter on a generated column is not pushed down, where it would expand the steps exponentially.
+        return rows.withColumn("block", F.explode(F.array(block))).drop("cuts")

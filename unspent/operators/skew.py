@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 500
 
 def pieces(rows: DataFrame) -> int:
     """How many ways to split hot rows: enough per shuffle partition for chance collisions to even out."""
-    return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 32 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, limit: int) -> list:
@@ -25,17 +25,21 @@ def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, l
     return [row[key] for row in counts.orderBy(F.desc("count"), key).take(limit)]
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` that have enough rows to hold up the task that gets them."""
+    return most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS)
+
+
+def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
     """Join `rows` to `details`, which holds each `key` once. `how` is `inner` or one of the left joins.
 
-    The rows of a hot key are spread over many tasks, and its details are repeated for each. The sample
-    that finds such keys decides only where rows are joined, never which.
+    The rows of a hot key are spread over many tasks, and its details are repeated for each. Which keys count
+    as hot decides only where rows are joined, never which. Pass `hot` if `rows` is costly to sample.
     """
-    hot_keys = most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key) if hot is None else hot)
     salts = pieces(rows)
-    # The input partition spreads even exact copies, and unlike a random number it survives a task's retry.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # The input partition tells exact copies apart. Unlike a random number, it is the same when a task is retried.
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     joined = rows.withColumn("salt", salt).join(details.withColumn("salt", every_salt), [key, "salt"], how)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) + 1 :])

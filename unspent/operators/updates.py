@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.operators.frames import matching
-from unspent.operators.quality import with_reasons
+from unspent.operators.quality import with_card_problem, with_reasons
 from unspent.schemas import LedgerSpec
 
 # Of two messages for one key, the one that is greater in these columns is the later.
@@ -15,7 +15,10 @@ def review_updates(updates: DataFrame, spec: LedgerSpec, cards: DataFrame | None
     """The messages with `reasons` to reject them: a null in any column, or a card that is not among `cards`."""
     columns = spec.update_schema.fieldNames()
     problems = [(name, F.when(F.col(name).isNull(), "missing")) for name in columns]
-    return with_reasons(updates.select(*columns), problems, None if cards is None else matching(cards, updates))
+    if cards is not None:
+        updates = with_card_problem(updates, matching(cards, updates))
+        problems.append(("card_id", F.col("card_problem")))
+    return with_reasons(updates, problems).select(*columns, "reasons")
 
 
 def latest_updates(updates: DataFrame, key: str) -> DataFrame:

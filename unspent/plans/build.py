@@ -5,9 +5,8 @@ import re
 from pyspark.sql import DataFrame
 
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
-from unspent.operators.frames import union_all
-from unspent.operators.lifecycle import horizon_month
-from unspent.operators.mart import cohort_mart, corrected_mart
+from unspent.operators.corrections import LedgerChanges, corrected_mart
+from unspent.operators.mart import cohort_mart
 from unspent.sources.scratch import materialize
 from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
@@ -55,11 +54,10 @@ def _correct_stored_mart(warehouse: Warehouse, label: str, now: Ledgers, lifetim
         return None
 
     then = _ledgers_as_of(warehouse, versions)
-    # A corrected transaction may have moved to another card, which changes the card it left as well.
+    # A corrected transaction may have moved to another card or month, so its old row is taken back.
     old_redemptions = then.redemptions.join(new_redemptions, "redemption_id", "left_semi")
-    changed = union_all(rows.select("card_id") for rows in (new_cards, new_redemptions, old_redemptions))
-    cards = materialize(changed.distinct(), "changed-cards")
-    return corrected_mart(warehouse.mart.read(), then.of_cards(cards), now.of_cards(cards), horizon_month(now), lifetime)
+    changes = LedgerChanges(new_cards, new_redemptions, materialize(old_redemptions, "replaced-rows"))
+    return corrected_mart(warehouse.mart.read(), then, changes, now, lifetime)
 
 
 def _ledgers_as_of(warehouse: Warehouse, versions: list[int]) -> Ledgers:

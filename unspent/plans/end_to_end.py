@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.plans.build import refresh_mart
-from unspent.plans.export import export_mart, write_dashboard, write_reports
+from unspent.plans.export import publish_outputs
 from unspent.plans.load import ledger_csv_path, load_ledgers
 from unspent.schemas import LEDGER_SPECS
 from unspent.sources.csv_files import write_csv_folder
@@ -32,7 +32,5 @@ def feeds_to_reports(
     VersionedFolder(spark, f"{output_dir}/refused_deliveries").publish(lambda path: write_csv_folder(refused, path))
 
     mart = refresh_mart(warehouse, lifetime)
-    export_mart(mart, output_dir)
-    write_reports(mart, f"{output_dir}/reports")
-    write_dashboard(mart, warehouse.issuance.read(), f"{output_dir}/dashboard")
+    publish_outputs(warehouse, output_dir)
     return mart

@@ -8,10 +8,12 @@ from unspent.functions.months import month_label
 from unspent.ledgers import Ledgers
 from unspent.operators import dashboard, reports
 from unspent.operators.ordering import ascending
+from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART
 from unspent.sources.csv_files import read_csv_table, write_csv_file, write_csv_folder
 from unspent.sources.scratch import checkpoint
 from unspent.sources.versions import VersionedFolder
+from unspent.sources.warehouse import Warehouse
 
 
 def export_mart(mart: DataFrame, output_dir: str) -> str:
@@ -27,12 +29,13 @@ def export_ledgers(ledgers: Ledgers, output_dir: str) -> str:
     The pair replaces the previous export in one step, so a loader that is pointed at `output_dir` never
     finds the cards of one export beside the transactions of another.
     """
+    spark = ledgers.issuance.sparkSession
+    exports = [rows.select(*spec.columns) for rows, spec in zip(ledgers, LEDGER_SPECS)]
 
     def write(folder: str) -> None:
-        for rows, spec in zip(ledgers, LEDGER_SPECS):
-            write_csv_folder(rows.select(*spec.columns), f"{folder}/{spec.name}")
+        map_concurrently(spark, write_csv_folder, exports, (f"{folder}/{spec.name}" for spec in LEDGER_SPECS))
 
-    return VersionedFolder(ledgers.issuance.sparkSession, output_dir).publish(write).path
+    return VersionedFolder(spark, output_dir).publish(write).path
 
 
 def write_reports(mart: DataFrame, output_dir: str) -> None:
@@ -44,30 +47,37 @@ def write_reports(mart: DataFrame, output_dir: str) -> None:
         "slowest_cohorts": reports.slowest_cohorts(mart),
         "redemption_velocity": reports.redemption_velocity(mart),
     }
-    _write_files(standing, output_dir)
+    _write_files(mart.sparkSession, standing, output_dir)
 
 
 def write_dashboard(mart: DataFrame, issuance: DataFrame, output_dir: str) -> DataFrame:
     """Write the dashboard's four datasets, one CSV file each, and return its headline tiles."""
-    kpis = checkpoint(dashboard.kpi_summary(mart, issuance))
+    kpis = dashboard.kpi_summary(mart)
     datasets = {
         "kpi_summary": kpis,
         "cohort_triangle": dashboard.cohort_triangle(mart).withColumn("cohort_month", month_label("cohort_month")),
         "breakage_trend": dashboard.breakage_trend(mart),
         "currency_breakdown": dashboard.currency_breakdown(issuance),
     }
-    _write_files(datasets, output_dir)
+    _write_files(mart.sparkSession, datasets, output_dir)
     return dashboard.kpi_tiles(kpis)
 
 
+def publish_outputs(warehouse: Warehouse, output_dir: str) -> None:
+    """Write the stored mart's export, and its `reports/` and `dashboard/` beside it."""
+    mart = warehouse.mart.read()
+    export_mart(mart, output_dir)
+    write_reports(mart, f"{output_dir}/reports")
+    write_dashboard(mart, warehouse.issuance.read(), f"{output_dir}/dashboard")
+
+
 def refresh_dashboard(
     spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir: str, multiline: bool = True
 ) -> DataFrame:
     """`write_dashboard` for a team that has the CSV exports but no access to the warehouse."""
-    mart = read_csv_table(spark, mart_csv, MART)
+    mart = checkpoint(read_csv_table(spark, mart_csv, MART))
     return write_dashboard(mart, read_csv_table(spark, issuance_csv, ISSUANCE, multiline), output_dir)
 
 
-def _write_files(datasets: Mapping[str, DataFrame], output_dir: str) -> None:
-    for name, dataset in datasets.items():
-        write_csv_file(dataset, f"{output_dir}/{name}.csv")
+def _write_files(spark: SparkSession, datasets: Mapping[str, DataFrame], output_dir: str) -> None:
+    map_concurrently(spark, write_csv_file, datasets.values(), (f"{output_dir}/{name}.csv" for name in datasets))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.functions.money import only_if, to_cents, to_money
-from unspent.functions.parsing import typed_columns
 from unspent.ledgers import Ledgers
 from unspent.operators.quality import review
 from unspent.operators.skew import lookup
+from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, REDEMPTION, LedgerSpec
 from unspent.sources.csv_files import read_csv_feed
 from unspent.sources.filesystem import SharedPath
@@ -32,8 +32,11 @@ def ledger_csv_path(spark: SparkSession, folder: str, spec: LedgerSpec) -> str:
 
 def read_csv_feeds(spark: SparkSession, input_dir: str, multiline: bool = True) -> Ledgers:
     """Both ledgers' CSV files as feeds. They are parsed once, so that what is checked is what gets stored."""
-    feeds = (read_csv_feed(spark, ledger_csv_path(spark, input_dir, spec), spec, multiline) for spec in LEDGER_SPECS)
-    return Ledgers(*(materialize(feed, "feed") for feed in feeds))
+
+    def parse(spec: LedgerSpec) -> DataFrame:
+        return materialize(read_csv_feed(spark, ledger_csv_path(spark, input_dir, spec), spec, multiline), "feed")
+
+    return Ledgers(*map_concurrently(spark, parse, LEDGER_SPECS))
 
 
 def load_ledgers(input_dir: str, warehouse: Warehouse, multiline: bool = True, label: str = "") -> DataFrame:
@@ -71,11 +74,12 @@ def load_sound_rows(
     feed: DataFrame, spec: LedgerSpec, warehouse: Warehouse, cards: DataFrame | None = None
 ) -> DataFrame:
     """Replace one ledger by its feed's sound rows and its quarantine by the rest. Returns the stored ledger."""
-    reviewed = materialize(review(feed, spec, cards), "reviewed")
     is_sound = F.col("reasons").isNull()
-    warehouse.feed_quarantine(spec).replace(reviewed.where(~is_sound))
+    set_aside = F.when(~is_sound, F.struct(*feed.columns)).alias("set_aside")
+    reviewed = materialize(review(feed, spec, cards).select("parsed", "reasons", set_aside), "reviewed")
+    warehouse.feed_quarantine(spec).replace(reviewed.where(~is_sound).select("set_aside.*", "reasons"))
     ledger = warehouse.ledger(spec)
-    ledger.replace(reviewed.where(is_sound).select(*typed_columns(spec)))
+    ledger.replace(reviewed.where(is_sound).select("parsed.*"))
     return ledger.read()
 
 
@@ -84,7 +88,7 @@ def _accepted_deliveries(
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of the deliveries without a bad row, and the report on all deliveries."""
     is_bad = F.col("reasons").isNotNull().alias("is_bad")
-    reviewed = materialize(review(feed, spec, cards).select("delivery_id", is_bad, *typed_columns(spec)), "reviewed")
+    reviewed = materialize(review(feed, spec, cards).select("delivery_id", is_bad, "parsed.*"), "reviewed")
     is_accepted = F.col("rows_bad") == 0
     deliveries = reviewed.groupBy("delivery_id").agg(
         F.count("*").alias("rows_read"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.operators import restatement
+from unspent.operators import corrections
 from unspent.plans.build import refresh_mart
 from unspent.plans.load import store_ledgers
 from unspent.plans.update import apply_updates, ledger_with_actions, update_warehouse
@@ -73,7 +73,7 @@ SELECT * FROM mart
 
 def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rows that arrived late changed the figures published at the last month end."""
-    return restatement.mart_restatement(read_ledgers(spark, data_dir))
+    return corrections.mart_restatement(read_ledgers(spark, data_dir))
 
 
 MART_RESTATEMENT_SQL = f"""

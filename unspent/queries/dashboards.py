@@ -14,8 +14,7 @@ from unspent.sources.scratch import scratch_folder
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's five headline figures."""
-    ledgers = read_ledgers(spark, data_dir)
-    return dashboard.kpi_summary(cohort_mart(ledgers), ledgers.issuance)
+    return dashboard.kpi_summary(cohort_mart(read_ledgers(spark, data_dir)))
 
 
 KPI_SUMMARY_SQL = f"""{LIFECYCLE}

@@ -5,20 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.queries.changes import winning_updates_sql
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.schemas import REDEMPTION
-from unspent.sources.parquet import read_table, stream_ledgers, stream_table
 from unspent.sources.scratch import scratch_folder
-from unspent.streaming.alerts import OverdraftAlerts
-from unspent.streaming.balances import CardBalances, RedemptionVelocity
-from unspent.streaming.ingest import RedemptionIngest
-from unspent.streaming.job import interleave
-from unspent.streaming.mart import CohortMart
-from unspent.streaming.same_month import SameMonthRedemptions
+from unspent.streaming.catalog import open_job
+
+
+def _catch_up(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    job, stream = open_job(name, spark, data_dir, scratch_folder(spark, "stream"))
+    return job.catch_up(stream)
 
 
 def stream_redemption_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean redemption table kept from a queue that repeats, reorders and corrects messages."""
-    job = RedemptionIngest(read_table(spark, data_dir, "card_issuance"), scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "redemption_updates"))
+    return _catch_up("redemption_ingest", spark, data_dir)
 
 
 STREAM_REDEMPTION_INGEST_SQL = f"""
@@ -29,8 +27,7 @@ FROM ({winning_updates_sql(REDEMPTION, "card_issuance")})
 
 def stream_card_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each used card's balance, kept current as its transactions stream in."""
-    job = CardBalances(read_table(spark, data_dir, "card_issuance"), scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "card_redemption"))
+    return _catch_up("card_balances", spark, data_dir)
 
 
 STREAM_CARD_BALANCES_SQL = f"""{LIFECYCLE}
@@ -43,8 +40,7 @@ FROM uses GROUP BY card_id, issued_amount
 
 def stream_redemption_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payments, refunds and net redemptions per currency, kept current from the transaction stream."""
-    job = RedemptionVelocity(read_table(spark, data_dir, "card_issuance"), scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "card_redemption"))
+    return _catch_up("redemption_velocity", spark, data_dir)
 
 
 STREAM_REDEMPTION_VELOCITY_SQL = f"""{LIFECYCLE}
@@ -58,8 +54,7 @@ FROM uses GROUP BY ALL
 
 def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving transaction that takes a card beyond its face value."""
-    job = OverdraftAlerts(read_table(spark, data_dir, "card_issuance"), scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "card_redemption"))
+    return _catch_up("overdraft_alerts", spark, data_dir)
 
 
 STREAM_OVERDRAFT_ALERTS_SQL = f"""{LIFECYCLE}
@@ -72,7 +67,7 @@ QUALIFY excess > 0 AND excess <= redemption_amount
 
 def stream_cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort mart, kept current from streams of new cards and transactions."""
-    return CohortMart(spark, scratch_folder(spark, "stream")).catch_up(interleave(stream_ledgers(spark, data_dir)))
+    return _catch_up("cohort_mart", spark, data_dir)
 
 
 STREAM_COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"
@@ -80,8 +75,7 @@ STREAM_COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"
 
 def stream_same_month_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments made within the card's month of issue, matched from streams of new cards and transactions."""
-    job = SameMonthRedemptions(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(interleave(stream_ledgers(spark, data_dir)))
+    return _catch_up("same_month_redemptions", spark, data_dir)
 
 
 STREAM_SAME_MONTH_REDEMPTIONS_SQL = f"""{LIFECYCLE}

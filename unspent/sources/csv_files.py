@@ -60,9 +60,9 @@ def read_csv_by_name(
     """`columns` as text, and each row's `file`, from files whose headers may all differ.
 
     Spark's own reader applies one file's header to all. Here fields are read by position and then matched
-    with the header of their file.
+    with the header of their file. A header that lacks the first of `columns` counts as none.
     """
-    headers = checkpoint(_headers(spark, path, columns))
+    headers = checkpoint(_headers(spark, path, columns[0]))
     files, width = headers.agg(F.count("*"), F.max(F.size("header"))).first()
     positions = headers.select("file", header_positions(F.col("header"), columns).alias("positions"))
     if files <= MAX_BROADCAST_HEADERS:
@@ -73,9 +73,10 @@ def read_csv_by_name(
         spark.read.schema(schema_of(**dict.fromkeys(slots, TEXT)))
         .options(**READ_OPTIONS, multiLine=multiline)
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
+        .select(F.col("_metadata.file_path").alias("file"), *slots)
     )
-    return records.join(positions, "file", "left").select(*named_fields(F.col("fields"), columns, defaults), "file")
+    fields = named_fields(lambda position: F.elt(position, *slots), columns, defaults)
+    return records.join(positions, "file", "left").select(*fields, "file")
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True) -> DataFrame:
@@ -93,12 +94,12 @@ def read_csv_feed(spark: SparkSession, path: str, spec: LedgerSpec, multiline: b
     return rows.select(*spec.columns, F.coalesce("delivery_id", "file").alias("delivery_id"))
 
 
-def _headers(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Each `file` with its `header`: the fields of its first line that names any of `columns`."""
+def _headers(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Each `file` with its `header`: the fields of its first line that names the column `key`."""
     line = F.col("value")
     return (
         spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & line.rlike("|".join(columns)))
+        .where((F.col("_metadata.file_block_start") == 0) & line.contains(key))
         .select(F.col("_metadata.file_path").alias("file"), line, F.monotonically_increasing_id().alias("position"))
         .groupBy("file")
         .agg(F.min_by(line, "position").alias("value"))

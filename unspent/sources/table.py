@@ -29,12 +29,12 @@ class Table(VersionedFolder):
         return self._latest_rows(change_sets).unionByName(untouched)
 
     def changes_since(self, number: int) -> DataFrame | None:
-        """Every row written after version `number`, or None if the whole table was replaced since."""
+        """The current rows that were written after version `number`, or None if all were replaced since."""
         later = [version for version in self.versions() if version.number > number]
         change_sets = [version for version in later if version.kind == CHANGES]
         if {version.number for version in later} != {version.number for version in change_sets}:
             return None
-        return self._scan(change_sets)
+        return self._latest_rows(change_sets)
 
     def clear(self) -> Version:
         """Drop all rows, leaving an empty table of the declared types."""
@@ -82,7 +82,7 @@ class Table(VersionedFolder):
 
     def _latest_rows(self, change_sets: list[Version]) -> DataFrame:
         rows = self._scan(change_sets)
-        if len(change_sets) == 1:
+        if len(change_sets) <= 1 or self.key is None:
             return rows
         folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
         number = F.substring_index(folder, "_", 1).cast("long")

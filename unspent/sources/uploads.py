@@ -3,7 +3,7 @@
 Senders order their columns as they like, so each line is read against the header of its own file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,32 +26,38 @@ def is_absent(name: str) -> Column:
     return F.coalesce(F.col("positions")[name], F.lit(0)) == 0
 
 
-def named_fields(fields: Column, columns: Sequence[str], defaults: Mapping[str, str]) -> list[Column]:
-    """`columns` picked from a record's `fields` by the row's `positions`.
+def named_fields(
+    field_at: Callable[[Column], Column], columns: Sequence[str], defaults: Mapping[str, str]
+) -> list[Column]:
+    """`columns` picked from a record by the row's `positions`. `field_at` gives the field at a position.
 
     A column that the header lacks takes its default. An empty field, or one beyond the end of the record, is
     null even where there is a default: the sender left it out.
     """
     picked = []
     for name in columns:
-        field = F.nullif(F.get(fields, F.col("positions")[name] - 1), F.lit(""))
+        field = F.nullif(field_at(F.col("positions")[name]), F.lit(""))
         picked.append(F.when(is_absent(name), F.lit(defaults.get(name))).otherwise(field).alias(name))
     return picked
 
 
 def scan_uploads(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One typed row per uploaded record of a ledger. A value that is absent or does not parse is null."""
-    fields = named_fields(F.col("fields"), spec.columns, defaults={})
+    fields = named_fields(_field_at, spec.columns, defaults={})
     return _records(lines, spec).select("file_id", "line_no", *fields).select("file_id", "line_no", *typed_columns(spec))
 
 
 def uploads_with_defaults(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One text row per uploaded record of a ledger, with defaults for absent columns and how many it got."""
     applied = sum((is_absent(name).cast("int") for name in spec.defaults), F.lit(0))
-    fields = named_fields(F.col("fields"), spec.columns, spec.defaults)
+    fields = named_fields(_field_at, spec.columns, spec.defaults)
     return _records(lines, spec).select("file_id", "line_no", *fields, applied.alias("defaults_applied"))
 
 
+def _field_at(position: Column) -> Column:
+    return F.get("fields", position - 1)
+
+
 def _records(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """A ledger's non-empty data lines, each with its `fields` and the `positions` from its file's header."""
     lines = lines.withColumn("line_text", without_carriage_return(F.col("line_text")))

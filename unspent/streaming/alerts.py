@@ -51,7 +51,7 @@ class OverdraftAlerts(StreamingJob):
         return self.alerts.read()
 
     def _crossings(self, batch: DataFrame, cards: DataFrame) -> DataFrame:
-        blocks = CardBlocks(batch, [F.col("posted_at"), F.col("redemption_id")])
+        blocks = CardBlocks(batch, ["posted_at", "redemption_id"])
         cents, face = to_cents("redemption_amount"), F.col("face")
         net = F.col("opening") + F.col("in_batch")
         return (

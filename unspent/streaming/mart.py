@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.money import to_money
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
-from unspent.operators.lifecycle import horizon_month, monthly_flows
-from unspent.operators.mart import cohort_mart, corrected_mart
+from unspent.operators.corrections import LedgerChanges, corrected_mart
+from unspent.operators.lifecycle import monthly_flows
+from unspent.operators.mart import cohort_mart
 from unspent.schemas import DATE, ISSUANCE, MART, TEXT, TOTAL, schema_of
-from unspent.sources.scratch import materialize
 from unspent.streaming.job import StreamingJob, separate
 
 # A batch's transactions are kept as one net entry per card and month, which is all that the mart needs.
@@ -40,9 +40,8 @@ class CohortMart(StreamingJob):
         if number == 1:
             mart = cohort_mart(now, self.lifetime)
         else:
-            touched = materialize(batch.select("card_id").distinct(), "touched-cards")
-            before, after = self._ledgers(number - 1).of_cards(touched), now.of_cards(touched)
-            mart = corrected_mart(self.mart.read(number - 1), before, after, horizon_month(now), self.lifetime)
+            changes = LedgerChanges(self.cards.changes_since(number - 1), self.entries.changes_since(number - 1))
+            mart = corrected_mart(self.mart.read(number - 1), self._ledgers(number - 1), changes, now, self.lifetime)
         self.mart.replace(mart, number)
 
     def result(self) -> DataFrame:
