@@ -26,3 +26,18 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds one data folder per scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(values):
+        changed.extend(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

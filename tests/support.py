@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import csv
 import datetime
 import math
 import re
@@ -51,6 +52,23 @@ def write_data_folder(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, header, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([header, *rows])
+
+
+def read_csv(path: Path):
+    with open(path, encoding="utf-8", newline="") as file:
+        return list(csv.reader(file))
+
+
+def write_ledger_files(folder: Path, cards, redemptions) -> str:
+    write_csv(folder / "issuance.csv", ISSUANCE.columns, cards)
+    write_csv(folder / "redemption.csv", REDEMPTION.columns, redemptions)
+    return str(folder)
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -62,8 +80,7 @@ def run_sql(sql, data_dir):
 
 def rows_of(result, ordered=False):
     """A DataFrame's or Arrow table's rows as tuples, sorted unless their order matters."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = list(zip(*(column.to_pylist() for column in table.columns)))
+    rows = list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
     return rows if ordered else sort_rows(rows)
 
 
@@ -80,12 +97,20 @@ def assert_rows_close(actual, expected):
 
 def assert_matches_sql(result, sql, data_dir):
     """Same columns, types and rows as the SQL, and the same order if the SQL ends by sorting."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     ordered = re.search(r"ORDER BY [^()]*$", sql) is not None
     assert_rows_close(rows_of(actual, ordered), rows_of(expected, ordered))
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _is_close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

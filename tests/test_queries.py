@@ -1,21 +1,45 @@
-"""Every query that has a SQL statement of its result is held to it."""
+"""Every ready-made query on ordinary, awkward and empty tables, held to its SQL where it has some."""
 
+import re
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.samples import awkward_tables
+from tests.support import assert_matches_sql, physical_plan, write_data_folder
 from unspent.queries import catalog
 
 QUERIES = catalog()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
+
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "ordinary":
+        return str(data_root / "sf0.001")
+    tables = awkward_tables() if request.param == "awkward" else {}
+    return write_data_folder(tmp_path_factory.mktemp(request.param), **tables)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries' rows and plans. On tables this small one query keeps one core busy, so several run at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    result = QUERIES[name](spark, data_dir)
-    if STATEMENTS[name]:
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
-    else:
-        result.collect()
+def test_query(runs, data_dir, name):
+    rows, plan = runs[name].result()
+    assert not UNSCALABLE_STEPS.search(plan)
+    sql = getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
+    if sql:
+        assert_matches_sql(rows, sql, data_dir)
