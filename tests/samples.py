@@ -101,11 +101,12 @@ def awkward_feeds():
         redemptions.append(tuple(redemption))
 
     deliver(None, None, None)
-    for fields, values in [((0, 0), texts), ((1, 1), texts), ((4, None), texts), ((2, 2), DATE_TEXTS), ((3, 3), AMOUNT_TEXTS)]:
+    trials = {(0, 0): texts, (1, 1): texts, (4, None): texts, (2, 2): DATE_TEXTS, (3, 3): AMOUNT_TEXTS}
+    for fields, values in trials.items():
         for value in values:
             deliver(*fields, value)
     twin = ("TWIN", "B1", "2023-05-05", "50", "USD")
-    issuance += [(*twin, "ACTIVE", 900), (*twin, "ACTIVE", 900), (*twin, "", 901), (*twin, None, 902), (*[None] * 6, 903)]
+    issuance += [(*twin, "ACTIVE", 900)] * 2 + [(*twin, "", 901), (*twin, None, 902), (*[None] * 6, 903)]
     redemptions += [("TWICE", "F0", "2023-06-01", "1", 900)] * 2 + [("T-TWIN", "TWIN", "2023-06-01", "1", 901)]
     redemptions += [(None, "NO-CARD", None, None, 902)] * 2
     return issuance, redemptions
@@ -113,15 +114,16 @@ def awkward_feeds():
 
 def awkward_uploads():
     """Uploads with reordered, missing, extra and quoted columns, and damaged lines."""
-    files = [
-        ("issuance", ["card_id,customer_id,issuance_date,issued_amount,currency,status\r", "A,B,2024-01-05,5,EUR,VOIDED\r"]),
-        ("issuance", ["status,memo,card_id", '"","a, ""b""","x,y"', "ACTIVE", "", "\r", "\r\r", None, ",,,,,", " ,, A "]),
-        ("issuance", ['"issued_amount","card_id","Currency"', '1.005,"""",EUR', "1e3,C,EUR,surplus"]),
-        ("issuance", [None, "A,B,2024-01-05,5,EUR,ACTIVE"]),
-        ("issuance", ["memo," * 300 + "card_id", '"' + 'x""' * 5000 + '"' + "," * 300 + "LAST"]),
-        ("redemption", ["redemption_amount,redemption_date,card_id,redemption_id", "-5.5,2024-02-30,A,R1", "-5.5,2024-02-29,A,R1"]),
-        ("Redemption", ["redemption_id", "R2"]),
+    issuance = [
+        ["card_id,customer_id,issuance_date,issued_amount,currency,status\r", "A,B,2024-01-05,5,EUR,VOIDED\r"],
+        ["status,memo,card_id", '"","a, ""b""","x,y"', "ACTIVE", "", "\r", "\r\r", None, ",,,,,", " ,, A "],
+        ['"issued_amount","card_id","Currency"', '1.005,"""",EUR', "1e3,C,EUR,surplus"],
+        [None, "A,B,2024-01-05,5,EUR,ACTIVE"],
+        ["memo," * 300 + "card_id", '"' + 'x""' * 5000 + '"' + "," * 300 + "LAST"],
     ]
+    redemption = ["redemption_amount,redemption_date,card_id,redemption_id", "-5.5,2024-02-30,A,R1", "-5.5,2024-02-29"]
+    files = [("issuance", texts) for texts in issuance]
+    files += [("redemption", redemption), ("Redemption", ["redemption_id", "R2"])]
     lines = [
         (file_id, line_no, ledger, text)
         for file_id, (ledger, texts) in enumerate(files)

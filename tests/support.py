@@ -98,7 +98,7 @@ def assert_rows_close(actual, expected):
 def assert_matches_sql(result, sql, data_dir):
     """Same columns, types and rows as the SQL, and the same order if the SQL ends by sorting."""
     actual, expected = _as_arrow(result), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     ordered = re.search(r"ORDER BY [^()]*$", sql) is not None
     assert_rows_close(rows_of(actual, ordered), rows_of(expected, ordered))
 

@@ -33,6 +33,14 @@ def test_a_day_in_the_warehouse(unspent, tmp_path):
     assert read_csv(tmp_path / "output/reports/lifecycle_summary.csv")[1] == ["880.00", "264.00", "30.00"]
 
 
+def test_unsound_typed_ledgers_are_not_imported(unspent, tmp_path):
+    cards = [*WORKED_CARDS[1:], WORKED_CARDS[1], ("C13",)]
+    data = write_data_folder(tmp_path / "data", card_issuance=cards, card_redemption=WORKED_REDEMPTIONS)
+    with pytest.raises(SystemExit, match="1 rows .* required_values; 2 rows .* unique_key; 1 rows .* known_card"):
+        unspent("import-ledgers", tmp_path / "warehouse", "--data-dir", data)
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_queries_are_listed_and_run_by_name(unspent, tmp_path):
     data = write_data_folder(tmp_path, card_issuance=WORKED_CARDS)
     assert "currency_breakdown:" in unspent("list-queries")

@@ -8,6 +8,7 @@ import pytest
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS, awkward_ledgers
 from tests.support import frame, ledgers_of, read_csv, rows_of, write_csv, write_ledger_files
 from unspent import Warehouse, cohort_mart
+from unspent.operators.constraints import ConstraintError
 from unspent.operators.profiling import with_inferred_types
 from unspent.plans import end_to_end, export
 from unspent.plans.build import refresh_mart
@@ -47,8 +48,8 @@ def deliveries(tmp_path):
 
 def test_strict_load_refuses_whole_files(spark, deliveries, warehouse):
     warehouse.mart.replace(cohort_mart(ledgers_of(spark, WORKED_CARDS)))
-    report = [(ledger, Path(file).name, *counts) for ledger, file, *counts in rows_of(load_ledgers(deliveries, warehouse))]
-    assert [row[:5] for row in report] == [
+    report = rows_of(load_ledgers(deliveries, warehouse).drop("amount_loaded"))
+    assert [(ledger, Path(file).name, *counts) for ledger, file, *counts in report] == [
         ("issuance", "reordered.csv", 1, 0, 1),
         ("issuance", "sound.csv", 1, 0, 1),
         ("issuance", "spoiled.csv", 2, 1, 0),
@@ -119,6 +120,14 @@ def test_mart_export_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     assert [entry.name for entry in tmp_path.glob("[!.]*")] == ["cohort_mart.csv"]
 
 
+def test_the_dashboard_refuses_a_mart_file_that_was_cut_short(spark, tmp_path):
+    path = Path(export.export_mart(cohort_mart(ledgers_of(spark, WORKED_CARDS)), str(tmp_path)))
+    damaged = tmp_path / "damaged.csv"
+    damaged.write_text(path.read_text()[:-20])
+    with pytest.raises(ConstraintError, match="required_values"):
+        export.refresh_dashboard(spark, str(damaged), str(tmp_path / "unread.csv"), str(tmp_path / "dashboard"))
+
+
 def test_the_whole_job_resumes_after_a_stop_at_each_stage(tmp_path, warehouse, monkeypatch):
     input_dir, output = write_ledger_files(tmp_path / "input", WORKED_CARDS, WORKED_REDEMPTIONS), tmp_path / "output"
     replace, write_dashboard = Table.replace, export.write_dashboard

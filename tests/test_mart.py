@@ -57,7 +57,8 @@ def test_worked_reports(mart):
     assert rows_of(reports.lifecycle_summary(mart)) == [(880, 220, 25)]
     curve = [str(pct) for _, pct in rows_of(reports.redemption_curve(mart), ordered=True)]
     assert curve == ["2.71", "29.62", "35.41", *["48.19"] * 3, *["60.44"] * 9, *["68.09"] * 8, "71.12"]
-    assert [row[1:] for row in rows_of(reports.breakage_by_cohort(mart), ordered=True)] == [(490, 90), (330, 130), (60, 0)]
+    cohorts = rows_of(reports.breakage_by_cohort(mart), ordered=True)
+    assert [row[1:] for row in cohorts] == [(490, 90), (330, 130), (60, 0)]
     assert rows_of(reports.slowest_cohorts(mart), ordered=True) == [
         (month("2022-02"), Decimal("54.55")),
         (month("2022-01"), Decimal("66.33")),
@@ -71,7 +72,8 @@ def test_worked_dashboard(mart, ledgers):
     assert rows_of(kpis) == [(880, 615, 220, 25.0, 11)]
     assert [tile[2] for tile in rows_of(dashboard.kpi_tiles(kpis))] == ["$880", "$615", "$220", "25.0%", "11"]
     assert rows_of(dashboard.cohort_triangle(mart, cohorts=1, ages=4)) == [(month("2023-12"), 0, 25, 25, None)]
-    assert rows_of(dashboard.currency_breakdown(ledgers.issuance), ordered=True) == [("USD", 515), ("EUR", 280), ("GBP", 85)]
+    currencies = rows_of(dashboard.currency_breakdown(ledgers.issuance), ordered=True)
+    assert currencies == [("USD", 515), ("EUR", 280), ("GBP", 85)]
 
 
 def test_worked_patterns(ledgers):
@@ -127,7 +129,8 @@ def mart_card_by_card(cards, lifetime):
     for (cohort, age), (count, issued, flow, redeemed) in sorted(sums.items()):
         months = (month_after(month("1969-06"), offset) for offset in (cohort, cohort + age))
         is_expired = age == lifetime - 1
-        yield (*months, age, count, issued, flow, redeemed, issued - redeemed, is_expired, (issued - redeemed) * is_expired)
+        balance = issued - redeemed
+        yield (*months, age, count, issued, flow, redeemed, balance, is_expired, balance if is_expired else 0)
 
 
 AMOUNTS = st.integers(-4_000, 12_000).map(lambda cents: Decimal(cents) / 100)
@@ -141,7 +144,8 @@ def test_both_builds_equal_a_card_by_card_calculation(spark, cards, lifetime):
     issuance, redemptions = [], []
     for number, (cohort, face, is_active, uses) in enumerate(cards):
         issued_on = month_after(month("1969-06"), cohort)
-        issuance.append((f"C{number}", "U", issued_on.replace(day=28), face, "USD", "ACTIVE" if is_active else "VOIDED"))
+        status = "ACTIVE" if is_active else "VOIDED"
+        issuance.append((f"C{number}", "U", issued_on.replace(day=28), face, "USD", status))
         for age, amount in uses:
             redemptions.append((f"R{len(redemptions)}", f"C{number}", month_after(issued_on, age), amount))
     ledgers = ledgers_of(spark, issuance, redemptions)

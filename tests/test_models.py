@@ -85,7 +85,8 @@ def test_audit_sample_is_stored_repeatable_and_close(ordinary, tmp_path):
     expired = ordinary.cards[ordinary.cards.age == 23]
     population, sampled, rate = audit_breakage(ordinary.ledgers, str(tmp_path)).first()
     true_rate = expired.breakage.sum() / expired.issued_amount.sum()
-    standard_error = 3 * np.linalg.norm(expired.breakage - true_rate * expired.issued_amount) / expired.issued_amount.sum()
+    residuals = expired.breakage - true_rate * expired.issued_amount
+    standard_error = 3 * np.linalg.norm(residuals) / expired.issued_amount.sum()
     assert population == len(expired)
     assert abs(sampled - population / 10) < 4 * 0.3 * population**0.5
     assert abs(rate - true_rate) < 4 * standard_error
@@ -134,7 +135,8 @@ def test_seasonal_indexes_reproduce_spending_by_age_and_by_month(program):
               UNION ALL SELECT age, activity_month, 0, greatest(redemption_amount, 0) FROM uses) GROUP BY ALL
     """)
     observed, paid = (cells.pivot(index="age", columns="month", values=name).fillna(0) for name in ("observed", "paid"))
-    result = as_pandas(seasons.redemption_seasonality(program.ledgers).toArrow()).set_index("month_of_year").sort_index()
+    indexes = seasons.redemption_seasonality(program.ledgers)
+    result = as_pandas(indexes.toArrow()).set_index("month_of_year").sort_index()
     age_factors = paid.sum(axis=1) / (observed @ result.seasonal_index)
     assert list(result.card_months) == list(observed.sum())
     assert result.seasonal_index.mean() == pytest.approx(1)
@@ -191,7 +193,8 @@ def test_card_models_do_not_see_what_held_out_cards_did_later(awkward, model):
     assert len(later) > 5
     issuance, redemptions = awkward.ledgers
     censored = Ledgers(issuance, redemptions.where(~F.col("redemption_id").isin(list(later))))
-    np.testing.assert_allclose(by_card(model(censored)).iloc[:, -1], by_card(model(awkward.ledgers)).iloc[:, -1], atol=1e-4)
+    blind, informed = (by_card(model(ledgers)).iloc[:, -1] for ledgers in (censored, awkward.ledgers))
+    np.testing.assert_allclose(blind, informed, atol=1e-4)
 
 
 def test_profiles_are_settled_and_tighter_than_grouping_by_half_life(ordinary):

@@ -24,7 +24,7 @@ def data_dir(request, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
-    """The selected queries' rows and plans. On tables this small one query keeps one core busy, so several run at once."""
+    """The selected queries' rows and plans. On such small tables each uses one core, so several run at once."""
 
     def run(name):
         result = QUERIES[name](spark, data_dir)

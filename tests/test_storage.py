@@ -87,9 +87,22 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+def test_an_existing_folder_can_be_neither_claimed_nor_discarded(spark, tmp_path):
+    existing = SharedPath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
-        SharedPath(spark, str(tmp_path)).create_temporary_folder()
+        existing.create_folder(until_exit=True)
+    with pytest.raises(PermissionError):
+        existing.discard()
+
+
+def test_only_versions_of_the_same_run_are_discarded(spark, table, rows):
+    inherited = table.replace(rows(a=1))
+    later_run = Table(spark, table.path, SCHEMA, "key")
+    own, current = later_run.replace(rows(a=2)), later_run.replace(rows(a=3))
+    assert later_run.superseded() == [inherited, own]
+    later_run.discard_own(later_run.superseded())
+    assert table.versions() == [inherited, current]
+    assert [Path(version.path).exists() for version in (inherited, own, current)] == [True, False, True]
 
 
 def test_layout_sorts_files_and_reads_only_the_months_asked_for(spark, tmp_path):

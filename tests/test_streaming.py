@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.samples import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_data_folder
+from unspent import read_ledgers
 from unspent.queries import streams
-from unspent.sources.parquet import INPUT_SCHEMAS
+from unspent.sources.parquet import INPUT_SCHEMAS, stream_files
+from unspent.streaming.balances import CardBalances
 from unspent.streaming.catalog import JOB_NAMES, open_job
 
 TABLES = awkward_tables()
@@ -101,6 +103,17 @@ def test_stops_and_batch_boundaries_change_nothing(finished_jobs, whole_tables,
     assert_matches_sql(job.result(), getattr(streams, f"STREAM_{name.upper()}_SQL"), whole_tables)
 
 
+def test_a_long_run_compacts_its_state_and_drops_what_it_has_superseded(spark, tmp_path, whole_tables, monkeypatch):
+    monkeypatch.setattr("unspent.streaming.job.COMPACT_EVERY", 2)
+    ledgers = read_ledgers(spark, whole_tables)
+    ledgers.redemptions.repartition(6).write.parquet(str(tmp_path / "arrivals"))
+    job = CardBalances(ledgers.issuance, str(tmp_path / "job"))
+    result = job.catch_up(stream_files(spark, str(tmp_path / "arrivals"), ledgers.redemptions.schema, 1))
+    assert_matches_sql(result, streams.STREAM_CARD_BALANCES_SQL, whole_tables)
+    kept = [(version.number, version.kind) for version in job.balances.versions()]
+    assert kept == [(4, "full"), (5, "changes"), (6, "changes"), (6, "full")]
+
+
 def test_each_rejected_message_is_quarantined_once(finished_jobs):
     cards = {card[0] for card in TABLES["card_issuance"]}
     rejected = {message[0] for message in TABLES["redemption_updates"] if None in message or message[2] not in cards}

@@ -1,5 +1,7 @@
 """Queued updates, and the mart's correction against a full rebuild."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS
@@ -68,7 +70,9 @@ def test_corrections_give_the_rebuilt_mart_without_rebuilding(warehouse, monkeyp
     voided = (2, "C07", "U2", "2022-05-20", 40, "USD", "VOIDED", NOON)
     apply(warehouse, ISSUANCE, [voided, (3, "C06", "U5", "2022-01-18", 150, "USD", "ACTIVE", NOON)])
     apply(warehouse, REDEMPTION, [(3, "NEW", "C01", "2025-09-01", 5, NOON)])
-    warehouse.redemptions.compact()
+    for folder in build.compact_warehouse(warehouse):
+        for path in Path(folder).glob("*.parquet"):
+            path.write_bytes(b"damaged on purpose, so that reading this file would fail")
     apply(warehouse, REDEMPTION, [(4, "NEW", "C12", "2024-06-01", 7, EVENING)])
     assert_corrected("2024-06")
 
@@ -82,4 +86,7 @@ def test_restatement_at_a_chosen_cutoff(spark):
     cards = [("A", "U", "2024-01-05", 50, "USD", "ACTIVE"), ("B", "U", "2024-01-09", 20, "USD", "ACTIVE", EVENING)]
     redemptions = [("R1", "A", "2024-02-01", 40, NOON), ("R2", "A", "2024-02-02", 30, EVENING)]
     restated = mart_restatement(ledgers_of(spark, cards, redemptions), cutoff="2024-03-01 18:00:00")
-    assert [row[1:] for row in rows_of(restated)] == [(month("2024-01"), 1, 20, 0, 0), (month("2024-02"), 1, 20, 30, 10)]
+    assert [row[1:] for row in rows_of(restated)] == [
+        (month("2024-01"), 1, 20, 0, 0),
+        (month("2024-02"), 1, 20, 30, 10),
+    ]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from unspent import queries
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.card_months import register_stages
+from unspent.operators.constraints import ConstraintError, enforce, ledger_constraints
 from unspent.operators.frames import per_ledger
 from unspent.operators.reports import control_totals
-from unspent.plans.build import refresh_mart
+from unspent.plans.build import compact_warehouse, refresh_mart
 from unspent.plans.end_to_end import feeds_to_reports
 from unspent.plans.export import export_ledgers, publish_outputs, refresh_dashboard
 from unspent.plans.load import load_ledgers, load_leniently, read_csv_feeds, store_ledgers
@@ -69,8 +70,10 @@ def load(
 
 def import_ledgers(spark: SparkSession, warehouse: str, data_dir: str | None = None) -> DataFrame:
     """Replace the stored ledgers by typed ones: a data folder's, or else the SQL database's."""
+    ledgers = read_ledgers(spark, data_dir) if data_dir else _database().read_ledgers(spark)
+    enforce(ledger_constraints(ledgers))
     target = Warehouse(spark, warehouse)
-    store_ledgers(read_ledgers(spark, data_dir) if data_dir else _database().read_ledgers(spark), target)
+    store_ledgers(ledgers, target)
     return _row_counts(target)
 
 
@@ -105,9 +108,9 @@ def export(spark: SparkSession, warehouse: str, output_dir: str | None = None) -
 
 
 def compact(spark: SparkSession, warehouse: str) -> None:
-    """Fold each stored table's change sets into a new snapshot."""
-    for table in Warehouse(spark, warehouse).tables().values():
-        table.compact()
+    """Fold each stored table's change sets into a snapshot, and list the folders that are no longer needed."""
+    for folder in compact_warehouse(Warehouse(spark, warehouse)):
+        print(folder)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
@@ -147,7 +150,21 @@ def list_queries() -> None:
         print(f"{name}: {inspect.getdoc(function)}")
 
 
-COMMANDS = (run, load, import_ledgers, build, update, report, dashboard, export, compact, sql, stream, query, list_queries)
+COMMANDS = (
+    run,
+    load,
+    import_ledgers,
+    build,
+    update,
+    report,
+    dashboard,
+    export,
+    compact,
+    sql,
+    stream,
+    query,
+    list_queries,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -157,7 +174,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["spark"] = build_session(master)
     try:
         result = command(**options)
-    except DatabaseError as error:
+    except (ConstraintError, DatabaseError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         result.show(rows, truncate=False)

@@ -36,7 +36,10 @@ def card_signals(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame
         )
     )
     cards = ledgers.issuance.select(
-        "card_id", "issuance_date", to_cents("issued_amount").alias("face"), (F.col("status") == ACTIVE).alias("is_active")
+        "card_id",
+        "issuance_date",
+        to_cents("issued_amount").alias("face"),
+        (F.col("status") == ACTIVE).alias("is_active"),
     )
     is_active, zero = F.col("is_active"), F.lit(0)
 

@@ -78,6 +78,7 @@ def _card_states(ledgers: Ledgers, lifetime: int) -> DataFrame:
     horizon = horizon_month(ledgers)
     face, balance = F.col("face"), F.col("balance")
     months_expired = F.col("months_expired")
+    split = F.when(months_expired < 0, "open").when(months_expired < TEST_MONTHS, "test").otherwise("train")
     usage = (
         F.when(F.col("transactions") == 0, "untouched")
         .when(balance == face, "restored")
@@ -92,7 +93,7 @@ def _card_states(ledgers: Ledgers, lifetime: int) -> DataFrame:
         )
         .select(
             "card_id",
-            F.when(months_expired < 0, "open").when(months_expired < TEST_MONTHS, "test").otherwise("train").alias("split"),
+            split.alias("split"),
             "first_age",
             "last_age",
             "end_age",
@@ -125,7 +126,9 @@ def _features(lifetime: int) -> list[Column]:
         "restored": [F.lit(1)],
         "spent": [F.lit(1)],
     }
-    return [only_if(F.col("usage") == usage, term).cast("double") for usage, terms in by_usage.items() for term in terms]
+    return [
+        only_if(F.col("usage") == usage, term).cast("double") for usage, terms in by_usage.items() for term in terms
+    ]
 
 
 def _fit_fraction(cells: DataFrame, lifetime: int, untrained: Column) -> Column:

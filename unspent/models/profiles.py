@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from unspent.functions.literals import array_literal
 from unspent.functions.money import clamp, only_if
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
-from unspent.operators.lifecycle import card_activity, monthly_flows
-from unspent.operators.portfolio import expired_cards
+from unspent.operators.lifecycle import card_activity, expired_cards, monthly_flows
 from unspent.sources.scratch import materialize
 
 MAX_ITERATIONS = 100
@@ -38,7 +37,8 @@ def redemption_profiles(
 
     The clusters' numbers mean nothing. There are fewer than `clusters` if there are fewer distinct curves.
     """
-    curves = materialize(redemption_curves(ledgers, lifetime), "curves").withColumn("features", array_to_vector("curve"))
+    curves = materialize(redemption_curves(ledgers, lifetime), "curves")
+    curves = curves.withColumn("features", array_to_vector("curve"))
     if curves.isEmpty():
         assigned = curves.withColumn("cluster", F.lit(0))
     else:

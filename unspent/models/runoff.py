@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.money import ratio
+from unspent.functions.money import only_if, ratio, total
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
+from unspent.operators.ordering import ascending
 from unspent.schemas import AGE
 
 # The monthly rates that a fitted curve may have, and how many of them each search pass tries.
@@ -21,28 +22,39 @@ def breakage_forecast(mart: DataFrame, lifetime: int = LIFETIME_MONTHS) -> DataF
     The cohorts that have reached an age show what fraction of their balance survived that month. A younger
     cohort's balance is multiplied by those fractions for all the ages it still has ahead.
     """
-    age, balances = F.col("age"), F.col("balances")
-    is_observed = age < F.size(balances)
-    same_age = Window.partitionBy(age)
-    surviving = ratio(
-        F.sum(F.get(balances, age)).over(same_age), F.sum(F.when(is_observed, F.get(balances, age - 1))).over(same_age)
-    )
     return (
-        mart.groupBy("cohort_month")
-        .agg(_by_age(F.col("remaining_balance")).alias("balances"))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(expiry_age(lifetime)))))
-        .withColumn("factor", F.coalesce(surviving, F.lit(1.0)))
-        .where(~is_observed)
-        .groupBy(
+        _with_expected_breakage(mart, lifetime)
+        .where(F.size("balances") < lifetime)
+        .select(
             "cohort_month",
             F.add_months("cohort_month", expiry_age(lifetime)).alias("expiration_month"),
-            F.element_at(balances, -1).alias("balance"),
+            F.element_at("balances", -1).alias("balance"),
+            "expected_breakage",
         )
-        .agg(F.product("factor").alias("expected_breakage"))
-        .withColumn("expected_breakage", F.col("balance") * F.col("expected_breakage"))
     )
 
 
+def breakage_recognition(mart: DataFrame, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """Monthly breakage revenue if it is taken `at_expiry`, as in the mart, or `in_proportion` to redemptions.
+
+    Under the proportional method a cohort earns its expected breakage at the pace at which its expected
+    redemptions come in. Today's expectation is applied to all months, so both methods give an expired cohort
+    the same total.
+    """
+    issued, expected, age = F.col("cohort_issued_amount"), F.col("expected_breakage"), F.col("age")
+    is_expiring = age == expiry_age(lifetime)
+    progress = F.when(issued > expected, _within(ratio(issued - F.col("balance"), issued - expected), 0.0, 1.0))
+    earned = expected * F.when(is_expiring, 1.0).otherwise(F.zeroifnull(progress))
+    months = (
+        _with_expected_breakage(mart, lifetime)
+        .select("*", F.posexplode("balances").alias("age", "balance"))
+        .withColumn("revenue", earned - F.lag(earned, 1, 0.0).over(Window.partitionBy("cohort_month").orderBy(age)))
+        .groupBy(F.add_months("cohort_month", age).alias("activity_month"))
+        .agg(total(only_if(is_expiring, "balance")).alias("at_expiry"), F.sum("revenue").alias("in_proportion"))
+    )
+    return ascending(months, "activity_month")
+
+
 def plateau_fit(mart: DataFrame, min_age: int = 6) -> DataFrame:
     """Fit `plateau * (1 - exp(-rate * (age + 1)))` to the redeemed share of each cohort that reached `min_age`.
 
@@ -61,7 +73,25 @@ def plateau_fit(mart: DataFrame, min_age: int = 6) -> DataFrame:
     for steps in RATE_STEPS:
         cohorts = _best_fit_nearby(cohorts, reach, steps)
         reach /= steps
-    return cohorts.select("cohort_month", F.size("shares").alias("ages"), "fit.plateau", "fit.rate", "fit.squared_error")
+    ages = F.size("shares").alias("ages")
+    return cohorts.select("cohort_month", ages, "fit.plateau", "fit.rate", "fit.squared_error")
+
+
+def _with_expected_breakage(mart: DataFrame, lifetime: int) -> DataFrame:
+    """One row per cohort, with its `balances` by age and the last of them projected to expiry."""
+    age, balances = F.col("age"), F.col("balances")
+    is_observed = age < F.size(balances)
+    same_age = Window.partitionBy(age)
+    closing, opening = F.get(balances, age), F.when(is_observed, F.get(balances, age - 1))
+    factors_ahead = F.coalesce(F.product(F.when(~is_observed, F.col("factor"))), F.lit(1.0))
+    return (
+        mart.groupBy("cohort_month", "cohort_issued_amount")
+        .agg(_by_age(F.col("remaining_balance")).alias("balances"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(expiry_age(lifetime)))))
+        .withColumn("factor", ratio(F.sum(closing).over(same_age), F.sum(opening).over(same_age)))
+        .groupBy("cohort_month", "cohort_issued_amount", balances)
+        .agg((F.element_at(balances, -1) * factors_ahead).alias("expected_breakage"))
+    )
 
 
 def _by_age(value: Column) -> Column:

@@ -19,7 +19,7 @@ from unspent.operators.lifecycle import (
     last_observed_age,
     monthly_flows,
 )
-from unspent.operators.mart import cohort_movements
+from unspent.operators.mart import accumulate, cohort_movements
 from unspent.sources.scratch import checkpoint
 
 MAX_SWEEPS = 50_000
@@ -91,60 +91,70 @@ def redemption_volume_forecast(
     trust the later one.
     """
     horizon = data_horizon(ledgers).select(month_number("max_month")).first()[0]
-    movements = checkpoint(cohort_movements(ledgers, lifetime)).withColumn("month", F.col("cohort") + F.col("age"))
-    origins = [(horizon or 0) - backtest_months, horizon or 0]
+    last_month = horizon or 0
+    cells = checkpoint(_spending_cells(ledgers, last_month, lifetime))
+    origins = (last_month - backtest_months, last_month)
     return (
-        union_all(_forecast_from(movements, origin, months_ahead, lifetime) for origin in origins)
+        union_all(_forecast_from(cells, origin, months_ahead, lifetime) for origin in origins)
         .where(F.lit(horizon is not None))
         .groupBy("origin", "month")
         .agg(sum_or_zero("flow").alias("flow"), sum_or_zero("expected").alias("expected"))
         .select(
             month_date("origin").alias("origin_month"),
             month_date("month").alias("activity_month"),
-            F.when(F.col("month") <= origins[-1], to_money("flow")).alias("actual"),
+            F.when(F.col("month") <= last_month, to_money("flow")).alias("actual"),
             (F.col("expected") / 100).alias("forecast"),
         )
     )
 
 
-def _forecast_from(movements: DataFrame, origin: int, months_ahead: int, lifetime: int) -> DataFrame:
-    """Rows whose `expected` and actual `flow`, in cents, add up per `month` after `origin`.
+def _spending_cells(ledgers: Ledgers, horizon: int, lifetime: int) -> DataFrame:
+    """Per cohort and observed month, the value `issued`, the net `flow`, and its `standing` part.
 
-    A cohort spends its issued value times an age and a season factor. On top of that comes its *standing*
-    overdraft, as on a pooled card, which has nothing to do with face value and goes on until expiry.
+    That is a persistent overdraft, as on a pooled card, which has nothing to do with face value.
     """
-    month, age = F.col("month"), F.col("age")
-    movements = movements.where(F.col("cohort") <= origin)
-    # The origin month may still be under way, so it is not learned from.
-    learned = movements.withColumn("flow", only_if(month < origin, "flow"))
-    overdrawn = F.when(month < origin, F.greatest(F.col("flow") - F.col("redeemed"), F.lit(0))).otherwise(0)
-    of_cohort = Window.partitionBy("cohort").orderBy("age")
-    cells = (
-        learned.withColumns({"overdrawn": overdrawn, "moved_at": age})
-        .withColumn("age", each_of(F.lit(0), F.lit(expiry_age(lifetime))))
-        .groupBy("cohort", "age")
-        .agg(
-            F.greatest(F.sum("issued"), F.lit(0)).alias("issued"),
-            *(F.sum(only_if(age == F.col("moved_at"), name)).alias(name) for name in ("flow", "overdrawn")),
+    by_age = Window.partitionBy("cohort").orderBy("age")
+    gained = F.col("redeemed") - F.lag("redeemed", 1, 0).over(by_age)
+    recently_overdrawn = (F.lag("overdrawn", months, 0).over(by_age) for months in range(STANDING_MONTHS))
+    return (
+        accumulate(cohort_movements(ledgers, lifetime), F.lit(horizon), lifetime)
+        .withColumn("overdrawn", F.greatest(F.col("flow") - gained, F.lit(0)))
+        .select(
+            "cohort",
+            (F.col("cohort") + F.col("age")).alias("month"),
+            F.greatest("issued", F.lit(0)).alias("issued"),
+            "flow",
+            F.least(*recently_overdrawn).alias("standing"),
         )
-        .withColumn("month", F.col("cohort") + age)
-        .withColumn("season", F.pmod(month, F.lit(12)))
-        .withColumn("standing", F.min("overdrawn").over(of_cohort.rowsBetween(1 - STANDING_MONTHS, 0)))
-        .withColumn("standing", only_if(age >= STANDING_MONTHS - 1, "standing"))
     )
-    history = (
-        cells.where(month < origin).groupBy("age", "season").agg(F.sum("issued"), F.sum(F.col("flow") - F.col("standing")))
-    )
-    ages, seasons = (array_literal(factors) for factors in fit_factors(history.collect(), lifetime))
-    last_standing = F.sum(only_if(month == origin - 1, "standing")).over(of_cohort)
-    expected = F.col("issued") * ages[age] * seasons[F.col("season")] + last_standing
 
-    every_month = movements.sparkSession.range(origin + 1, origin + months_ahead + 1, numPartitions=1)
+
+def _forecast_from(cells: DataFrame, origin: int, months_ahead: int, lifetime: int) -> DataFrame:
+    """Rows whose `expected` and actual `flow`, in cents, add up per `month` after `origin`.
+
+    Until it expires, a cohort spends its issued value times an age and a season factor, plus its standing part.
+    """
+    month = F.col("month")
+    age, season = month - F.col("cohort"), F.pmod(month, F.lit(12))
+    each_month_ahead = each_of(F.lit(origin + 1), F.lit(origin + months_ahead))
+    cells = cells.where(F.col("cohort") <= origin)
+
+    # The origin month may still be under way, so it is not learned from.
+    regular = F.col("flow") - F.col("standing")
+    history = cells.where(month < origin).groupBy(age, season).agg(F.sum("issued"), F.sum(regular))
+    ages, seasons = (array_literal(factors) for factors in fit_factors(history.collect(), lifetime))
+    expected = (
+        cells.groupBy("cohort", "issued")
+        .agg(F.sum(only_if(month == origin - 1, "standing")).alias("standing"))
+        .withColumn("month", each_month_ahead)
+        .where(age <= expiry_age(lifetime))
+        .select(month, (F.col("issued") * ages[age] * seasons[season] + F.col("standing")).alias("expected"))
+    )
+    actual = cells.where(month.between(origin + 1, origin + months_ahead)).select(month, "flow")
+    every_month = cells.sparkSession.range(1).select(each_month_ahead.alias("month"))
     return (
-        cells.select(month, expected.alias("expected"))
-        .unionByName(movements.select(month, "flow"), allowMissingColumns=True)
-        .unionByName(every_month.select(F.col("id").cast("int").alias("month")), allowMissingColumns=True)
-        .where(month.between(origin + 1, origin + months_ahead))
+        expected.unionByName(actual, allowMissingColumns=True)
+        .unionByName(every_month, allowMissingColumns=True)
         .withColumn("origin", F.lit(origin))
     )
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.money import clamp, sum_or_zero, to_cents, to_money
-from unspent.functions.months import month_date, month_number
+from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents, to_money
+from unspent.functions.months import month_date, month_number, month_start
 from unspent.ledgers import ACTIVE, LIFETIME_MONTHS, VOIDED, Ledgers, expiry_age
 from unspent.operators.lifecycle import balance_spans, card_terms, horizon_month, monthly_flows
 from unspent.operators.running import CardBlocks, running_max
-from unspent.schemas import AMOUNT, REDEMPTION, TOTAL
+from unspent.schemas import AMOUNT, REDEMPTION, TOTAL, LedgerSpec
 
 
 def status_audit(ledgers: Ledgers) -> DataFrame:
@@ -87,6 +87,20 @@ def overdraft_audit(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
     )
 
 
+def posting_delays(ledger: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Per month, the rows and value posted after it had ended, and how many days later the last one came.
+
+    This shows how long a month must stay open before its figures can be trusted.
+    """
+    days_late = F.datediff(F.col("posted_at").cast("date"), F.last_day(spec.date))
+    return ledger.groupBy(month_start(spec.date).alias("activity_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(days_late > 0).alias("late_rows"),
+        to_money(F.sum(only_if(days_late > 0, to_cents(spec.amount)))).alias("late_amount"),
+        F.greatest(F.max(days_late), F.lit(0)).alias("days_until_complete"),
+    )
+
+
 def double_postings(redemptions: DataFrame) -> DataFrame:
     """Groups of transactions with different ids but the same card, date and non-zero amount."""
     return (
@@ -108,9 +122,9 @@ def refund_matching(redemptions: DataFrame) -> DataFrame:
     transactions = redemptions.select(*REDEMPTION.columns).where(amount != 0).withColumn("is_refund", amount < 0)
     is_refund = F.col("is_refund")
     blocks = CardBlocks(transactions, ["redemption_date", "is_refund", "redemption_id"])
-    payment = F.when(~is_refund, F.struct(date.alias("date"), F.col("redemption_id").alias("id"), amount.alias("amount")))
+    entry = F.struct(date.alias("date"), F.col("redemption_id").alias("id"), amount.alias("amount"))
     return (
-        blocks.accumulate(blocks.rows, payment=running_max(payment))
+        blocks.accumulate(blocks.rows, payment=running_max(F.when(~is_refund, entry)))
         .where(is_refund)
         .select(
             *REDEMPTION.columns,

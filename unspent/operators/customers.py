@@ -4,13 +4,19 @@ A bulk buyer may hold a large share of all cards, so customers are always aggreg
 ranges over them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.money import only_if, ratio, to_money
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers, expiry_age
-from unspent.operators.lifecycle import card_terms, closing_balances, data_horizon, horizon_month
+from unspent.operators.lifecycle import (
+    card_terms,
+    closing_balances,
+    horizon_month,
+    months_before_horizon,
+    since_oldest_live_cohort,
+)
 
 
 def customer_rollup(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
@@ -32,9 +38,10 @@ def customer_rollup(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
 
 def expiring_balances(ledgers: Ledgers, within_months: int = 3, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Whom to remind: unspent balances that expire in the months after the horizon, per customer and currency."""
-    issued_before = _oldest_live_month(ledgers, lifetime, plus_months=within_months)
+    cards, redemptions = since_oldest_live_cohort(ledgers, lifetime)
+    issued_before = months_before_horizon(ledgers, expiry_age(lifetime) - 1 - within_months)
     return (
-        _open_cards(ledgers, lifetime, F.col("issuance_date") < issued_before)
+        _open_cards(Ledgers(cards.where(F.col("issuance_date") < issued_before), redemptions), lifetime)
         .groupBy("customer_id", "currency")
         .agg(
             F.count("*").alias("cards"),
@@ -50,7 +57,7 @@ def top_customers_by_balance(ledgers: Ledgers, k: int = 10, lifetime: int = LIFE
     # limit on the rank in every task before the rows of a currency are brought together.
     by_value = Window.partitionBy("currency").orderBy(F.desc("is_total"), F.desc("balance"), "customer_id")
     return (
-        _open_cards(ledgers, lifetime, F.lit(True))
+        _open_cards(since_oldest_live_cohort(ledgers, lifetime), lifetime)
         .groupingSets([["currency", "customer_id"], ["currency"]], "currency", "customer_id")
         .agg(
             F.grouping("customer_id").alias("is_total"),
@@ -89,15 +96,7 @@ def repeat_customer_cohorts(issuance: DataFrame) -> DataFrame:
     )
 
 
-def _open_cards(ledgers: Ledgers, lifetime: int, wanted: Column) -> DataFrame:
-    """The `wanted` cards that are unexpired and hold value. Rows of older months are skipped at the scan."""
-    since = _oldest_live_month(ledgers, lifetime)
-    issuance = ledgers.issuance.where((F.col("issuance_date") >= since) & wanted)
-    cards = card_terms(issuance).select("card_id", "customer_id", "currency", "cohort", "face")
-    redemptions = ledgers.redemptions.where(F.col("redemption_date") >= since)
-    return closing_balances(cards, redemptions, lifetime).where(F.col("balance") > 0)
-
-
-def _oldest_live_month(ledgers: Ledgers, lifetime: int, plus_months: int = 0) -> Column:
-    offset = 1 - expiry_age(lifetime) + plus_months
-    return data_horizon(ledgers).select(F.add_months("max_month", offset)).scalar()
+def _open_cards(live: Ledgers, lifetime: int) -> DataFrame:
+    """Those of some unexpired cards that still hold value."""
+    cards = card_terms(live.issuance).select("card_id", "customer_id", "currency", "cohort", "face")
+    return closing_balances(cards, live.redemptions, lifetime).where(F.col("balance") > 0)

@@ -70,7 +70,8 @@ def cohort_triangle(mart: DataFrame, cohorts: int = 14, ages: int = 13) -> DataF
 def triangle_rows(mart: DataFrame, cohorts: int = 14, ages: int = 13) -> DataFrame:
     """The mart rows that `cohort_triangle` shows."""
     rows = F.collect_list(F.struct(*mart.columns)).alias("rows")
-    return latest_cohorts(mart.where(F.col(AGE) < ages).groupBy("cohort_month").agg(rows), cohorts).select(F.inline("rows"))
+    per_cohort = mart.where(F.col(AGE) < ages).groupBy("cohort_month").agg(rows)
+    return latest_cohorts(per_cohort, cohorts).select(F.inline("rows"))
 
 
 def breakage_trend(mart: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from unspent.functions.money import only_if, ratio, to_money
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
-from unspent.operators.lifecycle import card_activity, card_terms, closing_balances, monthly_flows
-from unspent.operators.portfolio import expired_cards
+from unspent.operators.lifecycle import card_activity, card_terms, closing_balances, expired_cards, monthly_flows
 from unspent.operators.skew import most_frequent
 from unspent.schemas import AMOUNT
 

@@ -50,6 +50,20 @@ def horizon_month(ledgers: Ledgers) -> Column:
     return data_horizon(ledgers).select(month_number("max_month")).scalar()
 
 
+def months_before_horizon(ledgers: Ledgers, months: int) -> Column:
+    """The first day of an earlier month, as a scalar subquery that Parquet scans can compare dates with."""
+    return data_horizon(ledgers).select(F.add_months("max_month", -months)).scalar()
+
+
+def since_oldest_live_cohort(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> Ledgers:
+    """The unexpired cards, and the transactions recent enough to be theirs. Scans skip the rest."""
+    since = months_before_horizon(ledgers, expiry_age(lifetime) - 1)
+    return Ledgers(
+        ledgers.issuance.where(F.col("issuance_date") >= since),
+        ledgers.redemptions.where(F.col("redemption_date") >= since),
+    )
+
+
 def card_terms(issuance: DataFrame) -> DataFrame:
     """Active cards with the working columns `cohort` and `face`."""
     return active_cards(issuance).withColumns(
@@ -62,6 +76,12 @@ def funded_cards(issuance: DataFrame) -> DataFrame:
     return card_terms(issuance).where(F.col("issued_amount") > 0)
 
 
+def expired_cards(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """The `card_terms` of the cards whose month of expiry has been observed."""
+    oldest_live_month = months_before_horizon(ledgers, expiry_age(lifetime) - 1)
+    return card_terms(ledgers.issuance).where(F.col("issuance_date") < oldest_live_month)
+
+
 def last_observed_age(horizon: Column, lifetime: int) -> Column:
     """The age of a row's `cohort` at the horizon or at expiry, whichever comes first."""
     return F.least(horizon - F.col("cohort"), F.lit(expiry_age(lifetime)))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from unspent.functions.money import clamp, only_if, percent, ratio, sum_or_zero, to_money, two_places
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers, expiry_age
-from unspent.operators.lifecycle import card_activity, card_terms, closing_balances, horizon_month, monthly_flows
+from unspent.operators.lifecycle import (
+    card_activity,
+    card_terms,
+    closing_balances,
+    expired_cards,
+    horizon_month,
+    monthly_flows,
+    since_oldest_live_cohort,
+)
 
 # Upper limits of the face value bands, in whole currency units. The last band is open-ended.
 FACE_BAND_LIMITS = (25, 50, 100, 200)
@@ -20,11 +28,6 @@ def face_band(face: Column) -> Column:
     return F.coalesce(*below, F.lit(f"from_{FACE_BAND_LIMITS[-1]}"))
 
 
-def expired_cards(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
-    """The `card_terms` of the cards whose month of expiry has been observed."""
-    return card_terms(ledgers.issuance).where(F.col("cohort") + expiry_age(lifetime) <= horizon_month(ledgers))
-
-
 def breakage_by_segment(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Breakage of expired cards by currency and face value, and the part from cards with nothing redeemed."""
     cards = expired_cards(ledgers, lifetime).select("card_id", "currency", "cohort", "face")
@@ -41,6 +44,27 @@ def breakage_by_segment(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> Da
     )
 
 
+def liability_aging(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """The outstanding balances by currency and by the months since each card was last used, or else issued.
+
+    Dormancy fees and unclaimed-property rules go by this measure rather than by a card's age.
+    """
+    live = since_oldest_live_cohort(ledgers, lifetime)
+    cards = card_terms(live.issuance).select("card_id", "currency", "cohort", "face")
+    return (
+        card_activity(cards, monthly_flows(live.redemptions), lifetime, keep_unused=True)
+        .groupBy(*cards.columns)
+        .agg(
+            (F.col("face") - clamp(sum_or_zero("flow"), "face")).alias("balance"),
+            F.coalesce(F.max("month"), "cohort").alias("last_active"),
+        )
+        .where(F.col("balance") > 0)
+        .withColumn("idle_months", horizon_month(ledgers) - F.col("last_active"))
+        .groupBy("currency", "idle_months")
+        .agg(F.count("*").alias("cards"), to_money(F.sum("balance")).alias("outstanding"))
+    )
+
+
 def lifetime_scenarios(ledgers: Ledgers, lifetimes: Sequence[int] = (12, 18, 24, 36, 48)) -> DataFrame:
     """What the recorded transactions would add up to under each of several expiry policies.
 

@@ -57,7 +57,8 @@ class CardBlocks:
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """`rows` with each of `totals` aggregated over the card's rows up to and including this one."""
-        in_block = Window.partitionBy("card_id", "block").orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy("card_id", "block").orderBy(*self._order)
+        in_block = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier_blocks = Window.partitionBy("card_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (total.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, total in totals.items())
         block_starts = (

@@ -42,12 +42,31 @@ def refresh_mart(warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS) -> DataF
     return warehouse.mart.read()
 
 
+def compact_warehouse(warehouse: Warehouse) -> list[str]:
+    """Compact every table, and return the folders that neither readers nor the next refresh will need.
+
+    They are left in place: only the operator knows when the last job that started on them has ended.
+    """
+    built_from = _built_from(warehouse.mart.current().label)
+    still_read = dict(zip((warehouse.issuance.name, warehouse.redemptions.name), built_from or ()))
+    superseded = []
+    for name, table in warehouse.tables().items():
+        table.compact()
+        superseded += [version.path for version in table.superseded(still_read.get(name))]
+    return superseded
+
+
+def _built_from(label: str) -> list[int] | None:
+    found = _LABEL_PATTERN.fullmatch(label)
+    return [int(number) for number in found.groups()] if found else None
+
+
 def _correct_stored_mart(warehouse: Warehouse, label: str, now: Ledgers, lifetime: int) -> DataFrame | None:
     """The stored mart corrected for the changes since it was built, or None if it cannot be traced to them."""
-    built_from = _LABEL_PATTERN.fullmatch(label)
+    built_from = _built_from(label)
     if not built_from:
         return None
-    *versions, built_lifetime = (int(number) for number in built_from.groups())
+    *versions, built_lifetime = built_from
     new_cards = warehouse.issuance.changes_since(versions[0])
     new_redemptions = warehouse.redemptions.changes_since(versions[1])
     if built_lifetime != lifetime or new_cards is None or new_redemptions is None:

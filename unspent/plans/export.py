@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.months import month_label
 from unspent.ledgers import Ledgers
 from unspent.operators import dashboard, reports
+from unspent.operators.constraints import enforce, mart_constraints
 from unspent.operators.ordering import ascending
 from unspent.plans.concurrency import map_concurrently
-from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART
+from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, MART_KEY
 from unspent.sources.csv_files import read_csv_table, write_csv_file, write_csv_folder
 from unspent.sources.scratch import checkpoint
 from unspent.sources.versions import VersionedFolder
@@ -19,7 +20,7 @@ from unspent.sources.warehouse import Warehouse
 def export_mart(mart: DataFrame, output_dir: str) -> str:
     """Write the mart as `cohort_mart.csv`, by cohort and then activity month, and return the file's path."""
     path = f"{output_dir}/{MART.name}.csv"
-    write_csv_file(ascending(mart.select(*MART.columns), "cohort_month", "activity_month"), path)
+    write_csv_file(ascending(mart.select(*MART.columns), *MART_KEY), path)
     return path
 
 
@@ -74,8 +75,12 @@ def publish_outputs(warehouse: Warehouse, output_dir: str) -> None:
 def refresh_dashboard(
     spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir: str, multiline: bool = True
 ) -> DataFrame:
-    """`write_dashboard` for a team that has the CSV exports but no access to the warehouse."""
+    """`write_dashboard` for a team that has the CSV exports but no access to the warehouse.
+
+    A mart file with a damaged or repeated line is refused, and the earlier datasets stay in place.
+    """
     mart = checkpoint(read_csv_table(spark, mart_csv, MART))
+    enforce(mart_constraints(mart))
     return write_dashboard(mart, read_csv_table(spark, issuance_csv, ISSUANCE, multiline), output_dir)
 
 

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import audits
+from unspent.operators.constraints import ledger_constraints, mart_constraints
+from unspent.operators.frames import per_ledger
+from unspent.operators.mart import cohort_mart
 from unspent.queries.lifecycle_sql import LIFECYCLE
+from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, REDEMPTION, TableSpec
 from unspent.sources.parquet import read_ledgers, read_table
 
 
@@ -20,7 +24,8 @@ SELECT status,
        count(*) AS cards, sum(issued_amount)::DECIMAL(18,2) AS issued, count(n) AS used_cards,
        coalesce(sum(n), 0)::BIGINT AS redemptions, coalesce(sum(net), 0)::DECIMAL(18,2) AS redeemed
 FROM card_issuance
-LEFT JOIN (SELECT card_id, count(*) AS n, sum(redemption_amount) AS net FROM card_redemption GROUP BY ALL) USING (card_id)
+LEFT JOIN (SELECT card_id, count(*) AS n, sum(redemption_amount) AS net FROM card_redemption GROUP BY ALL)
+USING (card_id)
 GROUP BY ALL
 """
 
@@ -80,8 +85,47 @@ SELECT r.redemption_id, r.card_id, r.redemption_date, r.redemption_amount,
        (r.redemption_date - p.redemption_date)::INT AS days_since,
        -r.redemption_amount > p.redemption_amount AS exceeds_payment
 FROM card_redemption r
-LEFT JOIN (SELECT * FROM card_redemption WHERE redemption_amount > 0) p
-       ON p.card_id = r.card_id AND p.redemption_date <= r.redemption_date
+ASOF LEFT JOIN (
+    SELECT * FROM card_redemption WHERE redemption_amount > 0
+    QUALIFY row_number() OVER (PARTITION BY card_id, redemption_date ORDER BY redemption_id DESC) = 1
+) p ON r.card_id = p.card_id AND r.redemption_date >= p.redemption_date
 WHERE r.redemption_amount < 0
-QUALIFY row_number() OVER (PARTITION BY r.redemption_id ORDER BY p.redemption_date DESC, p.redemption_id DESC) = 1
+"""
+
+
+def posting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's business was posted only after the month had ended."""
+    return per_ledger(read_ledgers(spark, data_dir), audits.posting_delays)
+
+
+POSTING_DELAYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS ledger, date_trunc('month', {spec.date})::DATE AS activity_month,
+               count(*) AS row_count, count(*) FILTER (days > 0) AS late_rows,
+               coalesce(sum({spec.amount}) FILTER (days > 0), 0)::DECIMAL(18,2) AS late_amount,
+               greatest(max(days), 0)::INT AS days_until_complete
+        FROM (SELECT *, posted_at::DATE - last_day({spec.date}) AS days FROM card_{spec.name}) GROUP BY ALL"""
+    for spec in LEDGER_SPECS
+)
+
+
+def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the typed ledgers and their mart lack a value, repeat a key or name an unknown card."""
+    ledgers = read_ledgers(spark, data_dir)
+    return ledger_constraints(ledgers).unionByName(mart_constraints(cohort_mart(ledgers)))
+
+
+def _own_constraints_sql(table: str, spec: TableSpec, key: str) -> str:
+    return f"""
+    SELECT '{spec.name}', 'required_values', count(*) FROM {table} WHERE {" IS NULL OR ".join(spec.columns)} IS NULL
+    UNION ALL
+    SELECT '{spec.name}', 'unique_key', count(*) FROM (FROM {table} QUALIFY count(*) OVER (PARTITION BY {key}) > 1)
+    """
+
+
+TABLE_CONSTRAINTS_SQL = f"""{LIFECYCLE}
+SELECT 'redemption' AS table_name, 'known_card' AS "constraint", count(card_id) AS violating_rows
+FROM card_redemption ANTI JOIN card_issuance USING (card_id)
+UNION ALL {_own_constraints_sql("card_issuance", ISSUANCE, "card_id")}
+UNION ALL {_own_constraints_sql("card_redemption", REDEMPTION, "redemption_id")}
+UNION ALL {_own_constraints_sql("mart", MART, "cohort_month, activity_month")}
 """

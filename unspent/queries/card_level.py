@@ -170,6 +170,19 @@ FROM cards LEFT JOIN waits USING (card_id) GROUP BY cohort_month
 """
 
 
+def liability_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outstanding balances by how many months their cards have been idle."""
+    return portfolio.liability_aging(read_ledgers(spark, data_dir))
+
+
+LIABILITY_AGING_SQL = f"""{LIFECYCLE}
+SELECT currency, (age - coalesce(last_use, 0))::INT AS idle_months, count(*) AS cards,
+       sum(balance)::DECIMAL(18,2) AS outstanding
+FROM card_months LEFT JOIN (SELECT card_id, max(age) AS last_use FROM uses GROUP BY ALL) USING (card_id)
+WHERE is_latest AND age < 23 AND balance > 0 GROUP BY ALL
+"""
+
+
 def lifetime_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakage and outstanding value under expiry policies of 12, 18, 24, 36 and 48 months."""
     return portfolio.lifetime_scenarios(read_ledgers(spark, data_dir))

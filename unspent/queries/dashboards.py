@@ -33,7 +33,9 @@ def cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_TRIANGLE_SQL = f"""{LIFECYCLE},
-cells AS (SELECT cohort_month, age, 100 * sum(redeemed) / nullif(sum(issued_amount), 0) AS pct FROM card_months GROUP BY ALL),
+cells AS (
+    SELECT cohort_month, age, 100 * sum(redeemed) / nullif(sum(issued_amount), 0) AS pct FROM card_months GROUP BY ALL
+),
 newest AS (
     SELECT cohort_month, {", ".join(f"max(pct) FILTER (age = {age}) AS m{age}" for age in range(13))}
     FROM cells GROUP BY ALL ORDER BY cohort_month DESC LIMIT 14

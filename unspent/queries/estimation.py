@@ -44,15 +44,39 @@ def breakage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return runoff.breakage_forecast(cohort_mart(read_ledgers(spark, data_dir)))
 
 
-BREAKAGE_FORECAST_SQL = f"""{LIFECYCLE},
-cohorts AS (SELECT cohort_month, age, is_latest, sum(balance)::DECIMAL(14,2) AS balance FROM card_months GROUP BY ALL),
+_CHAIN_LADDER = f"""{LIFECYCLE},
 factors AS (
-    SELECT c.age, sum(c.balance) / nullif(sum(p.balance), 0) AS factor
-    FROM cohorts c JOIN cohorts p ON p.cohort_month = c.cohort_month AND p.age = c.age - 1 GROUP BY ALL
+    SELECT m.months_since_issuance AS age, sum(m.remaining_balance) / nullif(sum(p.remaining_balance), 0) AS factor
+    FROM mart m JOIN mart p USING (cohort_month)
+    WHERE p.months_since_issuance = m.months_since_issuance - 1 GROUP BY ALL
+),
+expectations AS (
+    SELECT *, balance * coalesce((SELECT product(factor) FROM factors WHERE age > last_age), 1) AS expected_breakage
+    FROM (SELECT cohort_month, age AS last_age, sum(balance)::DECIMAL(14,2) AS balance
+          FROM card_months WHERE is_latest GROUP BY ALL)
+)
+"""
+BREAKAGE_FORECAST_SQL = f"""{_CHAIN_LADDER}
+SELECT cohort_month, (cohort_month + INTERVAL 23 MONTH)::DATE AS expiration_month, balance, expected_breakage
+FROM expectations WHERE last_age < 23
+"""
+
+
+def breakage_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly breakage revenue when it is taken at expiry, and when it is earned in step with redemptions."""
+    return runoff.breakage_recognition(cohort_mart(read_ledgers(spark, data_dir)))
+
+
+BREAKAGE_RECOGNITION_SQL = f"""{_CHAIN_LADDER},
+earnings AS (
+    SELECT *, cohort_issued_amount - expected_breakage AS expected_use,
+           expected_breakage * CASE WHEN is_expired THEN 1 WHEN expected_use <= 0 THEN 0
+                                    ELSE least(greatest(cumulative_redeemed_amount / expected_use, 0), 1) END AS earned
+    FROM mart JOIN expectations USING (cohort_month)
 )
-SELECT cohort_month, (cohort_month + INTERVAL 23 MONTH)::DATE AS expiration_month, balance,
-       balance * coalesce((SELECT product(factor) FROM factors f WHERE f.age > c.age), 1) AS expected_breakage
-FROM cohorts c WHERE is_latest AND age < 23
+SELECT activity_month, sum(breakage_amount)::DECIMAL(18,2) AS at_expiry, sum(earned - before) AS in_proportion
+FROM (SELECT *, lag(earned, 1, 0) OVER (PARTITION BY cohort_month ORDER BY activity_month) AS before FROM earnings)
+GROUP BY ALL ORDER BY activity_month
 """
 
 
@@ -72,7 +96,8 @@ exposed AS (
     AND NOT EXISTS (FROM card_months e WHERE e.card_id = m.card_id AND e.age < m.age AND e.net >= e.issued_amount)
 ),
 ages AS (
-    SELECT currency, age AS months_since_issuance, count(*) AS at_risk, count(*) FILTER (net >= issued_amount) AS drained
+    SELECT currency, age AS months_since_issuance, count(*) AS at_risk,
+           count(*) FILTER (net >= issued_amount) AS drained
     FROM exposed GROUP BY ALL
 )
 SELECT *, product(1 - drained / at_risk) OVER (PARTITION BY currency ORDER BY months_since_issuance) AS survival

@@ -24,7 +24,8 @@ def _problem_sql(name: str, spec: LedgerSpec) -> str:
 def _checked_sql(spec: LedgerSpec, also_required: str = "true") -> str:
     problems = ", ".join(_problem_sql(name, spec) for name in spec.columns)
     return f"""
-    SELECT *, coalesce({problems}) IS NULL AND count(*) OVER (PARTITION BY {spec.key}) = 1 AND {also_required} AS is_sound
+    SELECT *, coalesce({problems}) IS NULL AND count(*) OVER (PARTITION BY {spec.key}) = 1
+              AND {also_required} AS is_sound
     FROM {spec.name}_feed
     """
 

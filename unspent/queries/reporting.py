@@ -172,6 +172,7 @@ def measure_redeemed(spark: SparkSession, data_dir: str) -> DataFrame:
 MEASURE_REDEEMED_SQL = f"""{LIFECYCLE}
 SELECT coalesce(issued_in, 'all') AS cohort_year, coalesce(active_in, 'all') AS activity_year,
        sum(flow)::DECIMAL(18,2) AS redeemed_this_month
-FROM (SELECT strftime(cohort_month, '%Y') AS issued_in, strftime(activity_month, '%Y') AS active_in, flow FROM card_months)
+FROM (SELECT strftime(cohort_month, '%Y') AS issued_in, strftime(activity_month, '%Y') AS active_in, flow
+      FROM card_months)
 GROUP BY CUBE (issued_in, active_in) HAVING count(*) > 0
 """

@@ -36,7 +36,9 @@ def active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.active_cards(read_table(spark, data_dir, "card_issuance"))
 
 
-ACTIVE_CARDS_SQL = f"{LIFECYCLE} SELECT card_id, customer_id, issuance_date, issued_amount, currency, cohort_month FROM cards"
+ACTIVE_CARDS_SQL = f"""{LIFECYCLE}
+SELECT card_id, customer_id, issuance_date, issued_amount, currency, cohort_month FROM cards
+"""
 
 
 def all_activity_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,9 @@ def running_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_months.card_month_totals(read_ledgers(spark, data_dir))
 
 
-RUNNING_REDEMPTION_SQL = f"{LIFECYCLE} SELECT {_SPINE}, flow AS month_redeemed, net AS running_redeemed FROM card_months"
+RUNNING_REDEMPTION_SQL = f"""{LIFECYCLE}
+SELECT {_SPINE}, flow AS month_redeemed, net AS running_redeemed FROM card_months
+"""
 
 
 def clamp_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:

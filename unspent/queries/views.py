@@ -120,7 +120,8 @@ def quietest_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUIETEST_MONTHS_SQL = f"""{LIFECYCLE}
-SELECT activity_month, sum(flow)::DECIMAL(18,2) AS redeemed_this_month FROM card_months GROUP BY ALL ORDER BY 2, 1 LIMIT 10
+SELECT activity_month, sum(flow)::DECIMAL(18,2) AS redeemed_this_month
+FROM card_months GROUP BY ALL ORDER BY 2, 1 LIMIT 10
 """
 
 
@@ -153,7 +154,8 @@ def cohort_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 COHORT_LABELS_SQL = f"""{LIFECYCLE}
 SELECT strftime(cohort_month, '%Y-%m') AS cohort, printf('%,d', count(*)) AS cards,
        printf('$%,d', round_even(sum(issued_amount), 0)::BIGINT) AS issued,
-       round_even((100 * sum(redeemed) / nullif(sum(issued_amount), 0))::DECIMAL(28,10), 1)::DECIMAL(28,1) || '%' AS redeemed
+       round_even((100 * sum(redeemed) / nullif(sum(issued_amount), 0))::DECIMAL(28,10), 1)::DECIMAL(28,1)
+           || '%' AS redeemed
 FROM card_months WHERE is_latest GROUP BY ALL
 """
 

@@ -108,6 +108,8 @@ REDEMPTION = LedgerSpec(
 # In the order of `Ledgers`: cards come before the transactions that refer to them.
 LEDGER_SPECS = (ISSUANCE, REDEMPTION)
 
+MART_KEY = ("cohort_month", "activity_month")
+
 MART = TableSpec(
     name="cohort_mart",
     schema=schema_of(

@@ -1,5 +1,6 @@
 """CSV files with a header row: UTF-8, ISO dates, and quotes only around fields that need them."""
 
+import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ MAX_BROADCAST_HEADERS = 200_000
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
-    """Write `rows` to a new folder, one file per partition, each with a header."""
-    rows.write.options(**WRITE_OPTIONS).csv(folder)
+    """Write `rows` into a folder, one file per partition, each with a header."""
+    rows.write.mode("append").options(**WRITE_OPTIONS).csv(folder)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
@@ -38,11 +39,13 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     One task writes the file, so this is for results that the calendar bounds and never for a ledger.
     """
     spark = report.sparkSession
-    with staging_folder(spark, path.rpartition("/")[0]) as staging:
-        written = f"{staging}/csv"
-        write_csv_folder(report.coalesce(1), written)
-        (part,) = (name for name in SharedPath(spark, written).names() if name.startswith("part-"))
-        SharedPath(spark, f"{written}/{part}").publish_as(path)
+    # On a cluster, `coalesce` alone may take the partitions in any order.
+    numbered = report.withColumn("_position", F.monotonically_increasing_id())
+    in_order = numbered.coalesce(1).sortWithinPartitions("_position").drop("_position")
+    with staging_folder(spark, posixpath.dirname(path) or ".") as staging:
+        write_csv_folder(in_order, staging)
+        (part,) = (name for name in SharedPath(spark, staging).names() if name.startswith("part-"))
+        SharedPath(spark, f"{staging}/{part}").publish_as(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ class SharedPath:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(self._conf)
+        self._is_own = False
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
@@ -37,14 +38,24 @@ class SharedPath:
         return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
     def create_empty_file(self) -> None:
+        """Create this file, which must be new."""
         self._fs.create(self._path, False).close()
+        self._is_own = True
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_folder(self, until_exit: bool = False) -> None:
+        """Create this folder, which must be new. With `until_exit`, it is removed when the application ends."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._is_own = True
+        if until_exit:
+            self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove what this very object created. Any other path is refused."""
+        if not self._is_own:
+            raise PermissionError(f"{self._path.toString()} was not created by this job.")
+        self._fs.delete(self._path, True)
 
     def publish_as(self, target: str) -> None:
         """Make this file the content of the file `target` in one step. A folder is never replaced."""
@@ -63,8 +74,8 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder in `parent`, for files about to be published there. It is removed afterwards."""
     folder = f"{parent}/_staging-{uuid.uuid4().hex}"
     staging = SharedPath(spark, folder)
-    staging.create_temporary_folder()
+    staging.create_folder()
     try:
         yield folder
     finally:
-        staging._fs.delete(staging._path, True)
+        staging.discard()

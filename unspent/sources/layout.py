@@ -30,7 +30,7 @@ class MonthlyLayout:
         order = [MONTH, self.spec.lookup_key, self.spec.key]
         rows = ledger.withColumn(MONTH, month_start(self.spec.date))
         writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(MONTH)
-        self.folder.publish(writer.parquet)
+        self.folder.publish(writer.mode("append").parquet)
 
     def read(self) -> DataFrame:
         """All rows, each with its `ledger_month`."""

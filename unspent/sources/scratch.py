@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/unspent-{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
+    SharedPath(spark, folder).create_folder(until_exit=True)
     return folder
 
 

@@ -48,11 +48,18 @@ class Table(VersionedFolder):
         """Publish a change set. In a table with a key, `rows` must hold each key at most once."""
         return self._write(rows, CHANGES, number, "")
 
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot. The rows and the version number stay the same."""
-        current = self.current()
-        if current.kind == CHANGES:
-            self.publish(self.read(current.number).write.parquet, FULL, current.number, current.label)
+    def compact(self, min_change_sets: int = 1) -> None:
+        """Fold the change sets, if there are enough, into a new snapshot. Rows and version number stay the same."""
+        _, change_sets = self._parts(None)
+        if len(change_sets) >= min_change_sets:
+            number = change_sets[-1].number
+            self.publish(self.read(number).write.mode("append").parquet, FULL, number)
+
+    def superseded(self, as_of: int | None = None) -> list[Version]:
+        """The versions that are not needed to read the current version, or version `as_of` and those after it."""
+        versions = self._versions_through(as_of)
+        snapshots = [position for position, version in enumerate(versions) if version.kind != CHANGES]
+        return versions[: max(snapshots, default=0)]
 
     def _write(self, rows: DataFrame, kind: str, number: int | None, label: str) -> Version:
         """Publish `rows`. A `number` that is already published is skipped, so a retry repeats nothing."""
@@ -60,14 +67,16 @@ class Table(VersionedFolder):
         if number is not None and number <= current.number:
             return current
         typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
-        return self.publish(typed.write.parquet, kind, number or current.number + 1, label)
+        return self.publish(typed.write.mode("append").parquet, kind, number or current.number + 1, label)
+
+    def _versions_through(self, number: int | None) -> list[Version]:
+        return [version for version in self.versions() if number is None or version.number <= number]
 
     def _parts(self, as_of: int | None) -> tuple[list[Version], list[Version]]:
+        """The latest snapshot, unless it is empty, and the change sets that follow it."""
         snapshot: list[Version] = []
         change_sets: list[Version] = []
-        for version in self.versions():
-            if as_of is not None and version.number > as_of:
-                break
+        for version in self._versions_through(as_of):
             if version.kind == CHANGES:
                 change_sets.append(version)
             else:

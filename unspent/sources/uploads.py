@@ -44,7 +44,8 @@ def named_fields(
 def scan_uploads(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One typed row per uploaded record of a ledger. A value that is absent or does not parse is null."""
     fields = named_fields(_field_at, spec.columns, defaults={})
-    return _records(lines, spec).select("file_id", "line_no", *fields).select("file_id", "line_no", *typed_columns(spec))
+    text = _records(lines, spec).select("file_id", "line_no", *fields)
+    return text.select("file_id", "line_no", *typed_columns(spec))
 
 
 def uploads_with_defaults(lines: DataFrame, spec: LedgerSpec) -> DataFrame:

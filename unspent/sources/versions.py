@@ -34,6 +34,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._published_here: dict[Version, list[SharedPath]] = {}
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -57,6 +58,19 @@ class VersionedFolder:
             number = self.current().number + 1
         name = f"{number:010d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         version = Version(number, kind, label, f"{self.path}/{name}")
-        write(version.path)
-        SharedPath(self.spark, f"{self.path}/_published/{name}").create_empty_file()
+        folder, marker = (SharedPath(self.spark, path) for path in (version.path, f"{self.path}/_published/{name}"))
+        folder.create_folder()
+        try:
+            write(version.path)
+        except Exception:
+            folder.discard()
+            raise
+        marker.create_empty_file()
+        self._published_here[version] = [marker, folder]
         return version
+
+    def discard_own(self, versions: list[Version]) -> None:
+        """Remove those of `versions` that this object published. What earlier runs left is never touched."""
+        for version in versions:
+            for path in self._published_here.pop(version, []):
+                path.discard()

@@ -29,8 +29,8 @@ class OverdraftAlerts(StreamingJob):
         super().__init__(issuance.sparkSession, folder)
         self.cards = card_terms(issuance).select("card_id", "cohort", "face")
         self.lifetime = lifetime
-        self.alerts = self.table("alerts", ALERT_SCHEMA)
-        self.totals = self.table("totals", TOTAL_SCHEMA, "card_id")
+        self.alerts = self.log_table("alerts", ALERT_SCHEMA)
+        self.totals = self.state_table("totals", TOTAL_SCHEMA, "card_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         openings = matching(self.totals.read(number - 1), batch).withColumnRenamed("net", "opening")
@@ -52,10 +52,11 @@ class OverdraftAlerts(StreamingJob):
 
     def _crossings(self, batch: DataFrame, cards: DataFrame) -> DataFrame:
         blocks = CardBlocks(batch, ["posted_at", "redemption_id"])
+        counted = blocks.with_cards(cards).where(is_within_life(self.lifetime))
         cents, face = to_cents("redemption_amount"), F.col("face")
         net = F.col("opening") + F.col("in_batch")
         return (
-            blocks.accumulate(blocks.with_cards(cards).where(is_within_life(self.lifetime)), in_batch=running_sum(cents))
+            blocks.accumulate(counted, in_batch=running_sum(cents))
             .where((net > face) & (net - cents <= face))
             .select(
                 "redemption_id",

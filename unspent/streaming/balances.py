@@ -30,7 +30,7 @@ class CardBalances(StreamingJob):
         super().__init__(issuance.sparkSession, folder)
         self.cards = card_terms(issuance)
         self.lifetime = lifetime
-        self.balances = self.table("balances", BALANCE_SCHEMA, "card_id")
+        self.balances = self.state_table("balances", BALANCE_SCHEMA, "card_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         flows = monthly_flows(batch, last_date=F.max("redemption_date"))
@@ -65,7 +65,7 @@ class RedemptionVelocity(StreamingJob):
         super().__init__(issuance.sparkSession, folder)
         self.cards = card_terms(issuance)
         self.lifetime = lifetime
-        self.months = self.table("velocity", VELOCITY_SCHEMA)
+        self.months = self.state_table("velocity", VELOCITY_SCHEMA)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = (

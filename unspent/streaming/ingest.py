@@ -17,8 +17,8 @@ class RedemptionIngest(StreamingJob):
     def __init__(self, issuance: DataFrame, folder: str):
         super().__init__(issuance.sparkSession, folder)
         self.issuance = issuance
-        self.redemptions = self.table("redemptions", REDEMPTION.update_schema, REDEMPTION.key)
-        self.quarantine = self.table("quarantine", schema_of(REDEMPTION.update_schema, reasons=TEXT))
+        self.redemptions = self.state_table("redemptions", REDEMPTION.update_schema, REDEMPTION.key)
+        self.quarantine = self.state_table("quarantine", schema_of(REDEMPTION.update_schema, reasons=TEXT))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         incoming = accept_updates(batch, REDEMPTION, self.quarantine, self.issuance)

@@ -11,6 +11,9 @@ from unspent.ledgers import Ledgers
 from unspent.schemas import LEDGER_SPECS
 from unspent.sources.table import Table
 
+# State is compacted after this many batches. Each batch scans it anyway, so rewriting it adds little.
+COMPACT_EVERY = 32
+
 
 class StreamingJob(ABC):
     """A stream that is applied, batch by batch, to the tables in `folder`.
@@ -23,6 +26,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._state: list[Table] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -36,7 +40,7 @@ class StreamingJob(ABC):
         """Process `stream` at an interval such as `"5 minutes"`, or else until what has arrived is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            stream.writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -47,8 +51,21 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, key: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key)
+    def state_table(self, name: str, schema: StructType, key: str | None = None) -> Table:
+        """A table that later batches read. The job keeps it compact."""
+        self._state.append(Table(self.spark, f"{self.folder}/{name}", schema, key))
+        return self._state[-1]
+
+    def log_table(self, name: str, schema: StructType) -> Table:
+        """A table that is only added to. Consumers can follow it with `changes_since`."""
+        return Table(self.spark, f"{self.folder}/{name}", schema)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        self.apply(batch, number)
+        for table in self._state:
+            table.compact(COMPACT_EVERY)
+            table.discard_own(table.superseded(as_of=number - COMPACT_EVERY))
 
 
 def interleave(streams: Ledgers) -> DataFrame:

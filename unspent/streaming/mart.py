@@ -24,9 +24,9 @@ class CohortMart(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lifetime: int = LIFETIME_MONTHS):
         super().__init__(spark, folder)
         self.lifetime = lifetime
-        self.cards = self.table("cards", ISSUANCE.schema)
-        self.entries = self.table("monthly_entries", ENTRY_SCHEMA)
-        self.mart = self.table(MART.name, MART.schema)
+        self.cards = self.state_table("cards", ISSUANCE.schema)
+        self.entries = self.state_table("monthly_entries", ENTRY_SCHEMA)
+        self.mart = self.state_table(MART.name, MART.schema)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = separate(batch)

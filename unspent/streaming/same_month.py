@@ -30,9 +30,9 @@ class SameMonthRedemptions(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cards = self.table("cards", ISSUANCE.schema)
-        self.waiting = self.table("waiting", REDEMPTION.schema)
-        self.matches = self.table("matches", MATCH_SCHEMA)
+        self.cards = self.state_table("cards", ISSUANCE.schema)
+        self.waiting = self.state_table("waiting", REDEMPTION.schema)
+        self.matches = self.log_table("matches", MATCH_SCHEMA)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = separate(batch)
