@@ -41,7 +41,10 @@ WORKED_REDEMPTIONS = [
     ("C12-R1", "C12", "2024-01-05", 15),
 ]
 
-AWKWARD_TEXTS = ["", " ", "A", "A ", " A", "a", "#1", "x,y", 'say "hi"', '"', "a\nb", "a\r\nb", "\\", "NULL", "顧客", "🙂"]
+AWKWARD_TEXTS = [
+    *("", " ", "A", "A ", " A", "a", "#1", "NULL", "顧客", "🙂", "￮", "\\"),
+    *("x,y", 'say "hi"', '"', '""', '\\"', "a\nb", "a\r\nb", "a\r", "\n", "a\0b", "\t"),
+]
 
 
 def awkward_ledgers(seed=7, cards=160):

@@ -52,4 +52,10 @@ def test_queries_are_listed_and_run_by_name(unspent, tmp_path):
 def test_a_missing_database_setting_is_explained(unspent, tmp_path, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=URL_VARIABLE):
-        unspent("export", tmp_path)
+        unspent("import-ledgers", tmp_path)
+
+
+def test_a_mistyped_warehouse_does_not_produce_empty_reports(unspent, tmp_path):
+    with pytest.raises(SystemExit, match="No load"):
+        unspent("report", tmp_path / "typo", tmp_path / "output")
+    assert not any(tmp_path.iterdir())

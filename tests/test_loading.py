@@ -29,7 +29,7 @@ def deliveries(tmp_path):
     write_csv(folder / "issuance/sound.csv", ISSUANCE.columns, [("A", "U1", "2024-01-05", "25.005", "EUR", "VOIDED")])
     write_csv(
         folder / "issuance/reordered.csv",
-        ["﻿issued_amount", "memo", "issuance_date", "customer_id", "card_id"],
+        ["\N{BYTE ORDER MARK}issued_amount", "memo", "issuance_date", "customer_id", "card_id"],
         [("50", 'two\nlines, "quoted"', "2024-02-01", " U2", "B")],
     )
     write_csv(
@@ -117,6 +117,7 @@ def test_mart_export_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     assert header.split(",") == MART.columns
     assert lines == sorted(lines) and len(lines) == 51
     assert lines[24] == "2022-02-01,2022-02-01,0,4,330.00,-10.00,10.00,320.00,false,0.00"
+    assert read_csv_table(spark, path, MART).count() == 51
     assert [entry.name for entry in tmp_path.glob("[!.]*")] == ["cohort_mart.csv"]
 
 

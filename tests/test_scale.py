@@ -52,7 +52,9 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(shuffle_joins, transactions, cards, how):
+@pytest.mark.parametrize("blanked", ["0", "1"])
+def test_lookup_equals_a_plain_join_whether_null_keys_are_hot_or_rare(shuffle_joins, transactions, cards, how, blanked):
+    transactions = transactions.withColumn("card_id", F.nullif("card_id", F.lit(blanked)))
     spread = lookup(transactions, cards, "card_id", how)
     assert rows_of(spread) == rows_of(transactions.join(cards, "card_id", how))
     assert largest_task_share(spread) < 0.25

@@ -4,13 +4,14 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent import queries
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.card_months import register_stages
-from unspent.operators.constraints import ConstraintError, enforce, ledger_constraints
+from unspent.operators.constraints import enforce, ledger_constraints
 from unspent.operators.frames import per_ledger
 from unspent.operators.reports import control_totals
 from unspent.plans.build import compact_warehouse, refresh_mart
@@ -79,18 +80,18 @@ def import_ledgers(spark: SparkSession, warehouse: str, data_dir: str | None = N
 
 def build(spark: SparkSession, warehouse: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Bring the stored mart in line with the stored ledgers."""
-    return control_totals(refresh_mart(Warehouse(spark, warehouse), lifetime))
+    return control_totals(refresh_mart(Warehouse.existing(spark, warehouse), lifetime))
 
 
 def update(spark: SparkSession, data_dir: str, warehouse: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Apply a data folder's two update queues to the stored ledgers, and correct the mart."""
     updates = (read_table(spark, data_dir, table) for table in ("issuance_updates", "redemption_updates"))
-    return control_totals(update_warehouse(*updates, Warehouse(spark, warehouse), lifetime))
+    return control_totals(update_warehouse(*updates, Warehouse.existing(spark, warehouse), lifetime))
 
 
 def report(spark: SparkSession, warehouse: str, output_dir: str) -> None:
     """Write the stored mart, its five reports and the four dashboard datasets as CSV files."""
-    publish_outputs(Warehouse(spark, warehouse), output_dir)
+    publish_outputs(Warehouse.existing(spark, warehouse), output_dir)
 
 
 def dashboard(spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def dashboard(spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir:
 
 def export(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> None:
     """Copy the stored ledgers to CSV folders, or else to the SQL database."""
-    ledgers = Warehouse(spark, warehouse).ledgers()
+    ledgers = Warehouse.existing(spark, warehouse).ledgers()
     if output_dir:
         print(export_ledgers(ledgers, output_dir))
     else:
@@ -109,13 +110,13 @@ def export(spark: SparkSession, warehouse: str, output_dir: str | None = None) -
 
 def compact(spark: SparkSession, warehouse: str) -> None:
     """Fold each stored table's change sets into a snapshot, and list the folders that are no longer needed."""
-    for folder in compact_warehouse(Warehouse(spark, warehouse)):
+    for folder in compact_warehouse(Warehouse.existing(spark, warehouse)):
         print(folder)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Run SQL on the stored tables and the stages of the build."""
-    source = Warehouse(spark, warehouse)
+    source = Warehouse.existing(spark, warehouse)
     source.register_views()
     register_stages(source.ledgers(), lifetime)
     return spark.sql(statement)
@@ -174,8 +175,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["spark"] = build_session(master)
     try:
         result = command(**options)
-    except (ConstraintError, DatabaseError) as error:
-        raise SystemExit(str(error)) from error
+    except (AnalysisException, DatabaseError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"unspent: {str(error).splitlines()[0]}") from error
     if result is not None:
         result.show(rows, truncate=False)
 

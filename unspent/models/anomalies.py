@@ -76,21 +76,22 @@ def anomaly_scores(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFra
     score is mostly the card's greatest surprise. What is normal is thus learned from the ledgers, without
     thresholds or labels (after Li et al., "ECOD", IEEE TKDE 2022). Cards with equal scores share a rank.
     """
-    cards = materialize(card_signals(ledgers, lifetime), "card-signals")
+    cards = card_signals(ledgers, lifetime)
     signals = cards.columns[1:]
-    surprise_by_bin = array_literal(_surprise_by_bin(cards, signals))
-    surprises = [surprise_by_bin[index][_bin(name)] for index, name in enumerate(signals)]
-    strongest = F.greatest(
-        *(F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for surprise, name in zip(surprises, signals))
-    )
-    greatest = F.col("strongest.surprise")
-    score = greatest + FURTHER_SIGNAL_WEIGHT * (sum(surprises) - greatest)
-    scored = cards.withColumn("strongest", strongest).withColumn("step", F.rint(score * SCORE_STEPS).cast("int"))
+    cards = materialize(cards.withColumn("bins", F.array(*(_bin(name) for name in signals))), "card-signals")
+    surprise_by_bin = array_literal(_surprise_by_bin(cards, len(signals)))
+    each_signal = range(len(signals))
+    surprises, greatest = F.col("surprises"), F.array_max("surprises")
+    score = greatest + FURTHER_SIGNAL_WEIGHT * (sum(surprises[signal] for signal in each_signal) - greatest)
+    scored = cards.withColumn(
+        "surprises", F.array(*(surprise_by_bin[signal][F.col("bins")[signal]] for signal in each_signal))
+    ).withColumn("step", F.rint(score * SCORE_STEPS).cast("int"))
+    main_signal = F.element_at(F.lit(signals), F.array_position(surprises, greatest).cast("int"))
     return scored.select(
         "card_id",
         (F.col("step") / SCORE_STEPS).alias("anomaly_score"),
         array_literal(_rank_by_step(scored))[F.col("step")].cast("long").alias("anomaly_rank"),
-        F.when(greatest > 0, F.col("strongest.name")).alias("main_signal"),
+        F.when(greatest > 0, main_signal).alias("main_signal"),
         *signals,
     )
 
@@ -99,9 +100,9 @@ def _bin(signal: str) -> Column:
     return F.least(F.ceil(F.log2(F.col(signal) + 1) * BINS_PER_DOUBLING), F.lit(BINS - 1)).cast("int")
 
 
-def _surprise_by_bin(cards: DataFrame, signals: list[str]) -> np.ndarray:
-    histogram = cards.select(F.posexplode(F.array(*(_bin(name) for name in signals)))).groupBy("pos", "col").count()
-    counts = np.zeros((len(signals), BINS))
+def _surprise_by_bin(cards: DataFrame, signals: int) -> np.ndarray:
+    histogram = cards.select(F.posexplode("bins").alias("signal", "bin")).groupBy("signal", "bin").count()
+    counts = np.zeros((signals, BINS))
     for signal, position, count in histogram.collect():
         counts[signal, position] = count
     at_least = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)

@@ -7,11 +7,13 @@ Both models are logistic regressions on a card's state at some age. The state is
 summed into weighted cells first, so the ledgers are read once however many iterations the fit takes.
 """
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from unspent.functions.literals import array_literal
 from unspent.functions.money import clamp, only_if, to_money
 from unspent.functions.months import each_of
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers, expiry_age
@@ -24,6 +26,9 @@ EARLY_AGE = 6
 # The ridge penalty weighs as much as this many cards. It keeps the fit finite for states with one outcome.
 PRIOR_CARDS = 0.1
 
+# How far a card has been used. A restored card has transactions, but all of its value again.
+USAGES = UNTOUCHED, RESTORED, PARTIAL, SPENT = range(4)
+
 _STATE = ("first_age", "usage", "share_bin", "face_bin", "was_refunded")
 
 
@@ -80,10 +85,10 @@ def _card_states(ledgers: Ledgers, lifetime: int) -> DataFrame:
     months_expired = F.col("months_expired")
     split = F.when(months_expired < 0, "open").when(months_expired < TEST_MONTHS, "test").otherwise("train")
     usage = (
-        F.when(F.col("transactions") == 0, "untouched")
-        .when(balance == face, "restored")
-        .when(balance > 0, "partial")
-        .otherwise("spent")
+        F.when(F.col("transactions") == 0, UNTOUCHED)
+        .when(balance == face, RESTORED)
+        .when(balance > 0, PARTIAL)
+        .otherwise(SPENT)
     )
     latest_first = Window.partitionBy("card_id").orderBy(F.desc("first_age"))
     return (
@@ -112,31 +117,34 @@ def _covers(age: Column) -> Column:
     return age.between(F.col("first_age"), F.col("last_age"))
 
 
-def _features(lifetime: int) -> list[Column]:
-    """The regressors. Untouched and partly used cards each respond to value and time in their own way."""
-    months_left = F.greatest(expiry_age(lifetime) - F.col("age"), F.lit(1)) / lifetime
+def _trends(lifetime: int) -> list[Column]:
+    """The numeric regressors. Untouched and partly used cards each respond to value and time in their own way."""
+    time_left = F.log(F.greatest(expiry_age(lifetime) - F.col("age"), F.lit(1)) / lifetime)
     share = F.col("share_bin") / 10
     idle = F.log1p(F.col("age") - F.col("first_age"))
     # Doublings of the face value, from a typical card of 2**12 cents.
     value = F.col("face_bin") - 12
-    shared = [F.lit(1), value, months_left, F.log(months_left)]
+    history = [share, share * share, idle, idle * idle, idle * share, F.col("was_refunded").cast("int")]
     by_usage = {
-        "untouched": shared,
-        "partial": [*shared, share, share * share, idle, idle * idle, idle * share, F.col("was_refunded").cast("int")],
-        "restored": [F.lit(1)],
-        "spent": [F.lit(1)],
+        UNTOUCHED: [F.lit(1), value, time_left],
+        PARTIAL: [F.lit(1), value, time_left, *history],
+        RESTORED: [F.lit(1)],
     }
-    return [
-        only_if(F.col("usage") == usage, term).cast("double") for usage, terms in by_usage.items() for term in terms
-    ]
+    return [only_if(F.col("usage") == usage, term) for usage, terms in by_usage.items() for term in terms]
 
 
 def _fit_fraction(cells: DataFrame, lifetime: int, untrained: Column) -> Column:
-    """An expression that predicts `outcome / weight` from a row's age and state, or `untrained` without cells."""
-    features = _features(lifetime)
+    """An expression that predicts `outcome / weight` from a row's age and state, or `untrained` without cells.
+
+    Beside the trends, each usage has an offset of its own at each age. Forgotten cards tend to resurface at
+    particular ages, which no smooth trend would capture.
+    """
+    trends, offsets = _trends(lifetime), len(USAGES) * lifetime
+    offset = F.col("usage") * lifetime + F.col("age")
+    indicators = F.transform(F.sequence(F.lit(0), F.lit(offsets - 1)), lambda index: (index == offset).cast("double"))
     examples = checkpoint(
         cells.select(
-            array_to_vector(F.array(*features)).alias("features"),
+            array_to_vector(F.concat(indicators, F.array(*trends))).alias("features"),
             F.least(F.col("outcome") / F.col("weight"), F.lit(1.0)).alias("label"),
             F.col("weight").cast("double"),
         )
@@ -148,5 +156,8 @@ def _fit_fraction(cells: DataFrame, lifetime: int, untrained: Column) -> Column:
         family="binomial", weightCol="weight", regParam=PRIOR_CARDS / total_weight, tol=1e-3
     )
     model = regression.fit(examples)
-    log_odds = sum((float(weight) * term for weight, term in zip(model.coefficients, features)), F.lit(model.intercept))
+    by_offset, by_trend = np.split(model.coefficients.toArray(), [offsets])
+    log_odds = array_literal(by_offset + model.intercept)[offset]
+    for weight, trend in zip(by_trend.tolist(), trends):
+        log_odds += weight * trend
     return 1 / (1 + F.exp(-log_odds))

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.operators.skew import pieces
-
+# With this many blocks to a shuffle partition, their uneven sizes average out.
+BLOCKS_PER_PARTITION = 32
 MIN_BLOCK_ROWS = 1_000
 # The bound on everything that is broadcast here: there are never more than twice this many cuts.
 MAX_BLOCKS = 65_536
@@ -41,7 +41,8 @@ class CardBlocks:
     """
 
     def __init__(self, transactions: DataFrame, order: list[str], min_block_rows: int = MIN_BLOCK_ROWS):
-        blocks = min(pieces(transactions), MAX_BLOCKS)
+        partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
         self._order = order
         self._max_cuts = 2 * blocks - 1
         positioned = transactions.withColumn("position", F.struct(*order))

@@ -3,7 +3,7 @@
 Most jobs avoid the problem by aggregating before they join. This is for those that must keep every row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
@@ -13,33 +13,36 @@ MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 500
 
 
-def pieces(rows: DataFrame) -> int:
-    """How many ways to split hot rows: enough per shuffle partition for chance collisions to even out."""
-    return 32 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, limit: int) -> list:
     """Up to `limit` values of `key` that, going by a sample of `fraction`, occur `min_rows` times or more."""
-    sample = rows.select(key).sample(fraction, seed=0).dropna()
-    counts = sample.groupBy(key).count().where(F.col("count") >= min_rows * fraction)
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).take(limit)]
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= min_rows * fraction)
+    return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(limit)]
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that have enough rows to hold up the task that gets them."""
+    """The values of `key`, possibly including null, that have enough rows to hold up the task that gets them."""
     return most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS)
 
 
 def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
     """Join `rows` to `details`, which holds each `key` once. `how` is `inner` or one of the left joins.
 
-    The rows of a hot key are spread over many tasks, and its details are repeated for each. Which keys count
-    as hot decides only where rows are joined, never which. Pass `hot` if `rows` is costly to sample.
+    The rows of hot keys are not shuffled: their details, at most `MAX_HOT_KEYS` rows, are broadcast to them.
+    Which keys count as hot decides only how rows are joined, never which. Pass `hot` if `rows` is costly to sample.
     """
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key) if hot is None else hot)
-    salts = pieces(rows)
-    # The input partition tells exact copies apart. Unlike a random number, it is the same when a task is retried.
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("salt", salt).join(details.withColumn("salt", every_salt), [key, "salt"], how)
-    return joined.select(*rows.columns, *joined.columns[len(rows.columns) + 1 :])
+    if hot is None:
+        hot = hot_keys(rows, key)
+    if hot:
+        is_hot = _is_among(F.col(key), hot)
+        in_place = rows.where(is_hot).join(F.broadcast(details.where(is_hot)), key, how)
+        joined = rows.where(~is_hot).join(details, key, how).unionByName(in_place)
+    else:
+        joined = rows.join(details, key, how)
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+
+
+def _is_among(column: Column, values: list) -> Column:
+    """Like `isin`, but never null, so that a row meets either this condition or its negation."""
+    is_listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | is_listed if None in values else column.isNotNull() & is_listed

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def map_concurrently[Result](spark: SparkSession, action: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+
+def map_concurrently(spark: SparkSession, action: Callable[..., Result], *arguments: Iterable) -> list[Result]:
     """Like `map`, but all calls are submitted at once, so that executors one leaves idle work on another.
 
     The calls stay in the caller's job group. All of them have ended by the time this returns or raises.

@@ -9,7 +9,7 @@ from unspent.plans.export import publish_outputs
 from unspent.plans.load import ledger_csv_path, load_ledgers
 from unspent.schemas import LEDGER_SPECS
 from unspent.sources.csv_files import write_csv_folder
-from unspent.sources.filesystem import SharedPath
+from unspent.sources.filesystem import fingerprint
 from unspent.sources.versions import VersionedFolder
 from unspent.sources.warehouse import Warehouse
 
@@ -23,8 +23,8 @@ def feeds_to_reports(
     what it was made from, and are skipped if that has not changed. The small outputs are always rewritten.
     """
     spark = warehouse.spark
-    fingerprints = (SharedPath(spark, ledger_csv_path(spark, input_dir, spec)).fingerprint() for spec in LEDGER_SPECS)
-    source = "-".join([*fingerprints, "multiline" if multiline else "lines"])
+    files = fingerprint(spark, [ledger_csv_path(spark, input_dir, spec) for spec in LEDGER_SPECS])
+    source = f"{files}-multiline" if multiline else files
     loaded = (warehouse.issuance, warehouse.redemptions, warehouse.load_report)
     if any(table.current().label != source for table in loaded):
         load_ledgers(input_dir, warehouse, multiline, label=source)

@@ -66,12 +66,16 @@ def read_csv_by_name(
     with the header of their file. A header that lacks the first of `columns` counts as none.
     """
     headers = checkpoint(_headers(spark, path, columns[0]))
-    files, width = headers.agg(F.count("*"), F.max(F.size("header"))).first()
+    files, widest = headers.agg(F.count("*"), F.max_by("header", F.size("header"))).first()
     positions = headers.select("file", header_positions(F.col("header"), columns).alias("positions"))
     if files <= MAX_BROADCAST_HEADERS:
         positions = F.broadcast(positions)
 
-    slots = [f"field{index}" for index in range(width or 1)]
+    # The positions borrow one header's names only so that Spark does not warn about every file.
+    slots = [
+        name if name in columns and name not in widest[:index] else f"field{index}"
+        for index, name in enumerate(widest or [""])
+    ]
     records = (
         spark.read.schema(schema_of(**dict.fromkeys(slots, TEXT)))
         .options(**READ_OPTIONS, multiLine=multiline)

@@ -1,11 +1,11 @@
 """The few file operations that DataFrames lack, on any file system Spark is configured for."""
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -28,15 +28,6 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def fingerprint(self) -> str:
-        """A digest that changes whenever a file at or below this path is added, removed or rewritten."""
-        entries = []
-        files = self._fs.listFiles(self._path, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
     def create_empty_file(self) -> None:
         """Create this file, which must be new."""
         self._fs.create(self._path, False).close()
@@ -69,6 +60,12 @@ class SharedPath:
         context.rename(self._fs.makeQualified(self._path), self._fs.makeQualified(destination), options)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest that changes whenever a file at or below `paths` is added, removed or rewritten. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder in `parent`, for files about to be published there. It is removed afterwards."""

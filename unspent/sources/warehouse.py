@@ -6,6 +6,7 @@ from unspent.ledgers import Ledgers
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, LONG, MART, REDEMPTION, TEXT, TOTAL, LedgerSpec, schema_of
 from unspent.sources.scratch import scratch_folder
 from unspent.sources.table import Table
+from unspent.sources.versions import EMPTY
 
 LOAD_REPORT_SCHEMA = schema_of(
     ledger=TEXT, delivery_id=TEXT, rows_read=LONG, rows_bad=LONG, rows_loaded=LONG, amount_loaded=TOTAL
@@ -23,6 +24,14 @@ class Warehouse:
         self.mart = Table(spark, f"{self.root}/{MART.name}", MART.schema)
         self.load_report = Table(spark, f"{self.root}/load_report", LOAD_REPORT_SCHEMA)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that has been loaded, so that a mistyped path is not taken for a program without cards."""
+        warehouse = cls(spark, root)
+        if any(table.current().kind == EMPTY for table in (warehouse.issuance, warehouse.redemptions)):
+            raise FileNotFoundError(f"No load into {root} has finished.")
+        return warehouse
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""

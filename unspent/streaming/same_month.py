@@ -39,11 +39,12 @@ class SameMonthRedemptions(StreamingJob):
         self.cards.add(arrived.issuance, number)
 
         amount = F.col("redemption_amount")
-        payments = arrived.redemptions.where(amount > 0).unionByName(self.waiting.read(number - 1))
+        payments = materialize(arrived.redemptions.where(amount > 0), "payments")
+        payments = payments.unionByName(self.waiting.read(number - 1))
         joined = lookup(payments, matching(self.cards.read(number), payments), "card_id", "left")
         is_waiting = F.col("status").isNull()
         is_match = (F.col("status") == ACTIVE) & (month_start("redemption_date") == month_start("issuance_date"))
-        decided = materialize(joined.where(is_waiting | is_match), "payments")
+        decided = materialize(joined.where(is_waiting | is_match), "decided")
 
         details = {
             "days_after_issue": F.datediff("redemption_date", "issuance_date"),
