@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
     }
     session = build_session("local[*]", settings)

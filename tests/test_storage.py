@@ -63,6 +63,13 @@ def test_a_failed_write_leaves_the_previous_rows(spark, table, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_write_that_was_overtaken_is_refused(spark, table, rows):
+    other_job = Table(spark, table.path, SCHEMA, "key")
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.publish(lambda path: other_job.replace(rows(a=2)))
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 def test_a_reader_keeps_its_version(table, rows):
     table.replace(rows(a=1))
     reader = table.read()

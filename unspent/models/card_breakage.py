@@ -25,6 +25,8 @@ TEST_MONTHS = 6
 EARLY_AGE = 6
 # The ridge penalty weighs as much as this many cards. It keeps the fit finite for states with one outcome.
 PRIOR_CARDS = 0.1
+# Further iterations would only push probabilities that are already next to 0 or 1 closer still.
+MAX_ITERATIONS = 8
 
 # How far a card has been used. A restored card has transactions, but all of its value again.
 USAGES = UNTOUCHED, RESTORED, PARTIAL, SPENT = range(4)
@@ -153,7 +155,7 @@ def _fit_fraction(cells: DataFrame, lifetime: int, untrained: Column) -> Column:
     if not total_weight:
         return untrained
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=PRIOR_CARDS / total_weight, tol=1e-3
+        family="binomial", weightCol="weight", regParam=PRIOR_CARDS / total_weight, maxIter=MAX_ITERATIONS
     )
     model = regression.fit(examples)
     by_offset, by_trend = np.split(model.coefficients.toArray(), [offsets])

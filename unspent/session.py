@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # An amount that outgrows its column must stop the job rather than turn into null.
     "spark.sql.ansi.enabled": "true",
+    # The jobs repeat the same stages for each report and micro-batch, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

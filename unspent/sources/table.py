@@ -63,11 +63,10 @@ class Table(VersionedFolder):
 
     def _write(self, rows: DataFrame, kind: str, number: int | None, label: str) -> Version:
         """Publish `rows`. A `number` that is already published is skipped, so a retry repeats nothing."""
-        current = self.current()
-        if number is not None and number <= current.number:
-            return current
+        if number is not None and number <= self.current().number:
+            return self.current()
         typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
-        return self.publish(typed.write.mode("append").parquet, kind, number or current.number + 1, label)
+        return self.publish(typed.write.mode("append").parquet, kind, number, label)
 
     def _versions_through(self, number: int | None) -> list[Version]:
         return [version for version in self.versions() if number is None or version.number <= number]

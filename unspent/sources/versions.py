@@ -54,14 +54,17 @@ class VersionedFolder:
         """Have `write` fill a new folder, then make that the next version, or version `number`."""
         if "_" in label or "/" in label:
             raise ValueError(f"A version label holds neither '_' nor '/': {label!r}")
+        known = self.versions()
         if number is None:
-            number = self.current().number + 1
+            number = max((version.number for version in known), default=0) + 1
         name = f"{number:010d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         version = Version(number, kind, label, f"{self.path}/{name}")
         folder, marker = (SharedPath(self.spark, path) for path in (version.path, f"{self.path}/_published/{name}"))
         folder.create_folder()
         try:
             write(version.path)
+            if any(other.number == number and other not in known for other in self.versions()):
+                raise RuntimeError(f"Another job published version {number} of {self.path} in the meantime.")
         except Exception:
             folder.discard()
             raise
