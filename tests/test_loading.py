@@ -28,7 +28,7 @@ def deliveries(tmp_path):
     folder = tmp_path / "deliveries"
     write_csv(folder / "issuance/sound.csv", ISSUANCE.columns, [("A", "U1", "2024-01-05", "25.005", "EUR", "VOIDED")])
     write_csv(
-        folder / "issuance/reordered.csv",
+        folder / "issuance/february/reordered.csv",
         ["\N{BYTE ORDER MARK}issued_amount", "memo", "issuance_date", "customer_id", "card_id"],
         [("50", 'two\nlines, "quoted"', "2024-02-01", " U2", "B")],
     )

@@ -14,6 +14,7 @@ from unspent import cohort_mart
 from unspent.operators import dashboard, reports
 from unspent.operators.card_months import card_month_ledger, cohort_rollup
 from unspent.operators.cards import classify_cards
+from unspent.operators.mart import in_reporting_types
 from unspent.schemas import MART
 from unspent.sources.scratch import checkpoint
 
@@ -106,10 +107,12 @@ def test_curve_rounds_an_exact_half_made_of_thirds_away_from_zero(spark):
     assert curve.first().avg_pct_redeemed == Decimal("50.01")
 
 
-def test_a_cohort_too_large_for_its_column_fails_the_build(spark):
+def test_a_huge_cohort_is_exact_in_the_mart_and_never_cut_to_fit_reporting_types(spark):
     cards = [(f"C{index}", "U", "2024-01-01", "99999999.99", "USD", "ACTIVE") for index in range(10_001)]
+    huge = cohort_mart(ledgers_of(spark, cards))
+    assert reports.breakage_by_cohort(huge).first().cohort_issued_amount == Decimal("1000099999899.99")
     with pytest.raises(ArithmeticException):
-        cohort_mart(ledgers_of(spark, cards)).collect()
+        in_reporting_types(huge).collect()
 
 
 def test_lifetime_must_be_positive(ledgers):

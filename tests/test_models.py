@@ -94,7 +94,8 @@ def test_audit_sample_is_stored_repeatable_and_close(ordinary, tmp_path):
     stored = pd.read_parquet(next(tmp_path.glob("audit_sample/0*"))).set_index("card_id").sort_index()
     assert list(stored.breakage.astype(float)) == list(expired.breakage[stored.index])
     shuffled = Ledgers(*(ledger.repartition(5) for ledger in ordinary.ledgers))
-    assert list(by_card(estimates.audit_sample(shuffled)).index) == list(stored.index)
+    drawn_again = estimates.audit_sample(estimates.audit_population(shuffled), shuffled.redemptions)
+    assert list(by_card(drawn_again).index) == list(stored.index)
 
 
 def test_plateau_fit_is_as_good_as_an_exhaustive_search(program):

@@ -10,10 +10,12 @@ from tests.support import physical_plan, rows_of
 from unspent import cohort_mart, read_ledgers
 from unspent.operators import customers, reports
 from unspent.operators.card_months import card_month_ledger
+from unspent.operators.quality import review
 from unspent.operators.running import CardBlocks, running_max, running_sum
 from unspent.operators.skew import lookup
 from unspent.operators.updates import latest_updates
-from unspent.sources.parquet import read_table
+from unspent.schemas import REDEMPTION
+from unspent.sources.parquet import read_feeds, read_table
 
 ROWS = 60_000
 
@@ -66,6 +68,12 @@ def test_lookup_spreads_exact_copies(shuffle_joins, spark, cards):
     assert largest_task_share(lookup(copies, cards, "card_id")) < 0.3
 
 
+def test_a_large_feed_with_few_bad_keys_is_reviewed_without_shuffling_its_rows(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    feeds = read_feeds(spark, str(data_root / "sf0.01"))
+    assert "Exchange hashpartitioning" not in physical_plan(review(feeds.redemptions, REDEMPTION, feeds.issuance))
+
+
 def test_blocks_equal_a_plain_window(shuffle_joins, transactions, cards):
     blocks = CardBlocks(transactions, ["time", "entry"], min_block_rows=1)
     cents = F.col("cents")
@@ -87,6 +95,13 @@ def test_mart_scans_are_pruned_and_filtered(ledgers):
     assert not re.search("customer_id|currency|redemption_id|posted_at", plan)
 
 
+def test_open_balances_skip_older_months_at_the_scan(settings, ledgers):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(customers.expiring_balances(ledgers))
+    assert "GreaterThanOrEqual(redemption_date," in plan
+    assert "GreaterThanOrEqual(issuance_date," in plan and "LessThan(issuance_date," in plan
+
+
 def test_a_report_on_flows_alone_needs_no_window(ledgers):
     assert "Window" not in physical_plan(reports.redemption_velocity(cohort_mart(ledgers)))
 

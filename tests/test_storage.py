@@ -12,7 +12,7 @@ from tests.support import day, frame, ledgers_of, physical_plan, rows_of
 from unspent.schemas import LONG, REDEMPTION, TEXT, schema_of
 from unspent.sources.filesystem import SharedPath
 from unspent.sources.layout import MonthlyLayout
-from unspent.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from unspent.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
 from unspent.sources.table import Table
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -43,6 +43,7 @@ def test_change_sets_replace_rows_by_key_and_keep_history(table, rows):
     assert rows_of(table.read(as_of=2)) == [("a", 1), ("b", 2), ("c", 2)]
     assert rows_of(table.changes_since(1)) == [("b", 2), ("c", 3)]
     assert table.changes_since(0) is None
+    assert rows_of(table.read_keys(rows(a=0, c=0, d=0))) == [("a", 1), ("c", 3)]
 
 
 def test_compaction_changes_neither_rows_nor_history(table, rows):
@@ -88,6 +89,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(shared_folder(spark) in path for path in materialize(rows(a=1), "test").inputFiles())
 
 
+def test_scratch_folders_end_with_their_scope(spark):
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    outside = scratch_folder(spark, "test")
+    remaining = SharedPath(spark, shared_folder(spark)).names()
+    assert [Path(folder).name in remaining for folder in (inside, outside)] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_data_folder
 from unspent import read_ledgers
+from unspent.operators.mart import in_reporting_types
 from unspent.queries import streams
 from unspent.sources.parquet import INPUT_SCHEMAS, stream_files
 from unspent.streaming.balances import CardBalances
@@ -99,8 +100,9 @@ def whole_tables(tmp_path_factory):
 def test_stops_and_batch_boundaries_change_nothing(finished_jobs, whole_tables, name):
     job = finished_jobs[name].result()
     assert getattr(job, JOBS[name][1]).current().number == PIECES
-    assert not job.result().isEmpty()
-    assert_matches_sql(job.result(), getattr(streams, f"STREAM_{name.upper()}_SQL"), whole_tables)
+    result = in_reporting_types(job.result()) if name == "cohort_mart" else job.result()
+    assert not result.isEmpty()
+    assert_matches_sql(result, getattr(streams, f"STREAM_{name.upper()}_SQL"), whole_tables)
 
 
 def test_a_long_run_compacts_its_state_and_drops_what_it_has_superseded(spark, tmp_path, whole_tables, monkeypatch):
@@ -114,6 +116,13 @@ def test_a_long_run_compacts_its_state_and_drops_what_it_has_superseded(spark, t
     assert kept == [(4, "full"), (5, "changes"), (6, "changes"), (6, "full")]
 
 
+def test_a_job_whose_progress_was_lost_refuses_to_run(spark, tmp_path, whole_tables):
+    job, stream = open_job("card_balances", spark, whole_tables, str(tmp_path))
+    job.balances.add(job.result(), number=5)
+    with pytest.raises(StreamingQueryException, match="ahead of its progress"):
+        job.catch_up(stream)
+
+
 def test_each_rejected_message_is_quarantined_once(finished_jobs):
     cards = {card[0] for card in TABLES["card_issuance"]}
     rejected = {message[0] for message in TABLES["redemption_updates"] if None in message or message[2] not in cards}

@@ -20,15 +20,10 @@ class ConstraintError(ValueError):
 
 def ledger_constraints(ledgers: Ledgers) -> DataFrame:
     """One row per `table_name` and `constraint` of the ledgers, with its number of `violating_rows`."""
-    unknown_cards = (
-        ledgers.redemptions.groupBy("card_id")
-        .agg(F.count("card_id").alias("rows"))
-        .join(ledgers.issuance.select("card_id").distinct(), "card_id", "left_anti")
-        .agg(
-            F.lit(REDEMPTION.name).alias("table_name"),
-            F.lit("known_card").alias("constraint"),
-            sum_or_zero("rows").alias("violating_rows"),
-        )
+    unknown_cards = rows_per_unknown_card(ledgers.redemptions, ledgers.issuance).agg(
+        F.lit(REDEMPTION.name).alias("table_name"),
+        F.lit("known_card").alias("constraint"),
+        sum_or_zero("rows").alias("violating_rows"),
     )
     own = (_own_constraints(rows, spec, [spec.key]) for rows, spec in zip(ledgers, LEDGER_SPECS))
     return union_all([*own, unknown_cards])
@@ -39,6 +34,14 @@ def mart_constraints(mart: DataFrame) -> DataFrame:
     return _own_constraints(mart, MART, MART_KEY)
 
 
+def rows_per_unknown_card(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each `card_id` that occurs in `rows` and not in `cards`, with its number of `rows`."""
+    named = rows.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.count("*").alias("rows"))
+    known = cards.select("card_id").distinct().withColumn("is_known", F.lit(True))
+    # Spark may move an anti join ahead of the count, where a pooled card would skew it. An outer join stays put.
+    return named.join(known, "card_id", "left").where(F.col("is_known").isNull()).drop("is_known")
+
+
 def enforce(constraints: DataFrame) -> None:
     """Raise `ConstraintError` if any of the counted constraints is violated."""
     broken = constraints.where(F.col("violating_rows") > 0).collect()

@@ -13,9 +13,10 @@ from unspent.ledgers import LIFETIME_MONTHS, Ledgers, expiry_age
 from unspent.operators.lifecycle import (
     card_terms,
     closing_balances,
+    fetch_horizon_month,
     horizon_month,
-    months_before_horizon,
-    since_oldest_live_cohort,
+    live_ledgers,
+    oldest_live_month,
 )
 
 
@@ -38,10 +39,11 @@ def customer_rollup(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
 
 def expiring_balances(ledgers: Ledgers, within_months: int = 3, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Whom to remind: unspent balances that expire in the months after the horizon, per customer and currency."""
-    cards, redemptions = since_oldest_live_cohort(ledgers, lifetime)
-    issued_before = months_before_horizon(ledgers, expiry_age(lifetime) - 1 - within_months)
+    horizon = fetch_horizon_month(ledgers)
+    cards, redemptions = live_ledgers(ledgers, horizon, lifetime)
+    expiring = cards.where(F.col("issuance_date") < oldest_live_month(horizon + within_months, lifetime))
     return (
-        _open_cards(Ledgers(cards.where(F.col("issuance_date") < issued_before), redemptions), lifetime)
+        _open_cards(Ledgers(expiring, redemptions), lifetime)
         .groupBy("customer_id", "currency")
         .agg(
             F.count("*").alias("cards"),
@@ -57,7 +59,7 @@ def top_customers_by_balance(ledgers: Ledgers, k: int = 10, lifetime: int = LIFE
     # limit on the rank in every task before the rows of a currency are brought together.
     by_value = Window.partitionBy("currency").orderBy(F.desc("is_total"), F.desc("balance"), "customer_id")
     return (
-        _open_cards(since_oldest_live_cohort(ledgers, lifetime), lifetime)
+        _open_cards(live_ledgers(ledgers, fetch_horizon_month(ledgers), lifetime), lifetime)
         .groupingSets([["currency", "customer_id"], ["currency"]], "currency", "customer_id")
         .agg(
             F.grouping("customer_id").alias("is_total"),

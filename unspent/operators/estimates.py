@@ -89,8 +89,7 @@ def heavy_ids(rows: DataFrame, column: str, share: float) -> DataFrame:
         rows.where(F.col(column).isin(candidates))
         .groupBy(F.col(column).alias("item_id"))
         .agg(F.count("*").alias("approx_rows"), F.lit(total_rows).cast("long").alias("total_rows"))
-        # Rounded down, so that floating point never costs an id exactly at the limit its place.
-        .where(F.col("approx_rows") >= min_rows * (1 - 1e-12))
+        .where(ratio("approx_rows", "total_rows") >= share)
     )
 
 
@@ -107,16 +106,16 @@ def audit_population(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataF
 
 
 def audit_sample(
-    ledgers: Ledgers, fraction: float = 0.1, seed: int = 0, lifetime: int = LIFETIME_MONTHS
+    population: DataFrame, redemptions: DataFrame, fraction: float = 0.1, seed: int = 0, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
-    """A repeatable sample of `audit_population`, with each card's breakage.
+    """A repeatable sample of an `audit_population`, with each card's breakage.
 
     A card is drawn by the hash of its id, so both ledgers are thinned out before they are joined, and a
     drawn card keeps all its transactions.
     """
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), "card_id"), F.lit(AUDIT_BUCKETS)) < round(fraction * AUDIT_BUCKETS)
-    cards = audit_population(ledgers, lifetime).where(is_drawn).select("card_id", "currency", "cohort", "face")
-    return closing_balances(cards, ledgers.redemptions.where(is_drawn), lifetime).select(
+    cards = population.where(is_drawn).select("card_id", "currency", "cohort", "face")
+    return closing_balances(cards, redemptions.where(is_drawn), lifetime).select(
         "card_id",
         "currency",
         month_date("cohort").alias("cohort_month"),

@@ -22,10 +22,10 @@ def per_ledger(ledgers: Ledgers, operation: Callable[[DataFrame, LedgerSpec], Da
     )
 
 
-def matching(rows: DataFrame, batch: DataFrame, key: str = "card_id") -> DataFrame:
-    """The `rows` whose `key` occurs in `batch`.
+def cards_named_in(batch: DataFrame, cards: DataFrame) -> DataFrame:
+    """The `cards` whose `card_id` occurs in `batch`.
 
-    Spark broadcasts the keys of a batch that it finds small, which it cannot do for the preserved side of an
+    Spark broadcasts the ids of a batch that it finds small, which it cannot do for the preserved side of an
     outer join. A large table that is narrowed this way first is scanned, but not shuffled.
     """
-    return rows.join(batch.select(key).distinct(), key, "left_semi")
+    return cards.join(batch.select("card_id").distinct(), "card_id", "left_semi")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents
-from unspent.functions.months import month_number, month_start
+from unspent.functions.months import month_date, month_number, month_start
 from unspent.ledgers import ACTIVE, LIFETIME_MONTHS, Ledgers, expiry_age
 
 
@@ -50,14 +50,19 @@ def horizon_month(ledgers: Ledgers) -> Column:
     return data_horizon(ledgers).select(month_number("max_month")).scalar()
 
 
-def months_before_horizon(ledgers: Ledgers, months: int) -> Column:
-    """The first day of an earlier month, as a scalar subquery that Parquet scans can compare dates with."""
-    return data_horizon(ledgers).select(F.add_months("max_month", -months)).scalar()
+def fetch_horizon_month(ledgers: Ledgers) -> Column:
+    """The horizon's month number, worked out at once. Scans can skip data by a date that is derived from it."""
+    return F.lit(data_horizon(ledgers).select(month_number("max_month")).first()[0]).cast("int")
 
 
-def since_oldest_live_cohort(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> Ledgers:
-    """The unexpired cards, and the transactions recent enough to be theirs. Scans skip the rest."""
-    since = months_before_horizon(ledgers, expiry_age(lifetime) - 1)
+def oldest_live_month(horizon: Column, lifetime: int) -> Column:
+    """The first day of the earliest month whose cards have not expired by the month numbered `horizon`."""
+    return month_date(horizon - expiry_age(lifetime) + 1)
+
+
+def live_ledgers(ledgers: Ledgers, horizon: Column, lifetime: int) -> Ledgers:
+    """The unexpired cards, and the transactions recent enough to be theirs."""
+    since = oldest_live_month(horizon, lifetime)
     return Ledgers(
         ledgers.issuance.where(F.col("issuance_date") >= since),
         ledgers.redemptions.where(F.col("redemption_date") >= since),
@@ -78,8 +83,8 @@ def funded_cards(issuance: DataFrame) -> DataFrame:
 
 def expired_cards(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """The `card_terms` of the cards whose month of expiry has been observed."""
-    oldest_live_month = months_before_horizon(ledgers, expiry_age(lifetime) - 1)
-    return card_terms(ledgers.issuance).where(F.col("issuance_date") < oldest_live_month)
+    is_expired = F.col("issuance_date") < oldest_live_month(fetch_horizon_month(ledgers), lifetime)
+    return card_terms(ledgers.issuance).where(is_expired)
 
 
 def last_observed_age(horizon: Column, lifetime: int) -> Column:

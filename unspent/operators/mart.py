@@ -22,7 +22,7 @@ from unspent.operators.lifecycle import (
     monthly_flows,
     running_net,
 )
-from unspent.schemas import AGE, COHORT_AMOUNT
+from unspent.schemas import AGE, COHORT_AMOUNT, INT, LONG, TOTAL, schema_of
 
 MOVEMENT_MEASURES = ("cards", "issued", "flow", "redeemed")
 
@@ -35,6 +35,20 @@ def cohort_mart(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[
     return mart_from_movements(cohort_movements(ledgers, lifetime, by), horizon_month(ledgers), lifetime, by)
 
 
+def in_reporting_types(mart: DataFrame) -> DataFrame:
+    """The mart with `int` counts and `decimal(14,2)` amounts, as reporting databases declare them.
+
+    These hold up to two billion cards and a trillion in value per cohort. The stored mart has no such limit.
+    """
+    narrower = {LONG: INT, TOTAL: COHORT_AMOUNT}
+    return mart.to(schema_of(**{field.name: narrower.get(field.dataType, field.dataType) for field in mart.schema}))
+
+
+def reporting_mart(ledgers: Ledgers) -> DataFrame:
+    """The mart under the standard expiry policy, in reporting types."""
+    return in_reporting_types(cohort_mart(ledgers))
+
+
 def cohort_movements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = ()) -> DataFrame:
     """What each `cohort` gains at each `age`: `cards`, and cents `issued`, of net `flow` and `redeemed`."""
     return card_movements(card_terms(ledgers.issuance), monthly_flows(ledgers.redemptions), lifetime, by)
@@ -77,7 +91,7 @@ def movements_of_mart(mart: DataFrame) -> DataFrame:
     return mart.select(
         month_number("cohort_month").alias("cohort"),
         F.col(AGE).cast("int").alias("age"),
-        only_if(is_opening, "cards_issued_in_cohort").cast("long").alias("cards"),
+        only_if(is_opening, "cards_issued_in_cohort").alias("cards"),
         only_if(is_opening, to_cents("cohort_issued_amount")).alias("issued"),
         to_cents("redeemed_amount_this_month").alias("flow"),
         (cumulative - month_before).alias("redeemed"),
@@ -112,12 +126,12 @@ def mart_from_movements(
             month_date("cohort").alias("cohort_month"),
             month_date(F.col("cohort") + F.col("age")).alias("activity_month"),
             F.col("age").cast("smallint").alias(AGE),
-            F.col("cards").cast("int").alias("cards_issued_in_cohort"),
-            to_money("issued", COHORT_AMOUNT).alias("cohort_issued_amount"),
-            to_money("flow", COHORT_AMOUNT).alias("redeemed_amount_this_month"),
-            to_money("redeemed", COHORT_AMOUNT).alias("cumulative_redeemed_amount"),
-            to_money(balance, COHORT_AMOUNT).alias("remaining_balance"),
+            F.col("cards").alias("cards_issued_in_cohort"),
+            to_money("issued").alias("cohort_issued_amount"),
+            to_money("flow").alias("redeemed_amount_this_month"),
+            to_money("redeemed").alias("cumulative_redeemed_amount"),
+            to_money(balance).alias("remaining_balance"),
             is_expired.alias("is_expired"),
-            to_money(only_if(is_expired, balance), COHORT_AMOUNT).alias("breakage_amount"),
+            to_money(only_if(is_expired, balance)).alias("breakage_amount"),
         )
     )

@@ -13,9 +13,10 @@ from unspent.operators.lifecycle import (
     card_terms,
     closing_balances,
     expired_cards,
+    fetch_horizon_month,
     horizon_month,
+    live_ledgers,
     monthly_flows,
-    since_oldest_live_cohort,
 )
 
 # Upper limits of the face value bands, in whole currency units. The last band is open-ended.
@@ -49,7 +50,8 @@ def liability_aging(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
 
     Dormancy fees and unclaimed-property rules go by this measure rather than by a card's age.
     """
-    live = since_oldest_live_cohort(ledgers, lifetime)
+    horizon = fetch_horizon_month(ledgers)
+    live = live_ledgers(ledgers, horizon, lifetime)
     cards = card_terms(live.issuance).select("card_id", "currency", "cohort", "face")
     return (
         card_activity(cards, monthly_flows(live.redemptions), lifetime, keep_unused=True)
@@ -59,7 +61,7 @@ def liability_aging(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
             F.coalesce(F.max("month"), "cohort").alias("last_active"),
         )
         .where(F.col("balance") > 0)
-        .withColumn("idle_months", horizon_month(ledgers) - F.col("last_active"))
+        .withColumn("idle_months", horizon - F.col("last_active"))
         .groupBy("currency", "idle_months")
         .agg(F.count("*").alias("cards"), to_money(F.sum("balance")).alias("outstanding"))
     )

@@ -2,33 +2,38 @@
 
 Parquet enforces no keys, lengths or required values, so these jobs do before a row is stored. Text is
 judged exactly as delivered: nothing is trimmed or case-folded.
+
+Checks across rows shuffle only keys. The offending keys are written down, so that Spark knows how few they
+are and can broadcast them back to the feed's rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.parsing import is_missing, is_number, typed_columns
-from unspent.operators.skew import hot_keys, lookup
+from unspent.operators.constraints import rows_per_unknown_card
+from unspent.operators.skew import lookup
 from unspent.schemas import LedgerSpec
+from unspent.sources.scratch import materialize
+
+# A column's name, and an expression that names its problem in a row or is null.
+Problem = tuple[str, Column]
 
 
 def null_violations(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One row for each required value that is null or empty."""
-    problems = {name: _missing_value(name) for name in spec.columns}
+    problems = [(name, _missing_value(name)) for name in spec.columns]
     return _findings(feed, spec, problems).drop("raw_value", "problem")
 
 
 def type_violations(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One row for each value that is `too_long`, a `bad_date`, `not_a_number` or an `overflow`."""
-    problems = {name: _unfit_value(name, parsed, spec) for name, parsed in zip(spec.columns, typed_columns(spec))}
+    problems = [(name, _unfit_value(name, parsed, spec)) for name, parsed in zip(spec.columns, typed_columns(spec))]
     return _findings(feed, spec, problems)
 
 
 def duplicate_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Each key that occurs more than once: its `n` rows, how many `versions` differ, and in how many `deliveries`.
-
-    Only keys are shuffled to find the repeats. The rows of those few are then compared in full.
-    """
+    """Each key that occurs more than once: its `n` rows, how many `versions` differ, and in how many `deliveries`."""
     repeats = lookup(feed, _repeated_keys(feed, spec), spec.key, "left_semi")
     return repeats.groupBy(F.col(spec.key).alias("key_value")).agg(
         F.count("*").alias("n"),
@@ -40,45 +45,49 @@ def duplicate_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
 def orphan_redemptions(redemptions: DataFrame, issuance: DataFrame) -> DataFrame:
     """The redemptions that name a card found in no issuance row. A voided card is still a card."""
     named = redemptions.where(~is_missing(F.col("card_id")))
-    return lookup(named, issuance.select("card_id").distinct(), "card_id", "left_anti")
+    return lookup(named, unknown_cards(named, issuance), "card_id", "left_semi")
+
+
+def unknown_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each `card_id` that occurs in `rows` and not in `cards`, once."""
+    return materialize(rows_per_unknown_card(rows, cards).select("card_id"), "unknown-cards")
 
 
 def review(feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None) -> DataFrame:
     """The feed with the struct `parsed`, its typed values, and with `reasons` that bar it from the ledger.
 
     `reasons` is null for a sound row. All rows of a repeated key are barred, since nothing says which is right.
-    With `cards`, which holds each `card_id` once, so are rows that name any other card.
+    With `cards`, so are rows that name any other card.
     """
-    repeated = _repeated_keys(feed, spec).withColumn("key_problem", F.lit("duplicate"))
-    rows = lookup(feed, repeated, spec.key, "left")
     problems = [
         (name, F.coalesce(_missing_value(name), _unfit_value(name, F.col("parsed")[name], spec)))
         for name in spec.columns
     ]
-    problems.append((spec.key, F.col("key_problem")))
+    rows, repeated = mark_keys(feed, _repeated_keys(feed, spec), "duplicate")
+    problems.append(repeated)
     if cards is not None:
-        rows = with_card_problem(rows, cards, hot_keys(feed, "card_id"))
-        problems.append(("card_id", F.col("card_problem")))
+        rows, unknown = mark_keys(rows, unknown_cards(feed, cards), "unknown_card")
+        problems.append(unknown)
     rows = rows.withColumn("parsed", F.struct(*typed_columns(spec)))
     return with_reasons(rows, problems).select(*feed.columns, "parsed", "reasons")
 
 
-def with_card_problem(rows: DataFrame, cards: DataFrame, hot_cards: list[str] | None = None) -> DataFrame:
-    """Add `card_problem`, which is `unknown_card` for a row that names a card other than `cards`."""
-    joined = lookup(rows, cards.select("card_id", F.lit(True).alias("is_known")), "card_id", "left", hot_cards)
-    is_unknown = F.col("is_known").isNull() & F.col("card_id").isNotNull()
-    return joined.withColumn("card_problem", F.when(is_unknown, "unknown_card")).drop("is_known")
+def mark_keys(rows: DataFrame, keys: DataFrame, problem: str) -> tuple[DataFrame, Problem]:
+    """`rows` joined to `keys`, a single column of distinct values, and the problem of the rows that have one."""
+    (key,) = keys.columns
+    marked = lookup(rows, keys.withColumn(problem, F.lit(True)), key, "left")
+    return marked, (key, F.when(F.col(problem), problem))
 
 
-def with_reasons(rows: DataFrame, problems: list[tuple[str, Column]]) -> DataFrame:
-    """Add `reasons`, such as `currency: too_long; status: missing`, from pairs of a column and its problem."""
+def with_reasons(rows: DataFrame, problems: list[Problem]) -> DataFrame:
+    """Add `reasons`, such as `currency: too_long; status: missing`, or null for a row without problems."""
     listed = F.concat_ws("; ", *(F.concat(F.lit(f"{name}: "), problem) for name, problem in problems))
     return rows.withColumn("reasons", listed).withColumn("reasons", F.nullif("reasons", F.lit("")))
 
 
 def _repeated_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
     counts = feed.where(~is_missing(F.col(spec.key))).groupBy(spec.key).count()
-    return counts.where(F.col("count") > 1).select(spec.key)
+    return materialize(counts.where(F.col("count") > 1).select(spec.key), "repeated-keys")
 
 
 def _missing_value(name: str) -> Column:
@@ -96,13 +105,13 @@ def _unfit_value(name: str, parsed: Column, spec: LedgerSpec) -> Column:
     return F.when(~is_missing(text), problem)
 
 
-def _findings(feed: DataFrame, spec: LedgerSpec, problems: dict[str, Column]) -> DataFrame:
+def _findings(feed: DataFrame, spec: LedgerSpec, problems: list[Problem]) -> DataFrame:
     fields = (
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), problem.alias("problem"))
-        for name, problem in problems.items()
+        for name, problem in problems
     )
     return (
-        feed.where(F.coalesce(*problems.values()).isNotNull())
+        feed.where(F.coalesce(*(problem for _, problem in problems)).isNotNull())
         .select("delivery_id", F.col(spec.key).alias("record_id"), F.inline(F.array(*fields)))
         .where(F.col("problem").isNotNull())
     )

@@ -13,7 +13,7 @@ from unspent.functions.money import only_if, percent, ratio, sum_or_zero, total,
 from unspent.functions.months import each_of, month_date, month_number
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
 from unspent.operators.ordering import ascending, bottom_k
-from unspent.schemas import AGE, COHORT_AMOUNT, TOTAL
+from unspent.schemas import AGE, TOTAL
 
 
 def issued_once() -> Column:
@@ -70,7 +70,7 @@ def cohort_totals(mart: DataFrame) -> DataFrame:
         latest("cumulative_redeemed_amount").alias("cumulative_redeemed_amount"),
         latest("remaining_balance").alias("remaining_balance"),
         F.bool_or("is_expired").alias("is_expired"),
-        F.sum("breakage_amount").cast(COHORT_AMOUNT).alias("breakage_amount"),
+        latest("breakage_amount").alias("breakage_amount"),
     )
 
 

@@ -20,20 +20,15 @@ def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, l
     return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(limit)]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, possibly including null, that have enough rows to hold up the task that gets them."""
-    return most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS)
-
-
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
+def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to `details`, which holds each `key` once. `how` is `inner` or one of the left joins.
 
-    The rows of hot keys are not shuffled: their details, at most `MAX_HOT_KEYS` rows, are broadcast to them.
-    Which keys count as hot decides only how rows are joined, never which. Pass `hot` if `rows` is costly to sample.
+    The rows of hot keys are never shuffled. If the details are too large to broadcast, those of the hot keys
+    still are, at most `MAX_HOT_KEYS` rows. The sample that finds them decides how rows are joined, never which.
     """
-    if hot is None:
-        hot = hot_keys(rows, key)
-    if hot:
+    if _is_small(details):
+        joined = rows.join(F.broadcast(details), key, how)
+    elif hot := most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS):
         is_hot = _is_among(F.col(key), hot)
         in_place = rows.where(is_hot).join(F.broadcast(details.where(is_hot)), key, how)
         joined = rows.where(~is_hot).join(details, key, how).unionByName(in_place)
@@ -42,6 +37,12 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner", ho
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def _is_small(details: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = details._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= details.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_among(column: Column, values: list) -> Column:
     """Like `isin`, but never null, so that a row meets either this condition or its negation."""
     is_listed = column.isin([value for value in values if value is not None])

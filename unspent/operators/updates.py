@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.operators.frames import matching
-from unspent.operators.quality import with_card_problem, with_reasons
+from unspent.operators.frames import cards_named_in
+from unspent.operators.quality import mark_keys, unknown_cards, with_reasons
 from unspent.schemas import LedgerSpec
 
 # Of two messages for one key, the one that is greater in these columns is the later.
@@ -16,8 +16,8 @@ def review_updates(updates: DataFrame, spec: LedgerSpec, cards: DataFrame | None
     columns = spec.update_schema.fieldNames()
     problems = [(name, F.when(F.col(name).isNull(), "missing")) for name in columns]
     if cards is not None:
-        updates = with_card_problem(updates, matching(cards, updates))
-        problems.append(("card_id", F.col("card_problem")))
+        updates, unknown = mark_keys(updates, unknown_cards(updates, cards_named_in(updates, cards)), "unknown_card")
+        problems.append(unknown)
     return with_reasons(updates, problems).select(*columns, "reasons")
 
 
@@ -38,8 +38,7 @@ def with_stored_row(incoming: DataFrame, stored: DataFrame, key: str) -> DataFra
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, spec: LedgerSpec) -> DataFrame:
     """The incoming rows that alter the stored ledger, each with its `action`: `inserted` or `updated`."""
-    affected = matching(stored, incoming, spec.key).select(*spec.columns)
-    compared = with_stored_row(incoming.select(*spec.columns), affected, spec.key)
+    compared = with_stored_row(incoming.select(*spec.columns), stored.select(*spec.columns), spec.key)
     before = F.col("stored")
     action = F.when(before.isNull(), "inserted").when(before != F.struct(*spec.columns), "updated")
     return compared.select(*spec.columns, action.alias("action")).where(F.col("action").isNotNull())
@@ -47,6 +46,6 @@ def changed_rows(incoming: DataFrame, stored: DataFrame, spec: LedgerSpec) -> Da
 
 def newer_updates(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming messages whose key is not stored yet, or is stored from an earlier message."""
-    compared = with_stored_row(incoming, matching(stored, incoming, key).select(key, *PRECEDENCE), key)
+    compared = with_stored_row(incoming, stored.select(key, *PRECEDENCE), key)
     before = F.col("stored")
     return compared.where(before.isNull() | (before < F.struct(key, *PRECEDENCE))).drop("stored")

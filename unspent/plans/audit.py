@@ -11,7 +11,8 @@ def audit_breakage(
     ledgers: Ledgers, output_dir: str, fraction: float = 0.1, seed: int = 0, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
     """Store the sampled cards as the table `audit_sample`, and return the breakage rate that they show."""
-    sample = audit_sample(ledgers, fraction, seed, lifetime)
+    population = audit_population(ledgers, lifetime)
+    sample = audit_sample(population, ledgers.redemptions, fraction, seed, lifetime)
     stored = Table(sample.sparkSession, f"{output_dir}/audit_sample", sample.schema)
     stored.replace(sample)
-    return sampled_breakage_rate(stored.read(), audit_population(ledgers, lifetime))
+    return sampled_breakage_rate(stored.read(), population)

@@ -89,12 +89,13 @@ def _accepted_deliveries(
     """The typed rows of the deliveries without a bad row, and the report on all deliveries."""
     is_bad = F.col("reasons").isNotNull().alias("is_bad")
     reviewed = materialize(review(feed, spec, cards).select("delivery_id", is_bad, "parsed.*"), "reviewed")
-    is_accepted = F.col("rows_bad") == 0
-    deliveries = reviewed.groupBy("delivery_id").agg(
+    counts = reviewed.groupBy("delivery_id").agg(
         F.count("*").alias("rows_read"),
         F.count_if("is_bad").alias("rows_bad"),
         F.sum(to_cents(spec.amount)).alias("cents"),
     )
+    deliveries = materialize(counts, "deliveries")
+    is_accepted = F.col("rows_bad") == 0
     report = deliveries.select(
         F.lit(spec.name).alias("ledger"),
         "delivery_id",
@@ -103,5 +104,5 @@ def _accepted_deliveries(
         only_if(is_accepted, "rows_read").alias("rows_loaded"),
         to_money(only_if(is_accepted, "cents")).alias("amount_loaded"),
     )
-    refused = reviewed.where("is_bad").select("delivery_id").distinct()
+    refused = deliveries.where(~is_accepted).select("delivery_id")
     return lookup(reviewed.where(~F.col("is_bad")), refused, "delivery_id", "left_anti"), report

@@ -13,12 +13,12 @@ from unspent.sources.warehouse import Warehouse
 
 
 def accept_updates(
-    updates: DataFrame, spec: LedgerSpec, quarantine: Table, cards: DataFrame | None = None
+    updates: DataFrame, spec: LedgerSpec, quarantine: Table, cards: DataFrame | None, number: int | None = None
 ) -> DataFrame:
     """Add the rejected messages to `quarantine`, each only once, and return the latest of the rest per key."""
-    reviewed = materialize(review_updates(updates, spec, cards), "updates")
+    reviewed = review_updates(updates, spec, cards)
     is_accepted = F.col("reasons").isNull()
-    quarantine.add(reviewed.where(~is_accepted).subtract(quarantine.read()))
+    quarantine.add(reviewed.where(~is_accepted).subtract(quarantine.read()), number)
     return latest_updates(reviewed.where(is_accepted).drop("reasons"), spec.key)
 
 
@@ -31,7 +31,7 @@ def apply_updates(
     """
     ledger = warehouse.ledger(spec)
     incoming = accept_updates(updates, spec, warehouse.update_quarantine(spec), cards)
-    changes = materialize(changed_rows(incoming, ledger.read(), spec), "changes")
+    changes = materialize(changed_rows(incoming, ledger.read_keys(updates), spec), "changes")
     if not changes.isEmpty():
         ledger.add(changes)
     return changes

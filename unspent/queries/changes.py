@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import corrections
+from unspent.operators.mart import in_reporting_types
 from unspent.plans.build import refresh_mart
 from unspent.plans.load import store_ledgers
 from unspent.plans.update import apply_updates, ledger_with_actions, update_warehouse
@@ -61,7 +62,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store_ledgers(read_ledgers(spark, data_dir), warehouse)
     refresh_mart(warehouse)
     queues = (read_table(spark, data_dir, table) for table in ("issuance_updates", "redemption_updates"))
-    return update_warehouse(*queues, warehouse)
+    return in_reporting_types(update_warehouse(*queues, warehouse))
 
 
 MART_INCREMENTAL_REFRESH_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import dashboard
-from unspent.operators.mart import cohort_mart
+from unspent.operators.mart import reporting_mart
 from unspent.plans.export import export_mart, refresh_dashboard
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.schemas import ISSUANCE
@@ -14,7 +14,7 @@ from unspent.sources.scratch import scratch_folder
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's five headline figures."""
-    return dashboard.kpi_summary(cohort_mart(read_ledgers(spark, data_dir)))
+    return dashboard.kpi_summary(reporting_mart(read_ledgers(spark, data_dir)))
 
 
 KPI_SUMMARY_SQL = f"""{LIFECYCLE}
@@ -29,7 +29,7 @@ FROM card_months WHERE is_latest
 
 def cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent redeemed as a matrix of the latest fourteen cohorts by ages 0 to 12."""
-    return dashboard.cohort_triangle(cohort_mart(read_ledgers(spark, data_dir)))
+    return dashboard.cohort_triangle(reporting_mart(read_ledgers(spark, data_dir)))
 
 
 COHORT_TRIANGLE_SQL = f"""{LIFECYCLE},
@@ -46,7 +46,7 @@ SELECT * FROM newest ORDER BY cohort_month
 
 def breakage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakage by issue month."""
-    return dashboard.breakage_trend(cohort_mart(read_ledgers(spark, data_dir)))
+    return dashboard.breakage_trend(reporting_mart(read_ledgers(spark, data_dir)))
 
 
 BREAKAGE_TREND_SQL = f"""{LIFECYCLE}
@@ -68,7 +68,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mart and the cards, write the four datasets from those files, and return the headline tiles."""
     ledgers = read_ledgers(spark, data_dir)
     folder = scratch_folder(spark, "dashboard")
-    mart_csv, issuance_csv = export_mart(cohort_mart(ledgers), folder), f"{folder}/{ISSUANCE.name}"
+    mart_csv, issuance_csv = export_mart(reporting_mart(ledgers), folder), f"{folder}/{ISSUANCE.name}"
     write_csv_folder(ledgers.issuance.select(*ISSUANCE.columns), issuance_csv)
     return refresh_dashboard(spark, mart_csv, issuance_csv, f"{folder}/dashboard")
 

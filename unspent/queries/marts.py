@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.operators import mart, reports
 from unspent.operators.frames import union_all
+from unspent.operators.mart import in_reporting_types
 from unspent.plans.build import build_mart, refresh_mart
 from unspent.plans.export import export_mart
 from unspent.plans.load import store_ledgers
@@ -18,7 +19,7 @@ from unspent.sources.warehouse import Warehouse
 
 def cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the monthly cohort fact table, and return it as stored."""
-    return build_mart(read_ledgers(spark, data_dir), Warehouse.temporary(spark).mart)
+    return in_reporting_types(build_mart(read_ledgers(spark, data_dir), Warehouse.temporary(spark).mart))
 
 
 COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"
@@ -26,7 +27,7 @@ COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"
 
 def cohort_mart_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart per currency, so that amounts in different currencies are never added."""
-    return mart.cohort_mart(read_ledgers(spark, data_dir), by=["currency"])
+    return in_reporting_types(mart.cohort_mart(read_ledgers(spark, data_dir), by=["currency"]))
 
 
 COHORT_MART_BY_CURRENCY_SQL = f"{LIFECYCLE} SELECT currency, {MART_COLUMNS} FROM card_months GROUP BY ALL"
@@ -65,7 +66,8 @@ FROM mart
 
 def scan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as a consumer gets it: read from its CSV export into the declared types."""
-    return read_csv_table(spark, export_mart(cohort_mart(spark, data_dir), scratch_folder(spark, "export")), MART)
+    path = export_mart(cohort_mart(spark, data_dir), scratch_folder(spark, "export"))
+    return in_reporting_types(read_csv_table(spark, path, MART))
 
 
 SCAN_MART_SQL = COHORT_MART_SQL
@@ -92,7 +94,7 @@ def overwrite_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse from the typed ledgers, and replace its empty mart by the one built from them."""
     warehouse = Warehouse.temporary(spark)
     store_ledgers(read_ledgers(spark, data_dir), warehouse)
-    return refresh_mart(warehouse)
+    return in_reporting_types(refresh_mart(warehouse))
 
 
 OVERWRITE_MART_SQL = COHORT_MART_SQL

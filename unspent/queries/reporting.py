@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import measures, reports
 from unspent.operators.lifecycle import horizon_month
-from unspent.operators.mart import cohort_mart
+from unspent.operators.mart import reporting_mart
 from unspent.queries.lifecycle_sql import LIFECYCLE, rounded_percent
 from unspent.sources.parquet import read_ledgers
 
@@ -13,7 +13,7 @@ _VELOCITY = "SELECT activity_month, sum(flow)::DECIMAL(18,2) AS redeemed_this_mo
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_mart(read_ledgers(spark, data_dir))
+    return reporting_mart(read_ledgers(spark, data_dir))
 
 
 def _rate_by_slice_sql(amount: str, name: str) -> str:
@@ -127,7 +127,7 @@ FROM card_months WHERE is_latest GROUP BY ALL
 def liability_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outstanding card liability month by month: opening, issued, redeemed, breakage and closing."""
     ledgers = read_ledgers(spark, data_dir)
-    return reports.liability_rollforward(cohort_mart(ledgers), horizon_month(ledgers))
+    return reports.liability_rollforward(reporting_mart(ledgers), horizon_month(ledgers))
 
 
 LIABILITY_ROLLFORWARD_SQL = f"""{LIFECYCLE},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from unspent.functions.months import month_start
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
 from unspent.operators import card_months, lifecycle
+from unspent.operators.mart import in_reporting_types
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.sources.parquet import read_ledgers, read_table
 
@@ -151,7 +152,7 @@ CARD_BREAKAGE_SQL = f"{LIFECYCLE} SELECT card_id, activity_month, breakage AS br
 
 def cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart, summed from the card-month ledger as a cross-check on the regular build."""
-    return card_months.cohort_rollup(card_months.card_month_ledger(read_ledgers(spark, data_dir)))
+    return in_reporting_types(card_months.cohort_rollup(card_months.card_month_ledger(read_ledgers(spark, data_dir))))
 
 
 COHORT_ROLLUP_SQL = f"{LIFECYCLE} SELECT * FROM mart"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unspent.operators.mart import in_reporting_types
 from unspent.queries.changes import winning_updates_sql
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.schemas import REDEMPTION
@@ -67,7 +68,7 @@ QUALIFY excess > 0 AND excess <= redemption_amount
 
 def stream_cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort mart, kept current from streams of new cards and transactions."""
-    return _catch_up("cohort_mart", spark, data_dir)
+    return in_reporting_types(_catch_up("cohort_mart", spark, data_dir))
 
 
 STREAM_COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"

@@ -9,7 +9,7 @@ from unspent.functions.months import each_of, month_label, month_start
 from unspent.functions.parsing import parse_date
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
 from unspent.operators import cards, dashboard, lifecycle, ordering, reports
-from unspent.operators.mart import cohort_mart
+from unspent.operators.mart import reporting_mart
 from unspent.queries.lifecycle_sql import LIFECYCLE, rounded_percent
 from unspent.queries.parsing_sql import date_sql
 from unspent.schemas import AGE
@@ -17,7 +17,7 @@ from unspent.sources.parquet import read_ledgers, read_table
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_mart(read_ledgers(spark, data_dir))
+    return reporting_mart(read_ledgers(spark, data_dir))
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

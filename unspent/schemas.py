@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# Money on one card or transaction, on one row of the mart, and summed over anything wider.
+# Money on one card or transaction, on one row of the mart in reporting types, and summed over any number of rows.
 AMOUNT = DecimalType(10, 2)
 COHORT_AMOUNT = DecimalType(14, 2)
 TOTAL = DecimalType(18, 2)
@@ -116,13 +116,13 @@ MART = TableSpec(
         cohort_month=DATE,
         activity_month=DATE,
         months_since_issuance=ShortType(),
-        cards_issued_in_cohort=INT,
-        cohort_issued_amount=COHORT_AMOUNT,
-        redeemed_amount_this_month=COHORT_AMOUNT,
-        cumulative_redeemed_amount=COHORT_AMOUNT,
-        remaining_balance=COHORT_AMOUNT,
+        cards_issued_in_cohort=LONG,
+        cohort_issued_amount=TOTAL,
+        redeemed_amount_this_month=TOTAL,
+        cumulative_redeemed_amount=TOTAL,
+        remaining_balance=TOTAL,
         is_expired=BOOLEAN,
-        breakage_amount=COHORT_AMOUNT,
+        breakage_amount=TOTAL,
     ),
     defaults={
         "redeemed_amount_this_month": "0",

@@ -13,7 +13,7 @@ from unspent.sources.filesystem import SharedPath, staging_folder
 from unspent.sources.scratch import checkpoint
 from unspent.sources.uploads import header_positions, named_fields
 
-READ_OPTIONS = {"header": True, "escape": '"'}
+READ_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -105,7 +105,7 @@ def _headers(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Each `file` with its `header`: the fields of its first line that names the column `key`."""
     line = F.col("value")
     return (
-        spark.read.text(path)
+        spark.read.text(path, recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & line.contains(key))
         .select(F.col("_metadata.file_path").alias("file"), line, F.monotonically_increasing_id().alias("position"))
         .groupBy("file")

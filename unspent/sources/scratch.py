@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from unspent.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -24,10 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/unspent-{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_folder(until_exit=True)
-    return folder
+    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` ends, or else the application."""
+    path = f"{shared_folder(spark).rstrip('/')}/unspent-{purpose}-{uuid.uuid4().hex}"
+    folder, scope = SharedPath(spark, path), _scope.get()
+    folder.create_folder(until_exit=scope is None)
+    if scope is not None:
+        scope.callback(folder.discard)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for applications that run for long."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -28,6 +28,11 @@ class Table(VersionedFolder):
         untouched = self._scan(snapshot).join(self._scan(change_sets), self.key, "left_anti")
         return self._latest_rows(change_sets).unionByName(untouched)
 
+    def read_keys(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows whose key occurs in `batch`. If Spark can broadcast those keys, the table is not shuffled."""
+        snapshot, change_sets = self._parts(as_of)
+        return self._latest_rows(snapshot + change_sets, batch.select(self.key).distinct())
+
     def changes_since(self, number: int) -> DataFrame | None:
         """The current rows that were written after version `number`, or None if all were replaced since."""
         later = [version for version in self.versions() if version.number > number]
@@ -88,10 +93,15 @@ class Table(VersionedFolder):
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
-    def _latest_rows(self, change_sets: list[Version]) -> DataFrame:
-        rows = self._scan(change_sets)
-        if len(change_sets) <= 1 or self.key is None:
-            return rows
-        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        number = F.substring_index(folder, "_", 1).cast("long")
-        return rows.groupBy(self.key).agg(F.max_by(F.struct(*rows.columns), number).alias("row")).select("row.*")
+    def _latest_rows(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last of `versions` that has one."""
+        rows, columns = self._scan(versions), self.schema.fieldNames()
+        may_repeat = len(versions) > 1 and self.key is not None
+        if may_repeat:
+            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        if may_repeat:
+            number = F.substring_index(F.split_part("_file", F.lit("/"), F.lit(-2)), "_", 1).cast("long")
+            rows = rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), number).alias("row")).select("row.*")
+        return rows.select(*columns)

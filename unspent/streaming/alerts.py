@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from unspent.functions.money import to_cents, to_money
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.cards import is_within_life
-from unspent.operators.frames import matching
 from unspent.operators.lifecycle import card_activity, card_terms, monthly_flows
 from unspent.operators.running import CardBlocks, running_sum
 from unspent.schemas import AMOUNT, LONG, TEXT, TOTAL, schema_of
@@ -33,7 +32,7 @@ class OverdraftAlerts(StreamingJob):
         self.totals = self.state_table("totals", TOTAL_SCHEMA, "card_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        openings = matching(self.totals.read(number - 1), batch).withColumnRenamed("net", "opening")
+        openings = self.totals.read_keys(batch, number - 1).withColumnRenamed("net", "opening")
         touched = materialize(
             card_activity(self.cards, monthly_flows(batch), self.lifetime)
             .groupBy(*self.cards.columns)

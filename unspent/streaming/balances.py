@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from unspent.functions.money import clamp, to_cents, to_money
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS
-from unspent.operators.frames import matching
 from unspent.operators.lifecycle import card_activity, card_terms, monthly_flows
 from unspent.operators.updates import with_stored_row
 from unspent.schemas import AMOUNT, DATE, LONG, TEXT, TOTAL, schema_of
@@ -45,7 +44,7 @@ class CardBalances(StreamingJob):
             )
         )
         net = F.col("flow") + F.zeroifnull(to_cents("stored.net_redeemed"))
-        updated = with_stored_row(arrived, matching(self.balances.read(number - 1), batch), "card_id").select(
+        updated = with_stored_row(arrived, self.balances.read_keys(batch, number - 1), "card_id").select(
             "card_id",
             (F.col("transactions") + F.zeroifnull("stored.transactions")).alias("transactions"),
             to_money(net).alias("net_redeemed"),

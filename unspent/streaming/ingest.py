@@ -21,8 +21,9 @@ class RedemptionIngest(StreamingJob):
         self.quarantine = self.state_table("quarantine", schema_of(REDEMPTION.update_schema, reasons=TEXT))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        incoming = accept_updates(batch, REDEMPTION, self.quarantine, self.issuance)
-        self.redemptions.add(newer_updates(incoming, self.redemptions.read(number - 1), REDEMPTION.key), number)
+        incoming = accept_updates(batch, REDEMPTION, self.quarantine, self.issuance, number)
+        stored = self.redemptions.read_keys(batch, number - 1)
+        self.redemptions.add(newer_updates(incoming, stored, REDEMPTION.key), number)
 
     def result(self) -> DataFrame:
         return self.redemptions.read().select(*REDEMPTION.columns, "update_id")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from unspent.ledgers import Ledgers
 from unspent.schemas import LEDGER_SPECS
+from unspent.sources.scratch import scratch_scope
 from unspent.sources.table import Table
 
 # State is compacted after this many batches. Each batch scans it anyway, so rewriting it adds little.
@@ -62,7 +63,10 @@ class StreamingJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        self.apply(batch, number)
+        if any(table.current().number > number for table in self._state):
+            raise RuntimeError(f"The tables in {self.folder} are ahead of its progress, so new rows would be skipped.")
+        with scratch_scope():
+            self.apply(batch, number)
         for table in self._state:
             table.compact(COMPACT_EVERY)
             table.discard_own(table.superseded(as_of=number - COMPACT_EVERY))
