@@ -213,11 +213,12 @@ def test_profiles_are_settled_and_tighter_than_grouping_by_half_life(ordinary):
     assert result.squared_distance.sum() < 0.9 * (by_half_life**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("distinct_curves", [2, 6])
+@pytest.mark.parametrize("distinct_curves", [1, 2, 6])
 def test_few_distinct_curves_each_get_a_cluster(spark, distinct_curves):
-    spent = [0] * 200 + list(range(distinct_curves))
+    spent = [1] * 200 + list(range(1, distinct_curves + 1))
     cards = [(f"C{number}", "U", "2020-01-01", 10, "USD", "ACTIVE") for number in range(len(spent))]
-    uses = [(f"R{number}", f"C{number}", "2021-12-01", amount) for number, amount in enumerate(spent)]
+    uses = [(f"R{number}", f"C{number}", "2020-01-01", amount) for number, amount in enumerate(spent)]
+    cards.append(("YOUNG", "U", "2022-01-01", 10, "USD", "ACTIVE"))
     result = by_card(profiles.redemption_profiles(ledgers_of(spark, cards, uses)))
     assert result.cluster.nunique() == distinct_curves
     assert result.squared_distance.max() < 1e-20

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from unspent.operators.quality import review
 from unspent.operators.running import CardBlocks, running_max, running_sum
 from unspent.operators.skew import lookup
 from unspent.operators.updates import latest_updates
+from unspent.plans.colocate import colocate
 from unspent.schemas import REDEMPTION
 from unspent.sources.parquet import read_feeds, read_table
 
@@ -112,6 +114,22 @@ def test_card_months_are_unrolled_after_the_last_shuffle(shuffle_joins, ledgers)
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_colocated_ledgers_give_the_same_results_without_a_shuffle_by_card(shuffle_joins, ledgers, tmp_path):
+    colocated = colocate(ledgers, "month_end", str(tmp_path), buckets=4)
+    for analysis in (cohort_mart, customers.customer_rollup, card_month_ledger):
+        assert "hashpartitioning(card_id" not in physical_plan(analysis(colocated))
+        assert "hashpartitioning(flow_card_id" not in physical_plan(analysis(colocated))
+        assert rows_of(analysis(colocated)) == rows_of(analysis(ledgers))
+
+
+def test_colocation_never_writes_over_a_folder_that_is_in_use(ledgers, tmp_path):
+    (tmp_path / "cards").mkdir()
+    (tmp_path / "cards/kept.txt").write_text("someone else's file")
+    with pytest.raises(AnalysisException):
+        colocate(ledgers, "occupied", str(tmp_path), buckets=4)
+    assert (tmp_path / "cards/kept.txt").exists()
+
+
 def test_rankings_are_cut_short_before_the_shuffle(spark, data_root, ledgers):
     updates = read_table(spark, str(data_root / "sf0.001"), "issuance_updates")
     for ranking in (customers.top_customers_by_balance(ledgers), latest_updates(updates, "card_id")):

@@ -39,10 +39,13 @@ def redemption_profiles(
     """
     curves = materialize(redemption_curves(ledgers, lifetime), "curves")
     curves = curves.withColumn("features", array_to_vector("curve"))
-    if curves.isEmpty():
+    # MLlib fails unless there are at least two different curves.
+    least, greatest = curves.agg(F.min(F.xxhash64("curve")), F.max(F.xxhash64("curve"))).first()
+    if least == greatest:
         assigned = curves.withColumn("cluster", F.lit(0))
     else:
-        search = KMeans(k=clusters, seed=seed, initSteps=3, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        # Its block solver also fails if there are fewer different curves than clusters.
+        search = KMeans(k=clusters, seed=seed, solver="row", initSteps=3, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
         assigned = search.fit(curves).transform(curves).withColumnRenamed("prediction", "cluster")
 
     # The model's centers are the means of its last assignment but one.

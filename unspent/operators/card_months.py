@@ -18,7 +18,7 @@ from unspent.operators.lifecycle import (
     data_horizon,
     horizon_month,
     last_observed_age,
-    monthly_flows,
+    monthly_entries,
     span_months,
 )
 from unspent.operators.skew import lookup
@@ -47,11 +47,8 @@ def active_redemptions(ledgers: Ledgers) -> DataFrame:
 def card_month_redemption(ledgers: Ledgers) -> DataFrame:
     """Each active card's net redemptions per month, including months outside its life."""
     card_ids = active_cards(ledgers.issuance).select("card_id")
-    return (
-        monthly_flows(ledgers.redemptions)
-        .join(card_ids, "card_id")
-        .select("card_id", month_date("month").alias("activity_month"), to_money("flow").alias("month_redeemed"))
-    )
+    entries = monthly_entries(ledgers.redemptions).toDF("card_id", "activity_month", "month_redeemed")
+    return entries.join(card_ids, "card_id")
 
 
 def card_month_totals(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:

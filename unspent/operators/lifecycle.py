@@ -17,7 +17,7 @@ their card, so the busiest card reaches a join or a window with one row per mont
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents
+from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents, to_money
 from unspent.functions.months import month_date, month_number, month_start
 from unspent.ledgers import ACTIVE, LIFETIME_MONTHS, Ledgers, expiry_age
 
@@ -107,6 +107,13 @@ def monthly_flows(redemptions: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
+def monthly_entries(redemptions: DataFrame) -> DataFrame:
+    """The ledger condensed to one net entry per card and month. It gives every card the same balances."""
+    return monthly_flows(redemptions).select(
+        "card_id", month_date("month").alias("redemption_date"), to_money("flow").alias("redemption_amount")
+    )
+
+
 def card_activity(
     cards: DataFrame, flows: DataFrame, lifetime: int = LIFETIME_MONTHS, keep_unused: bool = False
 ) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.functions.money import to_money
-from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
 from unspent.operators.corrections import LedgerChanges, corrected_mart
-from unspent.operators.lifecycle import monthly_flows
+from unspent.operators.lifecycle import monthly_entries
 from unspent.operators.mart import cohort_mart
 from unspent.schemas import DATE, ISSUANCE, MART, TEXT, TOTAL, schema_of
 from unspent.streaming.job import StreamingJob, separate
@@ -30,11 +28,8 @@ class CohortMart(StreamingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = separate(batch)
-        entries = monthly_flows(arrived.redemptions).select(
-            "card_id", month_date("month").alias("redemption_date"), to_money("flow").alias("redemption_amount")
-        )
         self.cards.add(arrived.issuance, number)
-        self.entries.add(entries, number)
+        self.entries.add(monthly_entries(arrived.redemptions), number)
 
         now = self._ledgers(number)
         if number == 1:
