@@ -12,9 +12,9 @@ from unspent.operators.constraints import ConstraintError
 from unspent.operators.profiling import with_inferred_types
 from unspent.plans import end_to_end, export
 from unspent.plans.build import refresh_mart
-from unspent.plans.load import ledger_csv_path, load_ledgers, load_leniently, read_csv_feeds
+from unspent.plans.load import load_ledgers, load_leniently, read_csv_feeds
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, REDEMPTION, TEXT, schema_of
-from unspent.sources.csv_files import read_csv_table, write_csv_file
+from unspent.sources.csv_files import ledger_csv_path, read_csv_table, write_csv_file
 from unspent.sources.table import Table
 
 
@@ -121,6 +121,16 @@ def test_mart_export_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     assert [entry.name for entry in tmp_path.glob("[!.]*")] == ["cohort_mart.csv"]
 
 
+def test_the_dashboard_reads_only_the_latest_ledger_export(spark, tmp_path):
+    ledgers = ledgers_of(spark, WORKED_CARDS, WORKED_REDEMPTIONS)
+    for _ in range(2):
+        export.export_ledgers(ledgers, str(tmp_path / "ledgers"))
+    mart_csv = export.export_mart(cohort_mart(ledgers), str(tmp_path))
+    export.refresh_dashboard(spark, mart_csv, str(tmp_path / "ledgers"), str(tmp_path))
+    assert read_csv(tmp_path / "currency_breakdown.csv")[1:] == [["USD", "515.00"], ["EUR", "280.00"], ["GBP", "85.00"]]
+    assert [row[1] for row in read_csv(tmp_path / "breakage_trend.csv")[1:]] == ["90.00", "130.00", "0.00"]
+
+
 def test_the_dashboard_refuses_a_mart_file_that_was_cut_short(spark, tmp_path):
     path = Path(export.export_mart(cohort_mart(ledgers_of(spark, WORKED_CARDS)), str(tmp_path)))
     damaged = tmp_path / "damaged.csv"

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.money import only_if, ratio, total
+from unspent.functions.money import only_if, ratio, total, two_places
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
 from unspent.operators.ordering import ascending
 from unspent.schemas import AGE
@@ -50,7 +50,10 @@ def breakage_recognition(mart: DataFrame, lifetime: int = LIFETIME_MONTHS) -> Da
         .select("*", F.posexplode("balances").alias("age", "balance"))
         .withColumn("revenue", earned - F.lag(earned, 1, 0.0).over(Window.partitionBy("cohort_month").orderBy(age)))
         .groupBy(F.add_months("cohort_month", age).alias("activity_month"))
-        .agg(total(only_if(is_expiring, "balance")).alias("at_expiry"), F.sum("revenue").alias("in_proportion"))
+        .agg(
+            total(only_if(is_expiring, "balance")).alias("at_expiry"),
+            two_places(F.sum("revenue")).alias("in_proportion"),
+        )
     )
     return ascending(months, "activity_month")
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.plans.build import refresh_mart
 from unspent.plans.export import publish_outputs
-from unspent.plans.load import ledger_csv_path, load_ledgers
+from unspent.plans.load import load_ledgers
 from unspent.schemas import LEDGER_SPECS
-from unspent.sources.csv_files import write_csv_folder
+from unspent.sources.csv_files import ledger_csv_path, write_csv_folder
 from unspent.sources.filesystem import fingerprint
 from unspent.sources.versions import VersionedFolder
 from unspent.sources.warehouse import Warehouse

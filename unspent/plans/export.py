@@ -11,7 +11,7 @@ from unspent.operators.constraints import enforce, mart_constraints
 from unspent.operators.ordering import ascending
 from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, MART_KEY
-from unspent.sources.csv_files import read_csv_table, write_csv_file, write_csv_folder
+from unspent.sources.csv_files import ledger_csv_path, read_csv_table, write_csv_file, write_csv_folder
 from unspent.sources.scratch import checkpoint
 from unspent.sources.versions import VersionedFolder
 from unspent.sources.warehouse import Warehouse
@@ -77,8 +77,11 @@ def refresh_dashboard(
 ) -> DataFrame:
     """`write_dashboard` for a team that has the CSV exports but no access to the warehouse.
 
-    A mart file with a damaged or repeated line is refused, and the earlier datasets stay in place.
+    `issuance_csv` is a file, a folder of files, or the target of `export_ledgers`. A mart file with a damaged or
+    repeated line is refused, and the earlier datasets stay in place.
     """
+    if VersionedFolder(spark, issuance_csv).versions():
+        issuance_csv = ledger_csv_path(spark, issuance_csv, ISSUANCE)
     mart = checkpoint(read_csv_table(spark, mart_csv, MART))
     enforce(mart_constraints(mart))
     return write_dashboard(mart, read_csv_table(spark, issuance_csv, ISSUANCE, multiline), output_dir)

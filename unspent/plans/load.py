@@ -13,23 +13,11 @@ from unspent.operators.quality import review
 from unspent.operators.skew import lookup
 from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, REDEMPTION, LedgerSpec
-from unspent.sources.csv_files import read_csv_feed
-from unspent.sources.filesystem import SharedPath
+from unspent.sources.csv_files import ledger_csv_path, read_csv_feed
 from unspent.sources.scratch import materialize
-from unspent.sources.versions import VersionedFolder
 from unspent.sources.warehouse import Warehouse
 
 
-def ledger_csv_path(spark: SparkSession, folder: str, spec: LedgerSpec) -> str:
-    """Where `folder` keeps a ledger: in the file `<ledger>.csv`, or else in the files below `<ledger>/`.
-
-    If `folder` is the target of `export_ledgers`, its latest export is meant.
-    """
-    folder = VersionedFolder(spark, folder).current().path
-    single_file = f"{folder}/{spec.name}.csv"
-    return single_file if SharedPath(spark, single_file).is_file() else f"{folder}/{spec.name}"
-
-
 def read_csv_feeds(spark: SparkSession, input_dir: str, multiline: bool = True) -> Ledgers:
     """Both ledgers' CSV files as feeds. They are parsed once, so that what is checked is what gets stored."""
 

@@ -74,7 +74,8 @@ earnings AS (
                                     ELSE least(greatest(cumulative_redeemed_amount / expected_use, 0), 1) END AS earned
     FROM mart JOIN expectations USING (cohort_month)
 )
-SELECT activity_month, sum(breakage_amount)::DECIMAL(18,2) AS at_expiry, sum(earned - before) AS in_proportion
+SELECT activity_month, sum(breakage_amount)::DECIMAL(18,2) AS at_expiry,
+       sum(earned - before)::DECIMAL(18,2) AS in_proportion
 FROM (SELECT *, lag(earned, 1, 0) OVER (PARTITION BY cohort_month ORDER BY activity_month) AS before FROM earnings)
 GROUP BY ALL ORDER BY activity_month
 """
