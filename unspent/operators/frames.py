@@ -1,4 +1,4 @@
-"""Small ways of combining DataFrames that many jobs share."""
+"""Stacking results that have the same columns."""
 
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -20,12 +20,3 @@ def per_ledger(ledgers: Ledgers, operation: Callable[[DataFrame, LedgerSpec], Da
     return union_all(
         operation(rows, spec).select(F.lit(spec.name).alias("ledger"), "*") for rows, spec in zip(ledgers, LEDGER_SPECS)
     )
-
-
-def cards_named_in(batch: DataFrame, cards: DataFrame) -> DataFrame:
-    """The `cards` whose `card_id` occurs in `batch`.
-
-    Spark broadcasts the ids of a batch that it finds small, which it cannot do for the preserved side of an
-    outer join. A large table that is narrowed this way first is scanned, but not shuffled.
-    """
-    return cards.join(batch.select("card_id").distinct(), "card_id", "left_semi")

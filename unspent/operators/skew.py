@@ -37,10 +37,20 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") ->
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
-def _is_small(details: DataFrame) -> bool:
+def cards_needed_for(batch: DataFrame, cards: DataFrame) -> DataFrame:
+    """`cards`, narrowed to those that `batch` names if their ids are few enough to broadcast.
+
+    Spark cannot broadcast the preserved side of an outer join, so without this a small batch would have every
+    card shuffled. A large batch needs that shuffle anyway.
+    """
+    card_ids = batch.select("card_id").distinct()
+    return cards.join(F.broadcast(card_ids), "card_id", "left_semi") if _is_small(card_ids) else cards
+
+
+def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = details._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= details.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _is_among(column: Column, values: list) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.operators.frames import cards_named_in
 from unspent.operators.quality import mark_keys, unknown_cards, with_reasons
+from unspent.operators.skew import cards_needed_for
 from unspent.schemas import LedgerSpec
 
 # Of two messages for one key, the one that is greater in these columns is the later.
@@ -16,7 +16,7 @@ def review_updates(updates: DataFrame, spec: LedgerSpec, cards: DataFrame | None
     columns = spec.update_schema.fieldNames()
     problems = [(name, F.when(F.col(name).isNull(), "missing")) for name in columns]
     if cards is not None:
-        updates, unknown = mark_keys(updates, unknown_cards(updates, cards_named_in(updates, cards)), "unknown_card")
+        updates, unknown = mark_keys(updates, unknown_cards(updates, cards_needed_for(updates, cards)), "unknown_card")
         problems.append(unknown)
     return with_reasons(updates, problems).select(*columns, "reasons")
 

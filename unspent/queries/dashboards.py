@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import dashboard
 from unspent.operators.mart import reporting_mart
-from unspent.plans.export import export_mart, refresh_dashboard
 from unspent.queries.lifecycle_sql import LIFECYCLE
-from unspent.schemas import ISSUANCE
-from unspent.sources.csv_files import write_csv_folder
 from unspent.sources.parquet import read_ledgers, read_table
-from unspent.sources.scratch import scratch_folder
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,24 +58,3 @@ def currency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENCY_BREAKDOWN_SQL = f"""{LIFECYCLE}
 SELECT currency, sum(issued_amount)::DECIMAL(18,2) AS issued_amount FROM cards GROUP BY ALL ORDER BY 2 DESC, 1
 """
-
-
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the mart and the cards, write the four datasets from those files, and return the headline tiles."""
-    ledgers = read_ledgers(spark, data_dir)
-    folder = scratch_folder(spark, "dashboard")
-    mart_csv, issuance_csv = export_mart(reporting_mart(ledgers), folder), f"{folder}/{ISSUANCE.name}"
-    write_csv_folder(ledgers.issuance.select(*ISSUANCE.columns), issuance_csv)
-    return refresh_dashboard(spark, mart_csv, issuance_csv, f"{folder}/dashboard")
-
-
-DASHBOARD_REFRESH_SQL = f"""
-SELECT unnest([1, 2, 3, 4, 5]) AS tile_no,
-       unnest(['Total Issued', 'Total Redeemed', 'Total Breakage', 'Breakage Rate', 'Active Cards']) AS label,
-       unnest([printf('$%,d', round_even(total_issued, 0)::BIGINT),
-               printf('$%,d', round_even(total_redeemed, 0)::BIGINT),
-               printf('$%,d', round_even(total_breakage, 0)::BIGINT),
-               round_even(breakage_rate::DECIMAL(28,10), 1)::DECIMAL(28,1) || '%',
-               printf('%,d', active_cards)]) AS display
-FROM ({KPI_SUMMARY_SQL})
-"""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for tables and progress, and exactly-once micro-batches."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from unspent.sources.table import Table
 # State is compacted after this many batches. Each batch scans it anyway, so rewriting it adds little.
 COMPACT_EVERY = 32
 
+# PySpark sets up its callbacks on the first `foreachBatch`, which is not safe from two threads at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A stream that is applied, batch by batch, to the tables in `folder`.
@@ -40,12 +44,9 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process `stream` at an interval such as `"5 minutes"`, or else until what has arrived is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        with _CALLBACK_SETUP:
+            writer = stream.writeStream.foreachBatch(self._process)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

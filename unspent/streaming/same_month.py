@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.months import month_start
 from unspent.ledgers import ACTIVE
-from unspent.operators.frames import cards_named_in
-from unspent.operators.skew import lookup
+from unspent.operators.skew import cards_needed_for, lookup
 from unspent.schemas import AMOUNT, BOOLEAN, INT, ISSUANCE, REDEMPTION, TEXT, schema_of
 from unspent.sources.scratch import materialize
 from unspent.streaming.job import StreamingJob, separate
@@ -41,7 +40,7 @@ class SameMonthRedemptions(StreamingJob):
         amount = F.col("redemption_amount")
         payments = materialize(arrived.redemptions.where(amount > 0), "payments")
         payments = payments.unionByName(self.waiting.read(number - 1))
-        joined = lookup(payments, cards_named_in(payments, self.cards.read(number)), "card_id", "left")
+        joined = lookup(payments, cards_needed_for(payments, self.cards.read(number)), "card_id", "left")
         is_waiting = F.col("status").isNull()
         is_match = (F.col("status") == ACTIVE) & (month_start("redemption_date") == month_start("issuance_date"))
         decided = materialize(joined.where(is_waiting | is_match), "decided")
