@@ -180,3 +180,17 @@ def awkward_tables():
         "ledger_csv_lines": awkward_uploads(),
         "card_histories": awkward_histories(),
     }
+
+
+def skewed_tables(hot_rows=8_000):
+    """The awkward tables, swamped by one card, one upload, one message key and one group of copies."""
+    tables = awkward_tables()
+    numbers = range(hot_rows)
+    tables["card_issuance"] += [("POOL", "A", "2025-01-01", 10, "USD", "ACTIVE")]
+    tables["card_redemption"] += [(f"P{n}", "POOL", "2025-03-03", n % 21 - 10, "2025-03-03 12:00:00") for n in numbers]
+    tables["redemption_updates"] += [(1_000 + n, "P0", "POOL", "2025-03-04", n, "2025-04-01 00:00:00") for n in numbers]
+    tables["issuance_feed"] += [("COPY", "B1", "2024-01-01", "5", "USD", "ACTIVE", 5_000)] * hot_rows
+    tables["issuance_feed"] += [(f"BULK{n}", "B1", "2024-01-01", "5", "USD", "ACTIVE", 5_001) for n in numbers]
+    tables["redemption_feed"] += [(None, "NO-CARD", "2024-01-01", "5", 5_000)] * hot_rows
+    tables["ledger_csv_lines"] += [(0, 10 + n, "issuance", f"L{n},B,2024-01-05,5") for n in numbers]
+    return tables

@@ -4,6 +4,7 @@ import csv
 import datetime
 import math
 import re
+import sys
 from decimal import Decimal
 from pathlib import Path
 
@@ -78,6 +79,11 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_of(query):
+    """The SQL that states a ready-made query's result, if it has any."""
+    return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
+
+
 def rows_of(result, ordered=False):
     """A DataFrame's or Arrow table's rows as tuples, sorted unless their order matters."""
     rows = list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))

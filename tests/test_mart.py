@@ -7,15 +7,18 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS
 from tests.support import assert_rows_close, ledgers_of, month, rows_of
-from unspent import cohort_mart
-from unspent.operators import dashboard, reports
+from unspent import Warehouse, cohort_mart
+from unspent.operators import customers, dashboard, portfolio, reports
 from unspent.operators.card_months import card_month_ledger, cohort_rollup
-from unspent.operators.cards import classify_cards
+from unspent.operators.cards import card_balances, classify_cards
+from unspent.operators.lifecycle import horizon_month
 from unspent.operators.mart import in_reporting_types
-from unspent.schemas import MART
+from unspent.plans.build import build_mart
+from unspent.schemas import AMOUNT, MART
 from unspent.sources.scratch import checkpoint
 
 
@@ -115,6 +118,34 @@ def test_a_huge_cohort_is_exact_in_the_mart_and_never_cut_to_fit_reporting_types
         in_reporting_types(huge).collect()
 
 
+def test_a_failed_build_leaves_the_previous_mart_and_a_rerun_gives_the_same(spark, ledgers, mart, tmp_path):
+    target = Warehouse(spark, str(tmp_path)).mart
+    build_mart(ledgers, target)
+    unreadable = ledgers.redemptions.withColumn("redemption_amount", F.raise_error("unreadable").cast(AMOUNT))
+    with pytest.raises(Exception, match="unreadable"):
+        build_mart(ledgers._replace(redemptions=unreadable), target)
+    assert rows_of(target.read()) == rows_of(build_mart(ledgers, target)) == rows_of(mart)
+
+
+@pytest.mark.parametrize("lifetime", [1, 13])
+def test_all_views_of_the_liability_agree_under_another_lifetime(spark, lifetime):
+    ledgers = ledgers_of(spark, WORKED_CARDS, WORKED_REDEMPTIONS)
+    scenario = portfolio.lifetime_scenarios(ledgers, [lifetime]).first()
+    mart = checkpoint(cohort_mart(ledgers, lifetime))
+    views = [
+        (reports.breakage_schedule(mart, lifetime), "recognized", "at_risk"),
+        (reports.liability_rollforward(mart, horizon_month(ledgers)), "breakage", "issued - redeemed - breakage"),
+        (card_balances(ledgers, lifetime), "breakage", "outstanding"),
+        (customers.customer_rollup(ledgers, lifetime), "breakage", "remaining - breakage"),
+        (portfolio.breakage_by_segment(ledgers, lifetime), "breakage", None),
+        (portfolio.liability_aging(ledgers, lifetime), None, "outstanding"),
+        (customers.expiring_balances(ledgers, within_months=lifetime, lifetime=lifetime), None, "balance"),
+    ]
+    for view, *amounts in views:
+        for amount, expected in zip(amounts, (scenario.total_breakage, scenario.outstanding)):
+            assert amount is None or view.selectExpr(f"coalesce(sum({amount}), 0)").first()[0] == expected
+
+
 def test_lifetime_must_be_positive(ledgers):
     with pytest.raises(ValueError, match="at least one month"):
         cohort_mart(ledgers, lifetime=0)

@@ -1,13 +1,12 @@
 """Every ready-made query on ordinary, awkward and empty tables, held to its SQL where it has some."""
 
 import re
-import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.samples import awkward_tables
-from tests.support import assert_matches_sql, physical_plan, write_data_folder
+from tests.support import assert_matches_sql, physical_plan, sql_of, write_data_folder
 from unspent.queries import catalog
 
 QUERIES = catalog()
@@ -40,6 +39,6 @@ def runs(request, spark, data_dir):
 def test_query(runs, data_dir, name):
     rows, plan = runs[name].result()
     assert not UNSCALABLE_STEPS.search(plan)
-    sql = getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
+    sql = sql_of(QUERIES[name])
     if sql:
         assert_matches_sql(rows, sql, data_dir)

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows_of
+from tests.samples import skewed_tables
+from tests.support import assert_matches_sql, physical_plan, rows_of, sql_of, write_data_folder
 from unspent import cohort_mart, read_ledgers
 from unspent.operators import customers, reports
 from unspent.operators.card_months import card_month_ledger
@@ -16,6 +17,7 @@ from unspent.operators.running import CardBlocks, running_max, running_sum
 from unspent.operators.skew import lookup
 from unspent.operators.updates import latest_updates
 from unspent.plans.colocate import colocate
+from unspent.queries import auditing, card_level, changes, feeds, streams, transfers
 from unspent.schemas import REDEMPTION
 from unspent.sources.parquet import read_feeds, read_table
 
@@ -50,6 +52,11 @@ def ledgers(spark, data_root):
     return read_ledgers(spark, str(data_root / "sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("skewed"), **skewed_tables())
+
+
 def largest_task_share(rows):
     sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*"))).collect()]
     return max(sizes) / sum(sizes)
@@ -72,8 +79,8 @@ def test_lookup_spreads_exact_copies(shuffle_joins, spark, cards):
 
 def test_a_large_feed_with_few_bad_keys_is_reviewed_without_shuffling_its_rows(spark, data_root, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    feeds = read_feeds(spark, str(data_root / "sf0.01"))
-    assert "Exchange hashpartitioning" not in physical_plan(review(feeds.redemptions, REDEMPTION, feeds.issuance))
+    issuance, redemptions = read_feeds(spark, str(data_root / "sf0.01"))
+    assert "Exchange hashpartitioning" not in physical_plan(review(redemptions, REDEMPTION, issuance))
 
 
 def test_blocks_equal_a_plain_window(shuffle_joins, transactions, cards):
@@ -91,6 +98,24 @@ def test_blocks_equal_a_plain_window(shuffle_joins, transactions, cards):
     assert largest_task_share(in_blocks) < 0.25
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        card_level.card_statements,
+        auditing.refund_matching,
+        transfers.scan_issuance_csv,
+        feeds.duplicate_keys,
+        feeds.orphan_redemptions,
+        feeds.load_raw_tables,
+        changes.upsert_redemptions,
+        streams.stream_overdraft_alerts,
+        streams.stream_same_month_redemptions,
+    ],
+)
+def test_queries_that_split_off_hot_keys_keep_every_row(shuffle_joins, spark, skewed_dir, query):
+    assert_matches_sql(query(spark, skewed_dir), sql_of(query), skewed_dir)
+
+
 def test_mart_scans_are_pruned_and_filtered(ledgers):
     plan = physical_plan(cohort_mart(ledgers))
     assert "EqualTo(status,ACTIVE)" in plan

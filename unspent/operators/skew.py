@@ -23,8 +23,8 @@ def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, l
 def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to `details`, which holds each `key` once. `how` is `inner` or one of the left joins.
 
-    The rows of hot keys are never shuffled. If the details are too large to broadcast, those of the hot keys
-    still are, at most `MAX_HOT_KEYS` rows. The sample that finds them decides how rows are joined, never which.
+    Small details are broadcast. Otherwise a sample finds the hot keys, and only their details, at most
+    `MAX_HOT_KEYS` rows, are broadcast while the other rows are shuffled. The sample never affects the result.
     """
     if _is_small(details):
         joined = rows.join(F.broadcast(details), key, how)

@@ -13,7 +13,7 @@ from unspent.schemas import LEDGER_SPECS
 from unspent.sources.scratch import scratch_scope
 from unspent.sources.table import Table
 
-# State is compacted after this many batches. Each batch scans it anyway, so rewriting it adds little.
+# Tables are compacted after this many batches. Each batch scans about as much anyway, so this adds little.
 COMPACT_EVERY = 32
 
 # PySpark sets up its callbacks on the first `foreachBatch`, which is not safe from two threads at once.
@@ -31,7 +31,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._state: list[Table] = []
+        self._tables: list[Table] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -53,22 +53,19 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def state_table(self, name: str, schema: StructType, key: str | None = None) -> Table:
-        """A table that later batches read. The job keeps it compact."""
-        self._state.append(Table(self.spark, f"{self.folder}/{name}", schema, key))
-        return self._state[-1]
-
-    def log_table(self, name: str, schema: StructType) -> Table:
-        """A table that is only added to. Consumers can follow it with `changes_since`."""
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: StructType, key: str | None = None) -> Table:
+        """One of the job's tables. The job keeps it compact, and its last `COMPACT_EVERY` versions readable."""
+        table = Table(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(table)
+        return table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        if any(table.current().number > number for table in self._state):
+        if any(table.current().number > number for table in self._tables):
             raise RuntimeError(f"The tables in {self.folder} are ahead of its progress, so new rows would be skipped.")
         with scratch_scope():
             self.apply(batch, number)
-        for table in self._state:
+        for table in self._tables:
             table.compact(COMPACT_EVERY)
             table.discard_own(table.superseded(as_of=number - COMPACT_EVERY))
 
