@@ -136,8 +136,9 @@ def flatten_redemptions(histories: DataFrame) -> DataFrame:
 
     Ids are `<card_id>-R<n>`, counted from 1 in list order. A card exported more than once counts once.
     """
-    cards = histories.where(F.size("redemptions") > 0).select("card_id", "redemptions").distinct()
-    return cards.select("card_id", F.posexplode("redemptions").alias("position", "entry")).select(
+    # Repeats are dropped after the lists are unrolled, so that a very long list is not shuffled as one row.
+    entries = histories.select("card_id", F.posexplode("redemptions").alias("position", "entry")).distinct()
+    return entries.select(
         F.concat("card_id", F.lit("-R"), (F.col("position") + 1).cast("string")).alias("redemption_id"),
         "card_id",
         "entry.redemption_date",

@@ -81,6 +81,7 @@ class LedgerSpec(TableSpec):
         return schema_of(schema_of(update_id=LONG), self.schema, changed_at=TIMESTAMP)
 
 
+# The ledgers as senders deliver them: column order, defaults, and length limits in characters.
 ISSUANCE = LedgerSpec(
     name="issuance",
     schema=schema_of(
