@@ -66,16 +66,18 @@ def review(feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None) ->
     rows, repeated = mark_keys(feed, _repeated_keys(feed, spec), "duplicate")
     problems.append(repeated)
     if cards is not None:
-        rows, unknown = mark_keys(rows, unknown_cards(feed, cards), "unknown_card")
+        rows, unknown = mark_keys(rows, unknown_cards(feed, cards), "unknown_card", source=feed)
         problems.append(unknown)
     rows = rows.withColumn("parsed", F.struct(*typed_columns(spec)))
     return with_reasons(rows, problems).select(*feed.columns, "parsed", "reasons")
 
 
-def mark_keys(rows: DataFrame, keys: DataFrame, problem: str) -> tuple[DataFrame, Problem]:
+def mark_keys(
+    rows: DataFrame, keys: DataFrame, problem: str, source: DataFrame | None = None
+) -> tuple[DataFrame, Problem]:
     """`rows` joined to `keys`, a single column of distinct values, and the problem of the rows that have one."""
     (key,) = keys.columns
-    marked = lookup(rows, keys.withColumn(problem, F.lit(True)), key, "left")
+    marked = lookup(rows, keys.withColumn(problem, F.lit(True)), key, "left", source)
     return marked, (key, F.when(F.col(problem), problem))
 
 

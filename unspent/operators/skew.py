@@ -20,15 +20,19 @@ def most_frequent(rows: DataFrame, key: str, fraction: float, min_rows: float, l
     return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(limit)]
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to `details`, which holds each `key` once. `how` is `inner` or one of the left joins.
 
     Small details are broadcast. Otherwise a sample finds the hot keys, and only their details, at most
     `MAX_HOT_KEYS` rows, are broadcast while the other rows are shuffled. The sample never affects the result.
+    If `rows` is costly to compute, pass the `source` that its keys come from, to be sampled in its place.
     """
+    sampled = rows if source is None else source
     if _is_small(details):
         joined = rows.join(F.broadcast(details), key, how)
-    elif hot := most_frequent(rows, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS):
+    elif hot := most_frequent(sampled, key, SAMPLE_FRACTION, MIN_HOT_ROWS, MAX_HOT_KEYS):
         is_hot = _is_among(F.col(key), hot)
         in_place = rows.where(is_hot).join(F.broadcast(details.where(is_hot)), key, how)
         joined = rows.where(~is_hot).join(details, key, how).unionByName(in_place)
