@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def create_empty_file(self) -> None:
+    def create_file(self, content: bytes = b"") -> None:
         """Create this file, which must be new."""
-        self._fs.create(self._path, False).close()
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
         self._is_own = True
 
     def create_folder(self, until_exit: bool = False) -> None:

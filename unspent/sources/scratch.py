@@ -22,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="unspent-")
+        folder = f"{tempfile.gettempdir()}/unspent-{uuid.uuid4().hex}"
+        SharedPath(spark, folder).create_folder(until_exit=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -30,12 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder. It lasts until the enclosing `scratch_scope` ends, or else the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/unspent-{purpose}-{uuid.uuid4().hex}"
-    folder, scope = SharedPath(spark, path), _scope.get()
-    folder.create_folder(until_exit=scope is None)
-    if scope is not None:
-        scope.callback(folder.discard)
-    return path
+    return _new_folder(spark, purpose, _scope.get())
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts until the application ends, whatever scope it is made in."""
+    return _new_folder(spark, purpose, None)
 
 
 @contextmanager
@@ -57,3 +58,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small aggregate once, without the fixed cost of writing a table."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _new_folder(spark: SparkSession, purpose: str, scope: ExitStack | None) -> str:
+    path = f"{shared_folder(spark).rstrip('/')}/unspent-{purpose}-{uuid.uuid4().hex}"
+    folder = SharedPath(spark, path)
+    folder.create_folder(until_exit=scope is None)
+    if scope is not None:
+        scope.callback(folder.discard)
+    return path

@@ -68,7 +68,7 @@ class VersionedFolder:
         except Exception:
             folder.discard()
             raise
-        marker.create_empty_file()
+        marker.create_file()
         self._published_here[version] = [marker, folder]
         return version
 
