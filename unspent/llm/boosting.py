@@ -7,6 +7,7 @@ import numpy as np
 from unspent.llm.arrays import sigmoid
 
 BINS = 64
+ROWS_PER_STEP = 512
 # Rows whose gradient is smaller than this are fitted already, and are left out of the next tree's histograms.
 NEGLIGIBLE_GRADIENT = 1e-3
 
@@ -24,7 +25,12 @@ class BoostedTrees:
     leaves: np.ndarray
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """The log-odds of class 1. All rows descend all trees together, one level at a time."""
+        """The log-odds of class 1 for each row of features."""
+        steps = np.split(rows, range(ROWS_PER_STEP, len(rows), ROWS_PER_STEP))
+        return np.concatenate([self._descend(step) for step in steps])
+
+    def _descend(self, rows: np.ndarray) -> np.ndarray:
+        """All rows descend all trees together, one level at a time."""
         trees, splits = self.features.shape
         values = np.ascontiguousarray(rows, np.float32)
         row_starts = np.arange(len(rows))[:, None] * rows.shape[1]

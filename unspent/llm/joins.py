@@ -1,5 +1,7 @@
 """Bringing a few facts to the corpus without moving its texts."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ def broadcast_if_few(stored: DataFrame, items: Column | None = None) -> DataFram
     return F.broadcast(stored) if total <= MAX_BROADCAST_ITEMS else stored
 
 
+def text_key() -> Column:
+    """A 128-bit digest of `text`. Facts are filed under it, so that null or repeated ids cannot mix them up."""
+    return F.unhex(F.sha2("text", 256)).substr(1, 16)
+
+
+def with_fact(documents: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+    """Add the second column of `facts`, whose first holds each `key` at most once. It is null for other documents.
+
+    A column of the same name is replaced, and no other column can clash.
+    """
+    own_key, own_fact = (f"{name}_{uuid.uuid4().hex}" for name in facts.columns)
+    joined = documents.join(facts.toDF(own_key, own_fact), key == F.col(own_key), "left")
+    return joined.withColumn(facts.columns[1], F.col(own_fact)).drop(own_key, own_fact)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`text` and `label` of at most `max_rows` documents, picked by a hash of their id.
 

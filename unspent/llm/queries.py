@@ -1,20 +1,63 @@
 """Each corpus operator with its production settings, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.llm.decontamination import find_contamination
+from unspent.llm.html_extraction import extract_main_text, fit_extractor
 from unspent.llm.language import fit_languages, identify_language
 from unspent.llm.near_duplicates import near_duplicate_groups
+from unspent.llm.neighbours import nearest_neighbours
+from unspent.llm.personal_data import PATTERNS, sanitize
 from unspent.llm.quality import ACCEPT_SCORE, fit_quality, score_quality
-from unspent.llm.tables import held_out_of_labels, in_fold, read_corpus_table, training_labels
+from unspent.llm.repeated_passages import remove_repeated_passages
+from unspent.llm.subword_sampling import sample_segmentations
+from unspent.llm.tables import default_vocabulary, held_out_of_labels, in_fold, read_corpus_table, training_labels
 from unspent.llm.toxicity import fit_severity, score_severity
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article, without its surroundings and markup."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts by kind, a digest of their spans, all spans, and the masked text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitize(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        "sanitized_text",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how much of the closest one, and which they are."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    closest = F.coalesce(F.array_max("matches.lcs_share"), F.lit(0.0)).alias("lcs_share")
+    return find_contamination(documents, benchmark).select("doc_id", "contaminated", closest, "matches")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece encodings of each document, with their scores and a check of their decoding."""
+    return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), default_vocabulary())
+
+
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity, from 0 (harmless) to 3."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -30,6 +73,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out_of_labels().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document shares a passage with another, and its text without those that an earlier one has."""
+    result = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    has_repeat = (F.col("is_source") | (F.col("removed_words") > 0)).alias("has_repeat")
+    return result.select("doc_id", has_repeat, "removed_words", "passages", "deduplicated_text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings to every twentieth one."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the two thirds of the documents that are not held out."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)

@@ -9,9 +9,15 @@
 | `embeddings` | `vec_id`, `embedding` |
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.llm.subword_lattice import Vocabulary
+
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table, with all of its columns."""
@@ -31,3 +37,11 @@ def held_out_of_labels() -> Column:
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that classifiers may learn from."""
     return read_corpus_table(spark, data_dir, "labels").where(~held_out_of_labels())
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The SentencePiece model in `tokenizer_dir`, or else in the folder that the variable `TOKENIZER_DIR` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))

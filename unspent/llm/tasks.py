@@ -98,6 +98,11 @@ def map_texts(rows: DataFrame, compute: Callable[..., tuple], schema: str) -> Da
     return map_batches(rows, lambda batches: (compute(*chunk) for chunk in text_chunks(batches)), schema)
 
 
+def columns_of(rows: list[tuple], width: int) -> list:
+    """Rows of `width` values as a list of columns, also if there are no rows."""
+    return list(zip(*rows)) or [[]] * width
+
+
 def summed(rows: DataFrame, subtotal: Callable[[Iterator], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of the arrays of `shape` that `subtotal` makes of each partition's batches.
 

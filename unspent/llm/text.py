@@ -55,6 +55,20 @@ def all_but_space() -> np.ndarray:
     return table
 
 
+class RangeHasher:
+    """Polynomial hashes of ranges of a sequence of positive numbers, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse_powers = _usual_powers() if len(values) <= _CACHED_POWERS else _powers(len(values))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.multiply(values, powers[: len(values)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of the values in each range, which does not depend on where they stand."""
+        return mix((self._sums.take(ends) - self._sums.take(starts)) * self._inverse_powers.take(starts))
+
+
 class Words:
     """The words of some texts: the longest runs of characters of `alphabet`, which are compared by 64-bit hashes."""
 
@@ -76,10 +90,10 @@ class Words:
         """The hash of each word."""
         return self.hash_between(self.starts, self.ends)
 
-    def hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hash of the characters in each range, which does not depend on where they stand."""
-        sums, inverse_powers = self._polynomial
-        return mix((sums.take(ends) - sums.take(starts)) * inverse_powers.take(starts))
+    @cached_property
+    def hash_between(self) -> RangeHasher:
+        """Hashes any ranges of the characters."""
+        return RangeHasher(self._values)
 
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the hash of the `size` words from it on, and whether its text has that many left."""
@@ -91,14 +105,6 @@ class Words:
             combined += padded[step : step + count]
         return mix(combined), np.arange(size, count + size) <= np.repeat(self.offsets[1:], self.counts)
 
-    @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        length = len(self._values)
-        powers, inverse_powers = _usual_powers() if length <= _CACHED_POWERS else _powers(length)
-        sums = np.zeros(length + 1, np.uint64)
-        np.multiply(self._values, powers[:length], out=sums[1:])
-        return np.cumsum(sums, out=sums), inverse_powers
-
 
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))

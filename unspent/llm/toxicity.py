@@ -6,7 +6,6 @@ inflected forms of an insult share a weight.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import list_array, owners_of, run_starts, sigmoid, sorted_distinct
 from unspent.llm.joins import labelled_sample
+from unspent.llm.sparse import SparseRows
 from unspent.llm.tasks import map_texts, with_computed
 from unspent.llm.text import Words, letters_and_digits
 from unspent.sources.scratch import materialize
@@ -33,21 +33,6 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
-class SparseRows(NamedTuple):
-    """The non-zero cells of a matrix of the given `shape`."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
-
-    def transposed_times(self, residuals: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * residuals[self.rows], self.shape[1])
-
-
 def fit_severity(
     documents: DataFrame,
     labels: DataFrame,
@@ -112,7 +97,7 @@ def fit_cumulative_link(
         by_bound = np.bincount(grades, 1 - reaches + narrowness, top + 2)
         by_bound -= np.bincount(grades + 1, exceeds + narrowness, top + 2)
         by_gap = by_bound[top:0:-1].cumsum()[::-1] * np.concatenate(([1], np.diff(thresholds)))
-        by_weight = features.transposed_times(reaches + exceeds - 1) + ridge * weights + lasso * np.sign(weights)
+        by_weight = features.transposed().times(reaches + exceeds - 1) + ridge * weights + lasso * np.sign(weights)
         gradient = np.concatenate((by_weight, by_gap))
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-3)
