@@ -165,6 +165,14 @@ def awkward_histories():
     return [listed, listed, ("H1 ", *card, [entry]), ("H2", *card, []), ("H3", *card, None)]
 
 
+def awkward_rates():
+    """Rates with corrections, gaps, late starts and faulty rows."""
+    quotes = [("EUR", "2022-01-01", "1.111111"), ("EUR", "2022-01-01", "1.000005"), ("EUR", "2023-06-01", "0")]
+    quotes += [("EUR", "2024-01-01", "0.5"), ("EUR", "2024-01-01", None), ("EUR", None, 2), (None, "2020-01-01", 2)]
+    quotes += [("USD", "2020-01-01", 3), ("usd", "2024-06-15", "9999.999999"), ("", "2023-01-01", -1)]
+    return [(rate_id, *quote) for rate_id, quote in enumerate(quotes)]
+
+
 def awkward_tables():
     """All input tables, by name."""
     issuance, redemptions = awkward_ledgers()
@@ -179,6 +187,7 @@ def awkward_tables():
         "redemption_updates": redemption_updates,
         "ledger_csv_lines": awkward_uploads(),
         "card_histories": awkward_histories(),
+        "exchange_rates": awkward_rates(),
     }
 
 
@@ -189,6 +198,9 @@ def skewed_tables(hot_rows=8_000):
     tables["card_issuance"] += [("POOL", "A", "2025-01-01", 10, "USD", "ACTIVE")]
     tables["card_redemption"] += [(f"P{n}", "POOL", "2025-03-03", n % 21 - 10, "2025-03-03 12:00:00") for n in numbers]
     tables["redemption_updates"] += [(1_000 + n, "P0", "POOL", "2025-03-04", n, "2025-04-01 00:00:00") for n in numbers]
+    start = datetime.datetime(2025, 4, 1)
+    changes = ((n, "POOL", "A", "2025-01-01", n // 3 % 4, "USD", "ACTIVE") for n in range(1_000, 1_000 + hot_rows))
+    tables["issuance_updates"] += [(*change, start + datetime.timedelta(seconds=change[0])) for change in changes]
     tables["issuance_feed"] += [("COPY", "B1", "2024-01-01", "5", "USD", "ACTIVE", 5_000)] * hot_rows
     tables["issuance_feed"] += [(f"BULK{n}", "B1", "2024-01-01", "5", "USD", "ACTIVE", 5_001) for n in numbers]
     tables["redemption_feed"] += [(None, "NO-CARD", "2024-01-01", "5", 5_000)] * hot_rows

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS
-from tests.support import read_csv, write_data_folder
+from tests.support import read_csv, write_data_folder, write_ledger_files
 from unspent.cli import main
 from unspent.sources.jdbc import URL_VARIABLE
 
@@ -33,6 +33,37 @@ def test_a_day_in_the_warehouse(unspent, tmp_path):
     assert read_csv(tmp_path / "output/reports/lifecycle_summary.csv")[1] == ["880.00", "264.00", "30.00"]
 
 
+def test_reporting_straight_after_a_load_builds_the_mart_under_the_last_policy(unspent, tmp_path):
+    files, warehouse = write_ledger_files(tmp_path / "in", WORKED_CARDS, WORKED_REDEMPTIONS), tmp_path / "warehouse"
+    for mart_rows in (51, 27):
+        unspent("load", files, warehouse)
+        unspent("report", warehouse, tmp_path / "output")
+        assert len(read_csv(tmp_path / "output/cohort_mart.csv")) == 1 + mart_rows
+        unspent("build", warehouse, "--lifetime", 12)
+
+
+def test_the_month_end_commands_store_their_tables(spark, unspent, tmp_path):
+    rates = [(1, "EUR", "2022-01-01", 2), (2, "GBP", "2022-01-01", 3)]
+    tables = {"exchange_rates": rates, "ledger_csv_lines": [(7, 1, "issuance", "card_id")]}
+    data = write_data_folder(tmp_path, card_issuance=WORKED_CARDS, card_redemption=WORKED_REDEMPTIONS, **tables)
+    warehouse = tmp_path / "warehouse"
+    unspent("import-ledgers", warehouse, "--data-dir", data)
+    assert "|51|1330.00|270.00|" in unspent("convert", data, warehouse)
+    assert "|EUR|issued|200.00|" in unspent("close", data, warehouse, "--last-month", "2022-01-31")
+    assert "|true|12|" in unspent("history", data, warehouse)
+    assert "|7|issuance|false|" in unspent("check-uploads", data, warehouse)
+    assert "|7|1|issuance|card_id|header|" in unspent("sql", warehouse, "SELECT * FROM upload_faults")
+    unspent("balances", warehouse, tmp_path / "balances")
+    assert spark.read.parquet(str(tmp_path / "balances/customer_rollup")).count() == 8
+
+
+def test_unknown_files_are_copied_with_inferred_types(spark, unspent, tmp_path):
+    write_ledger_files(tmp_path, WORKED_CARDS, WORKED_REDEMPTIONS)
+    unspent("infer-types", tmp_path / "redemption.csv", tmp_path / "typed")
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert [kind for _, kind in typed.dtypes] == ["string", "string", "date", "double"]
+
+
 def test_unsound_typed_ledgers_are_not_imported(unspent, tmp_path):
     cards = [*WORKED_CARDS[1:], WORKED_CARDS[1], ("C13",)]
     data = write_data_folder(tmp_path / "data", card_issuance=cards, card_redemption=WORKED_REDEMPTIONS)

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS, awkward_ledgers
-from tests.support import frame, ledgers_of, read_csv, rows_of, write_csv, write_ledger_files
+from tests.support import frame, ledgers_of, read_csv, rows_of, write_csv, write_data_folder, write_ledger_files
 from unspent import Warehouse, cohort_mart
 from unspent.operators.constraints import ConstraintError
 from unspent.operators.profiling import with_inferred_types
 from unspent.plans import end_to_end, export
 from unspent.plans.build import refresh_mart
 from unspent.plans.load import load_ledgers, load_leniently, read_csv_feeds
+from unspent.queries import transfers
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, REDEMPTION, TEXT, schema_of
 from unspent.sources.csv_files import ledger_csv_path, read_csv_table, write_csv_file
 from unspent.sources.table import Table
@@ -80,11 +81,80 @@ def test_a_large_file_is_split_and_keeps_its_header(spark, tmp_path, settings):
     rows = [("1", "2024-01-01", f"card_id{number}", f"redemption_id{number}") for number in range(2_000)]
     write_csv(tmp_path / "large.csv", reversed(REDEMPTION.columns), rows)
     settings({"spark.sql.files.maxPartitionBytes": "10000"})
-    ledger = read_csv_table(spark, str(tmp_path), REDEMPTION, multiline=False)
+    ledger = read_csv_table(spark, str(tmp_path), REDEMPTION)
     assert ledger.rdd.getNumPartitions() > 5
     assert {row[:2] for row in rows_of(ledger)} == {(row[3], row[2]) for row in rows}
 
 
+def test_a_large_file_with_line_breaks_in_quotes_is_split_too(spark, tmp_path, settings):
+    card_ids = ["plain", 'a\n\n"b",\nc', "a\r\nb", "a\rb", "\n" * 3_000, "R0,A,2024-01-01,1\n"]
+    rows = [(f"R{number}", card_ids[number % 6], "2024-01-01", "1") for number in range(60)]
+    write_csv(tmp_path / "large.csv", REDEMPTION.columns, rows)
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    assert [row[:2] for row in rows_of(read_csv_table(spark, str(tmp_path), REDEMPTION))] == sorted(r[:2] for r in rows)
+
+
+CARD_HEADER = b"card_id,customer_id,issuance_date,issued_amount"
+DAMAGED_FILES = {
+    "open_quote.csv": CARD_HEADER + b',memo\nQ1,U,2024-01-05,5,"oops\nQ2,U,2024-01-05,5,\nQ3,U,2024-01-05,5,\n',
+    "surplus.csv": CARD_HEADER + b"\nS1,U,2024-01-05,1,250.00\nS2,U,2024-01-05,5\n",
+    "latin1.csv": CARD_HEADER + b"\nL1,M\xfcller,2024-01-05,5\n",
+    "headless.csv": b"H1,U,2024-01-05,5\n",
+    "ambiguous.csv": CARD_HEADER + b",issued_amount\nT1,U,2024-01-05,5,6\n",
+    "bundle.csv": CARD_HEADER + b",delivery_id\nB1,U,2024-01-05,5,7\nB2,U,2024-01-05,5\nB3,U,2024-01-05,5,8\n",
+    "sound_bundle.csv": CARD_HEADER + b",delivery_id\r\n\r\nG1,U,2024-01-05,5,9\r\nG2,U,2024-02-30,5,10",
+    "march/_late.csv": CARD_HEADER + b"\nM1,U,2024-01-05,5\n",
+    "_SUCCESS": b"",
+}
+
+
+@pytest.fixture
+def damaged(tmp_path):
+    (tmp_path / "in/issuance/march").mkdir(parents=True)
+    for name, content in DAMAGED_FILES.items():
+        (tmp_path / "in/issuance" / name).write_bytes(content)
+    write_csv(tmp_path / "in/redemption.csv", REDEMPTION.columns, [])
+    return str(tmp_path / "in")
+
+
+def test_strict_load_accounts_for_every_damaged_line_and_hidden_file(damaged, warehouse):
+    report = rows_of(load_ledgers(damaged, warehouse).select("delivery_id", "rows_read", "rows_bad", "rows_loaded"))
+    assert {Path(delivery).name: tuple(counts) for delivery, *counts in report} == {
+        "open_quote.csv": (3, 1, 0),
+        "surplus.csv": (2, 1, 0),
+        "latin1.csv": (1, 1, 0),
+        "headless.csv": (1, 1, 0),
+        "ambiguous.csv": (1, 1, 0),
+        "bundle.csv": (1, 1, 0),
+        "7": (1, 0, 0),
+        "8": (1, 0, 0),
+        "9": (1, 0, 1),
+        "10": (1, 1, 0),
+        "_late.csv": (1, 1, 0),
+    }
+    assert [row[0] for row in rows_of(warehouse.issuance.read())] == ["G1"]
+
+
+def test_lenient_load_sets_damaged_lines_aside_in_full(spark, damaged, warehouse):
+    cards, _ = load_leniently(read_csv_feeds(spark, damaged), warehouse)
+    assert [row[0] for row in rows_of(cards)] == ["B1", "B3", "G1", "Q2", "Q3", "S2"]
+    reasons = dict(rows_of(warehouse.feed_quarantine(ISSUANCE).read().select("card_id", "reasons")))
+    assert reasons["S1"] == "record: long <S1,U,2024-01-05,1,250.00>"
+    assert reasons["Q1"] == 'record: misquoted <Q1,U,2024-01-05,5,"oops>'
+
+
+def test_the_lines_that_an_export_returns_are_those_in_its_files(spark, tmp_path, monkeypatch):
+    cards, redemptions = awkward_ledgers(cards=5)
+    data_dir = write_data_folder(tmp_path / "data", card_issuance=cards, card_redemption=redemptions)
+    monkeypatch.setattr(transfers, "scratch_folder", lambda *_: str(tmp_path / "export"))
+    returned = rows_of(transfers.export_ledgers_csv(spark, data_dir), ordered=True)
+    for spec in LEDGER_SPECS:
+        (file,) = tmp_path.glob(f"export/*/{spec.name}/*.csv")
+        lines = [",".join(spec.columns), *(line for ledger, _, line in returned if ledger == spec.name)]
+        assert file.read_bytes().decode() == "".join(f"{line}\n" for line in lines)
+
+
 def test_exported_ledgers_replace_the_last_export_and_read_back_unchanged(spark, tmp_path):
     export.export_ledgers(ledgers_of(spark, WORKED_CARDS, WORKED_REDEMPTIONS), str(tmp_path))
     ledgers = ledgers_of(spark, *awkward_ledgers(cards=5))
@@ -139,6 +209,18 @@ def test_the_dashboard_refuses_a_mart_file_that_was_cut_short(spark, tmp_path):
         export.refresh_dashboard(spark, str(damaged), str(tmp_path / "unread.csv"), str(tmp_path / "dashboard"))
 
 
+@pytest.mark.parametrize("amount", ["2OO", "2,00", ""])
+def test_the_dashboard_refuses_damaged_cards_and_keeps_its_datasets(spark, tmp_path, amount):
+    mart_csv = export.export_mart(cohort_mart(ledgers_of(spark, WORKED_CARDS)), str(tmp_path))
+    cards, earlier = tmp_path / "cards.csv", tmp_path / "dashboard/currency_breakdown.csv"
+    write_csv(cards, ISSUANCE.columns, WORKED_CARDS)
+    write_csv(earlier, ["earlier"], [])
+    cards.write_text(cards.read_text().replace(",200,", f",{amount},"))
+    with pytest.raises(ConstraintError, match="1 rows of issuance"):
+        export.refresh_dashboard(spark, mart_csv, str(cards), str(earlier.parent))
+    assert [read_csv(path) for path in earlier.parent.iterdir()] == [[["earlier"]]]
+
+
 def test_the_whole_job_resumes_after_a_stop_at_each_stage(tmp_path, warehouse, monkeypatch):
     input_dir, output = write_ledger_files(tmp_path / "input", WORKED_CARDS, WORKED_REDEMPTIONS), tmp_path / "output"
     replace, write_dashboard = Table.replace, export.write_dashboard

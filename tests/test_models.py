@@ -239,3 +239,28 @@ def test_planted_errors_rank_near_the_top_for_the_right_reason(spark, ordinary):
     assert list(result.main_signal[list(faults)]) == list(faults)
     assert result.anomaly_rank[list(faults)].max() < 0.02 * len(result)
     assert list(result.anomaly_rank) == list(result.anomaly_score.rank(method="min", ascending=False))
+
+
+@pytest.mark.parametrize("predict", [card_breakage.breakage_risk, card_breakage.expected_breakage])
+def test_the_card_models_are_fitted_until_the_gradient_vanishes(ordinary, monkeypatch, predict):
+    fit, gradients = card_breakage.fit_log_odds, []
+
+    def checked_fit(cells, offsets):
+        coefficients = fit(cells, offsets)
+        regressors = np.hstack((np.eye(offsets)[cells[:, 0].astype(int)], cells[:, 3:]))
+        errors = cells[:, 1] / (1 + np.exp(-regressors @ coefficients)) - cells[:, 2]
+        gradients.append(errors @ regressors + card_breakage.PRIOR_CARDS * coefficients)
+        return coefficients
+
+    monkeypatch.setattr(card_breakage, "fit_log_odds", checked_fit)
+    predict(ordinary.ledgers)
+    assert np.abs(gradients[0]).max() < 1e-4
+
+
+def test_heavy_ids_are_all_found_when_the_table_is_sampled(spark):
+    number, share = F.col("id"), 0.002
+    # Of a million rows, five ids hold exactly the share, and five others one row less.
+    planted = F.when((number % 500 < 5) | (number % 500 < 10) & (number >= 500), -1 - number % 500)
+    rows = spark.range(1_000_000).select(F.coalesce(planted, number).cast("string").alias("card_id"))
+    assert estimates.EXPECTED_DRAWS < share * 1_000_000
+    assert rows_of(estimates.heavy_ids(rows, "card_id", share)) == [(f"-{n}", 2_000, 1_000_000) for n in range(1, 6)]

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import awkward_tables
 from tests.support import assert_matches_sql, physical_plan, sql_of, write_data_folder
@@ -22,7 +23,21 @@ def data_dir(request, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, data_dir):
+def checked_writes():
+    """Hold whatever a query stores along the way to the same standard as its final plan."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert not UNSCALABLE_STEPS.search(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir, checked_writes):
     """The selected queries' rows and plans. On such small tables each uses one core, so several run at once."""
 
     def run(name):

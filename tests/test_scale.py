@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.samples import skewed_tables
-from tests.support import assert_matches_sql, physical_plan, rows_of, sql_of, write_data_folder
+from tests.support import assert_matches_sql, physical_plan, rows_of, sql_of, write_csv, write_data_folder
 from unspent import cohort_mart, read_ledgers
 from unspent.operators import customers, reports
 from unspent.operators.card_months import card_month_ledger
@@ -17,8 +17,9 @@ from unspent.operators.running import CardBlocks, running_max, running_sum
 from unspent.operators.skew import lookup
 from unspent.operators.updates import latest_updates
 from unspent.plans.colocate import colocate
-from unspent.queries import auditing, card_level, changes, feeds, streams, transfers
+from unspent.queries import auditing, card_level, changes, feeds, streams, transfers, views
 from unspent.schemas import REDEMPTION
+from unspent.sources.csv_files import read_csv_table
 from unspent.sources.parquet import read_feeds, read_table
 
 ROWS = 60_000
@@ -108,6 +109,8 @@ def test_blocks_equal_a_plain_window(shuffle_joins, transactions, cards):
         feeds.orphan_redemptions,
         feeds.load_raw_tables,
         changes.upsert_redemptions,
+        changes.card_version_history,
+        transfers.upload_structure_audit,
         streams.stream_overdraft_alerts,
         streams.stream_same_month_redemptions,
     ],
@@ -116,6 +119,38 @@ def test_queries_that_split_off_hot_keys_keep_every_row(shuffle_joins, spark, sk
     assert_matches_sql(query(spark, skewed_dir), sql_of(query), skewed_dir)
 
 
+def test_a_huge_file_meets_its_header_in_many_tasks(shuffle_joins, settings, spark, tmp_path):
+    write_csv(tmp_path / "huge.csv", REDEMPTION.columns, [(number, "K", "2024-01-05", 1) for number in range(ROWS)])
+    write_csv(tmp_path / "small.csv", reversed(REDEMPTION.columns), [(2, "2024-01-05", "K", "R")])
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    ledger = read_csv_table(spark, str(tmp_path), REDEMPTION)
+    assert "SortMergeJoin" in physical_plan(ledger)
+    assert largest_task_share(ledger) < 0.1
+    assert ledger.agg(F.sum("redemption_amount")).first()[0] == ROWS + 2
+
+
+@pytest.mark.parametrize(
+    "query, shuffles",
+    [
+        (changes.upsert_issuance, 2),
+        (changes.upsert_redemptions, 2),
+        (views.total_issued, 0),
+        (views.cohort_is_expired, 1),
+        (views.cohort_sizes, 4),
+    ],
+)
+def test_shuffles_are_as_few_as_the_result_needs(shuffle_joins, spark, data_root, query, shuffles):
+    plan = physical_plan(query(spark, str(data_root / "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert plan.count("SortMergeJoin") == (query.__module__ == changes.__name__)
+
+
+def test_statements_shuffle_only_hot_cards_a_second_time(shuffle_joins, spark, data_root):
+    plan = physical_plan(card_level.card_statements(spark, str(data_root / "sf0.001")))
+    inputs = re.findall(r"Exchange hashpartitioning\(card_id#\d+, block.*\n(.*)", plan)
+    assert [bool(re.search(r"Filter \(block#\d+ > 0\)", step)) for step in inputs] == [False, False, True, True]
+
+
 def test_mart_scans_are_pruned_and_filtered(ledgers):
     plan = physical_plan(cohort_mart(ledgers))
     assert "EqualTo(status,ACTIVE)" in plan

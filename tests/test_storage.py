@@ -56,6 +56,18 @@ def test_compaction_changes_neither_rows_nor_history(table, rows):
     assert rows_of(table.changes_since(1)) == [("b", 2), ("c", 3)]
 
 
+@pytest.mark.parametrize("key", ["key", None])
+def test_merging_rewrites_only_the_recent_change_sets(spark, tmp_path, rows, key):
+    table = Table(spark, str(tmp_path), SCHEMA, key, order=[F.col("key")])
+    for changes in (rows(a=1, b=1), rows(b=2, c=2), rows(c=3)):
+        table.add(changes)
+    before = rows_of(table.read())
+    table.merge_since(2)
+    assert rows_of(table.read()) == before
+    assert [version.number for version in table.superseded()] == [2, 3]
+    assert {row[0] for row in rows_of(spark.read.parquet(table.current().path))} == {"b", "c"}
+
+
 def test_a_failed_write_leaves_the_previous_rows(spark, table, rows):
     table.replace(rows(a=1))
     value = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(F.col("id"))

@@ -4,19 +4,24 @@ import datetime
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, rows_of, write_data_folder
+from tests.support import arrow_table, assert_matches_sql, frame, ledgers_of, rows_of, write_data_folder
 from unspent import read_ledgers
 from unspent.operators.mart import in_reporting_types
+from unspent.operators.scope import live_card_scope
 from unspent.queries import streams
+from unspent.schemas import REDEMPTION
 from unspent.sources.parquet import INPUT_SCHEMAS, stream_files
 from unspent.streaming.balances import CardBalances
 from unspent.streaming.catalog import JOB_NAMES, open_job
+from unspent.streaming.job import FixedCards, by_month_and_card, interleave
 
 TABLES = awkward_tables()
 PIECES = 3
@@ -113,12 +118,61 @@ def test_a_long_run_compacts_its_state_and_drops_what_it_has_superseded(spark, t
     result = job.catch_up(stream_files(spark, str(tmp_path / "arrivals"), ledgers.redemptions.schema, 1))
     assert_matches_sql(result, streams.STREAM_CARD_BALANCES_SQL, whole_tables)
     kept = [(version.number, version.kind) for version in job.balances.versions()]
-    assert kept == [(4, "full"), (5, "changes"), (6, "changes"), (6, "full")]
+    assert kept == [(4, "merged"), (5, "changes"), (6, "changes"), (6, "merged")]
+    assert [version.label for version in job.balances.versions() if version.kind == "merged"] == ["1", "5"]
+
+
+def spoil_rows(path):
+    """Zero a Parquet file's data but not its footer, so that a scan fails unless the statistics rule the file out."""
+    content = path.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+
+@pytest.mark.parametrize("name", [name for name in JOB_NAMES if name != "redemption_velocity"])
+def test_a_small_batch_reads_no_state_that_it_cannot_touch(spark, tmp_path, name):
+    def arrivals(prefix, date):
+        cards = [(f"{prefix}{number}", "U", date, 10, "USD", "ACTIVE") for number in range(3)]
+        uses = [(f"{prefix}{number}-R", f"{prefix}{number}", date, 15) for number in range(3)]
+        return cards, uses, [(ord(prefix) * 10 + number, *use, f"{date} 00:00:00") for number, use in enumerate(uses)]
+
+    def apply(number, cards, uses, updates):
+        ledgers = ledgers_of(spark, cards, uses)
+        batch = interleave(ledgers) if "card_issuance" in JOBS[name][0] else ledgers.redemptions
+        job.apply(frame(spark, REDEMPTION.update_schema, updates) if name == "redemption_ingest" else batch, number)
+
+    old, new = arrivals("A", "2020-01-05"), arrivals("B", "2024-01-05")
+    data_dir = write_data_folder(tmp_path / "data", card_issuance=old[0] + new[0])
+    job, _ = open_job(name, spark, data_dir, str(tmp_path / "job"))
+    apply(1, *old)
+    growing = (path for path in tmp_path.glob("job/*/*/*.parquet*") if path.parts[-3] not in ("cohort_mart", "horizon"))
+    stored = {path: path.read_bytes() for path in growing}
+    for path in stored:
+        if path.suffix == ".parquet":
+            spoil_rows(path)
+    apply(2, *new)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and job.result().count() == (25 if name == "cohort_mart" else 6)
+
+
+def test_later_batches_read_only_the_cards_that_are_alive_in_their_months(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    cards = [(f"K{number:03}", "U", f"{2000 + number % 25}-01-05", 10, "USD", "ACTIVE") for number in range(500)]
+    ledgers = ledgers_of(spark, cards, [(card[0], card[0], "2024-06-01", 1) for card in cards])
+    fixed = FixedCards(ledgers.issuance, by_month_and_card("issuance_date"))
+    first, second = (fixed.read(live_card_scope(ledgers.redemptions, 24)) for _ in range(2))
+    files = [Path(urlparse(uri).path) for uri in second.inputFiles()]
+    expired = [path for path in files if max(pq.read_table(path)["issuance_date"].to_pylist()).year < 2022]
+    for path in expired:
+        spoil_rows(path)
+    assert len(expired) >= 6 and rows_of(second) == rows_of(first) and second.count() == 40
 
 
 def test_a_job_whose_progress_was_lost_refuses_to_run(spark, tmp_path, whole_tables):
     job, stream = open_job("card_balances", spark, whole_tables, str(tmp_path))
-    job.balances.add(job.result(), number=5)
+    job.balances.add(job.balances.read(), number=5)
     with pytest.raises(StreamingQueryException, match="ahead of its progress"):
         job.catch_up(stream)
 

@@ -1,7 +1,9 @@
 """Cohort, balance and breakage analytics for a stored-value card program."""
 
 import argparse
+import datetime
 import inspect
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,18 +12,25 @@ from pyspark.sql import functions as F
 
 from unspent import queries
 from unspent.ledgers import LIFETIME_MONTHS
-from unspent.operators.card_months import register_stages
+from unspent.operators.card_months import card_month_ledger, register_stages
 from unspent.operators.constraints import enforce, ledger_constraints
+from unspent.operators.customers import customer_rollup
 from unspent.operators.frames import per_ledger
+from unspent.operators.profiling import with_inferred_types
 from unspent.operators.reports import control_totals
-from unspent.plans.build import compact_warehouse, refresh_mart
+from unspent.plans.build import build_converted_mart, compact_warehouse, refresh_mart
+from unspent.plans.close import close_months
+from unspent.plans.colocate import colocate, forget_colocated
 from unspent.plans.end_to_end import feeds_to_reports
 from unspent.plans.export import export_ledgers, publish_outputs, refresh_dashboard
-from unspent.plans.load import load_ledgers, load_leniently, read_csv_feeds, store_ledgers
-from unspent.plans.update import update_warehouse
+from unspent.plans.load import audit_uploads, load_ledgers, load_leniently, read_csv_feeds, store_ledgers
+from unspent.plans.publish import publish_database
+from unspent.plans.update import store_card_history, update_warehouse
 from unspent.session import build_session
+from unspent.sources.csv_files import read_csv_text
 from unspent.sources.jdbc import URL_VARIABLE, Database, DatabaseError
 from unspent.sources.parquet import read_ledgers, read_table
+from unspent.sources.scratch import scratch_folder
 from unspent.sources.warehouse import Warehouse
 from unspent.streaming.catalog import JOB_NAMES, open_job
 
@@ -33,8 +42,9 @@ OPTIONS = {
     "output_dir": {"help": "folder to write to"},
     "mart_csv": {"help": "the exported mart"},
     "issuance_csv": {"help": "the exported issuance ledger"},
+    "csv_path": {"help": "a CSV file, or a folder of files with the same header"},
+    "last_month": {"type": datetime.date.fromisoformat, "help": "any day of the last month to close, as yyyy-mm-dd"},
     "lifetime": {"type": int, "help": "months for which a card can be used"},
-    "split_files": {"action": "store_true", "help": "no field holds a line break, so large files may be split"},
     "lenient": {"action": "store_true", "help": "set bad rows aside instead of refusing their deliveries"},
     "name": {"help": "a name shown by list-queries"},
     "statement": {"help": "Spark SQL"},
@@ -45,27 +55,20 @@ OPTIONS = {
 
 
 def run(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse: str,
-    output_dir: str,
-    lifetime: int = LIFETIME_MONTHS,
-    split_files: bool = False,
+    spark: SparkSession, input_dir: str, warehouse: str, output_dir: str, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
     """Load CSV ledgers, build the mart, and write its export and all reports. Run it again to resume."""
-    mart = feeds_to_reports(input_dir, Warehouse(spark, warehouse), output_dir, lifetime, multiline=not split_files)
+    mart = feeds_to_reports(input_dir, Warehouse(spark, warehouse), output_dir, lifetime)
     return control_totals(mart)
 
 
-def load(
-    spark: SparkSession, input_dir: str, warehouse: str, lenient: bool = False, split_files: bool = False
-) -> DataFrame:
+def load(spark: SparkSession, input_dir: str, warehouse: str, lenient: bool = False) -> DataFrame:
     """Replace the stored ledgers by checked CSV files."""
     target = Warehouse(spark, warehouse)
     if lenient:
-        load_leniently(read_csv_feeds(spark, input_dir, multiline=not split_files), target)
+        load_leniently(read_csv_feeds(spark, input_dir), target)
         return _row_counts(target)
-    report = load_ledgers(input_dir, target, multiline=not split_files)
+    report = load_ledgers(input_dir, target)
     return report.groupBy("ledger").agg(*(F.sum(name).alias(name) for name in ("rows_read", "rows_bad", "rows_loaded")))
 
 
@@ -89,8 +92,55 @@ def update(spark: SparkSession, data_dir: str, warehouse: str, lifetime: int = L
     return control_totals(update_warehouse(*updates, Warehouse.existing(spark, warehouse), lifetime))
 
 
+def convert(spark: SparkSession, data_dir: str, warehouse: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """Store the mart of the stored ledgers in US dollars, at a data folder's exchange rates."""
+    target, rates = Warehouse.existing(spark, warehouse), read_table(spark, data_dir, "exchange_rates")
+    return control_totals(build_converted_mart(target.ledgers(), rates, target.converted_mart, lifetime))
+
+
+def close(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    last_month: datetime.date | None = None,
+    lifetime: int = LIFETIME_MONTHS,
+) -> DataFrame:
+    """Close the open months of a data folder's ledgers into the stored journal."""
+    journal = close_months(read_ledgers(spark, data_dir), Warehouse(spark, warehouse).journal, last_month, lifetime)
+    return journal.groupBy("currency", "entry").agg(F.sum("amount").alias("amount")).orderBy("currency", "entry")
+
+
+def history(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Store every version of a data folder's cards under its queued updates."""
+    cards, updates = (read_table(spark, data_dir, table) for table in ("card_issuance", "issuance_updates"))
+    return store_card_history(cards, updates, Warehouse(spark, warehouse).card_history).groupBy("is_current").count()
+
+
+def check_uploads(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Store the faulty lines of a data folder's raw uploads, and show the files that they spoil."""
+    lines = read_table(spark, data_dir, "ledger_csv_lines")
+    return audit_uploads(lines, Warehouse(spark, warehouse).upload_faults).where(~F.col("accepted"))
+
+
+def infer_types(spark: SparkSession, csv_path: str, output_dir: str) -> None:
+    """Copy CSV files of unknown columns to a new Parquet folder, with dates and numbers typed as such."""
+    with_inferred_types(read_csv_text(spark, csv_path)).write.parquet(output_dir)
+
+
+def balances(spark: SparkSession, warehouse: str, output_dir: str, lifetime: int = LIFETIME_MONTHS) -> None:
+    """Write the balances by card and month and by customer as Parquet, with one shuffle by card."""
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"balances_{uuid.uuid4().hex}"
+    stored = Warehouse.existing(spark, warehouse).ledgers()
+    ledgers = colocate(stored, name, scratch_folder(spark, "colocated"), buckets)
+    try:
+        for analysis in (card_month_ledger, customer_rollup):
+            analysis(ledgers, lifetime).write.parquet(f"{output_dir}/{analysis.__name__}")
+    finally:
+        forget_colocated(spark, name)
+
+
 def report(spark: SparkSession, warehouse: str, output_dir: str) -> None:
-    """Write the stored mart, its five reports and the four dashboard datasets as CSV files."""
+    """Refresh the mart if need be, and write it, its five reports and the four dashboard datasets as CSV files."""
     publish_outputs(Warehouse.existing(spark, warehouse), output_dir)
 
 
@@ -108,6 +158,12 @@ def export(spark: SparkSession, warehouse: str, output_dir: str | None = None) -
         _database().write_ledgers(ledgers)
 
 
+def publish(spark: SparkSession, warehouse: str, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """Publish the stored ledgers and their mart to the SQL database, with keys and card references enforced."""
+    source = Warehouse.existing(spark, warehouse)
+    return publish_database(source.ledgers(), _database(), source.publication_refusals, lifetime)
+
+
 def compact(spark: SparkSession, warehouse: str) -> None:
     """Fold each stored table's change sets into a snapshot, and list the folders that are no longer needed."""
     for folder in compact_warehouse(Warehouse.existing(spark, warehouse)):
@@ -157,9 +213,16 @@ COMMANDS = (
     import_ledgers,
     build,
     update,
+    convert,
+    close,
+    history,
+    check_uploads,
+    infer_types,
+    balances,
     report,
     dashboard,
     export,
+    publish,
     compact,
     sql,
     stream,

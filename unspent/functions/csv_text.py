@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 # One field and the comma after it. Possessive quantifiers keep long fields from backtracking.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_SOUND_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether each of a record's fields is either without quotes or wholly enclosed in them."""
+    return ~line.contains('"') | line.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line opens a quoted field that it does not close, or the other way round."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def csv_fields(line: Column) -> Column:

@@ -4,12 +4,10 @@ Cards are split by time, as they will be in use: `train` cards expired before th
 cards within them, and `open` cards not yet. Only `train` outcomes are learned from.
 
 Both models are logistic regressions on a card's state at some age. The state is binned and equal states are
-summed into weighted cells first, so the ledgers are read once however many iterations the fit takes.
+summed into weighted cells first. The bins bound their number, so only the cells are collected and fitted.
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +23,9 @@ TEST_MONTHS = 6
 EARLY_AGE = 6
 # The ridge penalty weighs as much as this many cards. It keeps the fit finite for states with one outcome.
 PRIOR_CARDS = 0.1
-# Further iterations would only push probabilities that are already next to 0 or 1 closer still.
-MAX_ITERATIONS = 8
+# A fit ends once no coefficient would move by more than this, in log-odds.
+TOLERANCE = 1e-6
+CELLS_PER_STEP = 10_000
 
 # How far a card has been used. A restored card has transactions, but all of its value again.
 USAGES = UNTOUCHED, RESTORED, PARTIAL, SPENT = range(4)
@@ -141,25 +140,40 @@ def _fit_fraction(cells: DataFrame, lifetime: int, untrained: Column) -> Column:
     Beside the trends, each usage has an offset of its own at each age. Forgotten cards tend to resurface at
     particular ages, which no smooth trend would capture.
     """
-    trends, offsets = _trends(lifetime), len(USAGES) * lifetime
-    offset = F.col("usage") * lifetime + F.col("age")
-    indicators = F.transform(F.sequence(F.lit(0), F.lit(offsets - 1)), lambda index: (index == offset).cast("double"))
-    examples = checkpoint(
-        cells.select(
-            array_to_vector(F.concat(indicators, F.array(*trends))).alias("features"),
-            F.least(F.col("outcome") / F.col("weight"), F.lit(1.0)).alias("label"),
-            F.col("weight").cast("double"),
-        )
-    )
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-    if not total_weight:
+    trends, offset = _trends(lifetime), F.col("usage") * lifetime + F.col("age")
+    measures = (offset, F.col("weight"), F.least("outcome", "weight"), *trends)
+    table = cells.select(F.array(*(measure.cast("double") for measure in measures))).toArrow()
+    if not len(table):
         return untrained
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=PRIOR_CARDS / total_weight, maxIter=MAX_ITERATIONS
-    )
-    model = regression.fit(examples)
-    by_offset, by_trend = np.split(model.coefficients.toArray(), [offsets])
-    log_odds = array_literal(by_offset + model.intercept)[offset]
-    for weight, trend in zip(by_trend.tolist(), trends):
+    rows = table.column(0).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    coefficients = fit_log_odds(rows[np.lexsort(rows.T)], len(USAGES) * lifetime)
+    log_odds = array_literal(coefficients[: -len(trends)])[offset]
+    for weight, trend in zip(coefficients[-len(trends) :].tolist(), trends):
         log_odds += weight * trend
     return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_log_odds(cells: np.ndarray, offsets: int) -> np.ndarray:
+    """The coefficients of the `offsets` and then of the trends, for rows of offset number, weight, outcome and trends.
+
+    The penalty makes the loss strictly convex, so Newton's method with step halving always reaches `TOLERANCE`.
+    """
+
+    def loss_and_step(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = PRIOR_CARDS * coefficients @ coefficients / 2, PRIOR_CARDS * coefficients
+        curvature = PRIOR_CARDS * np.eye(len(coefficients))
+        for part in np.split(cells, range(CELLS_PER_STEP, len(cells), CELLS_PER_STEP)):
+            regressors = np.hstack((part[:, :1] == np.arange(offsets), part[:, 3:]))
+            weights, outcomes, log_odds = part[:, 1], part[:, 2], regressors @ coefficients
+            chances = np.exp(-np.logaddexp(0, -log_odds))
+            loss += weights @ np.logaddexp(0, log_odds) - outcomes @ log_odds
+            gradient += (weights * chances - outcomes) @ regressors
+            curvature += regressors.T * (weights * chances * (1 - chances)) @ regressors
+        return loss, np.linalg.solve(curvature, gradient)
+
+    best = np.zeros(offsets + cells.shape[1] - 3)
+    loss, step = loss_and_step(best)
+    while np.abs(step).max() > TOLERANCE:
+        next_loss, next_step = loss_and_step(best - step)
+        best, loss, step = (best - step, next_loss, next_step) if next_loss < loss else (best, loss, step / 2)
+    return best

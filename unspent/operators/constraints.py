@@ -34,6 +34,12 @@ def mart_constraints(mart: DataFrame) -> DataFrame:
     return _own_constraints(mart, MART, MART_KEY)
 
 
+def required_values(rows: DataFrame, table_name: str) -> DataFrame:
+    """The same for the one constraint that takes no shuffle to check: that no value is null."""
+    incomplete = F.count_if(F.greatest(*(F.isnull(name) for name in rows.columns))).alias("violating_rows")
+    return rows.agg(F.lit(table_name).alias("table_name"), F.lit("required_values").alias("constraint"), incomplete)
+
+
 def rows_per_unknown_card(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Each `card_id` that occurs in `rows` and not in `cards`, with its number of `rows`."""
     named = rows.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.count("*").alias("rows"))

@@ -51,15 +51,14 @@ def correcting_movements(before: Ledgers, changes: LedgerChanges, lifetime: int
 
 
 def corrected_mart(
-    mart: DataFrame, before: Ledgers, changes: LedgerChanges, after: Ledgers, lifetime: int = LIFETIME_MONTHS
+    mart: DataFrame, before: Ledgers, changes: LedgerChanges, horizon: Column, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
-    """The mart of `after`, given `mart`, which is that of `before`, and the `changes` between the two.
+    """The mart after `changes`, given `mart`, which is that of `before`, and the new `horizon`.
 
-    What untouched cards contribute is carried over from `mart`. Months are added or removed if the horizon
-    has moved, which is all that `after` is read for.
+    What untouched cards contribute is carried over from `mart`. Months are added or removed if the horizon has moved.
     """
     movements = movements_of_mart(mart).unionByName(correcting_movements(before, changes, lifetime))
-    return mart_from_movements(movements, _horizon_near(mart, after), lifetime)
+    return mart_from_movements(movements, horizon, lifetime)
 
 
 def mart_restatement(ledgers: Ledgers, cutoff: str | None = None, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
@@ -88,10 +87,10 @@ def mart_restatement(ledgers: Ledgers, cutoff: str | None = None, lifetime: int
     )
 
 
-def _horizon_near(mart: DataFrame, ledgers: Ledgers) -> Column:
+def horizon_near(mart: DataFrame, ledgers: Ledgers) -> Column:
     """The horizon of `ledgers`. It rarely moves back, so rows older than the mart's last month are read only then."""
-    date = F.col("activity_date")
-    recent = activity_dates(ledgers).where(date >= mart.agg(F.max("activity_month")).scalar())
+    date, last_month = F.col("activity_date"), mart.agg(F.max("activity_month").cast("string")).first()[0]
+    recent = activity_dates(ledgers).where(date >= F.lit(last_month).cast("date"))
     month = recent.agg(month_number(F.max(date))).first()[0]
     return horizon_month(ledgers) if month is None else F.lit(month)
 

@@ -35,18 +35,28 @@ def cohort_mart(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[
     return mart_from_movements(cohort_movements(ledgers, lifetime, by), horizon_month(ledgers), lifetime, by)
 
 
-def in_reporting_types(mart: DataFrame) -> DataFrame:
-    """The mart with `int` counts and `decimal(14,2)` amounts, as reporting databases declare them.
+def in_reporting_types(rows: DataFrame) -> DataFrame:
+    """A finished result with `int` counts and `decimal(14,2)` amounts, as reporting databases declare them.
 
-    These hold up to two billion cards and a trillion in value per cohort. The stored mart has no such limit.
+    These hold up to two billion cards and a trillion in value, so compute nothing further from them. The mart and
+    the reports on it have no such limit.
     """
     narrower = {LONG: INT, TOTAL: COHORT_AMOUNT}
-    return mart.to(schema_of(**{field.name: narrower.get(field.dataType, field.dataType) for field in mart.schema}))
+    return rows.to(schema_of(**{field.name: narrower.get(field.dataType, field.dataType) for field in rows.schema}))
 
 
-def reporting_mart(ledgers: Ledgers) -> DataFrame:
-    """The mart under the standard expiry policy, in reporting types."""
-    return in_reporting_types(cohort_mart(ledgers))
+def cohort_ages(ledgers: Ledgers, *measures: Column, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+    """Each `cohort_month` at each observed age, with `is_expired` and any aggregates of its cards.
+
+    For figures that need no balances: the transactions are read only for their latest date.
+    """
+    cohorts = card_terms(ledgers.issuance).groupBy("cohort").agg(month_date("cohort").alias("cohort_month"), *measures)
+    return (
+        cohorts.withColumn("end_age", last_observed_age(horizon_month(ledgers), lifetime))
+        .withColumn("age", each_of(F.lit(0), F.col("end_age")))
+        .withColumns({AGE: F.col("age").cast("smallint"), "is_expired": F.col("age") == expiry_age(lifetime)})
+        .drop("cohort", "end_age", "age")
+    )
 
 
 def cohort_movements(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = ()) -> DataFrame:
@@ -116,22 +126,23 @@ def mart_from_movements(
     movements: DataFrame, horizon: Column, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = ()
 ) -> DataFrame:
     """The mart's rows through the month numbered `horizon`. A cohort left without cards has none."""
+    totals = accumulate(movements, horizon, lifetime, by)
+    return totals.where(F.col("cards") > 0).select(*by, *mart_columns(lifetime))
+
+
+def mart_columns(lifetime: int) -> list[Column]:
+    """The mart's columns, from accumulated movements."""
     is_expired = F.col("age") == expiry_age(lifetime)
     balance = F.col("issued") - F.col("redeemed")
-    return (
-        accumulate(movements, horizon, lifetime, by)
-        .where(F.col("cards") > 0)
-        .select(
-            *by,
-            month_date("cohort").alias("cohort_month"),
-            month_date(F.col("cohort") + F.col("age")).alias("activity_month"),
-            F.col("age").cast("smallint").alias(AGE),
-            F.col("cards").alias("cards_issued_in_cohort"),
-            to_money("issued").alias("cohort_issued_amount"),
-            to_money("flow").alias("redeemed_amount_this_month"),
-            to_money("redeemed").alias("cumulative_redeemed_amount"),
-            to_money(balance).alias("remaining_balance"),
-            is_expired.alias("is_expired"),
-            to_money(only_if(is_expired, balance)).alias("breakage_amount"),
-        )
-    )
+    return [
+        month_date("cohort").alias("cohort_month"),
+        month_date(F.col("cohort") + F.col("age")).alias("activity_month"),
+        F.col("age").cast("smallint").alias(AGE),
+        F.col("cards").alias("cards_issued_in_cohort"),
+        to_money("issued").alias("cohort_issued_amount"),
+        to_money("flow").alias("redeemed_amount_this_month"),
+        to_money("redeemed").alias("cumulative_redeemed_amount"),
+        to_money(balance).alias("remaining_balance"),
+        is_expired.alias("is_expired"),
+        to_money(only_if(is_expired, balance)).alias("breakage_amount"),
+    ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from unspent.functions.parsing import is_missing, is_number, typed_columns
 from unspent.operators.constraints import rows_per_unknown_card
 from unspent.operators.skew import lookup
-from unspent.schemas import LedgerSpec
+from unspent.schemas import DEFECT, LedgerSpec
 from unspent.sources.scratch import materialize
 
 # A column's name, and an expression that names its problem in a row or is null.
@@ -34,7 +34,7 @@ def type_violations(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
 
 def duplicate_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Each key that occurs more than once: its `n` rows, how many `versions` differ, and in how many `deliveries`."""
-    repeats = lookup(feed, _repeated_keys(feed, spec), spec.key, "left_semi")
+    repeats = lookup(feed, repeated_keys(feed, spec), spec.key, "left_semi")
     return repeats.groupBy(F.col(spec.key).alias("key_value")).agg(
         F.count("*").alias("n"),
         F.count_distinct(F.struct(*spec.columns)).alias("versions"),
@@ -53,17 +53,27 @@ def unknown_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
     return materialize(rows_per_unknown_card(rows, cards).select("card_id"), "unknown-cards")
 
 
-def review(feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None) -> DataFrame:
+def repeated_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Each key that occurs more than once in the feed, once."""
+    counts = feed.where(~is_missing(F.col(spec.key))).groupBy(spec.key).count()
+    return materialize(counts.where(F.col("count") > 1).select(spec.key), "repeated-keys")
+
+
+def review(
+    feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None, repeats: DataFrame | None = None
+) -> DataFrame:
     """The feed with the struct `parsed`, its typed values, and with `reasons` that bar it from the ledger.
 
     `reasons` is null for a sound row. All rows of a repeated key are barred, since nothing says which is right.
-    With `cards`, so are rows that name any other card.
+    With `cards`, so are rows that name any other card. `repeats` are the feed's `repeated_keys`, if already known.
     """
     problems = [
         (name, F.coalesce(_missing_value(name), _unfit_value(name, F.col("parsed")[name], spec)))
         for name in spec.columns
     ]
-    rows, repeated = mark_keys(feed, _repeated_keys(feed, spec), "duplicate")
+    if DEFECT in feed.columns:
+        problems.insert(0, ("record", F.col(DEFECT)))
+    rows, repeated = mark_keys(feed, repeated_keys(feed, spec) if repeats is None else repeats, "duplicate")
     problems.append(repeated)
     if cards is not None:
         rows, unknown = mark_keys(rows, unknown_cards(feed, cards), "unknown_card", source=feed)
@@ -87,11 +97,6 @@ def with_reasons(rows: DataFrame, problems: list[Problem]) -> DataFrame:
     return rows.withColumn("reasons", listed).withColumn("reasons", F.nullif("reasons", F.lit("")))
 
 
-def _repeated_keys(feed: DataFrame, spec: LedgerSpec) -> DataFrame:
-    counts = feed.where(~is_missing(F.col(spec.key))).groupBy(spec.key).count()
-    return materialize(counts.where(F.col("count") > 1).select(spec.key), "repeated-keys")
-
-
 def _missing_value(name: str) -> Column:
     return F.when(is_missing(F.col(name)), "missing")
 

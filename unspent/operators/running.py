@@ -19,19 +19,20 @@ MAX_BLOCKS = 65_536
 
 
 class Running(NamedTuple):
-    """A running aggregate: its input, its aggregate function, and how two partial results combine."""
+    """A running aggregate: its input, its function, how two partial results combine, and if a row's own counts."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    includes_own: bool = True
 
 
 def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
 
 
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+def running_max(value: Column, includes_own: bool = True) -> Running:
+    return Running(value, F.max, F.greatest, includes_own)
 
 
 class CardBlocks:
@@ -57,9 +58,13 @@ class CardBlocks:
         return per_block.join(self.rows, ["card_id", "block"])
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """`rows` with each of `totals` aggregated over the card's rows up to and including this one."""
-        in_order = Window.partitionBy("card_id", "block").orderBy(*self._order)
-        in_block = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """`rows` with each of `totals` aggregated over the card's rows up to this one."""
+
+        def in_block(total: Running) -> Column:
+            in_order = Window.partitionBy("card_id", "block").orderBy(*self._order)
+            last = Window.currentRow if total.includes_own else -1
+            return total.aggregate(total.value).over(in_order.rowsBetween(Window.unboundedPreceding, last))
+
         earlier_blocks = Window.partitionBy("card_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (total.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, total in totals.items())
         block_starts = (
@@ -69,7 +74,7 @@ class CardBlocks:
             .select("card_id", "block", F.struct(*carried).alias("carried"))
         )
         return (
-            rows.withColumns({name: total.aggregate(total.value).over(in_block) for name, total in totals.items()})
+            rows.withColumns({name: in_block(total) for name, total in totals.items()})
             .join(F.broadcast(block_starts), ["card_id", "block"], "left")
             .withColumns({name: total.combine(F.col("carried")[name], F.col(name)) for name, total in totals.items()})
             .drop("carried", "block")

@@ -5,7 +5,8 @@ import re
 from pyspark.sql import DataFrame
 
 from unspent.ledgers import LIFETIME_MONTHS, Ledgers
-from unspent.operators.corrections import LedgerChanges, corrected_mart
+from unspent.operators.conversion import converted_mart
+from unspent.operators.corrections import LedgerChanges, corrected_mart, horizon_near
 from unspent.operators.mart import cohort_mart
 from unspent.sources.scratch import materialize
 from unspent.sources.table import Table
@@ -25,6 +26,14 @@ def build_mart(ledgers: Ledgers, target: Table, lifetime: int = LIFETIME_MONTHS)
     return target.read()
 
 
+def build_converted_mart(
+    ledgers: Ledgers, rates: DataFrame, target: Table, lifetime: int = LIFETIME_MONTHS
+) -> DataFrame:
+    """The same for the mart in US dollars."""
+    target.replace(converted_mart(ledgers, rates, lifetime))
+    return target.read()
+
+
 def refresh_mart(warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Bring the warehouse's mart in line with its ledgers by the least work, and return it as stored.
 
@@ -42,6 +51,12 @@ def refresh_mart(warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS) -> DataF
     return warehouse.mart.read()
 
 
+def current_mart(warehouse: Warehouse) -> DataFrame:
+    """The stored mart, refreshed first if it is missing or stale, under the lifetime that it was last built with."""
+    builds = [built for version in warehouse.mart.versions() if (built := _built_from(version.label))]
+    return refresh_mart(warehouse, builds[-1][-1] if builds else LIFETIME_MONTHS)
+
+
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Compact every table, and return the folders that neither readers nor the next refresh will need.
 
@@ -76,7 +91,8 @@ def _correct_stored_mart(warehouse: Warehouse, label: str, now: Ledgers, lifetim
     # A corrected transaction may have moved to another card or month, so its old row is taken back.
     old_redemptions = then.redemptions.join(new_redemptions, "redemption_id", "left_semi")
     changes = LedgerChanges(new_cards, new_redemptions, materialize(old_redemptions, "replaced-rows"))
-    return corrected_mart(warehouse.mart.read(), then, changes, now, lifetime)
+    mart = warehouse.mart.read()
+    return corrected_mart(mart, then, changes, horizon_near(mart, now), lifetime)
 
 
 def _ledgers_as_of(warehouse: Warehouse, versions: list[int]) -> Ledgers:

@@ -27,3 +27,9 @@ def colocate(ledgers: Ledgers, name: str, folder: str, buckets: int) -> Ledgers:
 def colocated_ledgers(spark: SparkSession, name: str) -> Ledgers:
     """The tables that `colocate` saved under `name`."""
     return Ledgers(*(spark.table(f"{name}_{table}") for table in _TABLES))
+
+
+def forget_colocated(spark: SparkSession, name: str) -> None:
+    """Take those tables out of the catalog. Their files stay."""
+    for table in _TABLES:
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": f"{name}_{table}"})

@@ -15,7 +15,7 @@ from unspent.sources.warehouse import Warehouse
 
 
 def feeds_to_reports(
-    input_dir: str, warehouse: Warehouse, output_dir: str, lifetime: int = LIFETIME_MONTHS, multiline: bool = True
+    input_dir: str, warehouse: Warehouse, output_dir: str, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
     """Load, build, export and report, in that order, and return the stored mart.
 
@@ -23,12 +23,11 @@ def feeds_to_reports(
     what it was made from, and are skipped if that has not changed. The small outputs are always rewritten.
     """
     spark = warehouse.spark
-    files = fingerprint(spark, [ledger_csv_path(spark, input_dir, spec) for spec in LEDGER_SPECS])
-    source = f"{files}-multiline" if multiline else files
+    source = fingerprint(spark, [ledger_csv_path(spark, input_dir, spec) for spec in LEDGER_SPECS])
     loaded = (warehouse.issuance, warehouse.redemptions, warehouse.load_report)
     if any(table.current().label != source for table in loaded):
-        load_ledgers(input_dir, warehouse, multiline, label=source)
-    refused = warehouse.load_report.read().where(F.col("rows_bad") > 0)
+        load_ledgers(input_dir, warehouse, label=source)
+    refused = warehouse.load_report.read().where(F.col("rows_loaded") == 0)
     VersionedFolder(spark, f"{output_dir}/refused_deliveries").publish(lambda path: write_csv_folder(refused, path))
 
     mart = refresh_mart(warehouse, lifetime)

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.months import month_label
 from unspent.ledgers import Ledgers
 from unspent.operators import dashboard, reports
-from unspent.operators.constraints import enforce, mart_constraints
+from unspent.operators.constraints import enforce, mart_constraints, required_values
 from unspent.operators.ordering import ascending
+from unspent.plans.build import current_mart
 from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, MART, MART_KEY
 from unspent.sources.csv_files import ledger_csv_path, read_csv_table, write_csv_file, write_csv_folder
-from unspent.sources.scratch import checkpoint
+from unspent.sources.scratch import checkpoint, materialize
 from unspent.sources.versions import VersionedFolder
 from unspent.sources.warehouse import Warehouse
 
@@ -65,26 +66,26 @@ def write_dashboard(mart: DataFrame, issuance: DataFrame, output_dir: str) -> Da
 
 
 def publish_outputs(warehouse: Warehouse, output_dir: str) -> None:
-    """Write the stored mart's export, and its `reports/` and `dashboard/` beside it."""
-    mart = warehouse.mart.read()
+    """Write the mart's export, and its `reports/` and `dashboard/` beside it. A stale mart is refreshed first."""
+    mart = current_mart(warehouse)
     export_mart(mart, output_dir)
     write_reports(mart, f"{output_dir}/reports")
     write_dashboard(mart, warehouse.issuance.read(), f"{output_dir}/dashboard")
 
 
-def refresh_dashboard(
-    spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir: str, multiline: bool = True
-) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, mart_csv: str, issuance_csv: str, output_dir: str) -> DataFrame:
     """`write_dashboard` for a team that has the CSV exports but no access to the warehouse.
 
-    `issuance_csv` is a file, a folder of files, or the target of `export_ledgers`. A mart file with a damaged or
-    repeated line is refused, and the earlier datasets stay in place.
+    `issuance_csv` is a file, a folder of files, or the target of `export_ledgers`. If either export has a damaged
+    line, or the mart a repeated one, nothing is written and the earlier datasets stay in place.
     """
     if VersionedFolder(spark, issuance_csv).versions():
         issuance_csv = ledger_csv_path(spark, issuance_csv, ISSUANCE)
     mart = checkpoint(read_csv_table(spark, mart_csv, MART))
     enforce(mart_constraints(mart))
-    return write_dashboard(mart, read_csv_table(spark, issuance_csv, ISSUANCE, multiline), output_dir)
+    issuance = materialize(read_csv_table(spark, issuance_csv, ISSUANCE), "exported-cards")
+    enforce(required_values(issuance, ISSUANCE.name))
+    return write_dashboard(mart, issuance, output_dir)
 
 
 def _write_files(spark: SparkSession, datasets: Mapping[str, DataFrame], output_dir: str) -> None:

@@ -4,32 +4,41 @@ A *strict* load treats each delivery as a transaction: one bad row refuses all o
 every sound row and sets the others aside. `operators.quality.review` decides what is bad in both.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.money import only_if, to_cents, to_money
+from unspent.functions.parsing import typed_columns
 from unspent.ledgers import Ledgers
-from unspent.operators.quality import review
+from unspent.operators.quality import repeated_keys, review
 from unspent.operators.skew import lookup
+from unspent.operators.upload_structure import faulty_lines, upload_structure
 from unspent.plans.concurrency import map_concurrently
 from unspent.schemas import ISSUANCE, LEDGER_SPECS, REDEMPTION, LedgerSpec
 from unspent.sources.csv_files import ledger_csv_path, read_csv_feed
 from unspent.sources.scratch import materialize
+from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 
 
-def read_csv_feeds(spark: SparkSession, input_dir: str, multiline: bool = True) -> Ledgers:
+def read_csv_feeds(spark: SparkSession, input_dir: str) -> Ledgers:
     """Both ledgers' CSV files as feeds. They are parsed once, so that what is checked is what gets stored."""
 
     def parse(spec: LedgerSpec) -> DataFrame:
-        return materialize(read_csv_feed(spark, ledger_csv_path(spark, input_dir, spec), spec, multiline), "feed")
+        return materialize(read_csv_feed(spark, ledger_csv_path(spark, input_dir, spec), spec), "feed")
 
     return Ledgers(*map_concurrently(spark, parse, LEDGER_SPECS))
 
 
-def load_ledgers(input_dir: str, warehouse: Warehouse, multiline: bool = True, label: str = "") -> DataFrame:
+def audit_uploads(lines: DataFrame, faults: Table) -> DataFrame:
+    """Replace `faults` by the faulty lines of raw uploads, and return the account of every file's lines."""
+    faults.replace(faulty_lines(lines))
+    return upload_structure(lines)
+
+
+def load_ledgers(input_dir: str, warehouse: Warehouse, label: str = "") -> DataFrame:
     """Load the CSV files in `input_dir` strictly, and return the load report."""
-    return load_strictly(read_csv_feeds(warehouse.spark, input_dir, multiline), warehouse, label)
+    return load_strictly(read_csv_feeds(warehouse.spark, input_dir), warehouse, label)
 
 
 def load_strictly(feeds: Ledgers, warehouse: Warehouse, label: str = "") -> DataFrame:
@@ -38,8 +47,9 @@ def load_strictly(feeds: Ledgers, warehouse: Warehouse, label: str = "") -> Data
     A redemption is also bad if its card was not accepted. Both feeds are judged before any table is touched.
     The report is stored last, and `label` is put on all that is stored.
     """
-    cards, card_report = _accepted_deliveries(feeds.issuance, ISSUANCE)
-    redemptions, redemption_report = _accepted_deliveries(feeds.redemptions, REDEMPTION, cards)
+    repeats = Ledgers(*map_concurrently(warehouse.spark, repeated_keys, feeds, LEDGER_SPECS))
+    cards, card_report = _accepted_deliveries(feeds.issuance, ISSUANCE, repeats.issuance)
+    redemptions, redemption_report = _accepted_deliveries(feeds.redemptions, REDEMPTION, repeats.redemptions, cards)
     store_ledgers(Ledgers(cards, redemptions), warehouse, label)
     warehouse.load_report.replace(card_report.unionByName(redemption_report), label=label)
     return warehouse.load_report.read()
@@ -72,18 +82,11 @@ def load_sound_rows(
 
 
 def _accepted_deliveries(
-    feed: DataFrame, spec: LedgerSpec, cards: DataFrame | None = None
+    feed: DataFrame, spec: LedgerSpec, repeats: DataFrame, cards: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of the deliveries without a bad row, and the report on all deliveries."""
-    is_bad = F.col("reasons").isNotNull().alias("is_bad")
-    reviewed = materialize(review(feed, spec, cards).select("delivery_id", is_bad, "parsed.*"), "reviewed")
-    counts = reviewed.groupBy("delivery_id").agg(
-        F.count("*").alias("rows_read"),
-        F.count_if("is_bad").alias("rows_bad"),
-        F.sum(to_cents(spec.amount)).alias("cents"),
-    )
-    deliveries = materialize(counts, "deliveries")
-    is_accepted = F.col("rows_bad") == 0
+    """The typed rows of the accepted deliveries, and the report on all deliveries. Only counts are written down."""
+    deliveries = materialize(_judged_deliveries(review(feed, spec, cards, repeats), spec), "deliveries")
+    is_accepted = F.col("is_accepted")
     report = deliveries.select(
         F.lit(spec.name).alias("ledger"),
         "delivery_id",
@@ -93,4 +96,27 @@ def _accepted_deliveries(
         to_money(only_if(is_accepted, "cents")).alias("amount_loaded"),
     )
     refused = deliveries.where(~is_accepted).select("delivery_id")
-    return lookup(reviewed.where(~F.col("is_bad")), refused, "delivery_id", "left_anti"), report
+    return lookup(feed, refused, "delivery_id", "left_anti").select(*typed_columns(spec)), report
+
+
+def _judged_deliveries(reviewed: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Each delivery's `rows_read`, `rows_bad` and `cents`, and whether it `is_accepted`.
+
+    A bad row that is filed under its file's path may belong to any delivery in that file, and so refuses them all.
+    """
+    delivery = F.col("delivery_id")
+    file = F.col("file") if "file" in reviewed.columns else delivery
+    counts = {
+        "rows_read": F.count("*"),
+        "rows_bad": F.count("reasons"),
+        "cents": F.sum(to_cents(F.col("parsed")[spec.amount])),
+    }
+    spoils_file = (F.col("rows_bad") > 0) & (delivery == F.col("file"))
+    is_accepted = (F.sum("rows_bad") == 0) & ~F.bool_or("is_spoiled")
+    return (
+        reviewed.groupBy(delivery, file.alias("file"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("is_spoiled", F.max(spoils_file).over(Window.partitionBy("file")))
+        .groupBy(delivery)
+        .agg(is_accepted.alias("is_accepted"), *(F.sum(name).alias(name) for name in counts))
+    )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.ledgers import LIFETIME_MONTHS
+from unspent.operators.history import card_versions
+from unspent.operators.scope import key_scope
 from unspent.operators.updates import changed_rows, latest_updates, review_updates
 from unspent.plans.build import refresh_mart
 from unspent.schemas import ISSUANCE, REDEMPTION, LedgerSpec
@@ -18,7 +20,8 @@ def accept_updates(
     """Add the rejected messages to `quarantine`, each only once, and return the latest of the rest per key."""
     reviewed = review_updates(updates, spec, cards)
     is_accepted = F.col("reasons").isNull()
-    quarantine.add(reviewed.where(~is_accepted).subtract(quarantine.read()), number)
+    known = quarantine.read().where(key_scope(updates, "update_id"))
+    quarantine.add(reviewed.where(~is_accepted).subtract(known), number)
     return latest_updates(reviewed.where(is_accepted).drop("reasons"), spec.key)
 
 
@@ -37,10 +40,15 @@ def apply_updates(
     return changes
 
 
-def ledger_with_actions(ledger: DataFrame, changes: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Every row of an updated ledger with the `action` that `changes` records for it, or else `unchanged`."""
-    actions = changes.select(spec.key, "action")
-    return ledger.join(actions, spec.key, "left").fillna("unchanged", subset="action")
+def ledger_with_actions(before: DataFrame, changes: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Every row of the ledger that `changes` made of `before`, with its `action` there or else `unchanged`."""
+    return before.join(changes, spec.key, "left_anti").withColumn("action", F.lit("unchanged")).unionByName(changes)
+
+
+def store_card_history(issuance: DataFrame, updates: DataFrame, target: Table) -> DataFrame:
+    """Replace `target` by all versions of the cards, and return it. The same updates again give the same history."""
+    target.replace(card_versions(issuance, updates))
+    return target.read()
 
 
 def update_warehouse(

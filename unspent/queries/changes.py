@@ -6,7 +6,7 @@ from unspent.operators import corrections
 from unspent.operators.mart import in_reporting_types
 from unspent.plans.build import refresh_mart
 from unspent.plans.load import store_ledgers
-from unspent.plans.update import apply_updates, ledger_with_actions, update_warehouse
+from unspent.plans.update import apply_updates, ledger_with_actions, store_card_history, update_warehouse
 from unspent.queries.lifecycle_sql import LIFECYCLE, lifecycle_ctes
 from unspent.schemas import ISSUANCE, REDEMPTION, LedgerSpec
 from unspent.sources.parquet import read_ledgers, read_table
@@ -35,9 +35,9 @@ def _upsert_sql(spec: LedgerSpec, cards: str | None = None) -> str:
 def _upsert(spark: SparkSession, data_dir: str, spec: LedgerSpec, cards: DataFrame | None = None) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     ledger = warehouse.ledger(spec)
-    ledger.replace(read_table(spark, data_dir, f"card_{spec.name}"))
+    before = ledger.replace(read_table(spark, data_dir, f"card_{spec.name}"))
     changes = apply_updates(read_table(spark, data_dir, f"{spec.name}_updates"), spec, warehouse, cards)
-    return ledger_with_actions(ledger.read(), changes, spec)
+    return ledger_with_actions(ledger.read(before.number), changes, spec)
 
 
 def upsert_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,31 @@ def upsert_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_REDEMPTIONS_SQL = _upsert_sql(REDEMPTION, "card_issuance")
 
 
+def card_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each card with the time for which it was valid, and return that history."""
+    cards, updates = (read_table(spark, data_dir, table) for table in ("card_issuance", "issuance_updates"))
+    return store_card_history(cards, updates, Warehouse.temporary(spark).card_history)
+
+
+_TERMS = "customer_id, issuance_date, issued_amount, currency, status"
+CARD_VERSION_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT card_id, {_TERMS}, NULL::TIMESTAMP AS valid_from FROM card_issuance
+    UNION ALL (
+        SELECT card_id, {_TERMS}, changed_at FROM issuance_updates WHERE COLUMNS(*) IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY card_id, changed_at ORDER BY update_id DESC) = 1
+    )
+),
+versions AS (
+    SELECT * FROM states
+    QUALIFY ({_TERMS}) IS DISTINCT FROM lag(({_TERMS})) OVER (PARTITION BY card_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT card_id, row_number() OVER in_order AS version_no, {_TERMS}, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, valid_to IS NULL AS is_current
+FROM versions WINDOW in_order AS (PARTITION BY card_id ORDER BY valid_from NULLS FIRST)
+"""
+
+
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledgers and their mart, apply both queues, and return the mart as corrected in place."""
     warehouse = Warehouse.temporary(spark)

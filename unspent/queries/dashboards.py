@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators import dashboard
-from unspent.operators.mart import reporting_mart
+from unspent.operators.mart import cohort_mart, in_reporting_types
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.sources.parquet import read_ledgers, read_table
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's five headline figures."""
-    return dashboard.kpi_summary(reporting_mart(read_ledgers(spark, data_dir)))
+    return dashboard.kpi_summary(cohort_mart(read_ledgers(spark, data_dir)))
 
 
 KPI_SUMMARY_SQL = f"""{LIFECYCLE}
@@ -25,7 +25,7 @@ FROM card_months WHERE is_latest
 
 def cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent redeemed as a matrix of the latest fourteen cohorts by ages 0 to 12."""
-    return dashboard.cohort_triangle(reporting_mart(read_ledgers(spark, data_dir)))
+    return dashboard.cohort_triangle(cohort_mart(read_ledgers(spark, data_dir)))
 
 
 COHORT_TRIANGLE_SQL = f"""{LIFECYCLE},
@@ -42,7 +42,7 @@ SELECT * FROM newest ORDER BY cohort_month
 
 def breakage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakage by issue month."""
-    return dashboard.breakage_trend(reporting_mart(read_ledgers(spark, data_dir)))
+    return in_reporting_types(dashboard.breakage_trend(cohort_mart(read_ledgers(spark, data_dir))))
 
 
 BREAKAGE_TREND_SQL = f"""{LIFECYCLE}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent.models import anomalies, card_breakage, profiles, runoff, seasons, states
 from unspent.operators import estimates
-from unspent.operators.mart import reporting_mart
+from unspent.operators.mart import cohort_mart, in_reporting_types
 from unspent.plans.audit import audit_breakage
 from unspent.queries.lifecycle_sql import LIFECYCLE
 from unspent.sources.parquet import read_ledgers
@@ -41,7 +41,7 @@ def sampled_breakage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unexpired cohort's breakage, projected from the way older cohorts' balances ran down."""
-    return runoff.breakage_forecast(reporting_mart(read_ledgers(spark, data_dir)))
+    return in_reporting_types(runoff.breakage_forecast(cohort_mart(read_ledgers(spark, data_dir))))
 
 
 _CHAIN_LADDER = f"""{LIFECYCLE},
@@ -64,7 +64,7 @@ FROM expectations WHERE last_age < 23
 
 def breakage_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly breakage revenue when it is taken at expiry, and when it is earned in step with redemptions."""
-    return runoff.breakage_recognition(reporting_mart(read_ledgers(spark, data_dir)))
+    return runoff.breakage_recognition(cohort_mart(read_ledgers(spark, data_dir)))
 
 
 BREAKAGE_RECOGNITION_SQL = f"""{_CHAIN_LADDER},
@@ -83,7 +83,7 @@ GROUP BY ALL ORDER BY activity_month
 
 def redemption_plateau_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level at which each cohort's redemption curve plateaus, and how fast it gets there."""
-    return runoff.plateau_fit(reporting_mart(read_ledgers(spark, data_dir)))
+    return runoff.plateau_fit(cohort_mart(read_ledgers(spark, data_dir)))
 
 
 def full_redemption_survival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from unspent.operators import mart, reports
 from unspent.operators.frames import union_all
 from unspent.operators.mart import in_reporting_types
-from unspent.plans.build import build_mart, refresh_mart
+from unspent.plans.build import build_converted_mart, build_mart, refresh_mart
+from unspent.plans.close import close_months
 from unspent.plans.export import export_mart
 from unspent.plans.load import store_ledgers
 from unspent.queries.lifecycle_sql import LIFECYCLE, MART_COLUMNS
 from unspent.schemas import MART
 from unspent.sources.csv_files import read_csv_table
-from unspent.sources.parquet import read_ledgers
+from unspent.sources.parquet import read_ledgers, read_table
 from unspent.sources.scratch import scratch_folder
 from unspent.sources.warehouse import Warehouse
 
 
+def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_mart(read_ledgers(spark, data_dir), Warehouse.temporary(spark).mart)
+
+
 def cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the monthly cohort fact table, and return it as stored."""
-    return in_reporting_types(build_mart(read_ledgers(spark, data_dir), Warehouse.temporary(spark).mart))
+    return in_reporting_types(_stored_mart(spark, data_dir))
 
 
 COHORT_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart"
@@ -33,9 +38,66 @@ def cohort_mart_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 COHORT_MART_BY_CURRENCY_SQL = f"{LIFECYCLE} SELECT currency, {MART_COLUMNS} FROM card_months GROUP BY ALL"
 
 
+def cohort_mart_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the mart in US dollars, at the exchange rate of each card's month of issue."""
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return build_converted_mart(read_ledgers(spark, data_dir), rates, Warehouse.temporary(spark).converted_mart)
+
+
+COHORT_MART_CONVERTED_SQL = f"""{LIFECYCLE},
+rated AS (
+    SELECT *, if(currency = 'USD', 1, (
+        SELECT usd_rate FROM exchange_rates r
+        WHERE r.currency = m.currency AND usd_rate > 0 AND rate_month <= cohort_month
+        ORDER BY rate_month DESC, rate_id DESC LIMIT 1
+    ))::DECIMAL(20,6) AS rate
+    FROM card_months m
+)
+SELECT cohort_month, activity_month, age AS months_since_issuance, count(*) AS cards_issued_in_cohort,
+       count(*) - count(rate) AS unconverted_cards,
+       round(coalesce(sum(issued_amount * rate), 0), 2)::DECIMAL(18,2) AS cohort_issued_amount,
+       round(coalesce(sum(flow * rate), 0), 2)::DECIMAL(18,2) AS redeemed_amount_this_month,
+       round(coalesce(sum(redeemed * rate), 0), 2)::DECIMAL(18,2) AS cumulative_redeemed_amount,
+       (cohort_issued_amount - cumulative_redeemed_amount)::DECIMAL(18,2) AS remaining_balance,
+       age = 23 AS is_expired, if(age = 23, remaining_balance, 0)::DECIMAL(18,2) AS breakage_amount
+FROM rated GROUP BY cohort_month, activity_month, age
+"""
+
+
+def month_end_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close every month into a card-level journal, in which late rows are booked when they arrive."""
+    return close_months(read_ledgers(spark, data_dir), Warehouse.temporary(spark).journal)
+
+
+MONTH_END_JOURNAL_SQL = """
+WITH cards AS (SELECT *, date_trunc('month', greatest(issuance_date, posted_at))::DATE AS booked FROM card_issuance),
+uses AS (SELECT *, date_trunc('month', greatest(redemption_date, posted_at))::DATE AS booked FROM card_redemption),
+last_close AS (SELECT greatest((SELECT max(booked) FROM cards), (SELECT max(booked) FROM uses))),
+closes AS (
+    SELECT *, unnest(generate_series(booked, (FROM last_close), INTERVAL 1 MONTH))::DATE AS close_month
+    FROM cards WHERE status = 'ACTIVE'
+),
+totals AS (
+    SELECT c.card_id, currency, close_month, issued_amount, date_diff('month', issuance_date, close_month) AS age,
+           coalesce(sum(redemption_amount), 0) AS net
+    FROM closes c LEFT JOIN uses u ON u.card_id = c.card_id AND u.booked <= close_month
+         AND date_diff('month', issuance_date, redemption_date) BETWEEN 0 AND 23
+    GROUP BY ALL
+),
+figures AS (
+    SELECT *, unnest(['issued', 'redeemed', 'breakage']) AS entry,
+           unnest([issued_amount, redeemed, if(age >= 23, issued_amount - redeemed, 0)]) AS figure
+    FROM (SELECT *, least(greatest(net, 0), issued_amount) AS redeemed FROM totals)
+)
+SELECT card_id, close_month, entry, currency,
+       (figure - lag(figure, 1, 0) OVER (PARTITION BY card_id, entry ORDER BY close_month))::DECIMAL(18,2) AS amount
+FROM figures QUALIFY amount <> 0
+"""
+
+
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the mart, and return its control totals."""
-    return reports.control_totals(cohort_mart(spark, data_dir))
+    return reports.control_totals(_stored_mart(spark, data_dir))
 
 
 BUILD_SUMMARY_SQL = f"""{LIFECYCLE}
@@ -47,7 +109,7 @@ FROM card_months WHERE is_latest
 
 def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, export it as one sorted CSV file, and return that file's numbered data lines."""
-    path = export_mart(cohort_mart(spark, data_dir), scratch_folder(spark, "export"))
+    path = export_mart(_stored_mart(spark, data_dir), scratch_folder(spark, "export"))
     in_file_order = Window.partitionBy("file_path").orderBy("file_block_start", "position")
     return (
         spark.read.text(path)
@@ -66,7 +128,7 @@ FROM mart
 
 def scan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as a consumer gets it: read from its CSV export into the declared types."""
-    path = export_mart(cohort_mart(spark, data_dir), scratch_folder(spark, "export"))
+    path = export_mart(_stored_mart(spark, data_dir), scratch_folder(spark, "export"))
     return in_reporting_types(read_csv_table(spark, path, MART))
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.operators import measures, reports
+from unspent.operators import measures, participation, reports
 from unspent.operators.lifecycle import horizon_month
-from unspent.operators.mart import reporting_mart
+from unspent.operators.mart import cohort_mart, in_reporting_types
 from unspent.queries.lifecycle_sql import LIFECYCLE, rounded_percent
 from unspent.sources.parquet import read_ledgers
 
@@ -13,7 +13,7 @@ _VELOCITY = "SELECT activity_month, sum(flow)::DECIMAL(18,2) AS redeemed_this_mo
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting_mart(read_ledgers(spark, data_dir))
+    return cohort_mart(read_ledgers(spark, data_dir))
 
 
 def _rate_by_slice_sql(amount: str, name: str) -> str:
@@ -52,7 +52,7 @@ FROM mart GROUP BY ALL ORDER BY months_since_issuance
 
 def breakage_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's issued value against the breakage recognized on it."""
-    return reports.breakage_by_cohort(_mart(spark, data_dir))
+    return in_reporting_types(reports.breakage_by_cohort(_mart(spark, data_dir)))
 
 
 BREAKAGE_BY_COHORT_SQL = f"""{LIFECYCLE}
@@ -112,9 +112,31 @@ FROM (SELECT cohort_month, months_since_issuance AS age, {_PCT_REDEEMED} AS pct
 """
 
 
+def cohort_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct cards and customers of each cohort spend, have ever spent and still hold value at each age."""
+    return participation.cohort_participation(read_ledgers(spark, data_dir))
+
+
+_PARTICIPANTS = ", ".join(
+    f"count(DISTINCT {unit}_id) FILTER ({condition}) AS {state}{unit}s"
+    for unit in ("card", "customer")
+    for state, condition in {"": "true", "using_": "pays", "reached_": "has_paid", "holding_": "balance > 0"}.items()
+)
+COHORT_PARTICIPATION_SQL = f"""{LIFECYCLE},
+payments AS (SELECT * FROM uses WHERE redemption_amount > 0)
+SELECT cohort_month, age AS months_since_issuance, {_PARTICIPANTS}
+FROM (
+    SELECT *, EXISTS (FROM payments p WHERE p.card_id = m.card_id AND p.age = m.age) AS pays,
+              EXISTS (FROM payments p WHERE p.card_id = m.card_id AND p.age <= m.age) AS has_paid
+    FROM card_months m
+)
+GROUP BY ALL
+"""
+
+
 def breakage_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each cohort expires, the breakage already recognized and the balance still at risk."""
-    return reports.breakage_schedule(_mart(spark, data_dir))
+    return in_reporting_types(reports.breakage_schedule(_mart(spark, data_dir)))
 
 
 BREAKAGE_SCHEDULE_SQL = f"""{LIFECYCLE}
@@ -127,7 +149,7 @@ FROM card_months WHERE is_latest GROUP BY ALL
 def liability_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outstanding card liability month by month: opening, issued, redeemed, breakage and closing."""
     ledgers = read_ledgers(spark, data_dir)
-    return reports.liability_rollforward(reporting_mart(ledgers), horizon_month(ledgers))
+    return reports.liability_rollforward(cohort_mart(ledgers), horizon_month(ledgers))
 
 
 LIABILITY_ROLLFORWARD_SQL = f"""{LIFECYCLE},

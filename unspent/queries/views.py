@@ -9,7 +9,7 @@ from unspent.functions.months import each_of, month_label, month_start
 from unspent.functions.parsing import parse_date
 from unspent.ledgers import LIFETIME_MONTHS, expiry_age
 from unspent.operators import cards, dashboard, lifecycle, ordering, reports
-from unspent.operators.mart import reporting_mart
+from unspent.operators.mart import cohort_ages, cohort_mart, in_reporting_types
 from unspent.queries.lifecycle_sql import LIFECYCLE, rounded_percent
 from unspent.queries.parsing_sql import date_sql
 from unspent.schemas import AGE
@@ -17,7 +17,7 @@ from unspent.sources.parquet import read_ledgers, read_table
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting_mart(read_ledgers(spark, data_dir))
+    return cohort_mart(read_ledgers(spark, data_dir))
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart by cohort and then activity month."""
-    return ordering.ascending(_mart(spark, data_dir), "cohort_month", "activity_month")
+    return ordering.ascending(in_reporting_types(_mart(spark, data_dir)), "cohort_month", "activity_month")
 
 
 SORTED_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart ORDER BY cohort_month, activity_month"
@@ -34,7 +34,7 @@ SORTED_MART_SQL = f"{LIFECYCLE} SELECT * FROM mart ORDER BY cohort_month, activi
 
 def mart_at_age_six(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort as it stood at age six."""
-    return reports.at_age(_mart(spark, data_dir), 6)
+    return in_reporting_types(reports.at_age(_mart(spark, data_dir), 6))
 
 
 MART_AT_AGE_SIX_SQL = f"{LIFECYCLE} SELECT * FROM mart WHERE months_since_issuance = 6"
@@ -42,7 +42,7 @@ MART_AT_AGE_SIX_SQL = f"{LIFECYCLE} SELECT * FROM mart WHERE months_since_issuan
 
 def latest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows behind the dashboard's triangle: ages 0 to 12 of the latest fourteen cohorts."""
-    return dashboard.triangle_rows(_mart(spark, data_dir))
+    return in_reporting_types(dashboard.triangle_rows(_mart(spark, data_dir)))
 
 
 LATEST_COHORTS_SQL = f"""{LIFECYCLE}
@@ -68,14 +68,15 @@ def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_PIVOT_SQL = f"""{LIFECYCLE}
-SELECT cohort_month, {", ".join(f"(sum(redeemed) FILTER (age = {age}))::DECIMAL(14,2) AS m{age}" for age in range(24))}
+SELECT cohort_month, {", ".join(f"(sum(redeemed) FILTER (age = {age}))::DECIMAL(18,2) AS m{age}" for age in range(24))}
 FROM card_months GROUP BY ALL
 """
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of cards in each cohort, and of ages at which it has been observed."""
-    return _cohorts(spark, data_dir).select("cohort_month", "cards", "ages")
+    """The exact number of distinct cards in each cohort, and of distinct ages at which it has been observed."""
+    ages = cohort_ages(read_ledgers(spark, data_dir), F.count_distinct("card_id").alias("cards"))
+    return ages.groupBy("cohort_month", "cards").agg(F.count_distinct(AGE).alias("ages"))
 
 
 COHORT_SIZES_SQL = f"""{LIFECYCLE}
@@ -85,7 +86,7 @@ SELECT cohort_month, count(DISTINCT card_id) AS cards, count(DISTINCT age) AS ag
 
 def cohort_is_expired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cohort has expired at each of its observed ages."""
-    return _mart(spark, data_dir).select("cohort_month", AGE, "is_expired")
+    return cohort_ages(read_ledgers(spark, data_dir)).select("cohort_month", AGE, "is_expired")
 
 
 COHORT_IS_EXPIRED_SQL = f"{LIFECYCLE} SELECT cohort_month, months_since_issuance, is_expired FROM mart"
@@ -97,7 +98,7 @@ def cohort_latest_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_LATEST_CUMULATIVE_SQL = f"""{LIFECYCLE}
-SELECT cohort_month, sum(redeemed)::DECIMAL(14,2) AS cumulative_redeemed_amount
+SELECT cohort_month, sum(redeemed)::DECIMAL(18,2) AS cumulative_redeemed_amount
 FROM card_months WHERE is_latest GROUP BY ALL
 """
 
@@ -109,7 +110,7 @@ def cohorts_by_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORTS_BY_BREAKAGE_SQL = f"""{LIFECYCLE}
-SELECT cohort_month, sum(breakage)::DECIMAL(14,2) AS breakage_amount FROM card_months GROUP BY ALL ORDER BY 2 DESC, 1
+SELECT cohort_month, sum(breakage)::DECIMAL(18,2) AS breakage_amount FROM card_months GROUP BY ALL ORDER BY 2 DESC, 1
 """
 
 
@@ -126,8 +127,9 @@ FROM card_months GROUP BY ALL ORDER BY 2, 1 LIMIT 10
 
 
 def total_issued(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issued value in the mart, each cohort counted once."""
-    return reports.control_totals(_mart(spark, data_dir)).select("total_issued")
+    """The issued value of all cohorts, which the cards alone tell."""
+    active = lifecycle.active_cards(read_table(spark, data_dir, "card_issuance"))
+    return active.agg(total("issued_amount").alias("total_issued"))
 
 
 TOTAL_ISSUED_SQL = f"{LIFECYCLE} SELECT sum(issued_amount)::DECIMAL(18,2) AS total_issued FROM cards"

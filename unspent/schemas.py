@@ -1,4 +1,4 @@
-"""Columns, keys, length limits and defaults of the ledgers and the cohort mart."""
+"""Columns, keys, length limits and defaults of the ledgers and the tables made from them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -30,6 +30,8 @@ LONG = LongType()
 TIMESTAMP = TimestampNTZType()
 
 AGE = "months_since_issuance"
+# The column in which a feed from CSV files says what is wrong with the form of a record. It is null for a sound one.
+DEFECT = "defect"
 
 
 def schema_of(*parts: StructType, **columns: DataType) -> StructType:
@@ -132,3 +134,25 @@ MART = TableSpec(
         "breakage_amount": "0",
     },
 )
+
+CONVERTED_MART = TableSpec(
+    name="cohort_mart_converted",
+    schema=schema_of(schema_of(MART.schema[:4], unconverted_cards=LONG), MART.schema[4:]),
+    defaults={},
+)
+
+JOURNAL = TableSpec(
+    name="journal",
+    schema=schema_of(card_id=TEXT, close_month=DATE, entry=TEXT, currency=TEXT, amount=TOTAL),
+    defaults={},
+)
+
+CARD_HISTORY_SCHEMA = schema_of(
+    schema_of(card_id=TEXT, version_no=LONG),
+    ISSUANCE.schema[1:],
+    valid_from=TIMESTAMP,
+    valid_to=TIMESTAMP,
+    is_current=BOOLEAN,
+)
+RATE_SCHEMA = schema_of(rate_id=LONG, currency=TEXT, rate_month=DATE, usd_rate=DecimalType(10, 6))
+UPLOAD_LINE_SCHEMA = schema_of(file_id=LONG, line_no=LONG, ledger=TEXT, line_text=TEXT)

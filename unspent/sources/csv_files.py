@@ -1,20 +1,17 @@
 """CSV files with a header row: UTF-8, ISO dates, and quotes only around fields that need them."""
 
 import posixpath
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.functions.csv_text import csv_fields
 from unspent.functions.parsing import typed_columns
-from unspent.schemas import TEXT, LedgerSpec, TableSpec, schema_of
+from unspent.schemas import DEFECT, LedgerSpec, TableSpec
+from unspent.sources.csv_records import read_csv_by_name
 from unspent.sources.filesystem import SharedPath, staging_folder
-from unspent.sources.scratch import checkpoint
-from unspent.sources.uploads import header_positions, named_fields
 from unspent.sources.versions import VersionedFolder
 
-READ_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
+READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "recursiveFileLookup": True}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -25,9 +22,6 @@ WRITE_OPTIONS = {
     "comment": '"',
 }
 
-# A header takes about 200 bytes with its file's path, so this many make a broadcast of about 40 MB.
-MAX_BROADCAST_HEADERS = 200_000
-
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Write `rows` into a folder, one file per partition, each with a header."""
@@ -59,67 +53,29 @@ def ledger_csv_path(spark: SparkSession, folder: str, spec: LedgerSpec) -> str:
     return single_file if SharedPath(spark, single_file).is_file() else f"{folder}/{spec.name}"
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Files that share one header, with every column as text.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Files that share one header, such as the parts of an export, with every column as text."""
+    return spark.read.options(**READ_OPTIONS).csv(path)
+
 
-    `multiline` allows line breaks inside quotes, at the price of one task per file. Turn it off to let
-    Spark split very large files that have none.
+def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """An exported ledger or mart in its declared types.
+
+    A value that does not parse is null, as is every value of a damaged record. An empty text field is empty text.
     """
-    return spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
+    rows = read_csv_by_name(spark, path, spec.columns, spec.defaults)
+    texts = {name: F.when(F.isnull(DEFECT), F.coalesce(name, F.lit(""))) for name in spec.columns}
+    return rows.withColumns(texts).select(*typed_columns(spec))
 
 
-def read_csv_by_name(
-    spark: SparkSession, path: str, columns: Sequence[str], defaults: Mapping[str, str], multiline: bool = True
-) -> DataFrame:
-    """`columns` as text, and each row's `file`, from files whose headers may all differ.
+def read_csv_feed(spark: SparkSession, path: str, spec: LedgerSpec) -> DataFrame:
+    """A ledger's files as a feed: unchecked text with a `delivery_id`, and each record's `file` and `defect`.
 
-    Spark's own reader applies one file's header to all. Here fields are read by position and then matched
-    with the header of their file. A header that lacks the first of `columns` counts as none.
-    """
-    headers = checkpoint(_headers(spark, path, columns[0]))
-    files, widest = headers.agg(F.count("*"), F.max_by("header", F.size("header"))).first()
-    positions = headers.select("file", header_positions(F.col("header"), columns).alias("positions"))
-    if files <= MAX_BROADCAST_HEADERS:
-        positions = F.broadcast(positions)
-
-    # The positions borrow one header's names only so that Spark does not warn about every file.
-    slots = [
-        name if name in columns and name not in widest[:index] else f"field{index}"
-        for index, name in enumerate(widest or [""])
-    ]
-    records = (
-        spark.read.schema(schema_of(**dict.fromkeys(slots, TEXT)))
-        .options(**READ_OPTIONS, multiLine=multiline)
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("file"), *slots)
-    )
-    fields = named_fields(lambda position: F.elt(position, *slots), columns, defaults)
-    return records.join(positions, "file", "left").select(*fields, "file")
-
-
-def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True) -> DataFrame:
-    """An exported ledger or mart in its declared types. A value that does not parse is null."""
-    return read_csv_by_name(spark, path, spec.columns, spec.defaults, multiline).select(*typed_columns(spec))
-
-
-def read_csv_feed(spark: SparkSession, path: str, spec: LedgerSpec, multiline: bool = True) -> DataFrame:
-    """A ledger's files as a feed: unchecked text with a `delivery_id`.
-
-    A file that bundles several deliveries names them in a `delivery_id` column. Any other file is one
-    delivery, identified by its path.
+    A file that bundles several deliveries names them in a `delivery_id` column. Any other file is one delivery,
+    identified by its path. So is what a bundle holds of records whose delivery cannot be told.
     """
-    rows = read_csv_by_name(spark, path, [*spec.columns, "delivery_id"], spec.defaults, multiline)
-    return rows.select(*spec.columns, F.coalesce("delivery_id", "file").alias("delivery_id"))
-
-
-def _headers(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Each `file` with its `header`: the fields of its first line that names the column `key`."""
-    line = F.col("value")
-    return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & line.contains(key))
-        .select(F.col("_metadata.file_path").alias("file"), line, F.monotonically_increasing_id().alias("position"))
-        .groupBy("file")
-        .agg(F.min_by(line, "position").alias("value"))
-        .select("file", csv_fields(line).alias("header"))
-    )
+    rows = read_csv_by_name(spark, path, [*spec.columns, "delivery_id"], {**spec.defaults, "delivery_id": ""})
+    named = F.col("delivery_id")
+    defect = F.coalesce(DEFECT, F.when(named.isNull(), "no_delivery"))
+    delivery = F.when(defect.isNull() & (named != ""), named).otherwise(F.col("file"))
+    return rows.select(*spec.columns, delivery.alias("delivery_id"), "file", defect.alias(DEFECT))

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -28,6 +29,19 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def hidden_data(self) -> list[str]:
+        """The paths at or below this one that Spark's readers skip for their name, though they may hold data.
+
+        Empty files, such as a writer's success marker, and checksums are not among them.
+        """
+        pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._path.toString())
+        hidden = [self._fs.getFileStatus(self._path)] if self.is_file() and self._path.getName()[0] in "_." else []
+        while self._fs.globStatus(self._hadoop.Path(f"{pattern}/*")):
+            hidden += self._fs.globStatus(self._hadoop.Path(f"{pattern}/[_.]*"))
+            pattern += "/[^_.]*"
+        paths = (status.getPath().toString() for status in hidden if status.isDirectory() or status.getLen())
+        return [path for path in paths if not path.endswith(".crc")]
+
     def create_file(self, content: bytes = b"") -> None:
         """Create this file, which must be new."""
         with closing(self._fs.create(self._path, False)) as stream:
@@ -64,7 +78,9 @@ class SharedPath:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest that changes whenever a file at or below `paths` is added, removed or rewritten. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+    hidden = "\n".join(name for path in paths for name in SharedPath(spark, path).hidden_data())
+    visible = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.xxhash64(visible, F.lit(hidden)))).first()[0]
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from unspent.ledgers import Ledgers
-from unspent.schemas import AMOUNT, DATE, ISSUANCE, LONG, REDEMPTION, TEXT, schema_of
+from unspent.schemas import AMOUNT, DATE, ISSUANCE, RATE_SCHEMA, REDEMPTION, UPLOAD_LINE_SCHEMA, schema_of
 from unspent.sources.filesystem import SharedPath
 
 INPUT_SCHEMAS = {
@@ -14,7 +14,8 @@ INPUT_SCHEMAS = {
     "redemption_feed": REDEMPTION.feed_schema,
     "issuance_updates": ISSUANCE.update_schema,
     "redemption_updates": REDEMPTION.update_schema,
-    "ledger_csv_lines": schema_of(file_id=LONG, line_no=LONG, ledger=TEXT, line_text=TEXT),
+    "ledger_csv_lines": UPLOAD_LINE_SCHEMA,
+    "exchange_rates": RATE_SCHEMA,
     "card_histories": schema_of(
         ISSUANCE.schema, redemptions=ArrayType(schema_of(redemption_date=DATE, redemption_amount=AMOUNT))
     ),

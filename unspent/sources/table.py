@@ -1,24 +1,30 @@
 """A Parquet table made of a snapshot and the change sets published after it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from unspent.sources.versions import CHANGES, EMPTY, FULL, Version, VersionedFolder
+from unspent.sources.versions import CHANGES, EMPTY, FULL, MERGED, Version, VersionedFolder
 
 
 class Table(VersionedFolder):
     """A typed table that is changed in all-or-nothing steps and can be read as of any of them.
 
     With a `key`, a row in a change set replaces the earlier row of that key, so an update writes only
-    the rows it changes. Without one, change sets add rows.
+    the rows it changes. Without one, change sets add rows. Files are sorted by the columns in `order`, so
+    that a scan with conditions on them can skip most of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str | None = None, order: Sequence[Column] = ()
+    ):
         super().__init__(spark, path)
         self.name = self.path.rpartition("/")[2]
         self.schema = schema
         self.key = key
+        self.order = order
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of version `as_of`. Later writes do not affect the result."""
@@ -28,10 +34,13 @@ class Table(VersionedFolder):
         untouched = self._scan(snapshot).join(self._scan(change_sets), self.key, "left_anti")
         return self._latest_rows(change_sets).unionByName(untouched)
 
-    def read_keys(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose key occurs in `batch`. If Spark can broadcast those keys, the table is not shuffled."""
+    def read_keys(self, batch: DataFrame, as_of: int | None = None, scope: Column | None = None) -> DataFrame:
+        """The rows whose key occurs in `batch`. If Spark can broadcast those keys, the table is not shuffled.
+
+        `scope` narrows the scan. It must be a condition on columns that are the same in all versions of a row.
+        """
         snapshot, change_sets = self._parts(as_of)
-        return self._latest_rows(snapshot + change_sets, batch.select(self.key).distinct())
+        return self._latest_rows(snapshot + change_sets, batch.select(self.key).distinct(), scope)
 
     def changes_since(self, number: int) -> DataFrame | None:
         """The current rows that were written after version `number`, or None if all were replaced since."""
@@ -53,25 +62,37 @@ class Table(VersionedFolder):
         """Publish a change set. In a table with a key, `rows` must hold each key at most once."""
         return self._write(rows, CHANGES, number, "")
 
-    def compact(self, min_change_sets: int = 1) -> None:
-        """Fold the change sets, if there are enough, into a new snapshot. Rows and version number stay the same."""
+    def compact(self) -> None:
+        """Fold the change sets, if there are any, into a new snapshot. Rows and version number stay the same."""
         _, change_sets = self._parts(None)
-        if len(change_sets) >= min_change_sets:
-            number = change_sets[-1].number
-            self.publish(self.read(number).write.mode("append").parquet, FULL, number)
+        if change_sets and change_sets[-1].kind == CHANGES:
+            self._rewrite(self.read(), FULL, change_sets[-1].number)
+
+    def merge_since(self, first: int) -> None:
+        """Fold only the change sets from version `first` on into one. Rows and version number stay the same."""
+        recent = [version for version in self._parts(None)[1] if version.number >= first]
+        if len(recent) > 1:
+            self._rewrite(self._latest_rows(recent), MERGED, recent[-1].number, str(first))
 
     def superseded(self, as_of: int | None = None) -> list[Version]:
         """The versions that are not needed to read the current version, or version `as_of` and those after it."""
         versions = self._versions_through(as_of)
-        snapshots = [position for position, version in enumerate(versions) if version.kind != CHANGES]
-        return versions[: max(snapshots, default=0)]
+        snapshots = [version for version in versions if version.kind in (FULL, EMPTY)]
+        needed = {*snapshots[-1:], *self._parts(as_of)[1]}
+        return [version for version in versions if version not in needed]
 
     def _write(self, rows: DataFrame, kind: str, number: int | None, label: str) -> Version:
         """Publish `rows`. A `number` that is already published is skipped, so a retry repeats nothing."""
         if number is not None and number <= self.current().number:
             return self.current()
         typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
-        return self.publish(typed.write.mode("append").parquet, kind, number, label)
+        in_order = typed.sortWithinPartitions(*self.order) if self.order else typed
+        return self.publish(in_order.write.mode("append").parquet, kind, number, label)
+
+    def _rewrite(self, rows: DataFrame, kind: str, number: int, label: str = "") -> None:
+        """Publish stored rows once more, in files that each hold a range of the `order` of their own."""
+        in_order = rows.orderBy(*self.order) if self.order else rows
+        self.publish(in_order.write.mode("append").parquet, kind, number, label)
 
     def _versions_through(self, number: int | None) -> list[Version]:
         return [version for version in self.versions() if number is None or version.number <= number]
@@ -83,6 +104,8 @@ class Table(VersionedFolder):
         for version in self._versions_through(as_of):
             if version.kind == CHANGES:
                 change_sets.append(version)
+            elif version.kind == MERGED:
+                change_sets = [part for part in change_sets if part.number < int(version.label)] + [version]
             else:
                 snapshot, change_sets = ([version] if version.kind == FULL else []), []
         return snapshot, change_sets
@@ -93,12 +116,16 @@ class Table(VersionedFolder):
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
-    def _latest_rows(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+    def _latest_rows(
+        self, versions: list[Version], keys: DataFrame | None = None, scope: Column | None = None
+    ) -> DataFrame:
         """Each key's row from the last of `versions` that has one."""
         rows, columns = self._scan(versions), self.schema.fieldNames()
         may_repeat = len(versions) > 1 and self.key is not None
         if may_repeat:
             rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        if scope is not None:
+            rows = rows.where(scope)
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         if may_repeat:

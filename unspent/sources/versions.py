@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 from unspent.sources.filesystem import SharedPath
 
-# What a version's folder holds: the whole dataset, only rows added or changed, or nothing at all.
+# What a version's folder holds: the whole dataset, only rows added or changed, the change sets from the version that
+# its label names up to its own, or nothing at all.
 FULL = "full"
 CHANGES = "changes"
+MERGED = "merged"
 EMPTY = "empty"
 
 

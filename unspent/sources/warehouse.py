@@ -3,7 +3,21 @@
 from pyspark.sql import SparkSession
 
 from unspent.ledgers import Ledgers
-from unspent.schemas import ISSUANCE, LEDGER_SPECS, LONG, MART, REDEMPTION, TEXT, TOTAL, LedgerSpec, schema_of
+from unspent.schemas import (
+    CARD_HISTORY_SCHEMA,
+    CONVERTED_MART,
+    ISSUANCE,
+    JOURNAL,
+    LEDGER_SPECS,
+    LONG,
+    MART,
+    REDEMPTION,
+    TEXT,
+    TOTAL,
+    UPLOAD_LINE_SCHEMA,
+    LedgerSpec,
+    schema_of,
+)
 from unspent.sources.scratch import scratch_folder
 from unspent.sources.table import Table
 from unspent.sources.versions import EMPTY
@@ -11,10 +25,11 @@ from unspent.sources.versions import EMPTY
 LOAD_REPORT_SCHEMA = schema_of(
     ledger=TEXT, delivery_id=TEXT, rows_read=LONG, rows_bad=LONG, rows_loaded=LONG, amount_loaded=TOTAL
 )
+REFUSAL_SCHEMA = schema_of(ledger=TEXT, record_id=TEXT, record=TEXT, reasons=TEXT)
 
 
 class Warehouse:
-    """Both ledgers, the cohort mart and the records of refused input, each a `Table` below `root`."""
+    """Both ledgers, what is built from them and the records of refused input, each a `Table` below `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -23,6 +38,11 @@ class Warehouse:
         self.redemptions = self.ledger(REDEMPTION)
         self.mart = Table(spark, f"{self.root}/{MART.name}", MART.schema)
         self.load_report = Table(spark, f"{self.root}/load_report", LOAD_REPORT_SCHEMA)
+        self.converted_mart = Table(spark, f"{self.root}/{CONVERTED_MART.name}", CONVERTED_MART.schema)
+        self.journal = Table(spark, f"{self.root}/{JOURNAL.name}", JOURNAL.schema)
+        self.card_history = Table(spark, f"{self.root}/card_history", CARD_HISTORY_SCHEMA)
+        self.upload_faults = Table(spark, f"{self.root}/upload_faults", schema_of(UPLOAD_LINE_SCHEMA, fault=TEXT))
+        self.publication_refusals = Table(spark, f"{self.root}/publication_refusals", REFUSAL_SCHEMA)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -52,7 +72,7 @@ class Warehouse:
 
     def tables(self) -> dict[str, Table]:
         """Every table by name."""
-        tables = [self.issuance, self.redemptions, self.mart, self.load_report]
+        tables = [table for table in vars(self).values() if isinstance(table, Table)]
         for spec in LEDGER_SPECS:
             tables += [self.feed_quarantine(spec), self.update_quarantine(spec)]
         return {table.name: table for table in tables}

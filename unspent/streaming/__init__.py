@@ -3,4 +3,7 @@
 A ledger row counts however late it is, so no watermark could ever release state. These jobs therefore keep
 their state in `Table`s rather than in executors' state stores, and run each micro-batch through the same
 operators as the batch jobs. That also lets a pooled card be summed or split before any shuffle by card.
+
+State is stored in the order of month and key, and each batch pushes its own months and keys into the scans, so that
+it reads what it can touch rather than the whole history.
 """

@@ -8,12 +8,13 @@ from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.cards import is_within_life
 from unspent.operators.lifecycle import card_activity, card_terms, monthly_flows
 from unspent.operators.running import CardBlocks, running_sum
-from unspent.schemas import AMOUNT, LONG, TEXT, TOTAL, schema_of
+from unspent.operators.scope import live_card_scope
+from unspent.schemas import AMOUNT, DATE, LONG, TEXT, TOTAL, schema_of
 from unspent.sources.scratch import materialize
-from unspent.streaming.job import StreamingJob
+from unspent.streaming.job import FixedCards, StreamingJob, by_month_and_card
 
 ALERT_SCHEMA = schema_of(redemption_id=TEXT, card_id=TEXT, issued_amount=AMOUNT, running_total=TOTAL, excess=TOTAL)
-TOTAL_SCHEMA = schema_of(card_id=TEXT, net=LONG)
+TOTAL_SCHEMA = schema_of(card_id=TEXT, issuance_date=DATE, net=LONG)
 
 
 class OverdraftAlerts(StreamingJob):
@@ -26,16 +27,18 @@ class OverdraftAlerts(StreamingJob):
 
     def __init__(self, issuance: DataFrame, folder: str, lifetime: int = LIFETIME_MONTHS):
         super().__init__(issuance.sparkSession, folder)
-        self.cards = card_terms(issuance).select("card_id", "cohort", "face")
+        self.cards = FixedCards(issuance, by_month_and_card("issuance_date"))
         self.lifetime = lifetime
         self.alerts = self.table("alerts", ALERT_SCHEMA)
-        self.totals = self.table("totals", TOTAL_SCHEMA, "card_id")
+        self.totals = self.table("totals", TOTAL_SCHEMA, "card_id", by_month_and_card("issuance_date"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        openings = self.totals.read_keys(batch, number - 1).withColumnRenamed("net", "opening")
+        scope = live_card_scope(batch, self.lifetime)
+        cards = card_terms(self.cards.read(scope)).select("card_id", "issuance_date", "cohort", "face")
+        openings = self.totals.read_keys(batch, number - 1, scope).select("card_id", F.col("net").alias("opening"))
         touched = materialize(
-            card_activity(self.cards, monthly_flows(batch), self.lifetime)
-            .groupBy(*self.cards.columns)
+            card_activity(cards, monthly_flows(batch), self.lifetime)
+            .groupBy(*cards.columns)
             .agg(F.sum("flow").alias("flow"), F.sum("paid").alias("paid"))
             .join(openings, "card_id", "left")
             .fillna(0, subset="opening"),

@@ -7,12 +7,18 @@ from unspent.functions.money import clamp, to_cents, to_money
 from unspent.functions.months import month_date
 from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.lifecycle import card_activity, card_terms, monthly_flows
+from unspent.operators.scope import live_card_scope
 from unspent.operators.updates import with_stored_row
 from unspent.schemas import AMOUNT, DATE, LONG, TEXT, TOTAL, schema_of
-from unspent.streaming.job import StreamingJob
+from unspent.streaming.job import FixedCards, StreamingJob, by_month_and_card
 
 BALANCE_SCHEMA = schema_of(
-    card_id=TEXT, transactions=LONG, net_redeemed=TOTAL, last_redemption_date=DATE, remaining_balance=AMOUNT
+    card_id=TEXT,
+    issuance_date=DATE,
+    transactions=LONG,
+    net_redeemed=TOTAL,
+    last_redemption_date=DATE,
+    remaining_balance=AMOUNT,
 )
 VELOCITY_SCHEMA = schema_of(
     activity_month=DATE, currency=TEXT, transactions=LONG, paid=TOTAL, refunded=TOTAL, redeemed_this_month=TOTAL
@@ -27,15 +33,16 @@ class CardBalances(StreamingJob):
 
     def __init__(self, issuance: DataFrame, folder: str, lifetime: int = LIFETIME_MONTHS):
         super().__init__(issuance.sparkSession, folder)
-        self.cards = card_terms(issuance)
+        self.cards = FixedCards(issuance, by_month_and_card("issuance_date"))
         self.lifetime = lifetime
-        self.balances = self.table("balances", BALANCE_SCHEMA, "card_id")
+        self.balances = self.table("balances", BALANCE_SCHEMA, "card_id", by_month_and_card("issuance_date"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        scope = live_card_scope(batch, self.lifetime)
         flows = monthly_flows(batch, last_date=F.max("redemption_date"))
         arrived = (
-            card_activity(self.cards, flows, self.lifetime)
-            .groupBy("card_id")
+            card_activity(card_terms(self.cards.read(scope)), flows, self.lifetime)
+            .groupBy("card_id", "issuance_date")
             .agg(
                 F.max("face").alias("face"),
                 F.sum("transactions").alias("transactions"),
@@ -44,8 +51,9 @@ class CardBalances(StreamingJob):
             )
         )
         net = F.col("flow") + F.zeroifnull(to_cents("stored.net_redeemed"))
-        updated = with_stored_row(arrived, self.balances.read_keys(batch, number - 1), "card_id").select(
+        updated = with_stored_row(arrived, self.balances.read_keys(batch, number - 1, scope), "card_id").select(
             "card_id",
+            "issuance_date",
             (F.col("transactions") + F.zeroifnull("stored.transactions")).alias("transactions"),
             to_money(net).alias("net_redeemed"),
             F.greatest("last_date", "stored.last_redemption_date").alias("last_redemption_date"),
@@ -54,7 +62,7 @@ class CardBalances(StreamingJob):
         self.balances.add(updated, number)
 
     def result(self) -> DataFrame:
-        return self.balances.read()
+        return self.balances.read().drop("issuance_date")
 
 
 class RedemptionVelocity(StreamingJob):
@@ -62,13 +70,14 @@ class RedemptionVelocity(StreamingJob):
 
     def __init__(self, issuance: DataFrame, folder: str, lifetime: int = LIFETIME_MONTHS):
         super().__init__(issuance.sparkSession, folder)
-        self.cards = card_terms(issuance)
+        self.cards = FixedCards(issuance, by_month_and_card("issuance_date"))
         self.lifetime = lifetime
         self.months = self.table("velocity", VELOCITY_SCHEMA)
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        cards = card_terms(self.cards.read(live_card_scope(batch, self.lifetime)))
         arrived = (
-            card_activity(self.cards, monthly_flows(batch), self.lifetime)
+            card_activity(cards, monthly_flows(batch), self.lifetime)
             .groupBy("month", "currency")
             .agg(
                 month_date("month").alias("activity_month"),

@@ -1,11 +1,13 @@
 """A clean redemption table from a queue that repeats, reorders and corrects its messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from unspent.operators.scope import key_scope
 from unspent.operators.updates import newer_updates
 from unspent.plans.update import accept_updates
 from unspent.schemas import REDEMPTION, TEXT, schema_of
-from unspent.streaming.job import StreamingJob
+from unspent.streaming.job import FixedCards, StreamingJob
 
 
 class RedemptionIngest(StreamingJob):
@@ -16,13 +18,15 @@ class RedemptionIngest(StreamingJob):
 
     def __init__(self, issuance: DataFrame, folder: str):
         super().__init__(issuance.sparkSession, folder)
-        self.issuance = issuance
-        self.redemptions = self.table("redemptions", REDEMPTION.update_schema, REDEMPTION.key)
-        self.quarantine = self.table("quarantine", schema_of(REDEMPTION.update_schema, reasons=TEXT))
+        self.cards = FixedCards(issuance, [F.col("card_id")])
+        self.redemptions = self.table("redemptions", REDEMPTION.update_schema, REDEMPTION.key, [F.col(REDEMPTION.key)])
+        rejected = schema_of(REDEMPTION.update_schema, reasons=TEXT)
+        self.quarantine = self.table("quarantine", rejected, order=[F.col("update_id")])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        incoming = accept_updates(batch, REDEMPTION, self.quarantine, self.issuance, number)
-        stored = self.redemptions.read_keys(batch, number - 1)
+        cards = self.cards.read(key_scope(batch, "card_id"))
+        incoming = accept_updates(batch, REDEMPTION, self.quarantine, cards, number)
+        stored = self.redemptions.read_keys(batch, number - 1, key_scope(batch, REDEMPTION.key))
         self.redemptions.add(newer_updates(incoming, stored, REDEMPTION.key), number)
 
     def result(self) -> DataFrame:

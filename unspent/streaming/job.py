@@ -2,19 +2,22 @@
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from unspent.functions.months import month_start
 from unspent.ledgers import Ledgers
-from unspent.schemas import LEDGER_SPECS
-from unspent.sources.scratch import scratch_scope
+from unspent.schemas import ISSUANCE, LEDGER_SPECS
+from unspent.sources.scratch import lasting_folder, scratch_scope
 from unspent.sources.table import Table
 
-# Tables are compacted after this many batches. Each batch scans about as much anyway, so this adds little.
-COMPACT_EVERY = 32
+# This many change sets are merged into one, and as many of those again. A row is thus rewritten a few times in all.
+COMPACT_EVERY = 16
 
 # PySpark sets up its callbacks on the first `foreachBatch`, which is not safe from two threads at once.
 _CALLBACK_SETUP = threading.Lock()
@@ -53,9 +56,9 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, key: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType, key: str | None = None, order: Sequence[Column] = ()) -> Table:
         """One of the job's tables. The job keeps it compact, and its last `COMPACT_EVERY` versions readable."""
-        table = Table(self.spark, f"{self.folder}/{name}", schema, key)
+        table = Table(self.spark, f"{self.folder}/{name}", schema, key, order)
         self._tables.append(table)
         return table
 
@@ -65,11 +68,41 @@ class StreamingJob(ABC):
             raise RuntimeError(f"The tables in {self.folder} are ahead of its progress, so new rows would be skipped.")
         with scratch_scope():
             self.apply(batch, number)
+        span = 1
+        while number % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
         for table in self._tables:
-            table.compact(COMPACT_EVERY)
+            table.merge_since(number - span + 1)
             table.discard_own(table.superseded(as_of=number - COMPACT_EVERY))
 
 
+class FixedCards:
+    """The cards that a job matches each batch with.
+
+    A run's first batch reads them where they are. If there is a second, they are copied once in the given `order`,
+    after which a batch reads only the files that its conditions admit.
+    """
+
+    def __init__(self, issuance: DataFrame, order: Sequence[Column]):
+        self._issuance, self._order, self._was_read = issuance.select(*ISSUANCE.columns), order, False
+
+    def read(self, scope: Column) -> DataFrame:
+        cards, self._was_read = self._sorted_copy if self._was_read else self._issuance, True
+        return cards.where(scope)
+
+    @cached_property
+    def _sorted_copy(self) -> DataFrame:
+        spark = self._issuance.sparkSession
+        path = f"{lasting_folder(spark, 'sorted-cards')}/rows"
+        self._issuance.orderBy(*self._order).write.parquet(path)
+        return spark.read.schema(self._issuance.schema).parquet(path)
+
+
+def by_month_and_card(date: str) -> list[Column]:
+    """The order in which to store rows that batches look up by the month of `date` and by their card."""
+    return [month_start(date), F.col("card_id")]
+
+
 def interleave(streams: Ledgers) -> DataFrame:
     """The streams of both ledgers as one, so that a single job sees them advance together."""
     cards, redemptions = (

@@ -1,13 +1,15 @@
 """The cohort mart, kept current from the interleaved streams of cards and transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from unspent.ledgers import LIFETIME_MONTHS, Ledgers
+from unspent.ledgers import LIFETIME_MONTHS, Ledgers, expiry_age
 from unspent.operators.corrections import LedgerChanges, corrected_mart
-from unspent.operators.lifecycle import monthly_entries
-from unspent.operators.mart import cohort_mart
-from unspent.schemas import DATE, ISSUANCE, MART, TEXT, TOTAL, schema_of
-from unspent.streaming.job import StreamingJob, separate
+from unspent.operators.lifecycle import activity_dates, monthly_entries
+from unspent.operators.mart import cohort_movements, mart_from_movements
+from unspent.operators.scope import key_scope, month_scope, months_of
+from unspent.schemas import DATE, INT, ISSUANCE, MART, TEXT, TOTAL, schema_of
+from unspent.streaming.job import StreamingJob, by_month_and_card, separate
 
 # A batch's transactions are kept as one net entry per card and month, which is all that the mart needs.
 ENTRY_SCHEMA = schema_of(card_id=TEXT, redemption_date=DATE, redemption_amount=TOTAL)
@@ -22,8 +24,9 @@ class CohortMart(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lifetime: int = LIFETIME_MONTHS):
         super().__init__(spark, folder)
         self.lifetime = lifetime
-        self.cards = self.table("cards", ISSUANCE.schema)
-        self.entries = self.table("monthly_entries", ENTRY_SCHEMA)
+        self.cards = self.table("cards", ISSUANCE.schema, order=by_month_and_card("issuance_date"))
+        self.entries = self.table("monthly_entries", ENTRY_SCHEMA, order=by_month_and_card("redemption_date"))
+        self.horizon = self.table("horizon", schema_of(month=INT))
         self.mart = self.table(MART.name, MART.schema)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -31,12 +34,16 @@ class CohortMart(StreamingJob):
         self.cards.add(arrived.issuance, number)
         self.entries.add(monthly_entries(arrived.redemptions), number)
 
-        now = self._ledgers(number)
+        months = months_of(activity_dates(arrived), "activity_date")
+        latest = max([*months, *(month for (month,) in self.horizon.read(number - 1).dropna().collect())], default=None)
+        horizon = F.lit(latest).cast("int")
+        self.horizon.replace(self.spark.range(1, numPartitions=1).select(horizon.alias("month")), number)
         if number == 1:
-            mart = cohort_mart(now, self.lifetime)
+            mart = mart_from_movements(cohort_movements(self._ledgers(1), self.lifetime), horizon, self.lifetime)
         else:
             changes = LedgerChanges(self.cards.changes_since(number - 1), self.entries.changes_since(number - 1))
-            mart = corrected_mart(self.mart.read(number - 1), self._ledgers(number - 1), changes, now, self.lifetime)
+            before = self._within_reach(self._ledgers(number - 1), batch, months)
+            mart = corrected_mart(self.mart.read(number - 1), before, changes, horizon, self.lifetime)
         self.mart.replace(mart, number)
 
     def result(self) -> DataFrame:
@@ -44,3 +51,11 @@ class CohortMart(StreamingJob):
 
     def _ledgers(self, number: int) -> Ledgers:
         return Ledgers(self.cards.read(number), self.entries.read(number))
+
+    def _within_reach(self, stored: Ledgers, batch: DataFrame, months: list[int]) -> Ledgers:
+        """The stored cards that were alive in any of the batch's `months`, and all entries of their lives."""
+        is_named, reach = key_scope(batch, "card_id"), expiry_age(self.lifetime)
+        return Ledgers(
+            stored.issuance.where(is_named & month_scope("issuance_date", months, reach)),
+            stored.redemptions.where(is_named & month_scope("redemption_date", months, reach, reach)),
+        )

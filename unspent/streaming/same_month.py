@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.months import month_start
 from unspent.ledgers import ACTIVE
+from unspent.operators.scope import key_scope
 from unspent.operators.skew import cards_needed_for, lookup
 from unspent.schemas import AMOUNT, BOOLEAN, INT, ISSUANCE, REDEMPTION, TEXT, schema_of
 from unspent.sources.scratch import materialize
@@ -29,7 +30,7 @@ class SameMonthRedemptions(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cards = self.table("cards", ISSUANCE.schema)
+        self.cards = self.table("cards", ISSUANCE.schema, order=[F.col("card_id")])
         self.waiting = self.table("waiting", REDEMPTION.schema)
         self.matches = self.table("matches", MATCH_SCHEMA)
 
@@ -40,7 +41,8 @@ class SameMonthRedemptions(StreamingJob):
         amount = F.col("redemption_amount")
         payments = materialize(arrived.redemptions.where(amount > 0), "payments")
         payments = payments.unionByName(self.waiting.read(number - 1))
-        joined = lookup(payments, cards_needed_for(payments, self.cards.read(number)), "card_id", "left")
+        cards = self.cards.read(number).where(key_scope(payments, "card_id"))
+        joined = lookup(payments, cards_needed_for(payments, cards), "card_id", "left")
         is_waiting = F.col("status").isNull()
         is_match = (F.col("status") == ACTIVE) & (month_start("redemption_date") == month_start("issuance_date"))
         decided = materialize(joined.where(is_waiting | is_match), "decided")
