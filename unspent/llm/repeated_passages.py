@@ -5,13 +5,16 @@
    matches per seed, and never all pairs.
 3. A document's matches with each earlier one are chained (`chaining`).
 4. The words around each chain are fetched from both documents and aligned, which gives the passage's exact ends.
+
+A passage can escape this if each of its seeds first occurs somewhere else, as in a text made of stock phrases. So where
+a cluster of shared seeds is left unexplained, the steps are repeated with every k-mer of a passage's full length.
 """
 
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.llm.arrays import owners_of, run_starts
@@ -24,6 +27,7 @@ from unspent.sources.scratch import materialize
 PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end", "identity")
 WORD_BYTES = 4
 ROWS_PER_STEP = 1000
+SEED_SCHEMA = "doc_id long, seed long, position int, is_first boolean"
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,11 @@ class Repeats:
     window: int = 12
     gap_cost: float = 0.1
 
+    @property
+    def seed_reach(self) -> int:
+        """How far apart two seeds of the shortest passage can be."""
+        return self.min_words - self.seed_words
+
     @property
     def margin(self) -> int:
         return self.min_words + self.seed_words + self.window
@@ -54,7 +63,22 @@ def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) ->
     part, rows that share an id are not sources of each other, and texts of any length are searched in full.
     """
     texts = documents.select("text", F.col("doc_id").cast("long")).dropna()
-    return materialize(_aligned(_chains(_seed_matches(texts, rules), rules), texts, rules).distinct(), "passages")
+
+    def passages_from(matches: DataFrame) -> DataFrame:
+        found = _chains(matches.where(F.col("doc_id") > F.col("source_id")), rules)
+        return materialize(_aligned(found, texts, rules), "passages")
+
+    # The short seeds are computed twice, which costs less than storing them all.
+    shared = materialize(_with_sources(_short_seeds(texts, rules)), "shared-seeds")
+    found = passages_from(shared)
+    places = _unexplained_places(shared, found, rules)
+    if not places.isEmpty():
+        # A long seed is a passage by itself, and stands for the short ones at its two ends.
+        ends = _with_sources(_long_seeds(texts, places, rules))
+        ends = ends.withColumn("shift", F.explode(F.lit([0, rules.seed_reach])))
+        ends = ends.withColumns({name: F.col(name) + F.col("shift") for name in ("position", "source_position")})
+        found = found.union(passages_from(ends))
+    return found.distinct()
 
 
 def remove_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) -> DataFrame:
@@ -91,49 +115,74 @@ def remove_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) -
     return result.withColumn("deduplicated_text", either)
 
 
-def _seeds(texts: list[str], rules: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, hash and position of each seed, in that order. One repeated over and over is thinned out."""
-    words = Words(texts, letters_and_digits())
-    hashes, _ = words.ngrams(rules.seed_words)
-    positions = np.arange(len(hashes)) - words.offsets[words.owners]
-    least = hashes.copy()
-    for step in range(1, rules.window):
-        np.minimum(least[:-step], hashes[step:], out=least[:-step])
-    least[positions + rules.seed_words + rules.window - 1 > words.counts[words.owners]] = 0
-    is_seed = hashes == least
-    for step in range(1, rules.window):
-        is_seed[step:] |= hashes[step:] == least[:-step]
-    chosen = np.flatnonzero(is_seed)
-    chosen = chosen[np.lexsort((hashes[chosen], words.owners[chosen]))]
-    chosen = chosen[run_starts(words.owners[chosen], hashes[chosen], 2 * positions[chosen] // rules.min_words)]
-    return words.owners[chosen], hashes[chosen].view(np.int64), positions[chosen]
+def _short_seeds(texts: DataFrame, rules: Repeats) -> DataFrame:
+    """The k-mers whose hash is the least in some window."""
+
+    def seeds(own_texts, ids):
+        words = Words(own_texts, letters_and_digits())
+        hashes, is_whole = words.ngrams(rules.seed_words)
+        least = np.where(is_whole, hashes, 0)
+        for _ in range(rules.window - 1):
+            least[:-1] = np.minimum(least[:-1], least[1:])
+        is_seed = hashes == least
+        for step in range(1, rules.window):
+            is_seed[step:] |= hashes[step:] == least[:-step]
+        return _seed_columns(words, ids, hashes, np.flatnonzero(is_seed), spacing=rules.window)
 
+    return map_texts(texts, seeds, SEED_SCHEMA)
 
-def _seed_matches(texts: DataFrame, rules: Repeats) -> DataFrame:
-    """`doc_id` and `position` of each seed that an earlier document has, with the first `source_id` and its position.
 
-    The seeds are computed twice, which costs less than storing them.
-    """
+def _long_seeds(texts: DataFrame, places: DataFrame, rules: Repeats) -> DataFrame:
+    """Every run of `min_words` words that holds a short seed at one of its document's `positions`."""
+
+    def seeds(own_texts, ids, positions):
+        words = Words(own_texts, letters_and_digits())
+        hashes, is_whole = words.ngrams(rules.min_words)
+        marks = np.sort(words.offsets[owners_of(positions.offsets.to_numpy())] + positions.flatten().to_numpy())
+        starts = np.flatnonzero(is_whole)
+        is_seed = np.searchsorted(marks, starts) < np.searchsorted(marks, starts + rules.seed_reach, side="right")
+        return _seed_columns(words, ids, hashes, starts[is_seed], spacing=rules.window)
 
-    def every_seed(own_texts, ids):
-        owners, hashes, positions = _seeds(own_texts, rules)
-        return ids.to_numpy()[owners], hashes, positions
+    wanted = texts.join(broadcast_if_few(places, F.size("positions")), "doc_id").select("text", "doc_id", "positions")
+    return materialize(map_texts(wanted, seeds, SEED_SCHEMA), "long-seeds")
+
+
+def _seed_columns(words: Words, ids, hashes: np.ndarray, chosen: np.ndarray, spacing: int) -> tuple:
+    """The seeds at the `chosen` words. One that is repeated over and over is kept once in `spacing` words."""
+    chosen = chosen[np.lexsort((hashes[chosen], words.owners[chosen]))]
+    owners, seeds = words.owners[chosen], hashes[chosen].view(np.int64)
+    positions, is_first = chosen - words.offsets[owners], np.zeros(len(chosen), bool)
+    is_first[run_starts(owners, seeds)] = True
+    kept = run_starts(owners, seeds, positions // spacing)
+    return ids.to_numpy()[owners[kept]], seeds[kept], positions[kept], is_first[kept]
 
-    def first_in_each_text(own_texts, ids):
-        columns = every_seed(own_texts, ids)
-        return [column[run_starts(*columns[:2])] for column in columns]
 
-    schema = "doc_id long, seed long, position int"
-    firsts = map_texts(texts, first_in_each_text, schema).groupBy("seed")
+def _with_sources(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, each with the `source_id` and `source_position` of its first use."""
+    firsts = seeds.where("is_first").groupBy("seed")
     firsts = firsts.agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("position", "doc_id").alias("source_position"),
         F.max("doc_id").alias("last_id"),
     )
     # Spark splits a skewed join only if both sides are plain shuffles, which a stored aggregate is.
-    shared = materialize(firsts.where(F.col("last_id") > F.col("source_id")).drop("last_id"), "shared-seeds")
-    matches = map_texts(texts, every_seed, schema).join(shared, "seed")
-    return matches.where(F.col("doc_id") > F.col("source_id")).drop("seed")
+    shared = materialize(firsts.where(F.col("last_id") > F.col("source_id")).drop("last_id"), "seed-sources")
+    return seeds.drop("is_first").join(shared, "seed")
+
+
+def _unexplained_places(shared: DataFrame, found: DataFrame, rules: Repeats) -> DataFrame:
+    """Each document's `positions` of the seeds that some document has in a cluster but in no passage."""
+    position = F.col("position")
+    nearby = Window.partitionBy("doc_id").orderBy(position).rangeBetween(-rules.seed_reach, rules.seed_reach)
+    spread = shared.withColumn("spread", F.max(position).over(nearby) - F.min(position).over(nearby))
+    clustered = spread.where(F.col("spread") > rules.seed_reach - 2 * rules.window).drop("spread", "source_position")
+    clustered = materialize(clustered, "clustered-seeds")
+    covers = (F.col("owner") == F.col("doc_id")) & position.between(F.col("start"), F.col("end") - rules.seed_words)
+    later = clustered.where(F.col("doc_id") > F.col("source_id"))
+    unexplained = later.join(found.select(F.col("doc_id").alias("owner"), "start", "end"), covers, "left_anti")
+    doubtful = broadcast_if_few(materialize(unexplained.select("seed").distinct(), "unexplained-seeds"))
+    places = clustered.join(doubtful, "seed", "left_semi").groupBy("doc_id")
+    return materialize(places.agg(F.collect_set(position).alias("positions")), "unexplained-places")
 
 
 def _chains(matches: DataFrame, rules: Repeats) -> DataFrame:
