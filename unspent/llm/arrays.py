@@ -20,7 +20,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def offsets_of(lengths) -> np.ndarray:
     """Where each of consecutive runs with these lengths starts, followed by their total."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def owners_of(offsets: np.ndarray) -> np.ndarray:

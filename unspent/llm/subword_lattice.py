@@ -1,34 +1,64 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it can cut some texts."""
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from unspent.llm.arrays import offsets_of, ranges, run_starts
+from unspent.llm.arrays import offsets_of, owners_of, ranges
 from unspent.llm.text import RangeHasher
 
-# Log-probabilities are added as whole multiples of this, so that a text's sums do not depend on the texts before it.
+# An edge's cost is its negative log-probability in whole such units, so that no sum depends on the texts before it.
 LOG_UNIT = 2.0**-32
+MAX_DRAW = 2**32 - 1
 # Text that any normalisation of width, case, ligatures or white space would change.
 NORMALISATION_PROBE = " Ａ ﬁ  B\n"
 
 
+class Trie(NamedTuple):
+    """A double-array trie. From `state`, a byte leads to `bases[state] + byte` if `parents` has `state` there.
+
+    The root is state 0, and `pieces` has the piece that each state completes, or -1.
+    """
+
+    bases: np.ndarray
+    parents: np.ndarray
+    pieces: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: dict[bytes, int]) -> "Trie":
+        branches = defaultdict(set)
+        for content in pieces:
+            for end, byte in enumerate(content):
+                branches[content[:end]].add(byte)
+        states, bases, size = {b"": 0}, {}, 256
+        for prefix in sorted(branches, key=len):
+            bases[prefix] = size - min(branches[prefix])
+            states |= {prefix + bytes([byte]): bases[prefix] + byte for byte in branches[prefix]}
+            size = bases[prefix] + max(branches[prefix]) + 1
+        trie = cls(np.zeros(size + 256, np.int32), *np.full((2, size + 256), -1, np.int32))
+        for prefix, state in states.items():
+            trie.bases[state], trie.pieces[state] = bases.get(prefix, 0), pieces.get(prefix, -1)
+            trie.parents[state] = states[prefix[:-1]] if prefix else -1
+        return trie
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as UTF-8 with real spaces, their log-probabilities, and a trie of them.
+    """Pieces as UTF-8 with real spaces, their log-probabilities, and the piece that stands for each single byte.
 
-    The trie's step from a state by a byte is `256 * state + byte`. If that is `steps[i]`, it leads to state `i + 1`
-    and completes the piece `step_pieces[i]`, or -1. `joins[256 * a + b]` says if a piece has byte a just before b.
+    `joins[256 * a + b]` says whether any piece has byte a just before byte b.
     """
 
     pieces: pa.Array
     log_probabilities: np.ndarray
     byte_pieces: np.ndarray
-    steps: np.ndarray
-    step_pieces: np.ndarray
+    trie: Trie
     joins: np.ndarray
 
     @classmethod
@@ -54,96 +84,100 @@ class Vocabulary:
         if (scores == scores.round()).all():
             frequencies = 1 / (np.maximum(np.array(ids) - min(ordinary.values()), 0) + 1)
             scores = np.log(frequencies / frequencies[list(ordinary.values())].sum())
-
-        prefixes = {content[:end] for content in ordinary for end in range(1, len(content) + 1)}
-        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        states = {prefix: state for state, prefix in enumerate([b"", *prefixes])}
         joins = np.zeros(1 << 16, bool)
-        joins[[256 * prefix[-2] + prefix[-1] for prefix in prefixes if len(prefix) > 1]] = True
-        return cls(
-            pieces=pa.array([contents.get(piece, b"") for piece in ids], pa.binary()),
-            log_probabilities=scores,
-            byte_pieces=np.array(byte_pieces, np.int32),
-            steps=np.array([256 * states[prefix[:-1]] + prefix[-1] for prefix in prefixes]),
-            step_pieces=np.array([ordinary.get(prefix, -1) for prefix in prefixes], np.int32),
-            joins=joins,
-        )
+        joins[[256 * first + second for content in ordinary for first, second in pairwise(content)]] = True
+        pieces = pa.array([contents.get(piece, b"") for piece in ids], pa.binary())
+        return cls(pieces, scores, np.array(byte_pieces, np.int32), Trie.of(ordinary), joins)
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of piece ids stands for. Null, special and unknown ids stand for nothing."""
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self.pieces)))
-        contents = self.pieces.take(pc.if_else(known, ids.values, None)).fill_null(b"")
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, contents), pa.scalar(b""))
+        """The bytes that each list of piece ids stands for. Special pieces stand for nothing."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.pieces.take(ids.values)), pa.scalar(b""))
 
 
 class Lattice:
-    """Every piece at every byte of `data`, with its probability given that a piece starts there.
+    """An edge for every piece at every byte of `data`, with its probability given that a piece starts there.
 
-    No piece reaches across a *cut*: the start of a text, or two bytes that are together in no piece. What lies between
-    cuts is mostly a word. Equal words share their nodes, so a word's pieces are looked up and summed only once.
+    No piece reaches across one of the `cuts`: the start of a text, or two bytes that are together in no piece. What
+    lies between cuts is mostly a word. Equal words share their nodes, so their pieces are looked up and summed once.
+    The edges out of a node are consecutive. `entries` has the first of them for each word, and `following` the first
+    of those that come after each edge, or -1 at a cut.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, text_starts: np.ndarray, alpha: float):
-        self.is_cut = np.ones(len(data) + 1, bool)
-        self.is_cut[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        self.is_cut[text_starts] = True
-        cuts = np.flatnonzero(self.is_cut)
-        distinct, numbers = np.unique(RangeHasher(data + np.uint16(1))(cuts[:-1], cuts[1:]), return_inverse=True)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[text_starts] = True
+        self.cuts = np.flatnonzero(is_cut)
+        hashes = RangeHasher(data + np.uint16(1))(self.cuts[:-1], self.cuts[1:])
+        distinct, numbers = np.unique(hashes, return_inverse=True)
         examples = np.zeros(len(distinct), np.intp)
         examples[numbers] = np.arange(len(numbers))
-        sizes = np.diff(cuts)[examples]
-        offsets = offsets_of(sizes)
-        self.node_at = ranges(offsets[numbers], np.diff(cuts))
-        bytes_left = np.repeat(offsets[1:], sizes) - np.arange(offsets[-1])
-        self._find_edges(vocabulary, data[ranges(cuts[examples], sizes)], bytes_left)
-        self._weigh_edges(alpha * vocabulary.log_probabilities[self.pieces], bytes_left)
-
-    def draw_edges(self, positions: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
-        """An edge out of each position, with the edges' own probabilities if `uniforms` are random in (0, 1)."""
-        edges = self.first_edges.take(self.node_at.take(positions))
-        undecided = np.flatnonzero(self._cumulative.take(edges) < uniforms)
+        ends, sizes = self.cuts[examples + 1], np.diff(self.cuts)[examples]
+
+        # Nodes lie in levels by their distance from the word's end, and within a level by the word's rank in size.
+        longest_first, ranks = np.argsort(-sizes), np.empty_like(sizes)
+        ranks[longest_first] = np.arange(len(sizes))
+        widths = np.bincount(sizes)[:0:-1].cumsum()[::-1]
+        levels = offsets_of(widths)
+        node_levels, node_ranks = owners_of(levels), ranges(np.zeros_like(widths), widths)
+        self._find_edges(vocabulary, data, ends[longest_first].take(node_ranks) - node_levels - 1, node_levels)
+        degrees = np.diff(self._first_edges)
+        target_levels = np.repeat(node_levels, degrees) - self.lengths
+        targets = np.minimum(levels.take(target_levels) + np.repeat(node_ranks, degrees), levels[-1])
+        self._weigh_edges(alpha * vocabulary.log_probabilities, levels, degrees, targets)
+        self.following = np.append(self._first_edges[:-1], -1).astype(np.int32).take(targets)
+        self.entries = self._first_edges[levels[sizes - 1] + ranks].take(numbers)
+
+    def draw(self, edges: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """For each first edge of a node, one of the node's edges by its probability, given 32 random bits."""
+        edges = edges.astype(np.intp)
+        undecided = np.flatnonzero(self._bounds.take(edges) < draws)
         while len(undecided):
-            edges[undecided] = following = edges.take(undecided) + 1
-            undecided = undecided.compress(self._cumulative.take(following) < uniforms.take(undecided))
+            edges[undecided] = others = edges.take(undecided) + 1
+            undecided = undecided.compress(self._bounds.take(others) < draws.take(undecided))
         return edges
 
-    def _find_edges(self, vocabulary: Vocabulary, data: np.ndarray, bytes_left: np.ndarray) -> None:
+    def siblings(self, edge: int) -> list[int]:
+        """The other edges out of the same node."""
+        node = self._first_edges.searchsorted(edge, side="right")
+        return [other for other in range(self._first_edges[node - 1], self._first_edges[node]) if other != edge]
+
+    def _find_edges(self, vocabulary: Vocabulary, data: np.ndarray, places: np.ndarray, levels: np.ndarray) -> None:
         """Walk the trie from all nodes at once. Where no piece starts, the edge is the piece of the single byte."""
-        self.degrees = np.zeros(len(data), np.intp)
-        nodes, states, found = np.arange(len(data)), np.zeros(len(data), np.intp), []
+        trie, degrees, found = vocabulary.trie, np.zeros(len(places), np.int16), []
+        nodes, states = np.arange(len(places)), np.zeros(len(places), np.intp)
         while len(nodes):
-            steps = 256 * states + data.take(nodes + len(found))
-            places = np.searchsorted(vocabulary.steps, steps).clip(max=len(vocabulary.steps) - 1)
-            exists, pieces = vocabulary.steps.take(places) == steps, vocabulary.step_pieces.take(places)
-            complete = np.flatnonzero(exists & (pieces >= 0))
-            sources = nodes.take(complete)
-            found.append((sources, pieces.take(complete)))
-            self.degrees[sources] += 1
-            alive = np.flatnonzero(exists & (bytes_left.take(nodes) > len(found)))
-            nodes, states = nodes.take(alive), places.take(alive) + 1
-        self.degrees = np.maximum(self.degrees, 1)
-        self.first_edges = offsets_of(self.degrees)
-        self.pieces = np.repeat(vocabulary.byte_pieces.take(data), self.degrees)
-        self.lengths = np.ones(len(self.pieces), np.int32)
+            reached = np.add(trie.bases.take(states), data[len(found) :].take(places.take(nodes)), dtype=np.intp)
+            alive = np.flatnonzero(trie.parents.take(reached) == states)
+            nodes, states = nodes.take(alive), reached.take(alive)
+            pieces = trie.pieces.take(states)
+            complete = np.flatnonzero(pieces >= 0)
+            found.append((nodes.take(complete), pieces.take(complete)))
+            degrees[found[-1][0]] += 1
+            unfinished = nodes.searchsorted(levels.searchsorted(len(found)))
+            nodes, states = nodes[unfinished:], states[unfinished:]
+        degrees = np.maximum(degrees, 1)
+        self._first_edges = offsets_of(degrees)
+        self.pieces, self.lengths = np.empty(self._first_edges[-1], np.int32), np.ones(self._first_edges[-1], np.int16)
+        self.pieces[self._first_edges[:-1]] = vocabulary.byte_pieces.take(data.take(places))
         # The longest piece is the likeliest, and comes first so that draws end early.
-        free = self.first_edges[1:].copy()
+        free = self._first_edges[1:].copy()
         for length, (sources, pieces) in enumerate(found, 1):
             free[sources] = edges = free.take(sources) - 1
             self.pieces[edges], self.lengths[edges] = pieces, length
 
-    def _weigh_edges(self, scores: np.ndarray, bytes_left: np.ndarray) -> None:
+    def _weigh_edges(self, scores: np.ndarray, levels: np.ndarray, degrees: np.ndarray, targets: np.ndarray) -> None:
         """Sum all paths from each node to its cut, nearest nodes first, and give each edge its share of that sum."""
-        totals, order = np.zeros(len(bytes_left) + 1), np.argsort(bytes_left)
-        for nodes in np.split(order, run_starts(bytes_left[order]))[1:]:
-            degrees = self.degrees[nodes]
-            edges, groups = ranges(self.first_edges[nodes], degrees), np.repeat(np.arange(len(nodes)), degrees)
-            lengths = self.lengths[edges]
-            paths = scores[edges] + totals[nodes[groups] + lengths] * (lengths < bytes_left[nodes[0]])
-            peaks = np.full(len(nodes), -np.inf)
-            np.maximum.at(peaks, groups, paths)
-            totals[nodes] = sums = peaks + np.log(np.bincount(groups, np.exp(paths - peaks[groups])))
-            scores[edges] = paths - sums[groups]
-        self.log_units = np.rint(scores / LOG_UNIT).astype(np.int64)
-        running = offsets_of(np.rint(np.exp(scores) / LOG_UNIT).astype(np.int64))
-        self._cumulative = (running[1:] - np.repeat(running[self.first_edges[:-1]], self.degrees)) * LOG_UNIT
-        self._cumulative[self.first_edges[1:] - 1] = 1
+        totals = np.zeros(len(degrees) + 1)
+        self.costs, self._bounds = np.empty(len(targets), np.int64), np.empty(len(targets), np.uint32)
+        for start, end in pairwise(levels.tolist()):
+            edges = slice(self._first_edges[start], self._first_edges[end])
+            nodes, peaks = np.repeat(np.arange(end - start), degrees[start:end]), np.full(end - start, -np.inf)
+            paths = scores.take(self.pieces[edges]) + totals.take(targets[edges])
+            np.maximum.at(peaks, nodes, paths)
+            totals[start:end] = peaks + np.log(np.bincount(nodes, np.exp(paths - peaks.take(nodes))))
+            paths -= totals[start:end].take(nodes)
+            self.costs[edges] = paths * (-1 / LOG_UNIT)
+            running = offsets_of((np.exp(paths) * MAX_DRAW).astype(np.int64))
+            self._bounds[edges] = running[1:] - running.take(self._first_edges[start:end] - edges.start).take(nodes)
+        self._bounds[self._first_edges[1:] - 1] = MAX_DRAW

@@ -7,7 +7,10 @@ heuristic. When a hypothesis is expanded, one child, drawn by its probability, i
 The other children get Gumbel keys truncated at it and wait on the agenda.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges
+from unspent.llm.arrays import list_array, mix, offsets_of, ranges
 from unspent.llm.subword_lattice import LOG_UNIT, Lattice, Vocabulary
 from unspent.llm.tasks import map_batches, ship_library, text_chunks
 
-# The more text one lattice holds, the more of its words are repeats.
-LATTICE_BYTES = 1 << 20
-# Once a path has lost this much log-probability, its side branches hold less than a double can tell from nothing.
-NEGLIGIBLE_UNITS = round(50 / LOG_UNIT)
+# The multiplier and increment of Knuth's 64-bit linear congruential generator.
+STREAM_MULTIPLIER, STREAM_INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 SAMPLE_SCHEMA = "sample int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
 
@@ -47,7 +48,7 @@ def sample_segmentations(
         raise ValueError("samples must be at least 1, and alpha must not be negative.")
 
     def encoded(batches):
-        for texts, keys, seeds in text_chunks(batches, LATTICE_BYTES):
+        for texts, keys, seeds in text_chunks(batches):
             for rows, *columns in sample_texts(texts, seeds.to_numpy().view(np.uint64), vocabulary, samples, alpha):
                 yield keys.take(rows), *columns
 
@@ -67,7 +68,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
     ship_library(encoded.sparkSession)
-    return encoded.withColumn("decoded_text", F.arrow_udf(spelled, "string")(F.col("ids").cast("array<int>")))
+    known = F.filter("ids", lambda piece: piece.between(0, len(vocabulary.pieces) - 1))
+    return encoded.withColumn("decoded_text", F.arrow_udf(spelled, "string")(known))
 
 
 def sample_texts(
@@ -77,104 +79,130 @@ def sample_texts(
     prefixed = [b" " + text.encode() if text else b"" for text in texts]
     text_starts = offsets_of([len(own) for own in prefixed])
     lattice = Lattice(vocabulary, np.frombuffer(b"".join(prefixed), np.uint8), text_starts, alpha)
-    search = _Search(lattice, text_starts, seeds, samples)
-    drawn = [search.next_paths(number) for number in range(samples)]
-    thresholds, originals = search.best_keys(), pa.array(prefixed, pa.binary())
-    for number, (rows, ids, log_probabilities) in enumerate(drawn, 1):
+    searches, drawn = [_Search(text, seed) for text, seed in enumerate(seeds.tolist())], []
+    for sample in range(samples):
+        branches = [search.pop(lattice, drawn) if sample else _Branch() for search in searches]
+        drawn.append(_complete(lattice, branches, text_starts, mix(seeds + np.uint64(sample))))
+        for search, branch in zip(searches, branches):
+            if branch is not None:
+                search.push_rest_of(drawn, len(branch.edges))
+
+    thresholds, originals = np.array([search.best_key() for search in searches]), pa.array(prefixed, pa.binary())
+    for number, paths in enumerate(drawn, 1):
+        rows = np.flatnonzero((np.diff(paths.offsets) > 0) | (number == 1))
+        ids = list_array(np.append(paths.offsets[rows], len(paths.edges)), lattice.pieces.take(paths.edges))
+        log_probabilities = -np.diff(paths.costs[paths.offsets])[rows] * LOG_UNIT
         excess = log_probabilities - thresholds[rows]
         log_inclusion = np.where(excess < -30, excess, np.log(-np.expm1(-np.exp(excess.clip(-30, 30)))))
         round_trip = pc.equal(vocabulary.spell(ids), originals.take(rows))
         yield rows, np.full(len(rows), number), ids, log_probabilities, log_inclusion, round_trip
 
 
-class _Agenda(NamedTuple):
-    """Hypotheses that follow an earlier sample of their text up to a position, and there take another edge."""
+class _Paths(NamedTuple):
+    """One sample of every text: the edge and position of each step, the cost before it, and where each text begins."""
 
-    texts: np.ndarray
-    samples: np.ndarray
-    positions: np.ndarray
     edges: np.ndarray
-    keys: np.ndarray
+    positions: np.ndarray
+    costs: np.ndarray
+    offsets: np.ndarray
+
+
+class _Branch(NamedTuple):
+    """The edges with which a path begins, and their positions."""
+
+    edges: Sequence[int] = ()
+    positions: Sequence[int] = ()
 
 
 class _Search:
-    """The searches of many texts, in step. `_paths[sample, position]` is the edge that starts there, or -1."""
-
-    def __init__(self, lattice: Lattice, text_starts: np.ndarray, seeds: np.ndarray, samples: int):
-        self._lattice, self._starts, self._sizes = lattice, text_starts[:-1], np.diff(text_starts)
-        self._seeds = seeds
-        self._origins = np.repeat(seeds - self._starts.view(np.uint64), self._sizes)
-        self._paths = np.full((samples, text_starts[-1]), -1, np.int32)
-        self._agenda = _Agenda(*np.zeros((4, 0), np.int64), np.zeros(0))
-
-    def best_keys(self) -> np.ndarray:
-        """The greatest key still waiting for each text, or minus infinity if all its segmentations are drawn."""
-        keys = np.full(len(self._starts), -np.inf)
-        np.maximum.at(keys, self._agenda.texts, self._agenda.keys)
-        return keys
-
-    def next_paths(self, sample: int) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
-        """The texts that have another segmentation, with its piece ids and its log-probability."""
-        if sample:
-            texts, keys, resume_at = self._pop(sample)
-        else:
-            texts, keys, resume_at = np.arange(len(self._starts)), _gumbel(_uniform(~self._seeds)), self._starts
-        lattice, path, ends = self._lattice, self._paths[sample], (self._starts + self._sizes)[texts]
-        self._descend(sample, resume_at, ends)
-        positions = np.flatnonzero(path >= 0)
-        edges = path.take(positions)
-        sums = offsets_of(lattice.log_units.take(edges))
-        firsts, resumed, lasts = (np.searchsorted(positions, at) for at in (self._starts[texts], resume_at, ends))
-
-        counts = np.minimum(np.searchsorted(-sums, NEGLIGIBLE_UNITS - sums[resumed]), lasts) - resumed
-        steps, owners = ranges(resumed, counts), np.repeat(np.arange(len(texts)), counts)
-        self._push_siblings(sample, texts[owners], positions[steps], sums[steps] - sums[firsts][owners], keys[owners])
-        ids = list_array(np.append(firsts, len(edges)), lattice.pieces.take(edges))
-        return texts, ids, (sums[lasts] - sums[firsts]) * LOG_UNIT
-
-    def _pop(self, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin this sample of each text with its best hypothesis. Returns the texts, keys and positions reached."""
-        leading = np.flatnonzero(self._agenda.keys == self.best_keys()[self._agenda.texts])
-        taken = leading[np.unique(self._agenda.texts[leading], return_index=True)[1]]
-        best = _Agenda(*(column[taken] for column in self._agenda))
-        self._agenda = _Agenda(*(np.delete(column, taken) for column in self._agenda))
-        lengths = best.positions - self._starts[best.texts]
-        followed = ranges(self._starts[best.texts], lengths)
-        self._paths[sample, followed] = self._paths[np.repeat(best.samples, lengths), followed]
-        self._paths[sample, best.positions] = best.edges
-        return best.texts, best.keys, best.positions + self._lattice.lengths[best.edges]
-
-    def _descend(self, sample: int, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Expand the children that inherit the key, to the end. What follows a cut is independent and done at once."""
-        lattice, cuts = self._lattice, np.flatnonzero(self._lattice.is_cut)
-        first, last = np.searchsorted(cuts, starts), np.searchsorted(cuts, ends)
-        positions = np.concatenate((cuts[ranges(first, last - first)], starts[~lattice.is_cut[starts]]))
-        while len(positions):
-            self._paths[sample][positions] = edges = lattice.draw_edges(positions, self._noise(sample, positions, 0))
-            positions += lattice.lengths.take(edges)
-            positions = positions.compress(~lattice.is_cut.take(positions))
-
-    def _push_siblings(self, sample: int, texts, positions, prefix_units, bounds) -> None:
-        """Put the edges not taken at `positions` on the agenda, with keys below the `bounds` of their paths."""
-        lattice, nodes = self._lattice, self._lattice.node_at[positions]
-        edges = ranges(lattice.first_edges[nodes], lattice.degrees[nodes])
-        steps = np.repeat(np.arange(len(nodes)), lattice.degrees[nodes])
-        is_other = edges != self._paths[sample, positions][steps]
-        edges, steps = edges[is_other], steps[is_other]
-        noise = _gumbel(self._noise(sample, positions[steps], lattice.lengths[edges]))
-        keys = -np.logaddexp(-bounds[steps], -(prefix_units[steps] + lattice.log_units[edges]) * LOG_UNIT - noise)
-        added = _Agenda(texts[steps], np.full(len(steps), sample), positions[steps], edges, keys)
-        self._agenda = _Agenda(*map(np.concatenate, zip(self._agenda, added)))
-
-    def _noise(self, sample: int, positions: np.ndarray, stream: np.ndarray | int) -> np.ndarray:
-        """Uniform numbers fixed by a text's seed, the sample, the position within the text and a stream number."""
-        counters = np.uint64(sample << 44) + (np.uint64(stream) << np.uint64(32)) + positions.view(np.uint64)
-        return _uniform(self._origins.take(positions) + counters)
-
-
-def _uniform(counters: np.ndarray) -> np.ndarray:
-    return ((mix(counters * GOLDEN) >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
-
-
-def _gumbel(uniforms: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(uniforms))
+    """The agenda of one text.
+
+    A hypothesis follows an earlier sample and leaves it, either by a given edge or anywhere in a range of its steps.
+    Ranges are split only when their turn comes, so a sample adds a few hypotheses however long the text is.
+    """
+
+    def __init__(self, text: int, seed: int):
+        self._text, self._random, self._agenda = text, Random(seed), []
+        self._key = self._gumbel()
+
+    def best_key(self) -> float:
+        """The greatest key still waiting, or minus infinity if every segmentation has been drawn."""
+        return -self._agenda[0][0] if self._agenda else -math.inf
+
+    def push_rest_of(self, drawn: list[_Paths], given_steps: int) -> None:
+        """Add the paths that leave the latest sample after its `given_steps`."""
+        first, end = drawn[-1].offsets[self._text : self._text + 2].tolist()
+        self._push_range(drawn, len(drawn) - 1, first + given_steps, end)
+
+    def pop(self, lattice: Lattice, drawn: list[_Paths]) -> _Branch | None:
+        """How the segmentation with the next greatest key begins, if there is one."""
+        if not self._agenda:
+            return None
+        priority, sample, step, end, edge = heappop(self._agenda)
+        self._key, paths = -priority, drawn[sample]
+        if edge is None:
+            first, opening = step, paths.costs.item(step)
+            lost = -math.log1p(self._random.random() * math.expm1((opening - paths.costs.item(end)) * LOG_UNIT))
+            reached = min(opening + int(lost / LOG_UNIT), paths.costs.item(end) - 1)
+            step += int(paths.costs[first:end].searchsorted(reached, side="right")) - 1
+            self._push_range(drawn, sample, first, step)
+            self._push_range(drawn, sample, step + 1, end)
+            before, others = self._log_probability(paths, step), lattice.siblings(paths.edges.item(step))
+            masses = {other: before - lattice.costs.item(other) * LOG_UNIT for other in others}
+            edge = max(others, key=lambda other: masses[other] + self._gumbel())
+            for other in others:
+                if other != edge:
+                    self._push(masses[other], sample, step, step, other)
+        followed = slice(paths.offsets[self._text], step + 1)
+        return _Branch([*paths.edges[followed].tolist()[:-1], edge], paths.positions[followed].tolist())
+
+    def _push_range(self, drawn: list[_Paths], sample: int, first: int, end: int) -> None:
+        paths = drawn[sample]
+        if leaving := -math.expm1((paths.costs.item(first) - paths.costs.item(end)) * LOG_UNIT):
+            self._push(self._log_probability(paths, first) + math.log(leaving), sample, first, end, None)
+
+    def _push(self, log_mass: float, *hypothesis) -> None:
+        """Give a hypothesis its Gumbel key, truncated at the key of its parent."""
+        free = log_mass + self._gumbel()
+        key = min(free, self._key) - math.log1p(math.exp(-abs(free - self._key)))
+        heappush(self._agenda, (-key, *hypothesis))
+
+    def _log_probability(self, paths: _Paths, step: int) -> float:
+        return (paths.costs.item(paths.offsets.item(self._text)) - paths.costs.item(step)) * LOG_UNIT
+
+    def _gumbel(self) -> float:
+        return -math.log(-math.log(self._random.random() or 0.5))
+
+
+def _complete(lattice: Lattice, branches: list[_Branch | None], text_starts: np.ndarray, seeds: np.ndarray) -> _Paths:
+    """Expand the children that inherit each branch's key, to the end of its text.
+
+    What follows a cut does not depend on what came before, so all words advance together. Each has its own stream of
+    random numbers, fixed by the text's seed and the word's position in the text.
+    """
+    edge_at, resume_at = np.full(text_starts[-1], -1, np.int32), text_starts[1:].copy()
+    resume_with = np.full(len(branches), -1)
+    for text, branch in enumerate(branches):
+        if branch is not None and branch.edges:
+            edge_at[branch.positions], last = branch.edges, branch.edges[-1]
+            resume_at[text] = branch.positions[-1] + lattice.lengths.item(last)
+            resume_with[text] = lattice.following[last]
+        elif branch is not None:
+            resume_at[text] = text_starts[text]
+    first_words = lattice.cuts.searchsorted(resume_at)
+    counts, in_word = lattice.cuts.searchsorted(text_starts[1:]) - first_words, resume_with >= 0
+    words, origins = ranges(first_words, counts), seeds - text_starts[:-1].view(np.uint64)
+    positions = np.concatenate((lattice.cuts.take(words), resume_at[in_word]))
+    edges = np.concatenate((lattice.entries.take(words), resume_with[in_word]))
+    streams = mix(np.concatenate((origins.repeat(counts), origins[in_word])) + positions.view(np.uint64))
+    while len(edges):
+        streams *= STREAM_MULTIPLIER
+        streams += STREAM_INCREMENT
+        edge_at[positions] = edges = lattice.draw(edges, (streams >> np.uint64(32)).astype(np.uint32))
+        positions += lattice.lengths.take(edges)
+        edges = lattice.following.take(edges)
+        unfinished = np.flatnonzero(edges >= 0)
+        edges, positions, streams = edges.take(unfinished), positions.take(unfinished), streams.take(unfinished)
+    positions = np.flatnonzero(edge_at >= 0)
+    edges = edge_at.take(positions).astype(np.intp)
+    return _Paths(edges, positions, offsets_of(lattice.costs.take(edges)), positions.searchsorted(text_starts))
