@@ -75,7 +75,7 @@ def fit_trees(
         active = np.flatnonzero(np.abs(chances - labels) > NEGLIGIBLE_GRADIENT)
         gradients, hessians = (chances - labels)[active], (chances * (1 - chances))[active]
         offered = random.permutation(len(edges))[: max(1, round(feature_share * len(edges)))]
-        visible, nodes = binned[offered][:, active], np.zeros(len(rows), np.intp)
+        visible, nodes = binned[offered].take(active, axis=1), np.zeros(len(rows), np.intp)
         for level in range(depth):
             chosen, bins = _best_splits(visible, nodes[active], 2**level, gradients, hessians, ridge)
             features, places = offered[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
@@ -98,11 +98,12 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 
 def _best_splits(binned, nodes, width, gradients, hessians, ridge) -> tuple[np.ndarray, np.ndarray]:
     """The feature and bin after which each node of a level gains most. The last bin stands for no split."""
-    cells = [nodes * BINS + column for column in binned]
-    gradient, hessian = (
-        np.stack([np.bincount(cell, values, width * BINS).reshape(width, BINS) for cell in cells], 1).cumsum(axis=2)
-        for values in (gradients, hessians)
-    )
+    # As the two parts of a complex number, gradients and hessians are added up in one pass.
+    histograms, both, firsts = np.zeros((len(binned), width * BINS), complex), gradients + 1j * hessians, nodes * BINS
+    for histogram, column in zip(histograms, binned):
+        np.add.at(histogram, firsts + column, both)
+    up_to_bin = histograms.reshape(-1, width, BINS).swapaxes(0, 1).cumsum(axis=2)
+    gradient, hessian = up_to_bin.real, up_to_bin.imag
     all_gradient, all_hessian = gradient[..., -1:], hessian[..., -1:]
     gains = (
         gradient**2 / (hessian + ridge)

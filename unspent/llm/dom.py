@@ -1,14 +1,13 @@
-"""A web page as a tree of blocks and runs of text, and the features that describe each node."""
+"""A web page as a tree of blocks and runs of text."""
 
 import re
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 
-from unspent.llm.arrays import offsets_of
-
 # The block-level HTML elements, by the part that they usually play.
 BLOCK_KINDS = {
     "article": "article",
@@ -40,22 +39,18 @@ HINT_WORDS = {
     "action": "cta login newsletter search share sharing signup social subscribe subscription tags",
     "discussion": "comment commentlist comments discussion disqus feedback replies reply respond responses",
 }
+# Words that are often run together with those, as in "adbox", and words after which a name no longer says what the
+# element is, as in "with-sidebar" or "tag-social".
+NEUTRAL_WORDS = "area bar block bottom box col container left links list page right section site slot top user wrap"
+QUALIFIERS = "category has no tag with without"
 KINDS = ("page", "text", "inline", *BLOCK_KINDS)
 FLAGS = (*KINDS, *HINT_WORDS, "hidden")
 FLAG = {name: 1 << bit for bit, name in enumerate(FLAGS)}
-# What marks the surroundings of an article, and the groups of flags that a node learns from its ancestors.
+# What marks the surroundings of an article.
 SURROUNDINGS = (
     *("navigation", "header", "footer", "aside", "form", "hidden"),
     *(hint for hint in HINT_WORDS if hint != "content"),
 )
-INHERITED = (
-    ("article",),
-    ("content",),
-    ("header", "masthead"),
-    ("form",),
-    ("navigation", "footer", "aside", "hidden"),
-    ("discussion",),
-)
 
 # Elements whose content is no running text, elements without an end tag, and the controls of forms.
 UNRENDERED = set("audio button canvas iframe noscript script select style svg template textarea title video".split())
@@ -66,6 +61,7 @@ IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "
 
 _BLOCK_FLAGS = {tag: FLAG[kind] for kind, tags in BLOCK_KINDS.items() for tag in tags.split()}
 _WORD_FLAGS = {word: FLAG[hint] for hint, words in HINT_WORDS.items() for word in words.split()}
+_COMPOUND = re.compile("({0})({0})".format("|".join([*_WORD_FLAGS, *NEUTRAL_WORDS.split()])))
 _ENDED_BY = {tag: {"p", *IMPLIED_ENDS.get(tag, "").split()} for tag in _BLOCK_FLAGS}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -181,96 +177,6 @@ class Page(HTMLParser):
         return tag
 
 
-def node_features(pages: list[Page]) -> np.ndarray:
-    """One row for each node of each page: tag and attribute tokens, depth, subtree densities and sibling statistics."""
-    sizes = [len(page.parents) for page in pages]
-    roots = np.repeat(offsets_of(sizes)[:-1], sizes)
-    nodes = np.arange(len(roots))
-
-    def joined(name):
-        return np.array([value for page in pages for value in getattr(page, name)])
-
-    def in_subtree(values):
-        running = offsets_of(values)
-        return running[ends] - running[:-1]
-
-    def on_path(values):
-        """The sum over a node and its ancestors."""
-        return np.cumsum(values - np.bincount(ends, values, len(nodes) + 1)[:-1])
-
-    def share(part, whole):
-        return part / np.maximum(whole, 1)
-
-    parents, ends, flags, depths = joined("parents") + roots, joined("ends") + roots, joined("flags"), joined("depths")
-    is_text, own_chars, own_stops = has_flag(flags, "text"), np.zeros_like(nodes), np.zeros_like(nodes)
-    texts = [text for page in pages for text in page.texts.values()]
-    own_chars[is_text] = [len(text.strip()) for text in texts]
-    own_stops[is_text] = [text.count(".") + text.count("。") for text in texts]
-    own_plain = np.maximum(own_chars - joined("link_chars"), 0)
-    chars, plain, runs = in_subtree(own_chars), in_subtree(own_plain), in_subtree(is_text)
-    link_density, controls = share(chars - plain, chars), in_subtree(joined("controls"))
-
-    # A name such as "page with-sidebar" on an element around the headline says nothing against what is in it.
-    is_title = has_flag(flags, "title")
-    is_suspect = has_flag(flags, *SURROUNDINGS) & (in_subtree(is_title | has_flag(flags, "main")) == 0)
-    suspicion = on_path(is_suspect)
-    own_trusted = own_plain * (suspicion == 0)
-    trusted, titles = in_subtree(own_trusted), in_subtree(is_title)
-    is_container = has_flag(flags, "article", "main") & (suspicion == 0)
-
-    is_child = (nodes != roots) & (chars > 0)
-    children, largest = np.bincount(parents, is_child, len(nodes)), np.zeros_like(nodes)
-    np.maximum.at(largest, parents[is_child], plain[is_child])
-    numbers = {}
-    name_numbers = np.array([numbers.setdefault(name, len(numbers)) for page in pages for name in page.names])
-    families = np.unique_inverse(parents * len(numbers) + name_numbers).inverse_indices
-    alike = np.bincount(families)[families]
-    # The text that a node holds in single-run children, as an article holds its paragraphs.
-    prose = np.bincount(parents, trusted * is_child * (runs == 1), len(nodes))
-    most_prose = np.maximum.reduceat(prose, offsets_of(sizes)[:-1]).repeat(sizes)
-    blocks = np.where(is_text & (runs[parents] == 1), parents, nodes)
-    around, inherited = parents[blocks], joined("inherited")
-
-    columns = [
-        *(has_flag(flags | flags[blocks], name) for name in FLAGS),
-        *(has_flag(inherited, *names) for names in INHERITED),
-        depths,
-        suspicion,
-        on_path(is_container),
-        on_path((alike > 1) & (runs > 1)),
-        on_path((prose == most_prose) & (runs > 1) & (nodes != roots)),
-        on_path((titles > 0) & (nodes != roots)) - depths,
-        in_subtree(is_container),
-        in_subtree(is_container)[roots] > 0,
-        titles,
-        titles[around],
-        titles[roots],
-        np.cumsum(is_title) - np.cumsum(is_title)[roots],
-        chars,
-        runs,
-        runs[roots],
-        share(chars, runs),
-        share(chars, ends - nodes + in_subtree(joined("inline_tags"))),
-        share(in_subtree(own_stops), runs),
-        link_density,
-        link_density[around],
-        share(controls, runs)[blocks],
-        share(controls, runs)[around],
-        share(trusted, trusted[roots]),
-        share(trusted, trusted[roots])[around],
-        share(prose, most_prose),
-        share(prose, most_prose)[around],
-        share(offsets_of(own_trusted)[:-1] - offsets_of(own_trusted)[roots], trusted[roots]),
-        children,
-        children[around],
-        alike[blocks],
-        share(plain, plain[around]),
-        share(plain, largest[around]),
-        share(chars, runs)[around],
-    ]
-    return np.array(columns, np.float32).T
-
-
 def has_flag(flags: np.ndarray, *names: str) -> np.ndarray:
     """Whether any of the named `FLAGS` is set."""
     return flags & sum(FLAG[name] for name in names) != 0
@@ -292,4 +198,8 @@ def _describe(attributes: list[tuple[str, str | None]]) -> tuple[str, int]:
 
 @lru_cache(maxsize=4096)
 def _hints(value: str) -> int:
-    return sum({_WORD_FLAGS.get(word.lower(), 0) for word in _NAME_WORD.findall(value)})
+    words = []
+    for name in value.split():
+        for word in takewhile(lambda word: word not in QUALIFIERS.split(), map(str.lower, _NAME_WORD.findall(name))):
+            words += [word, *compound.groups()] if (compound := _COMPOUND.fullmatch(word)) else [word]
+    return sum({_WORD_FLAGS.get(word, 0) for word in words})

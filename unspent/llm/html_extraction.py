@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import lists_to_matrix, matrix_to_lists, offsets_of
 from unspent.llm.boosting import BoostedTrees, fit_trees
-from unspent.llm.dom import SURROUNDINGS, Page, has_flag, node_features
+from unspent.llm.dom import SURROUNDINGS, Page, has_flag
+from unspent.llm.dom_features import node_features
 from unspent.llm.page_layouts import MAIN_LETTER, Layout
 from unspent.llm.tasks import map_batches, text_chunks, with_computed
 
@@ -22,7 +23,7 @@ MAX_EXAMPLE_NODES, MAX_EXAMPLE_BYTES = 500, 100_000
 
 
 def fit_extractor(
-    pages: DataFrame, max_pages: int = 100, layouts: int = 1000, trees: int = 60, depth: int = 6
+    pages: DataFrame, max_pages: int = 100, layouts: int = 2000, trees: int = 80, depth: int = 6
 ) -> BoostedTrees:
     """Learn from `layouts` composed pages, and from those of `max_pages` real ones whose markup leaves no doubt.
 

@@ -26,14 +26,16 @@ class Layout:
         left = self._some(self._sidebar, self._menu, self._advert, rate=0.3)
         right = self._some(self._comments, self._sidebar, self._advert, self._form, self._link_box)
         after = self._some(self._footer) + self._some(self._notice, rate=0.4)
+        if self._named == 1 and self._chance(0.1):
+            return self._pick((self._menu, self._footer, self._notice, self._comments))() + before + after
         columns = (left, self._article(), right)
-        if self._chance(0.08):
+        if self._chance(0.12):
             return f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{after}</table>"
         middle = "".join(columns)
         for tag in self._pick(((), (), ("main",), ("div",), ("main", "div"))):
             middle = self._box(tag, "content", middle)
         wrappers = ("{}", "{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>", "<form>{}</form>")
-        misleading = f'<div class="has-{self._word_for(self._pick(list(HINT_WORDS)))}">{{}}</div>'
+        misleading = f'<div class="{self._word_for(self._pick(list(HINT_WORDS)))}-layout">{{}}</div>'
         return self._pick((*wrappers, misleading)).format(before + middle + after)
 
     def _article(self) -> str:
@@ -44,13 +46,14 @@ class Layout:
                 blocks.append(self._insert())
             blocks.append(self._some(self._interruption, rate=0.2) + style.format(self._paragraph()))
         if self._chance(0.2):
-            size, tag = self._pick((1, 2, 4)), self._pick(("section", "div"))
-            blocks = [f"<{tag}>{''.join(blocks[at : at + size])}</{tag}>" for at in range(0, len(blocks), size)]
+            size, section = self._pick((1, 2, 4)), self._pick(("<section>{}</section>", "<div><div>{}</div></div>"))
+            blocks = [section.format("".join(blocks[at : at + size])) for at in range(0, len(blocks), size)]
         body = "".join(blocks) + (self._insert() if self._chance(0.15) else "")
         body = self._box("div", "content", body) if self._chance(0.3) else body
-        title = self._pick(("<h1>{}</h1>",) * 5 + ("<header><h1>{}</h1></header>", "<h2>{}</h2>", "", ""))
+        rarer = ("<header><h1>{}</h1></header>", "<h2>{}</h2>", "<h2>{}</h2>", "<div>{}</div>", "<b>{}</b><br>", "", "")
+        title = self._pick(("<h1>{}</h1>",) * 7 + rarer)
         title = title.format(self._prose(8, MAIN_LETTER) if self._chance(0.4) else self._words(6, MAIN_LETTER))
-        if not self._clutter and self._chance(0.6):
+        if self._chance(0.6 if not self._clutter else 0.1):
             return title + body
         ending = self._some(self._interruption, self._link_box, self._comments, rate=0.25)
         tag = self._pick(("article", "article", "main"))
@@ -102,11 +105,11 @@ class Layout:
 
     def _links(self, words: int) -> str:
         style = self._pick(("<li><a>{}</a></li>", "<a>{}</a> | ", "<p><a>{}</a></p>"))
-        links = self._repeat(lambda: style.format(self._words(words)), 1, 5)
+        links = self._repeat(lambda: style.format(self._words(words)), 1, 8 if "|" in style else 5)
         return f"<ul>{links}</ul>" if "<li>" in style else links
 
     def _menu(self) -> str:
-        return self._box("nav", "menu", self._links(1))
+        return self._box("nav", "menu", self._links(1)) if self._chance(0.8) else f"{self._links(1)}<hr>"
 
     def _masthead(self) -> str:
         name = self._pick(("<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>", "{}"))
@@ -115,7 +118,8 @@ class Layout:
 
     def _footer(self) -> str:
         small_print = self._repeat(lambda: self._pick(("{}", "<p>{}</p>")).format(self._prose(15)), 1, 2)
-        return self._box("footer", "colophon", self._some(lambda: self._links(2), rate=0.6) + small_print)
+        links = self._links(2)
+        return self._box("footer", "colophon", self._pick((small_print, small_print, links, links + small_print)))
 
     def _notice(self) -> str:
         choice = self._pick(("<button></button>", f" <a>{self._words(2)}</a>", ""))
