@@ -46,7 +46,7 @@ def fit_languages(documents: DataFrame, dimensions: int = 2048, max_languages: i
     def subtotal(batches):
         total = np.zeros((len(names), dimensions))
         for texts, langs in text_chunks(batches):
-            grams, weights = _gram_weights(texts)
+            grams, weights = _gram_weights(_with_letters(texts))
             present, rows = np.unique([numbers[lang] for lang in langs.to_pylist()], return_inverse=True)
             membership = (rows == np.arange(len(present))[:, None]).astype(np.float32)
             total[present] += _bundle(grams, membership @ weights, dimensions)
@@ -68,7 +68,7 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles) -> DataF
     def nearest(texts):
         if not profiles.names:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        own = text_profiles(texts, profiles.prototypes.shape[1])
+        own = text_profiles(_with_letters(texts), profiles.prototypes.shape[1])
         cosines = np.einsum("td,ld->tl", _unit_rows(own), profiles.prototypes)
         return names[np.where(own.any(axis=1), cosines.argmax(axis=1), -1)], cosines.max(axis=1).clip(0, 1)
 
@@ -86,6 +86,11 @@ def letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
     return 1 - 2 * np.unpackbits(mix(counters * GOLDEN).view(np.uint8), axis=1).view(np.int8)
 
 
+def _with_letters(texts: list[str]) -> list[str]:
+    """Empty the texts without a letter. Combining marks, as after an emoji, count only where there are letters too."""
+    return [text if any(map(str.isalpha, text)) else "" for text in texts]
+
+
 def _gram_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of the texts, and a matrix of their weights in each text.
 

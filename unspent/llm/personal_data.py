@@ -58,13 +58,14 @@ def sanitize(
 
 
 def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, min_texts: int) -> DataFrame:
-    """`key` and `spans` of each text in which terms reveal one of its entities."""
+    """`key` and `spans` of each text in which terms reveal one of its entities. A span's `value` is its class."""
     keyed = texts.withColumn("key", text_key())
     mentions = _recurring_mentions(keyed, min_texts)
     exposed = keyed.join(broadcast_if_few(mentions.select("key")), "key", "left_semi").dropDuplicates(["key"])
     located = exposed.select("key", F.explode(_matches(F.col("text"), TERM, GENERALISED)).alias("span"))
     by_term = located.groupBy("key", F.xxhash64(F.lower("span.value")).alias("term"))
-    occurrences = materialize(by_term.agg(F.collect_list("span").alias("spans")), "term-occurrences")
+    classified = F.col("span").withField("value", _term_class(F.col("span.value")))
+    occurrences = materialize(by_term.agg(F.collect_list(classified).alias("spans")), "term-occurrences")
 
     recurring = occurrences.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))))
@@ -161,14 +162,13 @@ def _canonical(span: Column) -> Column:
     return F.when(_kind(span).isin("card", "phone"), _digits(span.value)).otherwise(F.lower(span.value))
 
 
+def _term_class(term: Column) -> Column:
+    return F.when(term.rlike(r"\p{N}"), "number").when(term.rlike(r"^\p{Lu}"), "name").otherwise("term")
+
+
 def _replacement(span: Column) -> Column:
-    return (
-        F.when(_kind(span) == REMOVED, "")
-        .when(_kind(span) != GENERALISED, F.format_string("[%s]", F.upper(_kind(span))))
-        .when(span.value.rlike(r"\p{N}"), "[NUMBER]")
-        .when(span.value.rlike(r"^\p{Lu}"), "[NAME]")
-        .otherwise("[TERM]")
-    )
+    general = F.when(_kind(span) == GENERALISED, span.value).otherwise(_kind(span))
+    return F.when(_kind(span) == REMOVED, "").otherwise(F.format_string("[%s]", F.upper(general)))
 
 
 def _covered_up_to(spans: Column) -> Column:
