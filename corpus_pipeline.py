@@ -22,8 +22,11 @@ from unspent.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is scored as an empty one. Without labels, all stay."""
-    model = fit_quality(docs, training_labels(spark, sf_dir))
+    """Drop what the quality classifier rejects. A null text is scored as an empty one.
+
+    The classifier learns from the data folder's labelled documents, whatever `docs` are. Without labels, all stay.
+    """
+    model = fit_quality(read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return score_quality(_packed(docs), model).where(F.col("score") >= ACCEPT_SCORE).select("document.*")
 
 
