@@ -21,6 +21,8 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 16
 WINDOWS_PER_STEP = 2048
 SLOT_BITS = 20
 NO_TERM = 1 << SLOT_BITS
+WEIGHT_BITS = 11
+MAX_WEIGHT = (1 << WEIGHT_BITS) - 1
 # A term in more of the passages than this is a stop word, unless it is in the rarer half of a benchmark passage.
 STOP_SHARE = 0.01
 OVERSAMPLING = 16
@@ -33,16 +35,19 @@ class Passages(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
-    def terms(self) -> np.ndarray:
-        """One row per passage, with the slots of its distinct terms and `NO_TERM` in the other places."""
+    def terms(self, codes: np.ndarray | None = None) -> np.ndarray:
+        """One row per passage, with the slots of its distinct terms and `NO_TERM` elsewhere, or with their `codes`."""
         width, first = max(2, self.lengths.max()), self.starts.min()
         words = np.pad(self.words[first : self.starts.max() + width], (0, width))
-        slots = []
-        for size, hashes in enumerate((words, words[:-1] * GOLDEN + words[1:])):
-            own = sliding_window_view((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32), width - size)
-            slots.append(np.where(np.arange(size, width) < self.lengths[:, None], own[self.starts - first], NO_TERM))
-        terms = np.sort(np.hstack(slots))
-        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = NO_TERM
+        # Each word is followed by the pair that it begins, so that a passage's terms lie side by side.
+        hashes = np.column_stack((words[:-1], words[:-1] * GOLDEN + words[1:])).ravel()
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        sequence, nothing = (slots.astype(np.uint32), NO_TERM) if codes is None else (codes.take(slots), codes[NO_TERM])
+        terms = sliding_window_view(sequence, 2 * width - 1)[2 * (self.starts - first)]
+        short = np.flatnonzero(self.lengths < width)
+        terms[short] = np.where(np.arange(1, 2 * width) < 2 * self.lengths[short, None], terms[short], nothing)
+        terms.sort()
+        np.copyto(terms[:, 1:], nothing, where=terms[:, 1:] == terms[:, :-1])
         return terms
 
 
@@ -74,10 +79,12 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """The weight of every slot, and its column or -1."""
+    """A code for every slot: its column, or `width` if it has none, followed by the bits of its weight.
 
-    idf: np.ndarray
-    columns: np.ndarray
+    Looking a term up is the slowest step, and with both facts in one code it is done once per word.
+    """
+
+    codes: np.ndarray
     width: int
 
     @classmethod
@@ -85,17 +92,17 @@ class TfIdf:
         terms = benchmark.terms()
         medians = np.nanmedian(np.where(terms == NO_TERM, np.nan, idf[terms]), axis=1, keepdims=True)
         slots = np.unique(terms[idf[terms] >= np.minimum(medians, 1 - np.log(STOP_SHARE))])
-        columns = np.full(len(idf), -1, np.int32)
+        columns = np.full(len(idf), len(slots), np.uint32)
         columns[slots] = np.arange(len(slots))
-        return cls(idf, columns, len(slots))
+        return cls(columns << WEIGHT_BITS | np.rint(idf / idf.max() * MAX_WEIGHT).astype(np.uint32), len(slots))
 
     def matrix(self, passages: Passages) -> SparseRows:
         """The passages' TF-IDF vectors of unit length, in which a term counts once, cut down to the columns."""
-        terms = passages.terms()
-        weights, columns = self.idf.take(terms), self.columns.take(terms)
-        cells = np.flatnonzero(columns >= 0)
-        rows, lengths = cells // terms.shape[1], np.sqrt(np.einsum("pt,pt->p", weights, weights))
-        return SparseRows(rows, columns.take(cells), weights.take(cells) / lengths[rows], (len(terms), self.width))
+        codes = passages.terms(self.codes)
+        weights, cells = (codes & MAX_WEIGHT).astype(np.float32), np.flatnonzero(codes < self.width << WEIGHT_BITS)
+        rows, lengths = cells // codes.shape[1], np.sqrt(np.einsum("pt,pt->p", weights, weights))
+        columns = (codes.take(cells) >> WEIGHT_BITS).astype(np.intp)
+        return SparseRows(rows, columns, weights.take(cells) / lengths[rows], (len(codes), self.width))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,9 @@ import numpy as np
 
 from unspent.llm.arrays import run_starts
 
+# The dense rows that so many cells pick fit in the processor's cache.
+CELLS_PER_STEP = 1024
+
 
 class SparseRows(NamedTuple):
     """The non-zero cells of a matrix of the given `shape`."""
@@ -30,8 +33,10 @@ class SparseRows(NamedTuple):
         starts = run_starts(rows)
         counts = np.diff(starts, append=len(rows))
         widths = 1 << np.ceil(np.log2(counts)).astype(int)
-        for width in np.unique(widths):
-            alike = np.flatnonzero(widths == width)
+        by_width = np.argsort(widths)
+        steps = run_starts(widths[by_width], np.cumsum(widths[by_width]) // CELLS_PER_STEP)
+        for alike in np.split(by_width, steps)[1:]:
+            width = widths[alike[0]]
             cells = starts[alike, None] + np.arange(width)
             padded = values.take(cells, mode="clip") * (np.arange(width) < counts[alike, None])
             product[rows[starts[alike]]] += (padded[:, None] @ dense.take(columns.take(cells, mode="clip"), 0))[:, 0]
