@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import Writer, by_id, documents, labels, odd_documents, table
+from unspent.llm.__main__ import main
 from unspent.llm.subword_sampling import decode
 from unspent.llm.tables import default_vocabulary
 
@@ -42,3 +43,9 @@ def test_odd_rows_and_no_rows_keep_their_columns_through_every_stage(spark, tmp_
         docs = spark.read.parquet(f"{data_dir}/{name}")
         assert docs.dtypes == given.dtypes and set(docs.collect()) <= set(given.collect())
     assert encode(spark, docs, data_dir).where("sample = 1").count() == docs.count() == kept
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, documents(spark, ["some words"]), [], [])
+    main(["quality_scores", data_dir, f"{data_dir}/scores"])
+    assert spark.read.parquet(f"{data_dir}/scores").select("doc_id", "score", "predicted").collect() == [(0, 0.5, 1)]

@@ -122,9 +122,9 @@ def _search(texts: DataFrame, parts: list[Part], idf: np.ndarray, rules: Contami
                 start = max(group.starts[window] - len(part.words), words.offsets[owner])
                 reach = WINDOW_WORDS + 2 * len(part.words) + len(part.answer)
                 end = min(group.starts[window] + reach, words.offsets[owner + 1])
-                if verdict := _check(part, words.hashes[start:end].view(np.int64).tolist(), rules):
+                if finding := _check(part, words.hashes[start:end].view(np.int64).tolist(), rules):
                     cosine = round(min(float(cosines[window, number]), 1), 3)
-                    matches.append((keys[owner].as_py(), part.item_id, *verdict, cosine))
+                    matches.append((keys[owner].as_py(), part.item_id, *finding, cosine))
         return columns_of(matches, 5)
 
     return map_texts(texts.select("text", text_key().alias("key")), matched, MATCH_SCHEMA)

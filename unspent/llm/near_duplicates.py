@@ -196,9 +196,10 @@ def _neighbourhoods(sets: DataFrame, method: MinHash) -> DataFrame:
     return members.join(broadcast_if_few(large), "hub", "left").fillna({"blocks": 1})
 
 
-def _with_texts(stored: DataFrame, documents: DataFrame) -> DataFrame:
+def _with_texts(stored: DataFrame, documents: DataFrame, *group: str) -> DataFrame:
+    """Each set with its text, dealt out by `group`. Repeated rows go after the join, which can then split a hub."""
     wanted = _keyed_texts(documents).join(broadcast_if_few(stored.select("doc_id")), "doc_id", "left_semi")
-    return stored.join(wanted.dropDuplicates(TEXT_KEY), TEXT_KEY)
+    return stored.join(wanted, TEXT_KEY).repartition(*group).dropDuplicates([*group, *TEXT_KEY])
 
 
 def _confirmed_links(tiles: DataFrame, documents: DataFrame, method: MinHash) -> DataFrame:
@@ -220,7 +221,7 @@ def _confirmed_links(tiles: DataFrame, documents: DataFrame, method: MinHash) ->
     tiles = tiles.select(*TILE, "set_id", *TEXT_KEY, "bands", "signature")
     candidates = materialize(tiles.groupBy(*TILE).applyInArrow(promising, tiles.schema), "candidates")
     schema = "hub long, set_id long, doc_id long, root long, reaches_hub boolean"
-    return materialize(_with_texts(candidates, documents).groupBy(*TILE).applyInArrow(linked, schema), "links")
+    return materialize(_with_texts(candidates, documents, *TILE).groupBy(*TILE).applyInArrow(linked, schema), "links")
 
 
 def _plausible_pairs(tile: pa.Table, method: MinHash) -> np.ndarray:
@@ -268,7 +269,7 @@ def _unsettled(crowded: DataFrame, links: DataFrame, documents: DataFrame, metho
     marked = marked.fillna({"outside": True})
     open_hubs = materialize(marked.where("outside").select("hub").distinct(), "open-hubs")
     marked = materialize(marked.join(broadcast_if_few(open_hubs), "hub", "left_semi"), "open-neighbourhoods")
-    texts = _with_texts(marked.select("set_id", *TEXT_KEY).distinct(), documents).select("text", "set_id")
+    texts = _with_texts(marked.select("set_id", *TEXT_KEY).distinct(), documents, "set_id").select("text", "set_id")
     holders = map_texts(texts, exploded, "shingle long, set_id long").groupBy("shingle")
     holders = holders.agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
     private = holders.where(F.col("holders") == 1).groupBy("set_id").count()

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.llm.arrays import owners_of, run_starts
+from unspent.llm.arrays import list_array, owners_of, run_starts
 from unspent.llm.chaining import Anchor, align, chains, passages
 from unspent.llm.joins import broadcast_if_few, with_fact
 from unspent.llm.tasks import columns_of, map_batches, map_texts, with_computed
@@ -25,7 +25,6 @@ from unspent.llm.text import Words, letters_and_digits
 from unspent.sources.scratch import materialize
 
 PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end", "identity")
-WORD_BYTES = 4
 ROWS_PER_STEP = 1000
 SEED_SCHEMA = "doc_id long, seed long, position int, is_first boolean"
 
@@ -220,33 +219,33 @@ def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
 
     def hashed(own_texts, ids, text_hashes):
         words = Words(own_texts, letters_and_digits())
-        per_text = np.split(words.hashes.astype(np.uint32), words.offsets[1:-1])
-        return ids, text_hashes, [own.tobytes() for own in per_text]
+        return ids, text_hashes, list_array(words.offsets, words.hashes.astype(np.int32))
 
     def with_words(rows: DataFrame, owner: str, side: str) -> DataFrame:
         wanted = texts.join(broadcast_if_few(found.select(F.col(owner).alias("doc_id"))), "doc_id", "left_semi")
         wanted = wanted.select("text", "doc_id", F.xxhash64("text"))
-        words = map_texts(wanted, hashed, f"{owner} long, {side}text_hash long, {side}words binary")
+        words = map_texts(wanted, hashed, f"{owner} long, {side}text_hash long, {side}words array<int>")
         first, last = F.col("anchors")[0], F.element_at("anchors", -1)
         start = F.greatest(first[f"{side}start"] - rules.margin, F.lit(0))
         length = last[f"{side}start"] + last["length"] + rules.margin - start
-        near = F.substring(f"{side}words", WORD_BYTES * start + 1, WORD_BYTES * length)
+        near = F.slice(f"{side}words", start + 1, length)
         return rows.join(words, owner).withColumns({f"{side}origin": start, f"{side}words": near})
 
     def aligned(batches):
         for batch in _steps(batches):
-            yield columns_of([passage for row in batch.to_pylist() for passage in _passages_along(row, rules)], 8)
+            sides = ((own.values.to_numpy() for own in batch[name]) for name in ("words", "source_words"))
+            rows = zip(batch.drop_columns(["words", "source_words"]).to_pylist(), *sides)
+            yield columns_of([passage for row in rows for passage in _passages_along(*row, rules)], 8)
 
     fetched = with_words(with_words(found, "source_id", "source_"), "doc_id", "")
     schema = "doc_id long, text_hash long, source_id long, start int, end int, source_start int, source_end int"
     return map_batches(fetched, aligned, f"{schema}, identity double")
 
 
-def _passages_along(row: dict, rules: Repeats) -> list[tuple]:
+def _passages_along(row: dict, words: np.ndarray, source: np.ndarray, rules: Repeats) -> list[tuple]:
     origin, source_origin = row["origin"], row["source_origin"]
     anchors = (Anchor(**fields) for fields in row["anchors"])
     chain = [Anchor(start - origin, source_start - source_origin, length) for start, source_start, length in anchors]
-    words, source = (np.frombuffer(row[name], np.uint32) for name in ("words", "source_words"))
     runs = align(words, source, chain, rules.seed_words)
     runs = [Anchor(start + origin, source_start + source_origin, length) for start, source_start, length in runs]
     return [

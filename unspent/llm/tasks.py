@@ -48,23 +48,21 @@ def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def chunks(texts: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple]:
-    """Consecutive lists of whole texts of about `size` bytes, each with the same rows of the `others`."""
+def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:
+    """Consecutive lists of whole texts, each with the same rows of the `others`. A very long text comes alone."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    starts = run_starts(offsets_of(lengths)[:-1] // size).tolist()
+    starts = run_starts(offsets_of(lengths)[:-1] // CHUNK_BYTES, lengths > CHUNK_BYTES).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield strings(texts[start:end]), *(column[start:end] for column in others)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[tuple]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The `chunks` of all batches, whose first column holds the texts."""
     for batch in batches:
-        yield from chunks(*batch.columns, size=size)
+        yield from chunks(*batch.columns)
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column | str, size: int = CHUNK_BYTES
-) -> DataFrame:
+def with_computed(rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for each of the `chunks` of `inputs` (default: `text`).
 
     Only the inputs travel to Python. Columns named like a result are replaced.
@@ -74,7 +72,7 @@ def with_computed(
     fields = list(to_arrow_type(result_type))
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        results = [_typed(compute(*chunk), fields) for chunk in chunks(*columns, size=size)]
+        results = [_typed(compute(*chunk), fields) for chunk in chunks(*columns)]
         return pa.concat_arrays([pa.StructArray.from_arrays(result, fields=fields) for result in results])
 
     result = F.arrow_udf(compute_batch, result_type)(*(inputs or ["text"]))
