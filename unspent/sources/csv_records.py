@@ -30,7 +30,7 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], def
     """
     line = F.col("line")
     lines = _lines(spark, path)
-    files = materialize(_survey(lines, columns), "csv-files")
+    files = materialize(_file_facts(lines, columns), "csv-files")
     records = lookup(lines.select("file", "line"), files, "file", "left").where(~F.col("has_breaks").eqNullSafe(True))
     with_breaks = files.where("has_breaks")
     if not with_breaks.isEmpty():
@@ -70,7 +70,7 @@ def _lines(spark: SparkSession, path: str, separator: str | None = None) -> Data
     )
 
 
-def _survey(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _file_facts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's `header`, what follows from it, and whether it `has_breaks` inside quotes."""
     line, names = F.col("line"), F.col("names")
     is_header = (F.col("block") == 0) & line.contains(columns[0]) & F.array_contains(csv_fields(line), columns[0])

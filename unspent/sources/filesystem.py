@@ -32,7 +32,7 @@ class SharedPath:
     def hidden_data(self) -> list[str]:
         """The paths at or below this one that Spark's readers skip for their name, though they may hold data.
 
-        Empty files, such as a writer's success marker, and checksums are not among them.
+        Empty files and a writer's success marker and checksums are not among them.
         """
         pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._path.toString())
         hidden = [self._fs.getFileStatus(self._path)] if self.is_file() and self._path.getName()[0] in "_." else []
@@ -40,7 +40,7 @@ class SharedPath:
             hidden += self._fs.globStatus(self._hadoop.Path(f"{pattern}/[_.]*"))
             pattern += "/[^_.]*"
         paths = (status.getPath().toString() for status in hidden if status.isDirectory() or status.getLen())
-        return [path for path in paths if not path.endswith(".crc")]
+        return [path for path in paths if not path.endswith((".crc", "/_SUCCESS"))]
 
     def create_file(self, content: bytes = b"") -> None:
         """Create this file, which must be new."""
