@@ -66,6 +66,13 @@ def test_edited_copies_are_aligned_across_their_gaps(spark):
     assert all(0.75 <= own.identity < 1 for own in by_id(result, "passages")[1])
 
 
+def test_a_verbatim_run_is_found_within_a_loose_copy(spark):
+    words = Writer(18).words(500)
+    loose = [word if 220 <= place < 275 or place % 3 else "other" for place, word in enumerate(words)]
+    found = find_repeated_passages(documents(spark, [" ".join(words), " ".join(loose)]))
+    assert rows_of(found.select("doc_id", "start", "end", "identity")) == [(1, 220, 276, 1)]
+
+
 def test_the_first_occurrence_and_a_long_insertion_stay(spark):
     writer = Writer(16)
     first, second, inserted = writer.text(70), writer.text(70), " ".join(f"new{number}" for number in range(30))

@@ -114,18 +114,18 @@ def align(words: np.ndarray, source: np.ndarray, chain: list[Anchor], seed_words
     return [run for run in aligned if run.length]
 
 
-def passages(runs: list[Anchor], max_drop: int) -> Iterator[Passage]:
-    """The best-scoring stretches of an alignment, at +1 for a match and -1 for an edit.
+def passages(runs: list[Anchor], min_identity: float, max_drop: int) -> Iterator[Passage]:
+    """The best-scoring stretches of an alignment, scored so that one with exactly `min_identity` breaks even.
 
-    A stretch ends where its score has fallen by `max_drop`, so that a longer insertion is not taken for a copy.
+    A stretch ends where it has lost as much as `max_drop` edits cost, so that a long insertion is not taken for a copy.
     """
-    first = 0
+    first, edit_cost = 0, min_identity / max(1 - min_identity, 1e-9)
     while first < len(runs):
         last, score = first, runs[first].length
         best = score
         for number in range(first + 1, len(runs)):
-            score -= _distance(runs[number - 1], runs[number])
-            if score <= max(0, best - max_drop):
+            score -= edit_cost * _distance(runs[number - 1], runs[number])
+            if score <= max(0, best - edit_cost * max_drop):
                 break
             score += runs[number].length
             if score > best:

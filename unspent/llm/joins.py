@@ -18,6 +18,12 @@ def broadcast_if_few(stored: DataFrame, items: Column | None = None) -> DataFram
     return F.broadcast(stored) if total <= MAX_BROADCAST_ITEMS else stored
 
 
+def documents_among(documents: DataFrame, stored: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The documents whose id is in a column of a stored table."""
+    ids = stored.select(F.col(id_column).alias("doc_id")).distinct()
+    return documents.join(broadcast_if_few(ids), "doc_id", "left_semi")
+
+
 def text_key() -> Column:
     """A 128-bit digest of `text`. Facts are filed under it, so that null or repeated ids cannot mix them up."""
     return F.unhex(F.sha2("text", 256)).substr(1, 16)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import GOLDEN, lists_to_matrix, matrix_to_lists, mix, offsets_of, owners_of, sorted_distinct
 from unspent.llm.components import connected_components
-from unspent.llm.joins import broadcast_if_few
+from unspent.llm.joins import broadcast_if_few, documents_among
 from unspent.llm.tasks import chunks, map_texts
 from unspent.llm.text import Words, all_but_space
 from unspent.sources.scratch import materialize
@@ -198,7 +198,7 @@ def _neighbourhoods(sets: DataFrame, method: MinHash) -> DataFrame:
 
 def _with_texts(stored: DataFrame, documents: DataFrame, *group: str) -> DataFrame:
     """Each set with its text, dealt out by `group`. Repeated rows go after the join, which can then split a hub."""
-    wanted = _keyed_texts(documents).join(broadcast_if_few(stored.select("doc_id")), "doc_id", "left_semi")
+    wanted = documents_among(_keyed_texts(documents), stored)
     return stored.join(wanted, TEXT_KEY).repartition(*group).dropDuplicates([*group, *TEXT_KEY])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import list_array, owners_of, run_starts
 from unspent.llm.chaining import Anchor, align, chains, passages
-from unspent.llm.joins import broadcast_if_few, with_fact
+from unspent.llm.joins import broadcast_if_few, documents_among, with_fact
 from unspent.llm.tasks import columns_of, map_batches, map_texts, with_computed
 from unspent.llm.text import Words, letters_and_digits
 from unspent.sources.scratch import materialize
@@ -142,7 +142,7 @@ def _long_seeds(texts: DataFrame, places: DataFrame, rules: Repeats) -> DataFram
         is_seed = np.searchsorted(marks, starts) < np.searchsorted(marks, starts + rules.seed_reach, side="right")
         return _seed_columns(words, ids, hashes, starts[is_seed], spacing=rules.window)
 
-    wanted = texts.join(broadcast_if_few(places, F.size("positions")), "doc_id").select("text", "doc_id", "positions")
+    wanted = documents_among(texts, places).join(places, "doc_id").select("text", "doc_id", "positions")
     return materialize(map_texts(wanted, seeds, SEED_SCHEMA), "long-seeds")
 
 
@@ -222,8 +222,7 @@ def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
         return ids, text_hashes, list_array(words.offsets, words.hashes.astype(np.int32))
 
     def with_words(rows: DataFrame, owner: str, side: str) -> DataFrame:
-        wanted = texts.join(broadcast_if_few(found.select(F.col(owner).alias("doc_id"))), "doc_id", "left_semi")
-        wanted = wanted.select("text", "doc_id", F.xxhash64("text"))
+        wanted = documents_among(texts, found, owner).select("text", "doc_id", F.xxhash64("text"))
         words = map_texts(wanted, hashed, f"{owner} long, {side}text_hash long, {side}words array<int>")
         first, last = F.col("anchors")[0], F.element_at("anchors", -1)
         start = F.greatest(first[f"{side}start"] - rules.margin, F.lit(0))
@@ -250,8 +249,8 @@ def _passages_along(row: dict, words: np.ndarray, source: np.ndarray, rules: Rep
     runs = [Anchor(start + origin, source_start + source_origin, length) for start, source_start, length in runs]
     return [
         (row["doc_id"], row["text_hash"], row["source_id"], *passage)
-        for passage in passages(runs, rules.max_drop)
-        if passage.end - passage.start >= rules.min_words and passage.identity >= rules.min_identity
+        for passage in passages(runs, rules.min_identity, rules.max_drop)
+        if passage.end - passage.start >= rules.min_words
     ]
 
 
