@@ -160,14 +160,13 @@ def _components(documents: DataFrame, sketches: DataFrame, method: MinHash) -> D
     is_hub, own_block = F.col("set_id") == F.col("hub"), F.pmod(F.xxhash64("set_id"), "blocks")
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
     tiles = members.withColumn("row_block", F.explode(blocks)).withColumn("column_block", F.col("row_block"))
-    within_blocks = _confirmed_links(tiles, documents, method)
-    links = same_set.union(within_blocks.select("doc_id", "root"))
+    roots = connected_components(same_set.union(_confirmed_links(tiles, documents, method)))
 
     crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        tiles = _tiles_across_blocks(_unsettled(crowded, within_blocks, documents, method), method)
-        links = links.union(_confirmed_links(tiles, documents, method).select("doc_id", "root"))
-    return connected_components(links)
+    if crowded.isEmpty() or (unsettled := _unsettled(crowded, roots)).isEmpty():
+        return roots
+    tiles = _tiles_across_blocks(_without_loners(unsettled, documents, method), method)
+    return connected_components(roots.union(_confirmed_links(tiles, documents, method)))
 
 
 def _blocks_needed(method: MinHash, where: Column) -> Column:
@@ -203,7 +202,7 @@ def _with_texts(stored: DataFrame, documents: DataFrame, *group: str) -> DataFra
 
 
 def _confirmed_links(tiles: DataFrame, documents: DataFrame, method: MinHash) -> DataFrame:
-    """For each set that is linked in a tile: the least `root` id it reaches there, and whether it `reaches_hub`."""
+    """A link from the `doc_id` of each set to the least id that it reaches in its tile, as `root`."""
 
     def promising(tile: pa.Table) -> pa.Table:
         pairs = _plausible_pairs(tile, method)
@@ -213,15 +212,13 @@ def _confirmed_links(tiles: DataFrame, documents: DataFrame, method: MinHash) ->
         tile = tile.sort_by("doc_id")
         sets = [own for (texts,) in chunks(tile["text"].combine_chunks()) for own in method.shingle_sets(texts)]
         roots = _link_sets(sets, _plausible_pairs(tile, method), method.threshold_percent)
-        hub_roots = roots[tile["set_id"].to_numpy() == tile["hub"].to_numpy()]
-        result = tile.select(["hub", "set_id", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
-        result = result.append_column("reaches_hub", pa.array(np.isin(roots, hub_roots)))
-        return result.filter(np.bincount(roots)[roots] > 1)
+        links = tile.select(["doc_id"]).append_column("root", tile["doc_id"].take(roots))
+        return links.filter(roots != np.arange(len(tile)))
 
-    tiles = tiles.select(*TILE, "set_id", *TEXT_KEY, "bands", "signature")
+    tiles = tiles.select(*TILE, *TEXT_KEY, "bands", "signature")
     candidates = materialize(tiles.groupBy(*TILE).applyInArrow(promising, tiles.schema), "candidates")
-    schema = "hub long, set_id long, doc_id long, root long, reaches_hub boolean"
-    return materialize(_with_texts(candidates, documents, *TILE).groupBy(*TILE).applyInArrow(linked, schema), "links")
+    with_texts = _with_texts(candidates, documents, *TILE)
+    return materialize(with_texts.groupBy(*TILE).applyInArrow(linked, "doc_id long, root long"), "links")
 
 
 def _plausible_pairs(tile: pa.Table, method: MinHash) -> np.ndarray:
@@ -253,29 +250,35 @@ def _link_sets(sets: list[np.ndarray], pairs: np.ndarray, threshold_percent: int
     return roots
 
 
-def _unsettled(crowded: DataFrame, links: DataFrame, documents: DataFrame, method: MinHash) -> DataFrame:
-    """The sets of neighbourhoods that may hold more links, each marked if it is `outside` the hub's component.
+def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets of the neighbourhoods that may hold more links, each marked if it is `outside` its hub's component."""
+    placed = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
+    placed = materialize(placed.withColumn("root", F.coalesce("root", "doc_id")), "crowded-sets")
+    is_hub = F.col("set_id") == F.col("hub")
+    hubs = placed.groupBy("hub").agg(
+        F.max(F.when(is_hub, F.col("root"))).alias("hub_root"), (F.min("root") < F.max("root")).alias("is_divided")
+    )
+    divided = broadcast_if_few(materialize(hubs.where("is_divided"), "divided-neighbourhoods"))
+    return placed.where(~is_hub).join(divided, "hub").withColumn("outside", F.col("root") != F.col("hub_root"))
+
+
+def _without_loners(sets: DataFrame, documents: DataFrame, method: MinHash) -> DataFrame:
+    """Leave out the sets with so many shingles of their own that they can be similar to none of the others.
 
-    A set with too many shingles that no other has is similar to none. Leaving those out is exact, and spares all
-    comparisons among texts that only share some boilerplate.
+    This is exact, and spares all comparisons among texts that only share some boilerplate.
     """
 
     def exploded(texts, set_ids):
-        sets = method.shingle_sets(texts)
-        return np.concatenate(sets).view(np.int64), np.repeat(set_ids.to_numpy(), [len(own) for own in sets])
-
-    inside = links.where("reaches_hub").select("hub", "set_id", F.lit(False).alias("outside")).distinct()
-    marked = crowded.where(F.col("set_id") != F.col("hub")).join(inside, ["hub", "set_id"], "left")
-    marked = marked.fillna({"outside": True})
-    open_hubs = materialize(marked.where("outside").select("hub").distinct(), "open-hubs")
-    marked = materialize(marked.join(broadcast_if_few(open_hubs), "hub", "left_semi"), "open-neighbourhoods")
-    texts = _with_texts(marked.select("set_id", *TEXT_KEY).distinct(), documents, "set_id").select("text", "set_id")
+        shingles = method.shingle_sets(texts)
+        return np.concatenate(shingles).view(np.int64), np.repeat(set_ids.to_numpy(), [len(own) for own in shingles])
+
+    texts = _with_texts(sets.select("set_id", *TEXT_KEY).distinct(), documents, "set_id").select("text", "set_id")
     holders = map_texts(texts, exploded, "shingle long, set_id long").groupBy("shingle")
     holders = holders.agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
     private = holders.where(F.col("holders") == 1).groupBy("set_id").count()
     shareable = F.col("n_shingles") - F.coalesce("count", F.lit(0))
     may_link = 100 * shareable >= method.threshold_percent * F.col("n_shingles")
-    return materialize(marked.join(private, "set_id", "left").where(may_link), "unsettled")
+    return materialize(sets.join(private, "set_id", "left").where(may_link), "unsettled")
 
 
 def _tiles_across_blocks(unsettled: DataFrame, method: MinHash) -> DataFrame:
