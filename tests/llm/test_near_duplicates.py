@@ -47,7 +47,7 @@ def corpus():
     return texts
 
 
-@pytest.mark.parametrize("method", [MinHash(), MinHash(block_sets=16)], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("method", [MinHash(), MinHash(hub_block_sets=4, block_sets=16)], ids=["whole", "in blocks"])
 def test_groups_equal_those_of_all_pairs(spark, corpus, method):
     assert rows_of(near_duplicate_groups(documents(spark, corpus), method)) == brute_force(corpus)
 

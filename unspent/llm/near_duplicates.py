@@ -36,6 +36,9 @@ class MinHash:
 
     With the defaults, a pair exactly at the threshold shares no band with probability 5e-6, and its estimate is
     more than `tolerance` standard deviations too low with probability 1e-6. Both fall quickly above the threshold.
+
+    The block sizes only spread the work. Blocks that meet just their hub are small. Those that meet each other are
+    larger, as each is sent to every other.
     """
 
     shingle_words: int = 5
@@ -44,6 +47,7 @@ class MinHash:
     band_rows: int = 4
     bits: int = 4
     tolerance: float = 5.0
+    hub_block_sets: int = 96
     block_sets: int = 512
     block_shingles: int = 400_000
 
@@ -169,10 +173,10 @@ def _components(documents: DataFrame, sketches: DataFrame, method: MinHash) -> D
     return connected_components(roots.union(_confirmed_links(tiles, documents, method)))
 
 
-def _blocks_needed(method: MinHash, where: Column) -> Column:
+def _blocks_needed(where: Column, max_sets: int, max_shingles: int) -> Column:
     """An aggregate: into how many blocks to cut the sets that meet `where`."""
     shingles = F.sum(F.when(where, F.col("n_shingles")).otherwise(0))
-    by_size = F.ceil(F.greatest(F.count_if(where) / method.block_sets, shingles / method.block_shingles))
+    by_size = F.ceil(F.greatest(F.count_if(where) / max_sets, shingles / max_shingles))
     return F.least(by_size, F.count_if(where))
 
 
@@ -190,8 +194,8 @@ def _neighbourhoods(sets: DataFrame, method: MinHash) -> DataFrame:
     bands = F.bit_or(F.expr("shiftleft(1L, band % 64)")).alias("bands")
     members = entries.join(hubs, "bucket").groupBy("hub", "set_id").agg(bands)
     members = materialize(members.join(sets.drop("digest", "buckets"), "set_id"), "neighbourhoods")
-    sizes = members.groupBy("hub").agg(_blocks_needed(method, F.lit(True)).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1), "large-neighbourhoods")
+    blocks = _blocks_needed(F.lit(True), method.hub_block_sets, method.block_shingles).alias("blocks")
+    large = materialize(members.groupBy("hub").agg(blocks).where(F.col("blocks") > 1), "large-neighbourhoods")
     return members.join(broadcast_if_few(large), "hub", "left").fillna({"blocks": 1})
 
 
@@ -285,7 +289,8 @@ def _tiles_across_blocks(unsettled: DataFrame, method: MinHash) -> DataFrame:
     """Tiles in which every set outside the hub's component meets every other set of the neighbourhood."""
     outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
     sizes = unsettled.groupBy("hub").agg(
-        _blocks_needed(method, outside).alias("outer"), _blocks_needed(method, ~outside).alias("inner")
+        _blocks_needed(outside, method.block_sets, method.block_shingles).alias("outer"),
+        _blocks_needed(~outside, method.block_sets, method.block_shingles).alias("inner"),
     )
     sized = unsettled.join(broadcast_if_few(materialize(sizes.where(outer > 0), "block-counts")), "hub")
     own = F.when(outside, F.pmod(F.xxhash64("set_id"), outer)).otherwise(outer + F.pmod(F.xxhash64("set_id"), inner))
