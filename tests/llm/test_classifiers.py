@@ -8,6 +8,7 @@ from tests.llm.support import Writer, assert_adds_columns, by_id, documents, lab
 from unspent.llm import queries
 from unspent.llm.arrays import sigmoid
 from unspent.llm.boosting import fit_trees
+from unspent.llm.joins import labelled_sample
 from unspent.llm.language import fit_languages, identify_language, letter_vectors, text_profiles
 from unspent.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
 from unspent.llm.sparse import SparseRows
@@ -53,6 +54,13 @@ def test_statistics_of_a_text_worked_out_by_hand():
     assert {name: statistics[name] for name in expected} == pytest.approx(expected)
 
 
+def test_the_training_sample_keeps_its_bound_and_does_not_depend_on_partitioning(spark):
+    given, marks = documents(spark, list(map(str, range(3000)))), labels(spark, "mark", [0, 1, None] * 2000)
+    sample = sorted(labelled_sample(given, marks, "mark", 100).collect())
+    assert len(sample) == 100 and all(int(text) % 3 == mark for text, mark in sample)
+    assert sample == sorted(labelled_sample(given.repartition(5), marks.repartition(3), "mark", 100).collect())
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     scored = queries.quality_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     assert share(scored.where("held_out AND quality = 1"), "predicted = 1") > 0.98

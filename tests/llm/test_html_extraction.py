@@ -24,7 +24,7 @@ LAYOUTS = {
         <div id="top-menu">{LINKS}</div><div class="wrap with-sidebar"><div class="entry-content">{BODY}
         <div class="ad-slot">{{other}}</div><p>{{main}}</p></div><div class="sidebar"><p>{{other}}</p>{LINKS}</div>
         </div><div id="comments">{COMMENT.replace("NAME", "comment") * 9}</div><div id="footer">{{other}}</div>""",
-    "meaningless names": f"""<div class="c1">{LINKS}</div><div class="c2"><div class="c3">{BODY}</div>
+    "meaningless names": f"""<a name=top><div class="c1">{LINKS}</div><div class="c2"><div class="c3">{BODY}</div>
         <div class="c4"><h3>{{label}}</h3>{LINKS}</div><div class="c5">{COMMENT.replace("NAME", "c6") * 4}</div></div>
         <div class="c7">{{other}} <a href="/">{{label}}</a></div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>{{label}}</a><tr><td>{LINKS}<td><h1>{{title}}</h1>{{main}}<br><br>

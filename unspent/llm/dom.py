@@ -117,7 +117,9 @@ class Page(HTMLParser):
             self.inline_tags[node] += 1
             self.controls[node] += tag in CONTROLS
         if tag not in VOID:
-            self._open.append(_Open(tag, node, in_link or tag == "a", is_unrendered or tag in UNRENDERED))
+            # An `a` with only a name marks a place in the page, and is often left open.
+            is_link = tag == "a" and not (attrs and all(attribute in ("id", "name") for attribute, _ in attrs))
+            self._open.append(_Open(tag, node, in_link or is_link, is_unrendered or tag in UNRENDERED))
             if tag in self._open_blocks:
                 self._open_blocks[tag] += 1
 

@@ -14,6 +14,7 @@ from unspent.llm.arrays import lists_to_matrix, matrix_to_lists, offsets_of
 from unspent.llm.boosting import BoostedTrees, fit_trees
 from unspent.llm.dom import SURROUNDINGS, Page, has_flag
 from unspent.llm.dom_features import node_features
+from unspent.llm.joins import bounded_sample
 from unspent.llm.page_layouts import MAIN_LETTER, Layout
 from unspent.llm.tasks import map_batches, text_chunks, with_computed
 
@@ -40,8 +41,7 @@ def fit_extractor(
             if labelled := [(page, runs) for page in map(Page, htmls) if (runs := _plain_article_runs(page))]:
                 yield _examples(labelled)
 
-    eligible = pages.select("html").where(F.octet_length("html") <= MAX_EXAMPLE_BYTES)
-    sample = eligible.withColumn("hash", F.xxhash64("html")).orderBy("hash").limit(max_pages).select("html")
+    sample = bounded_sample(pages.select("html"), "html", max_pages).where(F.octet_length("html") <= MAX_EXAMPLE_BYTES)
     examples = map_batches(pages.sparkSession.range(layouts), composed, EXAMPLE_SCHEMA)
     table = examples.union(map_batches(sample, self_labelled, EXAMPLE_SCHEMA)).toArrow()
     return fit_trees(lists_to_matrix(table["features"]), table["is_main"].to_numpy(), trees, depth, learning_rate=0.3)

@@ -39,6 +39,13 @@ def with_fact(documents: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     return joined.withColumn(facts.columns[1], F.col(own_fact)).drop(own_key, own_fact)
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, picked by a hash of `key`. A filter leaves only a few times as many to rank."""
+    draw = F.xxhash64(key)
+    thinned = rows.where(F.pmod(draw, max(1, rows.count() // (2 * max_rows + 1))) == 0)
+    return thinned.orderBy(draw, key).limit(max_rows)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`text` and `label` of at most `max_rows` documents, picked by a hash of their id.
 
@@ -48,6 +55,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     one_each = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = one_each.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = bounded_sample(present, "doc_id", max_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")

@@ -37,7 +37,7 @@ def fit_languages(documents: DataFrame, dimensions: int = 2048, max_languages: i
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64.")
-    known = documents.select("text", F.col("lang").cast("string")).dropna()
+    known = documents.select("text", F.col("lang").cast("string")).dropna(subset="lang")
     names = sorted(row.lang for row in known.select("lang").distinct().take(max_languages + 1))
     if len(names) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} values.")

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, on bounded pieces of Arrow batches."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -37,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{lasting_folder(spark, 'code')}/{package.name}-modules.zip"
+    path = f"{lasting_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     SharedPath(spark, path).create_file(content.getvalue())
     context.addPyFile(path)
     _shipped.add(context)
