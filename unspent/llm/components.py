@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.sources.scratch import materialize
+from unspent.llm.joins import splittable, store_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
+    edges = store_small(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = store_small(_small_star(_large_star(edges)), "edges")
     return edges
 
 
@@ -28,8 +28,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    # Spark splits a skewed join only if both sides are plain shuffles, which a stored aggregate is.
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest-neighbours")
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.llm.arrays import offsets_of
-from unspent.llm.joins import broadcast_if_few, text_key, with_fact
+from unspent.llm.joins import broadcast_if_few, store_small, text_key, with_fact
 from unspent.llm.latent_space import WINDOW_WORDS, Passages, fit_latent_index, inverse_frequencies, windows
 from unspent.llm.tasks import columns_of, map_texts, strings
 from unspent.llm.text import Words, letters_and_digits
@@ -69,7 +69,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: Contam
     closest = F.max(F.struct("item_id", "lcs_share", "answer_found", "cosine")).alias("match")
     per_item = found.groupBy("key", "item_id").agg(closest)
     per_text = per_item.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    marked = with_fact(documents, text_key(), broadcast_if_few(materialize(per_text, "matches"), F.size("matches")))
+    marked = with_fact(documents, text_key(), broadcast_if_few(store_small(per_text, "matches"), F.size("matches")))
     return marked.withColumns({"matches": F.coalesce("matches", F.array()), "contaminated": F.isnotnull("matches")})
 
 
@@ -99,7 +99,7 @@ def _blocks(benchmark: DataFrame, rules: Contamination) -> Iterator[list[Part]]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("text", answer.cast("string").alias("answer"), F.col("item_id").cast("long"))
     schema = "item_id long, words array<long>, answer array<long>, answer_overlap int"
-    stored = materialize(map_texts(items, cut, schema).distinct(), "benchmark-parts")
+    stored = store_small(map_texts(items, cut, schema).distinct(), "benchmark-parts")
     blocks = ceil(stored.count() / rules.block_parts)
     for block in range(blocks):
         if rows := stored.where(F.pmod(F.xxhash64(*stored.columns), blocks) == block).collect():

@@ -5,10 +5,27 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unspent.sources.scratch import materialize
+
 # So many narrow rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ITEMS = 500_000
 
 
+def store_small(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` rows that are few beside the corpus, without a tiny file for each of its shuffle partitions."""
+    files = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.hint("rebalance", files, rows.columns[0]), purpose)
+
+
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """An aggregate by `key`, ready to be joined back to rows in which a key may be hot.
+
+    Spark splits a hot key only if both sides of the join are shuffled for it. Hiding that the aggregate is partitioned
+    by its key already makes sure of that.
+    """
+    return aggregate.withColumn(key, F.explode(F.array(key)))
+
+
 def broadcast_if_few(stored: DataFrame, items: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast if it holds few items of fixed width. Otherwise its joins shuffle.
 

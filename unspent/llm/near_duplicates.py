@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import GOLDEN, lists_to_matrix, matrix_to_lists, mix, offsets_of, owners_of, sorted_distinct
 from unspent.llm.components import connected_components
-from unspent.llm.joins import broadcast_if_few, documents_among
+from unspent.llm.joins import broadcast_if_few, documents_among, splittable, store_small
 from unspent.llm.tasks import chunks, map_texts
 from unspent.llm.text import Words, all_but_space
 from unspent.sources.scratch import materialize
@@ -146,20 +146,26 @@ def _sketches(documents: DataFrame, method: MinHash) -> DataFrame:
         return ids, text_hashes, [len(own) for own in sets], [xxhash.xxh3_128_digest(own) for own in sets], *packed
 
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>, signature array<long>"
-    return materialize(map_texts(_keyed_texts(documents), sketched, schema), "sketches")
+    sketches = map_texts(_keyed_texts(documents), sketched, schema)
+    return materialize(sketches.withColumn("set_id", F.monotonically_increasing_id()), "sketches")
 
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
 
 
-def _components(documents: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first sketch of each set of shingles, and a link to its id from that of every other."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    first = F.min(F.struct(*TEXT_KEY, "n_shingles", "buckets", "signature")).alias("first")
-    numbered = F.monotonically_increasing_id().alias("set_id")
-    sets = materialize(linkable.groupBy("digest").agg(first).select(numbered, "digest", "first.*"), "shingle-sets")
-    same_set = linkable.join(sets.select("digest", F.col("doc_id").alias("root")), "digest").select("doc_id", "root")
+    firsts = linkable.groupBy("digest").agg(F.min(F.struct("doc_id", "set_id")).alias("first"), F.count("*").alias("n"))
+    copies = linkable.join(splittable(firsts.where("n > 1"), "digest"), "digest").where("set_id <> first.set_id")
+    copies = store_small(copies.select("set_id", "doc_id", F.col("first.doc_id").alias("root")), "same-sets")
+    sets = linkable.drop("digest").join(broadcast_if_few(copies), "set_id", "left_anti")
+    return materialize(sets, "distinct-sets"), copies.select("doc_id", "root")
+
 
+def _components(documents: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
+    sets, same_set = _distinct_sets(sketches)
     members = _neighbourhoods(sets, method)
     is_hub, own_block = F.col("set_id") == F.col("hub"), F.pmod(F.xxhash64("set_id"), "blocks")
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
@@ -181,21 +187,18 @@ def _blocks_needed(where: Column, max_sets: int, max_shingles: int) -> Column:
 
 
 def _neighbourhoods(sets: DataFrame, method: MinHash) -> DataFrame:
-    """One row per hub and set in any of its buckets, with a bit in `bands` for each such bucket.
-
-    Aggregates are stored before they are joined back, since only then can Spark split a hot key of the join.
-    """
+    """One row per hub and set in any of its buckets, with a bit in `bands` for each such bucket."""
     entries = sets.select("set_id", F.posexplode("buckets").alias("band", "bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
+    shared = store_small(entries.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
     entries = materialize(entries.join(broadcast_if_few(shared), "bucket"), "bucket-entries")
     reach = entries.groupBy("set_id").agg(F.sum("count").alias("reach"), F.collect_list("bucket").alias("buckets"))
     ranked = reach.select(F.explode("buckets").alias("bucket"), F.struct("reach", "set_id").alias("rank"))
-    hubs = materialize(ranked.groupBy("bucket").agg(F.max("rank")["set_id"].alias("hub")), "hubs")
+    hubs = splittable(ranked.groupBy("bucket").agg(F.max("rank")["set_id"].alias("hub")), "bucket")
     bands = F.bit_or(F.expr("shiftleft(1L, band % 64)")).alias("bands")
-    members = entries.join(hubs, "bucket").groupBy("hub", "set_id").agg(bands)
-    members = materialize(members.join(sets.drop("digest", "buckets"), "set_id"), "neighbourhoods")
+    members = store_small(entries.join(hubs, "bucket").groupBy("set_id", "hub").agg(bands), "memberships")
+    members = materialize(sets.drop("buckets").join(broadcast_if_few(members), "set_id"), "neighbourhoods")
     blocks = _blocks_needed(F.lit(True), method.hub_block_sets, method.block_shingles).alias("blocks")
-    large = materialize(members.groupBy("hub").agg(blocks).where(F.col("blocks") > 1), "large-neighbourhoods")
+    large = store_small(members.groupBy("hub").agg(blocks).where(F.col("blocks") > 1), "large-neighbourhoods")
     return members.join(broadcast_if_few(large), "hub", "left").fillna({"blocks": 1})
 
 
@@ -220,9 +223,9 @@ def _confirmed_links(tiles: DataFrame, documents: DataFrame, method: MinHash) ->
         return links.filter(roots != np.arange(len(tile)))
 
     tiles = tiles.select(*TILE, *TEXT_KEY, "bands", "signature")
-    candidates = materialize(tiles.groupBy(*TILE).applyInArrow(promising, tiles.schema), "candidates")
+    candidates = store_small(tiles.groupBy(*TILE).applyInArrow(promising, tiles.schema), "candidates")
     with_texts = _with_texts(candidates, documents, *TILE)
-    return materialize(with_texts.groupBy(*TILE).applyInArrow(linked, "doc_id long, root long"), "links")
+    return store_small(with_texts.groupBy(*TILE).applyInArrow(linked, "doc_id long, root long"), "links")
 
 
 def _plausible_pairs(tile: pa.Table, method: MinHash) -> np.ndarray:
@@ -262,7 +265,7 @@ def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     hubs = placed.groupBy("hub").agg(
         F.max(F.when(is_hub, F.col("root"))).alias("hub_root"), (F.min("root") < F.max("root")).alias("is_divided")
     )
-    divided = broadcast_if_few(materialize(hubs.where("is_divided"), "divided-neighbourhoods"))
+    divided = broadcast_if_few(store_small(hubs.where("is_divided"), "divided-neighbourhoods"))
     return placed.where(~is_hub).join(divided, "hub").withColumn("outside", F.col("root") != F.col("hub_root"))
 
 
@@ -282,7 +285,7 @@ def _without_loners(sets: DataFrame, documents: DataFrame, method: MinHash) -> D
     private = holders.where(F.col("holders") == 1).groupBy("set_id").count()
     shareable = F.col("n_shingles") - F.coalesce("count", F.lit(0))
     may_link = 100 * shareable >= method.threshold_percent * F.col("n_shingles")
-    return materialize(sets.join(private, "set_id", "left").where(may_link), "unsettled")
+    return store_small(sets.join(private, "set_id", "left").where(may_link), "unsettled")
 
 
 def _tiles_across_blocks(unsettled: DataFrame, method: MinHash) -> DataFrame:
@@ -292,7 +295,7 @@ def _tiles_across_blocks(unsettled: DataFrame, method: MinHash) -> DataFrame:
         _blocks_needed(outside, method.block_sets, method.block_shingles).alias("outer"),
         _blocks_needed(~outside, method.block_sets, method.block_shingles).alias("inner"),
     )
-    sized = unsettled.join(broadcast_if_few(materialize(sizes.where(outer > 0), "block-counts")), "hub")
+    sized = unsettled.join(broadcast_if_few(store_small(sizes.where(outer > 0), "block-counts")), "hub")
     own = F.when(outside, F.pmod(F.xxhash64("set_id"), outer)).otherwise(outer + F.pmod(F.xxhash64("set_id"), inner))
     others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     paired = sized.withColumn("other", F.explode(others))

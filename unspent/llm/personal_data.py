@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.llm.joins import broadcast_if_few, text_key, with_fact
+from unspent.llm.joins import broadcast_if_few, splittable, store_small, text_key, with_fact
 from unspent.sources.scratch import materialize
 
 # The kinds of protected entities, in the order that breaks ties. Possessive quantifiers and look-behinds change no
@@ -70,8 +70,8 @@ def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, m
     recurring = occurrences.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))))
     terms = words.select(F.xxhash64("col").alias("term"))
-    terms = terms.join(broadcast_if_few(materialize(recurring, "recurring-terms")), "term", "left_semi")
-    frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "term-frequencies")
+    terms = terms.join(broadcast_if_few(store_small(recurring, "recurring-terms")), "term", "left_semi")
+    frequencies = store_small(terms.groupBy("term").agg(F.count("*").alias("with_term")), "term-frequencies")
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
 
     def disclosure(with_both: Column) -> Column:
@@ -84,12 +84,12 @@ def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, m
         F.count("*").alias("texts"), disclosure(F.sum("copies")).alias("disclosure")
     )
     risky = together.where((F.col("texts") >= min_texts) & (F.col("disclosure") >= generalise_at))
-    risky = materialize(risky.select("company", "term", "disclosure"), "revealing-terms")
+    risky = risky.select("company", "term", "disclosure")
     found = pairs.join(risky, ["company", "term"]).select("key", F.explode("spans").alias("span"), "disclosure")
     kind = F.when(F.max("disclosure") >= remove_at, KINDS.index(REMOVED)).otherwise(KINDS.index(GENERALISED))
     judged = found.groupBy("key", "span").agg(kind.alias("kind"))
     spans = F.collect_list(F.col("span").withField("kind", F.col("kind"))).alias("spans")
-    return materialize(judged.groupBy("key").agg(spans), "revealing-spans")
+    return store_small(judged.groupBy("key").agg(spans), "revealing-spans")
 
 
 def _recurring_mentions(keyed: DataFrame, min_texts: int) -> DataFrame:
@@ -100,12 +100,12 @@ def _recurring_mentions(keyed: DataFrame, min_texts: int) -> DataFrame:
     """
     identities = F.transform(_entities(F.col("text")), lambda span: F.xxhash64(span.kind, _canonical(span)))
     mentions = keyed.select("key", F.explode(F.array_distinct(identities)).alias("entity"))
-    mentions = materialize(mentions.groupBy("entity", "key").agg(F.count("*").alias("copies")), "mentions")
+    mentions = store_small(mentions.groupBy("entity", "key").agg(F.count("*").alias("copies")), "mentions")
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("company")
     )
-    recurring = mentions.join(materialize(entities.where(F.col("texts") >= min_texts), "entities"), "entity")
-    return materialize(recurring.select("key", "copies", "company", "with_entity").distinct(), "recurring-mentions")
+    recurring = mentions.join(splittable(entities.where(F.col("texts") >= min_texts), "entity"), "entity")
+    return store_small(recurring.select("key", "copies", "company", "with_entity").distinct(), "recurring-mentions")
 
 
 def _entities(text: Column) -> Column:

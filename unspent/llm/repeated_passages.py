@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from unspent.llm.arrays import list_array, owners_of, run_starts
 from unspent.llm.chaining import Anchor, align, chains, passages
-from unspent.llm.joins import broadcast_if_few, documents_among, with_fact
+from unspent.llm.joins import broadcast_if_few, documents_among, splittable, store_small, with_fact
 from unspent.llm.tasks import columns_of, map_batches, map_texts, with_computed
 from unspent.llm.text import Words, letters_and_digits
 from unspent.sources.scratch import materialize
@@ -65,10 +65,10 @@ def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) ->
 
     def passages_from(matches: DataFrame) -> DataFrame:
         found = _chains(matches.where(F.col("doc_id") > F.col("source_id")), rules)
-        return materialize(_aligned(found, texts, rules), "passages")
+        return store_small(_aligned(found, texts, rules), "passages")
 
     # The short seeds are computed twice, which costs less than storing them all.
-    shared = materialize(_with_sources(_short_seeds(texts, rules)), "shared-seeds")
+    shared = materialize(_mark_clusters(_with_sources(_short_seeds(texts, rules)), rules), "shared-seeds")
     found = passages_from(shared)
     places = _unexplained_places(shared, found, rules)
     if not places.isEmpty():
@@ -101,8 +101,8 @@ def remove_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) -
 
     found, own_id = find_repeated_passages(documents, rules), F.col("doc_id").cast("long")
     listed = F.sort_array(F.collect_list(F.struct(*PASSAGE_FIELDS))).alias("passages")
-    per_text = materialize(found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(listed), "text-passages")
-    sources = materialize(found.select("source_id", F.lit(True).alias("is_source")).distinct(), "sources")
+    per_text = store_small(found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(listed), "text-passages")
+    sources = store_small(found.select("source_id", F.lit(True).alias("is_source")).distinct(), "sources")
     key = F.struct(own_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     marked = with_fact(documents, key, broadcast_if_few(per_text, F.size("passages")))
     marked = with_fact(marked, own_id, broadcast_if_few(sources))
@@ -164,24 +164,26 @@ def _with_sources(seeds: DataFrame) -> DataFrame:
         F.min_by("position", "doc_id").alias("source_position"),
         F.max("doc_id").alias("last_id"),
     )
-    # Spark splits a skewed join only if both sides are plain shuffles, which a stored aggregate is.
-    shared = materialize(firsts.where(F.col("last_id") > F.col("source_id")).drop("last_id"), "seed-sources")
+    shared = splittable(firsts.where(F.col("last_id") > F.col("source_id")).drop("last_id"), "seed")
     return seeds.drop("is_first").join(shared, "seed")
 
 
+def _mark_clusters(shared: DataFrame, rules: Repeats) -> DataFrame:
+    """Add `is_clustered`: whether the shared seeds around a seed spread as far as they must in a verbatim passage."""
+    nearby = Window.partitionBy("doc_id").orderBy("position").rangeBetween(-rules.seed_reach, rules.seed_reach)
+    spread = F.max("position").over(nearby) - F.min("position").over(nearby)
+    return shared.withColumn("is_clustered", spread > rules.seed_reach - 2 * rules.window)
+
+
 def _unexplained_places(shared: DataFrame, found: DataFrame, rules: Repeats) -> DataFrame:
     """Each document's `positions` of the seeds that some document has in a cluster but in no passage."""
-    position = F.col("position")
-    nearby = Window.partitionBy("doc_id").orderBy(position).rangeBetween(-rules.seed_reach, rules.seed_reach)
-    spread = shared.withColumn("spread", F.max(position).over(nearby) - F.min(position).over(nearby))
-    clustered = spread.where(F.col("spread") > rules.seed_reach - 2 * rules.window).drop("spread", "source_position")
-    clustered = materialize(clustered, "clustered-seeds")
+    clustered, position = shared.where("is_clustered"), F.col("position")
     covers = (F.col("owner") == F.col("doc_id")) & position.between(F.col("start"), F.col("end") - rules.seed_words)
     later = clustered.where(F.col("doc_id") > F.col("source_id"))
     unexplained = later.join(found.select(F.col("doc_id").alias("owner"), "start", "end"), covers, "left_anti")
-    doubtful = broadcast_if_few(materialize(unexplained.select("seed").distinct(), "unexplained-seeds"))
+    doubtful = broadcast_if_few(store_small(unexplained.select("seed").distinct(), "unexplained-seeds"))
     places = clustered.join(doubtful, "seed", "left_semi").groupBy("doc_id")
-    return materialize(places.agg(F.collect_set(position).alias("positions")), "unexplained-places")
+    return store_small(places.agg(F.collect_set(position).alias("positions")), "unexplained-places")
 
 
 def _chains(matches: DataFrame, rules: Repeats) -> DataFrame:
@@ -211,7 +213,7 @@ def _chains(matches: DataFrame, rules: Repeats) -> DataFrame:
 
     listed = F.sort_array(F.collect_set(F.struct("position", "source_id", "source_position"))).alias("matches")
     schema = "doc_id long, source_id long, anchors array<struct<start: int, source_start: int, length: int>>"
-    return materialize(map_batches(matches.groupBy("doc_id").agg(listed), chained, schema), "chains")
+    return store_small(map_batches(matches.groupBy("doc_id").agg(listed), chained, schema), "chains")
 
 
 def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
