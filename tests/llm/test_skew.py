@@ -1,8 +1,33 @@
-"""A key that holds half of the rows is spread over tasks."""
+"""What has to hold at scale: hot keys are spread, and joins that cannot broadcast give the same results."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.support import Writer, documents
+from tests.support import physical_plan
+from unspent.llm.decontamination import find_contamination
 from unspent.llm.joins import splittable, store_small
+from unspent.llm.personal_data import sanitize
+from unspent.llm.repeated_passages import remove_repeated_passages
+
+PASSAGE = Writer(19).text(60)
+
+
+def contamination(given):
+    return find_contamination(given, documents(given.sparkSession, [PASSAGE]).toDF("item_id", "text"))
+
+
+@pytest.mark.parametrize("operator", [sanitize, contamination, remove_repeated_passages])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, settings, monkeypatch, operator):
+    writer = Writer(20)
+    # A third of the texts share a passage and an address, which is made up for the test.
+    texts = [writer.text(40) + f" {PASSAGE} a@example.org" * (number % 3 == 0) for number in range(90)]
+    given = documents(spark, [*texts, texts[0], None])
+    expected = operator(given).orderBy("doc_id").collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("unspent.llm.joins.MAX_BROADCAST_ITEMS", -1)
+    shuffled = operator(given)
+    assert "Broadcast" not in physical_plan(shuffled) and shuffled.orderBy("doc_id").collect() == expected
 
 
 def test_an_aggregate_is_joined_back_without_gathering_its_hot_key(spark, settings):
