@@ -28,6 +28,8 @@ from unspent.sources.scratch import materialize
 
 TILE = ("hub", "row_block", "column_block")
 TEXT_KEY = ["doc_id", "text_hash"]
+# Blocks that meet each other grow to full size only once there are this many, so that their tiles occupy many tasks.
+SPREAD_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -290,11 +292,13 @@ def _without_loners(sets: DataFrame, documents: DataFrame, method: MinHash) -> D
 
 def _tiles_across_blocks(unsettled: DataFrame, method: MinHash) -> DataFrame:
     """Tiles in which every set outside the hub's component meets every other set of the neighbourhood."""
+
+    def blocks(side: Column) -> Column:
+        to_spread = F.least(F.ceil(F.count_if(side) / method.hub_block_sets), F.lit(SPREAD_BLOCKS))
+        return F.greatest(_blocks_needed(side, method.block_sets, method.block_shingles), to_spread)
+
     outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
-    sizes = unsettled.groupBy("hub").agg(
-        _blocks_needed(outside, method.block_sets, method.block_shingles).alias("outer"),
-        _blocks_needed(~outside, method.block_sets, method.block_shingles).alias("inner"),
-    )
+    sizes = unsettled.groupBy("hub").agg(blocks(outside).alias("outer"), blocks(~outside).alias("inner"))
     sized = unsettled.join(broadcast_if_few(store_small(sizes.where(outer > 0), "block-counts")), "hub")
     own = F.when(outside, F.pmod(F.xxhash64("set_id"), outer)).otherwise(outer + F.pmod(F.xxhash64("set_id"), inner))
     others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
