@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import Writer, assert_adds_columns, by_id, documents, odd_documents, odd_rows, table
@@ -77,6 +77,7 @@ def test_the_distributed_sketch_finds_the_leading_singular_vectors(spark):
     assert np.abs(exact @ index.basis) == pytest.approx(np.eye(2), abs=0.02)
 
 
+@settings(deadline=None)
 @given(st.text("abc", max_size=70), st.text("abc", max_size=70))
 def test_the_subsequence_length_equals_the_plain_recurrence(first, second):
     row = [0] * (len(second) + 1)

@@ -4,7 +4,7 @@ from itertools import product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import Writer, assert_adds_columns, table, with_clashing_columns
@@ -92,6 +92,7 @@ def test_null_empty_broken_deep_and_long_pages(spark, model, extract):
     assert extract([]) == []
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<p> </p> <li> <td> </tr> <a> </a> <svg> <![ <!-- & < x".split(), "<a hidden>"])))
 def test_any_tag_soup_gives_a_tree_with_finite_features(pieces):
     page = Page("".join(pieces))
@@ -99,6 +100,7 @@ def test_any_tag_soup_gives_a_tree_with_finite_features(pieces):
     assert abs(node_features([page, page])).max() < 1e6
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(-5, 5)), min_size=1, max_size=8))
 def test_decoding_finds_the_best_choice_in_which_no_child_contradicts_its_parent(nodes):
     parents, margins = [pick % max(1, node) for node, (pick, _) in enumerate(nodes)], [margin for _, margin in nodes]

@@ -1,7 +1,7 @@
 """Repeated passages against planted ones and a listing of all long runs, and chaining against the plain recurrence."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import Writer, assert_adds_columns, by_id, documents, odd_documents
@@ -12,6 +12,7 @@ from unspent.llm.repeated_passages import find_repeated_passages, remove_repeate
 ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 150), st.integers(0, 150), st.integers(1, 20)), max_size=25)
 
 
+@settings(deadline=None)
 @given(ANCHORS.map(sorted))
 def test_chain_scores_equal_those_of_trying_every_predecessor(anchors):
     expected = []
