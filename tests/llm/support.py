@@ -29,6 +29,10 @@ class Writer(random.Random):
     def text(self, count, syllables=SYLLABLES):
         return " ".join(self.words(count, syllables))
 
+    def ideographs(self, count):
+        """Text without any space or punctuation."""
+        return "".join(chr(0x4E00 + self.randrange(3000)) for _ in range(count))
+
     def edited(self, text, edits):
         """`text` with so many words replaced, inserted or deleted."""
         words = text.split()

@@ -63,6 +63,14 @@ def test_an_item_is_found_when_most_of_the_corpus_quotes_it(spark):
     assert items_found(result) == dict.fromkeys(range(50), [0, 1])
 
 
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    writer = Writer(21)
+    item = writer.ideographs(40)
+    planted = [item, f"{item[:9]}{writer.ideographs(2)}{item[11:20]}，{item[21:30]}的{item[30:]}", item[::-1], ""]
+    texts = [writer.ideographs(100) + own + writer.ideographs(100) for own in planted]
+    assert items_found(find_contamination(documents(spark, texts), benchmark(spark, [item]))) == {0: [0], 1: [0]}
+
+
 def test_the_distributed_sketch_finds_the_leading_singular_vectors(spark):
     writer = Writer(9)
     items = [writer.text(30) for _ in range(6)]

@@ -86,6 +86,16 @@ def test_the_first_occurrence_and_a_long_insertion_stay(spark):
     ]
 
 
+def test_a_passage_is_cut_out_of_a_script_without_spaces(spark):
+    writer = Writer(22)
+    passage, before, after = writer.ideographs(120), writer.ideographs(30) + "abc", "12" + writer.ideographs(30)
+    texts = [writer.ideographs(10) + passage, before + passage + after]
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "deduplicated_text") == {
+        0: texts[0],
+        1: before + after,
+    }
+
+
 def test_odd_rows(spark):
     given = odd_documents(spark)
     result = remove_repeated_passages(given)

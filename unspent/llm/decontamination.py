@@ -58,9 +58,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: Contam
     """Add `matches` (`item_id`, `lcs_share`, `answer_found`, `cosine`; sorted by item) and `contaminated`.
 
     `benchmark` has `item_id`, `text` and optionally `answer`. Without an answer, an item's closing words stand for it,
-    as in a completion task. Case and punctuation do not matter. Null and empty texts or items match nothing, and an
-    empty benchmark leaves all documents clean. Texts and items of any length are searched in full. Document ids play
-    no part, repeated rows get the same result, and of several matches with one item the closest is given.
+    as in a completion task. Case and punctuation do not matter, and each ideograph is a word. Null and empty texts or
+    items match nothing, and an empty benchmark leaves all documents clean. Texts and items of any length are searched
+    in full. Document ids play no part, repeated rows get the same result, and of several matches with one item the
+    closest is given.
     """
     texts = documents.select("text")
     idf = inverse_frequencies(texts)

@@ -58,8 +58,9 @@ def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) ->
     """One row per passage of a document that is also in one with a smaller id, its source.
 
     The columns are `doc_id`, `text_hash` (the `xxhash64` of its text) and `PASSAGE_FIELDS`. Positions count words from
-    0 and exclude their end. Words are runs of letters and digits, in any case. Rows with a null id or text take no
-    part, rows that share an id are not sources of each other, and texts of any length are searched in full.
+    0 and exclude their end. Words are runs of letters and digits, in any case, or single ideographs. Rows with a null
+    id or text take no part, rows that share an id are not sources of each other, and texts of any length are searched
+    in full.
     """
     texts = documents.select("text", F.col("doc_id").cast("long")).dropna()
 

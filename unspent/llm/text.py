@@ -10,6 +10,10 @@ from unspent.llm.arrays import GOLDEN, mix, offsets_of, owners_of
 
 CODE_POINTS = sys.maxunicode + 1
 ASCII_SPACE = " \t\n\v\f\r"
+# The first and last code points of Unicode's blocks of Han ideographs.
+IDEOGRAPHS = ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+# A bit above those of any code point, with which an alphabet marks a character that is a word by itself.
+STANDS_ALONE = 1 << 21
 _CACHED_POWERS = 1 << 19
 
 
@@ -41,9 +45,12 @@ def letters() -> np.ndarray:
 
 @cache
 def letters_and_digits() -> np.ndarray:
-    """An alphabet under which neither case nor punctuation matters."""
+    """An alphabet under which neither case nor punctuation matters. Ideographs take no spaces, so each is a word."""
     characters = all_characters()
-    return np.where(np.strings.isdigit(characters), characters.view(np.uint32), letters())
+    table = np.where(np.strings.isdigit(characters), characters.view(np.uint32), letters())
+    for first, last in IDEOGRAPHS:
+        table[first : last + 1] = np.arange(first, last + 1) | STANDS_ALONE
+    return table
 
 
 @cache
@@ -76,6 +83,10 @@ class Words:
         self.codes, self.text_starts = code_points(texts)
         self._values = alphabet.take(self.codes)
         edges = np.flatnonzero(np.diff(self._values > 0, prepend=False))
+        if self._values.max(initial=0) >= STANDS_ALONE:
+            lesser, greater = (pick(self._values[:-1], self._values[1:]) for pick in (np.minimum, np.maximum))
+            cuts = np.flatnonzero((lesser > 0) & (greater >= STANDS_ALONE)) + 1
+            edges = np.sort(np.concatenate((edges, cuts, cuts)))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.offsets)
