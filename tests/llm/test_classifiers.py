@@ -106,6 +106,12 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams():
     assert (text_profiles(["before", " Éb, 12 c!", "after"], 256)[1] == expected).all()
 
 
+def test_a_profile_is_the_same_alone_and_among_texts_that_share_few_trigrams():
+    writer = Writer(23)
+    texts = [f"{writer.ideographs(writer.randint(0, 300))} {writer.text(writer.randint(0, 40))}" for _ in range(30)]
+    assert (text_profiles(texts, 256) == np.vstack([text_profiles([text], 256) for text in texts])).all()
+
+
 def test_languages_in_several_scripts_and_texts_without_letters(spark):
     writer, names = Writer(13), list(TONGUES) * 20
     texts = [writer.text(20, TONGUES[name].split()) for name in names]

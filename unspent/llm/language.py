@@ -115,16 +115,24 @@ def _gram_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bundle(grams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
-    """For each row of `weights`, the weighted sum of the n-grams' vectors."""
+    """For each row of `weights`, the weighted sum of the n-grams' vectors.
+
+    In a script with thousands of letters, most n-grams are in one row only. Those are added to that row alone.
+    """
     codes = grams >> LETTER_BITS * np.arange(GRAM_LETTERS)[:, None] & (1 << LETTER_BITS) - 1
     alphabet, places = np.unique(codes, return_inverse=True)
-    rotated = [np.roll(letter_vectors(alphabet, dimensions), turns, axis=1) for turns in range(GRAM_LETTERS)]
-    total = np.zeros((len(weights), dimensions), np.float32)
+    is_negative = letter_vectors(alphabet, dimensions) < 0
+    rotated = [np.packbits(np.roll(is_negative, turns, axis=1), axis=1) for turns in range(GRAM_LETTERS)]
+    is_held = weights > 0
+    sole_holders = np.where(np.count_nonzero(is_held, axis=0) == 1, is_held.argmax(axis=0), -1)
+    order, negatives = np.argsort(sole_holders, kind="stable"), np.zeros((len(weights), dimensions), np.float32)
     for start in range(0, len(grams), GRAMS_PER_STEP):
-        step = slice(start, start + GRAMS_PER_STEP)
-        last, middle, first = (vectors[place[step]] for vectors, place in zip(rotated, places))
-        total += weights[:, step] @ (first * middle * last).astype(np.float32)
-    return total
+        step = order[start : start + GRAMS_PER_STEP]
+        rows = slice(sole_holders[step[0]], sole_holders[step[-1]] + 1) if sole_holders[step[0]] >= 0 else slice(None)
+        # With a bit for each -1, binding is an exclusive or.
+        last, middle, first = (bits.take(place.take(step), 0) for bits, place in zip(rotated, places))
+        negatives[rows] += weights[rows].take(step, 1) @ np.unpackbits(first ^ middle ^ last, axis=1).astype(np.float32)
+    return weights.sum(axis=1, keepdims=True) - 2 * negatives
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
