@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import table, with_clashing_columns
 from tests.support import rows_of
-from unspent.llm.neighbours import HASH_BITS, Forest, ForestSearch, nearest_neighbours
+from unspent.llm.neighbours import HASH_BITS, Forest, ForestSearch, Ranking, merge_chances, nearest_neighbours
 
 
 def embeddings(spark, vectors, ids=None):
@@ -43,6 +43,29 @@ def test_recall_and_exact_scores(spark, kind):
     assert len(rows) == len(vectors) and hits / len(rows) >= 0.92
 
 
+def test_recall_holds_when_each_of_many_shards_is_searched_less(spark):
+    vectors = made_up_vectors("unstructured", 8000)
+    given = embeddings(spark, vectors)
+    found = nearest_neighbours(given, given.where("vec_id % 20 = 0"), 20, ForestSearch(shard_rows=1000))
+    scores = vectors[::20].astype(float) @ vectors.T
+    np.fill_diagonal(scores[:, ::20], -np.inf)
+    exact = {(20 * query, row) for query, own in enumerate(scores) for row in np.argsort(-own)[:20]}
+    assert len(exact & set(rows_of(found.select("query_id", "vec_id")))) / len(exact) >= 0.92
+
+
+def test_the_chances_of_all_shards_add_up_to_one_result():
+    assert merge_chances(3, 1).tolist() == [1, 1, 1] and merge_chances(3, 2).tolist() == [7 / 8, 4 / 8, 1 / 8]
+    assert 5000 * merge_chances(20, 5000).sum() == pytest.approx(20)
+
+
+@pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
+def test_rows_that_single_precision_cannot_tell_apart_are_ranked_exactly(scale):
+    random = np.random.default_rng(1)
+    query, rows = random.normal(size=32), np.arange(3000)
+    vectors = scale * (random.normal(size=32) + 1e-8 * random.normal(size=(len(rows), 32)))
+    assert Ranking(vectors).best(query, rows, 20).tolist() == np.argsort(-(vectors @ query))[:20].tolist()
+
+
 def test_candidates_are_the_rows_with_the_longest_prefix_in_any_tree():
     vectors = made_up_vectors("clustered", 1000).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -8,6 +8,7 @@ Rows are dealt into shards of bounded size by a hash of their id, so that a crow
 shard has its own forest, every block of queries visits every shard, and the shards' best rows are merged.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from math import ceil
 
@@ -23,7 +24,7 @@ from unspent.sources.scratch import materialize
 # A key is the tree's number in one byte and then the hash string, so one sorted array holds a whole forest.
 HASH_BITS = 56
 MAX_TREES = 256
-ROWS_PER_STEP = 256
+ROWS_PER_STEP, SCORES_PER_STEP = 256, 1024
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class ForestSearch:
 
     How many candidates a good answer takes depends on the data: few if it is clustered, a large share if it is not. So
     each shard measures its recall on `probe_queries` queries against brute force, and gathers as many candidates for
-    all queries as those needed to reach `target_recall`.
+    all queries as those needed to reach `target_recall`. A row counts by its chance to be in the merged result, so the
+    more shards there are, the less of each is searched.
     """
 
     trees: int = 96
@@ -58,7 +60,7 @@ def nearest_neighbours(
     """
 
     def searched(shard: pa.Table, block: pa.Table) -> pa.Table:
-        columns = _search_shard(shard, block, k, search) if len(shard) and len(block) else [[], [], []]
+        columns = _search_shard(shard, block, chances, search) if len(shard) and len(block) else [[], [], []]
         return pa.table(columns, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
     def dealt(rows: DataFrame, own: str, other: str):
@@ -72,12 +74,24 @@ def nearest_neighbours(
         "shard": max(1, ceil(vectors.count() / search.shard_rows)),
         "block": max(1, ceil(queries.count() / search.block_queries)),
     }
+    chances = merge_chances(k, parts["shard"])
     cells = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
     found = cells.applyInArrow(searched, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def merge_chances(k: int, shards: int) -> np.ndarray:
+    """For each of a shard's `k` best rows, the chance that it is among the `k` best of all shards.
+
+    Rows are dealt at random, so the number of those that fall to one shard is binomial.
+    """
+    counts = np.ones(1)
+    for _ in range(k):
+        counts = np.convolve(counts, [1 - 1 / shards, 1 / shards])
+    return counts[:0:-1].cumsum()[::-1]
+
+
 class Forest:
     """The hash-prefix trees of some vectors.
 
@@ -101,18 +115,25 @@ class Forest:
 
     def candidates(self, keys: np.ndarray, wanted: int) -> np.ndarray:
         """The sorted rows under the longest prefixes of a query's `keys` that give `wanted` rows, or all rows."""
-        places = np.searchsorted(self._keys, keys)
-        closest = min((self._keys.take(places + side, mode="clip") ^ keys).min() for side in (-1, 0))
-        is_found, lows, highs = np.zeros(self._size, bool), places, places
-        for free_bits in range(int(closest).bit_length(), HASH_BITS):
+
+        def under(free_bits: int) -> tuple[np.ndarray, np.ndarray]:
             tail = np.uint64((1 << free_bits) - 1)
-            wider = np.searchsorted(self._keys, keys & ~tail), np.searchsorted(self._keys, keys | tail, side="right")
-            if (wider[1] - wider[0]).sum() >= wanted:
-                for starts, ends in ((wider[0], lows), (highs, wider[1])):
-                    is_found[self._rows.take(ranges(starts, ends - starts))] = True
-                if np.count_nonzero(is_found) >= wanted:
-                    return np.flatnonzero(is_found)
-                lows, highs = wider
+            return self._keys.searchsorted(keys & ~tail), self._keys.searchsorted(keys | tail, side="right")
+
+        def entries(free_bits: int) -> int:
+            starts, ends = under(free_bits)
+            return (ends - starts).sum()
+
+        lows = highs = self._keys.searchsorted(keys)
+        closest = min((self._keys.take(lows + side, mode="clip") ^ keys).min() for side in (-1, 0))
+        levels, is_found = range(int(closest).bit_length(), HASH_BITS), np.zeros(self._size, bool)
+        # The levels that hold too few rows even with repeats are climbed in one step.
+        for wider in map(under, levels[bisect_left(levels, wanted, key=entries) :]):
+            starts, ends = np.concatenate((wider[0], highs)), np.concatenate((lows, wider[1]))
+            is_found[self._rows.take(ranges(starts, ends - starts))] = True
+            if np.count_nonzero(is_found) >= wanted:
+                return np.flatnonzero(is_found)
+            lows, highs = wider
         return np.arange(self._size)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
@@ -124,6 +145,30 @@ class Forest:
         return keys.view("<u8")[:, :, 0]
 
 
+class Ranking:
+    """The exact order of some vectors by their inner product with a query.
+
+    Single precision, which moves half the bytes, first rules out the rows that trail by more than it can be in error.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors, self._coarse = vectors, (vectors / np.abs(vectors).max()).astype(np.float32)
+        self._error = (vectors.shape[1] + 2) * np.finfo(np.float32).eps * np.linalg.norm(self._coarse, axis=1).max()
+
+    def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+        """The `k` best of the sorted `rows`, best first and with ties to the earlier row."""
+        if len(rows) > k:
+            coarse = (query / np.abs(query).max()).astype(np.float32)
+            rough = np.concatenate([self._coarse.take(step, 0) @ coarse for step in _steps(rows)])
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 2 * self._error * np.linalg.norm(coarse)]
+        scores = np.concatenate([np.einsum("rd,d->r", self._vectors.take(step, 0), query) for step in _steps(rows)])
+        return rows[np.argsort(-scores, kind="stable")[:k]]
+
+
+def _steps(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + SCORES_PER_STEP] for start in range(0, max(1, len(rows)), SCORES_PER_STEP)]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -132,24 +177,21 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(one_each, "vectors")
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, search: ForestSearch) -> list[np.ndarray]:
+def _search_shard(shard: pa.Table, block: pa.Table, chances: np.ndarray, search: ForestSearch) -> list[np.ndarray]:
     (ids, vectors), (query_ids, queries) = _sorted_arrays(shard), _sorted_arrays(block)
-    forest = Forest(vectors, search.trees)
+    forest, ranking, k = Forest(vectors, search.trees), Ranking(vectors), len(chances)
     keys = forest.query_keys(queries)
 
     def best(query: int, rows: np.ndarray) -> np.ndarray:
-        rows = rows[ids[rows] != query_ids[query]]
-        steps = np.split(rows, range(4 * ROWS_PER_STEP, len(rows), 4 * ROWS_PER_STEP))
-        losses = -np.concatenate([np.einsum("rd,d->r", vectors.take(step, 0), queries[query]) for step in steps])
-        leading = np.flatnonzero(losses <= np.partition(losses, k)[k]) if len(rows) > k else np.arange(len(rows))
-        return rows[leading[np.argsort(losses[leading], kind="stable")[:k]]]
+        return ranking.best(queries[query], rows[ids.take(rows) != query_ids[query]], k)
 
     def found(query: int, wanted: int) -> np.ndarray:
         return best(query, forest.candidates(keys[query], wanted))
 
     def recall(wanted: int) -> float:
-        hits = sum(np.isin(rows, found(query, wanted)).sum() for query, rows in exact.items())
-        return hits / max(1, sum(map(len, exact.values())))
+        hits = np.concatenate([np.isin(rows, forest.candidates(keys[query], wanted)) for query, rows in exact.items()])
+        weights = np.concatenate([chances[: len(rows)] for rows in exact.values()])
+        return np.average(hits, weights=weights) if len(hits) else 1
 
     probes = np.random.default_rng(0).permutation(len(queries))[: search.probe_queries]
     exact, wanted = {query: best(query, np.arange(len(ids))) for query in probes}, 4 * (k + 1)
