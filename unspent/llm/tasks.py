@@ -25,6 +25,7 @@ CHUNK_BYTES = 1 << 18
 # Every row counts as this many bytes more than its text, which bounds the rows of a piece as well.
 ROW_BYTES = 256
 SLICE_LENGTH = 1 << 15
+PARTITIONS_PER_BRANCH = 32
 
 _shipped = WeakSet()
 
@@ -106,6 +107,7 @@ def summed(rows: DataFrame, subtotal: Callable[[Iterator], np.ndarray], shape: t
     """The sum of the arrays of `shape` that `subtotal` makes of each partition's batches.
 
     Slices of the arrays are added up on the executors, so that only one array is collected however many tasks ran.
+    A session with many shuffle partitions first adds them up in branches, so that no task gets a slice from all others.
     """
 
     def sliced(batches):
@@ -120,9 +122,15 @@ def summed(rows: DataFrame, subtotal: Callable[[Iterator], np.ndarray], shape: t
             part = sum(values.values.to_numpy().astype(np.float64) for _, values in parts)
             yield [start], list_array([0, len(part)], part.astype(np.float32))
 
+    def added_by(slices: DataFrame, *keys: str) -> DataFrame:
+        return map_batches(slices.repartition(*keys).sortWithinPartitions("start"), added, schema)
+
     schema = "start long, values array<float>"
-    slices = map_batches(rows, sliced, schema).repartition("start").sortWithinPartitions("start")
-    collected = map_batches(slices, added, schema).toArrow()
+    slices = map_batches(rows, sliced, schema)
+    branches = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BRANCH
+    if branches > 1:
+        slices = added_by(slices.withColumn("branch", F.spark_partition_id() % branches), "start", "branch")
+    collected = added_by(slices, "start").toArrow()
     total = np.zeros(shape, np.float32)
     for start, values in zip(collected["start"].to_pylist(), collected["values"]):
         total.ravel()[start : start + len(values)] = values.values.to_numpy()
