@@ -57,6 +57,17 @@ def sanitize(
     return marked.withColumn("sanitized_text", masked).withColumn("spans", described)
 
 
+def text_frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each `term` of a stored table, the `xxhash64` of a word in lower case: in how many texts it is, `with_term`.
+
+    Counting comes before the join, so a task shuffles each word once. If the terms are few enough to broadcast, Spark
+    moves the join ahead of the count by itself.
+    """
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))))
+    counts = words.select(F.xxhash64("col").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    return counts.join(broadcast_if_few(terms), "term", "left_semi")
+
+
 def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, min_texts: int) -> DataFrame:
     """`key` and `spans` of each text in which terms reveal one of its entities. A span's `value` is its class."""
     keyed = texts.withColumn("key", text_key())
@@ -68,10 +79,7 @@ def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, m
     occurrences = materialize(by_term.agg(F.collect_list(classified).alias("spans")), "term-occurrences")
 
     recurring = occurrences.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))))
-    terms = words.select(F.xxhash64("col").alias("term"))
-    terms = terms.join(broadcast_if_few(store_small(recurring, "recurring-terms")), "term", "left_semi")
-    frequencies = store_small(terms.groupBy("term").agg(F.count("*").alias("with_term")), "term-frequencies")
+    frequencies = store_small(text_frequencies(texts, store_small(recurring, "recurring-terms")), "term-frequencies")
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
 
     def disclosure(with_both: Column) -> Column:
