@@ -1,5 +1,8 @@
 """What has to hold at scale: hot keys are spread, and joins that cannot broadcast give the same results."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from tests.llm.support import Writer, documents
 from tests.support import physical_plan
 from unspent.llm.decontamination import find_contamination
 from unspent.llm.joins import splittable, store_small
-from unspent.llm.personal_data import sanitize
+from unspent.llm.personal_data import sanitize, text_frequencies
 from unspent.llm.repeated_passages import remove_repeated_passages
+from unspent.llm.tasks import SLICE_LENGTH, summed
 
 PASSAGE = Writer(19).text(60)
 
@@ -46,6 +50,34 @@ def test_an_aggregate_is_joined_back_without_gathering_its_hot_key(spark, settin
     assert len(placed) == 100_000 and placed[placed.key == 0].task.value_counts().max() < 10_000
 
 
+@pytest.mark.parametrize("partitions", ["8", "128"], ids=["at once", "in branches"])
+def test_the_arrays_of_all_tasks_add_up(spark, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    length = 2 * SLICE_LENGTH + 5
+
+    def subtotal(batches):
+        return sum(np.bincount(batch["id"].to_numpy() % length, minlength=length) for batch in batches)
+
+    total = summed(spark.range(0, 500_000, numPartitions=10), subtotal, (length,))
+    assert (total == np.bincount(np.arange(500_000) % length)).all()
+
+
+@pytest.mark.parametrize(
+    "max_items, steps",
+    [
+        (1, ["BroadcastHashJoin", "partial_count"]),
+        (0, ["partial_count", "SortMergeJoin"]),
+    ],
+)
+def test_words_are_never_shuffled_before_they_are_counted(spark, settings, monkeypatch, max_items, steps):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("unspent.llm.joins.MAX_BROADCAST_ITEMS", max_items)
+    terms = store_small(spark.range(1).select(F.xxhash64(F.lit("the")).alias("term")), "test")
+    counts = text_frequencies(documents(spark, ["The the", "the end", "end", None]), terms)
+    assert re.findall(r"\w+Join|partial_count", physical_plan(counts))[::-1] == steps
+    assert [row.with_term for row in counts.collect()] == [2]
+
+
 def test_a_small_table_is_not_stored_as_one_file_per_partition(spark):
     stored = store_small(spark.range(0, 1000, numPartitions=100), "test")
     assert (stored.count(), len(stored.inputFiles())) == (1000, 1)
