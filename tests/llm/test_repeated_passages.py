@@ -67,6 +67,19 @@ def test_edited_copies_are_aligned_across_their_gaps(spark):
     assert all(0.75 <= own.identity < 1 for own in by_id(result, "passages")[1])
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    writer, texts, expected = Writer(24), [], []
+    for length in (50, 51, 60, 70, 80):
+        for every in (4, 5, 6, 8, 10):
+            words = writer.words(length)
+            changed = range(every - 1, length - 3, every)
+            copy = ["other" if place in changed else word for place, word in enumerate(words)]
+            expected.append((len(texts) + 1, len(texts), 1, length + 1))
+            texts += [" ".join(words), f"opening {' '.join(copy)} closing"]
+    found = find_repeated_passages(documents(spark, texts))
+    assert sorted(rows_of(found.select("doc_id", "source_id", "start", "end"))) == expected
+
+
 def test_a_verbatim_run_is_found_within_a_loose_copy(spark):
     words = Writer(18).words(500)
     loose = [word if 220 <= place < 275 or place % 3 else "other" for place, word in enumerate(words)]

@@ -114,21 +114,26 @@ def align(words: np.ndarray, source: np.ndarray, chain: list[Anchor], seed_words
     return [run for run in aligned if run.length]
 
 
+def edit_cost_at(min_identity: float) -> float:
+    """How many matching words an edit must cost for a stretch with exactly `min_identity` to break even."""
+    return round(min_identity / max(1 - min_identity, 1e-9), 9)
+
+
 def passages(runs: list[Anchor], min_identity: float, max_drop: int) -> Iterator[Passage]:
     """The best-scoring stretches of an alignment, scored so that one with exactly `min_identity` breaks even.
 
     A stretch ends where it has lost as much as `max_drop` edits cost, so that a long insertion is not taken for a copy.
     """
-    first, edit_cost = 0, min_identity / max(1 - min_identity, 1e-9)
+    first, edit_cost = 0, edit_cost_at(min_identity)
     while first < len(runs):
         last, score = first, runs[first].length
         best = score
         for number in range(first + 1, len(runs)):
             score -= edit_cost * _distance(runs[number - 1], runs[number])
-            if score <= max(0, best - edit_cost * max_drop):
+            if score < 0 or score <= best - edit_cost * max_drop:
                 break
             score += runs[number].length
-            if score > best:
+            if score >= best:
                 last, best = number, score
         opening, closing = runs[first], runs[last]
         longer = max(closing.end - opening.start, closing.source_end - opening.source_start)

@@ -1,24 +1,28 @@
 """Finding and removing passages that a document shares, word for word or nearly, with an earlier one.
 
-1. *Seeds* are the k-mers of words with the least hash in some window, so equal passages pick equal seeds.
-2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus gives a million
-   matches per seed, and never all pairs.
-3. A document's matches with each earlier one are chained (`chaining`).
-4. The words around each chain are fetched from both documents and aligned, which gives the passage's exact ends.
-
-A passage can escape this if each of its seeds first occurs somewhere else, as in a text made of stock phrases. So where
-a cluster of shared seeds is left unexplained, the steps are repeated with every k-mer of a passage's full length.
+1. *Seeds* are all k-mers of words, so short that every passage begins and ends with one that its source has too.
+2. Shared seeds that lie closely enough to be a passage form *clusters*. No passage holds any of the others.
+3. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus gives a million
+   matches per seed, and not all pairs.
+4. A document's matches with each earlier one are chained (`chaining`).
+5. The words around each chain are fetched from both documents and aligned, which gives the passage's exact ends.
+
+A passage can escape this if its seeds first occur somewhere else, as in a text made of stock phrases. So where a
+cluster is left unexplained, its rarest seeds are joined to the first cluster that holds them.
 """
 
 from dataclasses import dataclass
 from itertools import groupby
+from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.llm.arrays import list_array, owners_of, run_starts
-from unspent.llm.chaining import Anchor, align, chains, passages
+from unspent.llm.arrays import GOLDEN, list_array, owners_of, run_starts, sorted_distinct
+from unspent.llm.chaining import Anchor, align, chains, edit_cost_at, passages
 from unspent.llm.joins import broadcast_if_few, documents_among, splittable, store_small, with_fact
 from unspent.llm.tasks import columns_of, map_batches, map_texts, with_computed
 from unspent.llm.text import Words, letters_and_digits
@@ -26,6 +30,9 @@ from unspent.sources.scratch import materialize
 
 PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end", "identity")
 ROWS_PER_STEP = 1000
+# A seed that is repeated over and over is aligned once in so many words.
+REPEAT_SPACING = 12
+TEXT_STRIDE = 1 << 32
 SEED_SCHEMA = "doc_id long, seed long, position int, is_first boolean"
 
 
@@ -33,25 +40,32 @@ SEED_SCHEMA = "doc_id long, seed long, position int, is_first boolean"
 class Repeats:
     """What counts as a repeated passage, and how it is searched for.
 
-    A passage has `min_words` words or more, of which `min_identity` match, and no stretch of `max_drop` edits. Any
-    `seed_words + window - 1` equal words in a row share a seed. Alignment looks `margin` words beyond a chain's ends.
+    A passage has `min_words` words or more, of which `min_identity` match, also from either end up to any point within
+    it, and no stretch of `max_drop` edits. Alignment looks `margin` words beyond a chain's ends.
     """
 
     min_words: int = 50
     min_identity: float = 0.75
     max_drop: int = 16
-    seed_words: int = 8
-    window: int = 12
     gap_cost: float = 0.1
 
     @property
-    def seed_reach(self) -> int:
-        """How far apart two seeds of the shortest passage can be."""
-        return self.min_words - self.seed_words
+    def edit_cost(self) -> float:
+        return edit_cost_at(self.min_identity)
+
+    @property
+    def seed_words(self) -> int:
+        """The equal words in a row that it takes to make up for one edit."""
+        return max(1, min(ceil(self.edit_cost), self.min_words))
+
+    @property
+    def min_matches(self) -> int:
+        """The fewest words that a passage shares with its source."""
+        return ceil(round(self.min_words * self.min_identity, 9))
 
     @property
     def margin(self) -> int:
-        return self.min_words + self.seed_words + self.window
+        return self.min_words + self.seed_words + self.max_drop
 
 
 def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) -> DataFrame:
@@ -64,20 +78,22 @@ def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) ->
     """
     texts = documents.select("text", F.col("doc_id").cast("long")).dropna()
 
-    def passages_from(matches: DataFrame) -> DataFrame:
-        found = _chains(matches.where(F.col("doc_id") > F.col("source_id")), rules)
-        return store_small(_aligned(found, texts, rules), "passages")
-
-    # The short seeds are computed twice, which costs less than storing them all.
-    shared = materialize(_mark_clusters(_with_sources(_short_seeds(texts, rules)), rules), "shared-seeds")
-    found = passages_from(shared)
-    places = _unexplained_places(shared, found, rules)
-    if not places.isEmpty():
-        # A long seed is a passage by itself, and stands for the short ones at its two ends.
-        ends = _with_sources(_long_seeds(texts, places, rules))
-        ends = ends.withColumn("shift", F.explode(F.lit([0, rules.seed_reach])))
-        ends = ends.withColumns({name: F.col(name) + F.col("shift") for name in ("position", "source_position")})
-        found = found.union(passages_from(ends))
+    def passages_from(chained: DataFrame) -> DataFrame:
+        return store_small(_aligned(store_small(chained, "chains"), texts, rules), "passages")
+
+    # The seeds are computed twice, which costs less than storing them all.
+    clusters = materialize(_clusters(_with_sources(_seeds(texts, rules)), rules), "seed-clusters")
+    # Sources that give only a few seeds can wait: most of those lie in a passage from another source.
+    found = passages_from(_chains(clusters, rules, min_seeds=rules.min_matches // rules.seed_words))
+    seeds = clusters.select("doc_id", F.inline("matches"))
+    for sources_of in (_first_holders,):
+        probes = store_small(_probes(clusters, found, rules), "probes")
+        if probes.isEmpty():
+            break
+        held = seeds.where("is_first").join(broadcast_if_few(probes.select("seed").distinct()), "seed", "left_semi")
+        matches = probes.join(sources_of(held), "seed").where(F.col("doc_id") > F.col("source_id"))
+        listed = F.collect_list(F.struct("position", "source_id", "source_position")).alias("matches")
+        found = found.union(passages_from(_chains(matches.groupBy("doc_id", "source_id").agg(listed), rules)))
     return found.distinct()
 
 
@@ -115,92 +131,149 @@ def remove_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) -
     return result.withColumn("deduplicated_text", either)
 
 
-def _short_seeds(texts: DataFrame, rules: Repeats) -> DataFrame:
-    """The k-mers whose hash is the least in some window."""
+def _seeds(texts: DataFrame, rules: Repeats) -> DataFrame:
+    """Every k-mer, and whether it `is_first` of its kind in its text."""
 
     def seeds(own_texts, ids):
         words = Words(own_texts, letters_and_digits())
         hashes, is_whole = words.ngrams(rules.seed_words)
-        least = np.where(is_whole, hashes, 0)
-        for _ in range(rules.window - 1):
-            least[:-1] = np.minimum(least[:-1], least[1:])
-        is_seed = hashes == least
-        for step in range(1, rules.window):
-            is_seed[step:] |= hashes[step:] == least[:-step]
-        return _seed_columns(words, ids, hashes, np.flatnonzero(is_seed), spacing=rules.window)
+        chosen = np.flatnonzero(is_whole)
+        owners, own = words.owners[chosen], hashes[chosen].view(np.int64)
+        return ids.to_numpy()[owners], own, chosen - words.offsets[owners], _is_first(owners, own)
 
     return map_texts(texts, seeds, SEED_SCHEMA)
 
 
-def _long_seeds(texts: DataFrame, places: DataFrame, rules: Repeats) -> DataFrame:
-    """Every run of `min_words` words that holds a short seed at one of its document's `positions`."""
+def _is_first(groups: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Whether each seed is the first of its kind in its group. The groups are in ascending order."""
+    order, is_first = np.argsort(seeds, kind="stable"), np.zeros(len(seeds), bool)
+    is_first[order[run_starts(seeds[order], groups[order])]] = True
+    return is_first
 
-    def seeds(own_texts, ids, positions):
-        words = Words(own_texts, letters_and_digits())
-        hashes, is_whole = words.ngrams(rules.min_words)
-        marks = np.sort(words.offsets[owners_of(positions.offsets.to_numpy())] + positions.flatten().to_numpy())
-        starts = np.flatnonzero(is_whole)
-        is_seed = np.searchsorted(marks, starts) < np.searchsorted(marks, starts + rules.seed_reach, side="right")
-        return _seed_columns(words, ids, hashes, starts[is_seed], spacing=rules.window)
 
-    wanted = documents_among(texts, places).join(places, "doc_id").select("text", "doc_id", "positions")
-    return materialize(map_texts(wanted, seeds, SEED_SCHEMA), "long-seeds")
+def _with_sources(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, with the number of these `holders` and the place of their first use."""
+    firsts = seeds.where("is_first").groupBy("seed")
+    firsts = firsts.agg(*_first_use(), F.count("*").alias("holders"))
+    return seeds.drop("is_first").join(splittable(firsts.where(F.col("holders") > 1), "seed"), "seed")
 
 
-def _seed_columns(words: Words, ids, hashes: np.ndarray, chosen: np.ndarray, spacing: int) -> tuple:
-    """The seeds at the `chosen` words. One that is repeated over and over is kept once in `spacing` words."""
-    chosen = chosen[np.lexsort((hashes[chosen], words.owners[chosen]))]
-    owners, seeds = words.owners[chosen], hashes[chosen].view(np.int64)
-    positions, is_first = chosen - words.offsets[owners], np.zeros(len(chosen), bool)
-    is_first[run_starts(owners, seeds)] = True
-    kept = run_starts(owners, seeds, positions // spacing)
-    return ids.to_numpy()[owners[kept]], seeds[kept], positions[kept], is_first[kept]
+def _first_use() -> tuple:
+    return F.min("doc_id").alias("source_id"), F.min_by("position", "doc_id").alias("source_position")
 
 
-def _with_sources(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, each with the `source_id` and `source_position` of its first use."""
-    firsts = seeds.where("is_first").groupBy("seed")
-    firsts = firsts.agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("position", "doc_id").alias("source_position"),
-        F.max("doc_id").alias("last_id"),
-    )
-    shared = splittable(firsts.where(F.col("last_id") > F.col("source_id")).drop("last_id"), "seed")
-    return seeds.drop("is_first").join(shared, "seed")
+def _first_holders(held: DataFrame) -> DataFrame:
+    first = F.min(F.struct("source_id", "source_position")).alias("first")
+    return splittable(_all_holders(held).groupBy("seed").agg(first).select("seed", "first.*"), "seed")
 
 
-def _mark_clusters(shared: DataFrame, rules: Repeats) -> DataFrame:
-    """Add `is_clustered`: whether the shared seeds around a seed spread as far as they must in a verbatim passage."""
-    nearby = Window.partitionBy("doc_id").orderBy("position").rangeBetween(-rules.seed_reach, rules.seed_reach)
-    spread = F.max("position").over(nearby) - F.min("position").over(nearby)
-    return shared.withColumn("is_clustered", spread > rules.seed_reach - 2 * rules.window)
+def _all_holders(held: DataFrame) -> DataFrame:
+    return held.select("seed", F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
 
 
-def _unexplained_places(shared: DataFrame, found: DataFrame, rules: Repeats) -> DataFrame:
-    """Each document's `positions` of the seeds that some document has in a cluster but in no passage."""
-    clustered, position = shared.where("is_clustered"), F.col("position")
-    covers = (F.col("owner") == F.col("doc_id")) & position.between(F.col("start"), F.col("end") - rules.seed_words)
-    later = clustered.where(F.col("doc_id") > F.col("source_id"))
-    unexplained = later.join(found.select(F.col("doc_id").alias("owner"), "start", "end"), covers, "left_anti")
-    doubtful = broadcast_if_few(store_small(unexplained.select("seed").distinct(), "unexplained-seeds"))
-    places = clustered.join(doubtful, "seed", "left_semi").groupBy("doc_id")
-    return store_small(places.agg(F.collect_set(position).alias("positions")), "unexplained-places")
+def _clusters(shared: DataFrame, rules: Repeats) -> DataFrame:
+    """Each document's sorted `matches` that could be in a passage or its source. `is_first` is within a cluster."""
+
+    def clustered(batches):
+        for batch in _steps(batches):
+            owners, own = _flattened(batch["matches"])
+            order = np.argsort(_places(owners, own["position"]))
+            kept, numbers = _in_clusters(_places(owners, own["position"])[order], rules.min_matches, rules)
+            own = {name: values[order[kept]] for name, values in own.items()}
+            own["is_first"] = _is_first(numbers, own["seed"])
+            matches, firsts = pa.StructArray.from_arrays(list(own.values()), list(own)), run_starts(owners[kept])
+            yield batch["doc_id"].to_numpy()[owners[kept[firsts]]], list_array(np.append(firsts, len(kept)), matches)
 
+    listed = F.collect_list(F.struct("position", "source_id", "source_position", "seed", "holders")).alias("matches")
+    fields = "position: int, source_id: long, source_position: int, seed: long, holders: long, is_first: boolean"
+    return map_batches(shared.groupBy("doc_id").agg(listed), clustered, f"doc_id long, matches array<struct<{fields}>>")
 
-def _chains(matches: DataFrame, rules: Repeats) -> DataFrame:
-    """One row per chain: `doc_id`, `source_id` and its `anchors`. A document's matches are as few as its seeds."""
+
+def _in_clusters(places: np.ndarray, min_span: int, rules: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the seeds at sorted `places` that could be in a passage of `min_span` words, and their clusters.
+
+    They are scored as the best alignment that they allow, in which the words between seeds have just enough edits to
+    hold no further one. A cluster ends at a gap that the words on one of its sides cannot make up for.
+    """
+    size, max_loss = rules.seed_words, rules.edit_cost * rules.max_drop
+    steps = np.diff(places, prepend=-TEXT_STRIDE)
+    gaps = np.maximum(steps - size, 0)
+    losses = np.where(gaps > 0, (1 + rules.edit_cost) * (gaps + size - 1) / size - gaps, 0).clip(max=max_loss)
+    gains = np.minimum(steps, size)
+    after = np.cumsum(gains - losses)
+    before = after - gains
+    is_cut = losses >= max_loss
+    # Each stretch between cuts is set below all earlier ones, so that the running extremes start anew with it.
+    floors = np.cumsum(is_cut) * (np.abs(after).max(initial=0) * 2 + size + 1)
+    before, after = (np.rint(scores * size) - np.ceil(floors) * size for scores in (before, after))
+    is_cut[1:] |= before[1:] < np.minimum.accumulate(before)[:-1]
+    is_cut[1:] |= after[:-1] > np.maximum.accumulate(after[::-1])[::-1][1:]
+    numbers = np.cumsum(is_cut) - 1
+    bounds = np.append(np.flatnonzero(is_cut), len(places))
+    kept = np.flatnonzero((places[bounds[1:] - 1] + size - places[bounds[:-1]] >= min_span)[numbers])
+    return kept, numbers[kept]
+
+
+def _probes(clusters: DataFrame, found: DataFrame, rules: Repeats) -> DataFrame:
+    """Seeds, as rare as can be, of which every passage that reaches beyond the `found` ones holds at least one.
+
+    A stock phrase among rarer seeds is none of them, so it is not paired with all its holders.
+    """
+
+    def probes(batches):
+        for batch in _steps(batches):
+            (owners, own), (span_owners, spans) = _flattened(batch["matches"]), _flattened(batch["spans"])
+            ids, places = batch["doc_id"].to_numpy()[owners], _places(owners, own["position"])
+            reached = np.maximum.accumulate(np.append(0, _places(span_owners, spans["end"])))
+            reached = reached[np.searchsorted(_places(span_owners, spans["start"]), places, side="right")]
+            is_open = places + rules.seed_words > reached
+            ranks = 2 * np.log2(own["holders"]).astype(int) + ~is_open
+            left, is_probe = np.flatnonzero(own["source_id"] < ids), np.zeros(len(ids), bool)
+            # Seeds are taken out, rarest first, until those that are left make no cluster around an open one.
+            for rank in np.unique(ranks):
+                kept, numbers = _in_clusters(places[left], rules.min_words, rules)
+                left = left[kept[np.isin(numbers, numbers[is_open[left[kept]]])]]
+                marks = places[left[is_open[left]]]
+                first, last = (np.searchsorted(marks, places[left] + side * rules.min_words) for side in (-1, 1))
+                is_probe[left[(first < last) & (ranks[left] <= rank)]] = True
+                left = left[~is_probe[left]]
+            chosen = np.flatnonzero(is_probe)
+            chosen = chosen[_is_first(places[chosen] // REPEAT_SPACING, own["seed"][chosen])]
+            yield own["seed"][chosen], ids[chosen], own["position"][chosen]
+
+    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    marked = clusters.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return map_batches(marked, probes, "seed long, doc_id long, position int")
+
+
+def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The number of the list that each struct is in, and the structs' fields by name."""
+    structs = lists.flatten()
+    fields = {name: own.to_numpy(zero_copy_only=False) for name, own in zip(structs.type.names, structs.flatten())}
+    return owners_of(lists.offsets.to_numpy()), fields
+
+
+def _places(owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Positions in several texts on one scale, on which the texts lie far apart."""
+    return owners * TEXT_STRIDE + positions
+
+
+def _chains(listed: DataFrame, rules: Repeats, min_seeds: int = 1) -> DataFrame:
+    """The chains of `matches` with each earlier source that gives `min_seeds`: `doc_id`, `source_id`, `anchors`."""
 
     def chained(batches):
         for batch in _steps(batches):
-            owners = owners_of(batch["matches"].offsets.to_numpy())
-            positions, sources, source_positions = (own.to_numpy() for own in batch["matches"].flatten().flatten())
-            # A passage holds several shared seeds, so a seed with no other near it is a chance match or a stock phrase.
-            is_near = (np.diff(owners) == 0) & (np.diff(positions) <= rules.margin)
-            kept = np.flatnonzero(np.append(is_near, False) | np.append(False, is_near))
-            shifts = source_positions - positions
+            owners, own = _flattened(batch["matches"])
+            ids, sources, positions = batch["doc_id"].to_numpy()[owners], own["source_id"], own["position"]
+            kept = np.flatnonzero(sources < ids)
+            kept = kept[np.lexsort((positions[kept], own["source_position"][kept], sources[kept], owners[kept]))]
+            counts = np.diff(run_starts(owners[kept], sources[kept]), append=len(kept))
+            kept = kept[np.repeat(counts >= min_seeds, counts)]
+            repeats = (owners, sources, own["source_position"], positions // REPEAT_SPACING)
+            kept = kept[run_starts(*(column[kept] for column in repeats))]
+            shifts = own["source_position"] - positions
             kept = kept[np.lexsort((shifts[kept], sources[kept], owners[kept]))]
-            ids = batch["doc_id"].to_numpy()[owners[kept]]
-            sources, shifts, positions = sources[kept], shifts[kept], positions[kept]
+            ids, sources, shifts, positions = ids[kept], sources[kept], shifts[kept], positions[kept]
             # Seeds that follow each other closely on one diagonal make one anchor.
             firsts = run_starts(ids, sources, shifts, np.cumsum(np.diff(positions, prepend=0) > rules.margin))
             starts, lengths = positions[firsts], np.maximum.reduceat(positions, firsts) - positions[firsts] + 1
@@ -212,9 +285,8 @@ def _chains(matches: DataFrame, rules: Repeats) -> DataFrame:
             ]
             yield columns_of(found, 3)
 
-    listed = F.sort_array(F.collect_set(F.struct("position", "source_id", "source_position"))).alias("matches")
     schema = "doc_id long, source_id long, anchors array<struct<start: int, source_start: int, length: int>>"
-    return store_small(map_batches(matches.groupBy("doc_id").agg(listed), chained, schema), "chains")
+    return map_batches(listed, chained, schema)
 
 
 def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
@@ -235,6 +307,7 @@ def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
 
     def aligned(batches):
         for batch in _steps(batches):
+            batch = batch.take(_worth_aligning(batch["words"], batch["source_words"], rules))
             sides = ((own.values.to_numpy() for own in batch[name]) for name in ("words", "source_words"))
             rows = zip(batch.drop_columns(["words", "source_words"]).to_pylist(), *sides)
             yield columns_of([passage for row in rows for passage in _passages_along(*row, rules)], 8)
@@ -244,6 +317,22 @@ def _aligned(found: DataFrame, texts: DataFrame, rules: Repeats) -> DataFrame:
     return map_batches(fetched, aligned, f"{schema}, identity double")
 
 
+def _worth_aligning(words: pa.ListArray, source_words: pa.ListArray, rules: Repeats) -> np.ndarray:
+    """The rows in which the seeds that both lists of words hold make a cluster."""
+
+    def seeds(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        owners, values = owners_of(lists.offsets.to_numpy()), lists.flatten().to_numpy().astype(np.uint64)
+        hashes = owners.astype(np.uint64)
+        for step in range(rules.seed_words):
+            hashes = hashes * GOLDEN + np.roll(values, -step)
+        starts = np.flatnonzero(owners == np.roll(owners, 1 - rules.seed_words))
+        return hashes[starts], _places(owners[starts], starts)
+
+    (own, places), (theirs, _) = seeds(words), seeds(source_words)
+    places = places[pc.is_in(own, pa.array(theirs)).to_numpy(zero_copy_only=False)]
+    return sorted_distinct(places[_in_clusters(places, rules.min_words, rules)[0]] // TEXT_STRIDE)
+
+
 def _passages_along(row: dict, words: np.ndarray, source: np.ndarray, rules: Repeats) -> list[tuple]:
     origin, source_origin = row["origin"], row["source_origin"]
     anchors = (Anchor(**fields) for fields in row["anchors"])
