@@ -80,6 +80,18 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
     assert sorted(rows_of(found.select("doc_id", "source_id", "start", "end"))) == expected
 
 
+def test_a_passage_of_stock_lines_is_found_whichever_documents_had_the_lines_first(spark):
+    writer = Writer(25)
+    words = writer.words(90)
+    texts = [f"{writer.text(40)} {' '.join(words[start : start + 30])} end{start}" for start in range(0, 70, 10)]
+    # These hold all the lines side by side, but in no order that makes a passage.
+    for size in (9, 15, 30):
+        texts.append(" ".join(" ".join(words[start : start + size + 2]) for start in range(90 - size, -1, -size)))
+    texts += [" ".join(words), " ".join([*words[:45], "other", *words[46:]])]
+    removed = by_id(remove_repeated_passages(documents(spark, texts)), "removed_words")
+    assert (removed[len(texts) - 2], removed[len(texts) - 1]) == (0, 90)
+
+
 def test_a_verbatim_run_is_found_within_a_loose_copy(spark):
     words = Writer(18).words(500)
     loose = [word if 220 <= place < 275 or place % 3 else "other" for place, word in enumerate(words)]

@@ -8,7 +8,8 @@
 5. The words around each chain are fetched from both documents and aligned, which gives the passage's exact ends.
 
 A passage can escape this if its seeds first occur somewhere else, as in a text made of stock phrases. So where a
-cluster is left unexplained, its rarest seeds are joined to the first cluster that holds them.
+cluster is left unexplained, its rarest seeds are joined to the first cluster that holds them, and then to all earlier
+ones. That last step grows with the square of the number of clusters that share their phrases but no passage.
 """
 
 from dataclasses import dataclass
@@ -86,7 +87,7 @@ def find_repeated_passages(documents: DataFrame, rules: Repeats = Repeats()) ->
     # Sources that give only a few seeds can wait: most of those lie in a passage from another source.
     found = passages_from(_chains(clusters, rules, min_seeds=rules.min_matches // rules.seed_words))
     seeds = clusters.select("doc_id", F.inline("matches"))
-    for sources_of in (_first_holders,):
+    for sources_of in (_first_holders, _all_holders):
         probes = store_small(_probes(clusters, found, rules), "probes")
         if probes.isEmpty():
             break
