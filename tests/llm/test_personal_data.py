@@ -62,13 +62,22 @@ def test_terms_are_removed_generalised_or_kept_by_how_much_they_reveal(spark):
     cleaned = by_id(result, "sanitized_text")
     assert cleaned[0] == f"Ask  of [NAME] {texts[0].split()[4]} at [EMAIL] today"
     assert [span.kind for span in by_id(result, "spans")[0]] == ["removed", "generalised", "email"]
-    assert cleaned[8] == "Seen once: Vantroy [EMAIL]"
+    assert cleaned[8] == "[NAME] once: [NAME] [EMAIL]"
     assert all(cleaned[doc_id] == texts[doc_id] for doc_id in (6, 7, *range(9, 100)))
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
+def test_copies_of_one_text_reveal_only_the_name_beside_the_entity(spark):
     texts = ["Zorblat is at 192.0.2.7"] * 5 + [Writer(number).text(10) for number in range(20)]
-    assert by_id(sanitize(documents(spark, texts)), "sanitized_text")[0] == "Zorblat is at [IP]"
+    assert by_id(sanitize(documents(spark, texts)), "sanitized_text")[0] == "[NAME] is at [IP]"
+
+
+def test_a_name_beside_a_rare_entity_is_masked_and_unrelated_rare_words_stay(spark):
+    writer = Writer(26)
+    far = f"Quixville {writer.text(30)}"
+    texts = [f"{far}. Ask Vantroy at vt@example.org", "Ask Zorblat at 192.0.2.7", "192.0.2.7 belongs to Zorblat"]
+    texts += [f"Ask at {writer.text(10)}" for _ in range(97)]
+    expected = [f"{far}. Ask [NAME] at [EMAIL]", "Ask [NAME] at [IP]", "[IP] belongs to [NAME]", *texts[3:]]
+    assert by_id(sanitize(documents(spark, texts)), "sanitized_text") == dict(enumerate(expected))
 
 
 def test_overlapping_spans_are_masked_and_all_else_stays(spark):

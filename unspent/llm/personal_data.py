@@ -8,6 +8,9 @@ is asked how much of an entity's information content each term reveals:
 
 This is 0 for an unrelated term and 1 for a term that occurs only with the entity. In the texts that mention the entity,
 terms above one threshold are generalised to their class, and terms above a second are removed.
+
+One or two texts cannot tell an owner's name from any other rare word in them. With so little evidence, p(entity | term)
+is smoothed, and each text counts by how close the term stands to the mention.
 """
 
 from collections.abc import Callable
@@ -32,6 +35,10 @@ REQUIRED_CHARACTERS = {"email": "@", "phone": "+"}
 TERM = r"[\p{L}\p{M}\p{N}]+"
 GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*PATTERNS, GENERALISED, REMOVED)
+# A term's closeness to a mention is exp(-(distance / reach)^2), in characters. Names and numbers belong to an entity
+# from across a clause, other words only if they touch it. Beyond `HORIZON`, closeness is below 1e-10.
+NAME_REACH, WORD_REACH = 40, 2
+HORIZON = 5 * NAME_REACH
 
 
 def sanitize(
@@ -41,7 +48,8 @@ def sanitize(
 
     Spans count code points, exclude their end, and are sorted by start and then by `KINDS`. An entity becomes its kind,
     such as `[EMAIL]`, and a generalised term `[NAME]`, `[NUMBER]` or `[TERM]`. Spans may overlap: all that any of them
-    covers is masked. A term must be seen with an entity in `min_texts` different texts before it is held to reveal it.
+    covers is masked. Every entity is scored. A term seen with it in `min_texts` different texts counts wherever it
+    stands in them, and any other by its closeness to the mentions.
 
     A null text stays null, and like any text without an entity it has no spans and is unchanged. Texts of any length
     are searched in full. Ids play no part, and repeated rows get the same result.
@@ -71,49 +79,81 @@ def text_frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
 def _revealing_spans(texts: DataFrame, generalise_at: float, remove_at: float, min_texts: int) -> DataFrame:
     """`key` and `spans` of each text in which terms reveal one of its entities. A span's `value` is its class."""
     keyed = texts.withColumn("key", text_key())
-    mentions = _recurring_mentions(keyed, min_texts)
+    mentions = _mentions(keyed)
     exposed = keyed.join(broadcast_if_few(mentions.select("key")), "key", "left_semi").dropDuplicates(["key"])
     located = exposed.select("key", F.explode(_matches(F.col("text"), TERM, GENERALISED)).alias("span"))
     by_term = located.groupBy("key", F.xxhash64(F.lower("span.value")).alias("term"))
     classified = F.col("span").withField("value", _term_class(F.col("span.value")))
     occurrences = materialize(by_term.agg(F.collect_list(classified).alias("spans")), "term-occurrences")
 
+    close = materialize(_close_terms(occurrences, mentions), "close-terms")
     recurring = occurrences.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
-    frequencies = store_small(text_frequencies(texts, store_small(recurring, "recurring-terms")), "term-frequencies")
+    terms = store_small(recurring.union(close.select("term")).distinct(), "scored-terms")
+    frequencies = store_small(text_frequencies(texts, terms), "term-frequencies")
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
 
     def disclosure(with_both: Column) -> Column:
         return 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
 
     # A common term cannot reveal a rare entity even if it is always next to it, so such pairs are never formed.
-    pairs = occurrences.join(frequencies, "term").join(mentions, "key")
+    well_known = mentions.where(F.col("texts") >= min_texts).drop("texts", "places")
+    pairs = occurrences.join(frequencies, "term").join(well_known, "key")
     pairs = materialize(pairs.where(disclosure(F.col("with_entity")) >= generalise_at), "term-pairs")
     together = pairs.groupBy("company", "term", "with_entity", "with_term").agg(
         F.count("*").alias("texts"), disclosure(F.sum("copies")).alias("disclosure")
     )
     risky = together.where((F.col("texts") >= min_texts) & (F.col("disclosure") >= generalise_at))
     risky = risky.select("company", "term", "disclosure")
-    found = pairs.join(risky, ["company", "term"]).select("key", F.explode("spans").alias("span"), "disclosure")
+    found = pairs.join(risky, ["company", "term"]).select("key", "spans", "disclosure")
+
+    # The estimate is that of a term seen once more, without the entity. It never exceeds the plain one.
+    weighed = close.groupBy("company", "term", "with_entity").agg(F.sum("weight").alias("weight"))
+    smoothed = disclosure(F.col("weight") * F.col("with_term") / (F.col("with_term") + 1)).alias("disclosure")
+    likely = weighed.join(frequencies, "term").select("company", "term", smoothed)
+    likely = broadcast_if_few(store_small(likely.where(F.col("disclosure") >= generalise_at), "close-disclosures"))
+    beside = close.join(likely, ["company", "term"]).join(occurrences, ["key", "term"])
+    found = found.union(beside.select(*found.columns)).select("key", F.explode("spans").alias("span"), "disclosure")
     kind = F.when(F.max("disclosure") >= remove_at, KINDS.index(REMOVED)).otherwise(KINDS.index(GENERALISED))
     judged = found.groupBy("key", "span").agg(kind.alias("kind"))
     spans = F.collect_list(F.col("span").withField("kind", F.col("kind"))).alias("spans")
     return store_small(judged.groupBy("key").agg(spans), "revealing-spans")
 
 
-def _recurring_mentions(keyed: DataFrame, min_texts: int) -> DataFrame:
-    """Which texts mention the entities that are in `min_texts` texts or more, and in how many `copies`.
+def _mentions(keyed: DataFrame) -> DataFrame:
+    """Which texts mention each entity, at which `places` and in how many `copies`, and how many such `texts` there are.
 
     Entities that are in exactly the same texts have the same statistics and go on as one `company`, so that a long
     list of addresses is not paired with every term once per address.
     """
-    identities = F.transform(_entities(F.col("text")), lambda span: F.xxhash64(span.kind, _canonical(span)))
-    mentions = keyed.select("key", F.explode(F.array_distinct(identities)).alias("entity"))
-    mentions = store_small(mentions.groupBy("entity", "key").agg(F.count("*").alias("copies")), "mentions")
+    span = F.col("span")
+    spans = keyed.select("key", F.explode(_entities(F.col("text"))).alias("span"))
+    places = spans.groupBy(F.xxhash64(span.kind, _canonical(span)).alias("entity"), "key", "span.start", "span.end")
+    mentions = places.count().groupBy("entity", "key")
+    mentions = mentions.agg(F.max("count").alias("copies"), F.collect_list(F.struct("start", "end")).alias("places"))
+    mentions = store_small(mentions.select("key", "entity", "copies", "places"), "mentions")
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("company")
     )
-    recurring = mentions.join(splittable(entities.where(F.col("texts") >= min_texts), "entity"), "entity")
-    return store_small(recurring.select("key", "copies", "company", "with_entity").distinct(), "recurring-mentions")
+    companies = mentions.join(splittable(entities, "entity"), "entity")
+    companies = companies.groupBy("key", "copies", "company", "with_entity", "texts")
+    return store_small(companies.agg(F.flatten(F.collect_list("places")).alias("places")), "company-mentions")
+
+
+def _close_terms(occurrences: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms around each text's mentions. Their `weight` is their greatest closeness times the text's copies."""
+    span, place = F.col("span"), F.col("place")
+
+    def blocks(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / HORIZON), F.floor(end / HORIZON)))
+
+    spans = occurrences.select("key", "term", F.explode("spans").alias("span"))
+    places = mentions.select("key", "copies", "company", "with_entity", F.explode("places").alias("place"))
+    places = places.withColumn("block", blocks(place.start - HORIZON, place.end + HORIZON))
+    around = spans.withColumn("block", blocks(span.start, span.end)).join(places, ["key", "block"])
+    distance = F.greatest(span.start - place.end, place.start - span.end, F.lit(0))
+    closeness = F.exp(-((distance / F.when(span.value == "term", WORD_REACH).otherwise(NAME_REACH)) ** 2))
+    by_term = around.where(distance <= HORIZON).groupBy("key", "company", "with_entity", "term")
+    return by_term.agg(F.max(closeness * F.col("copies")).alias("weight"))
 
 
 def _entities(text: Column) -> Column:
