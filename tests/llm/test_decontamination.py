@@ -45,6 +45,15 @@ def test_every_item_is_found_in_any_disguise_and_nothing_else(spark, rules):
     assert items_found(result) == {number: [number] for number in range(len(items))}
 
 
+def test_a_quote_is_found_wherever_it_lies_in_a_long_item(spark):
+    writer, words = Writer(27), [f"item{place}" for place in range(128)]
+    quotes = [" ".join(words[start : start + size]) for size in (13, 12) for start in range(116)]
+    texts = [f"{writer.text(40)} {quote} {writer.text(40)}" for quote in quotes]
+    texts += [writer.text(300) for _ in range(400)]
+    result = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert items_found(result) == dict.fromkeys(range(116), [0])
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     writer = Writer(7)
     question, answer = writer.text(48), "quolm vantry"

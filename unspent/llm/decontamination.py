@@ -87,12 +87,17 @@ def longest_common_subsequence(first: list, second: list) -> int:
 
 
 def _blocks(benchmark: DataFrame, rules: Contamination) -> Iterator[list[Part]]:
+    # Neighbouring parts overlap, so that any `quote_words` words in a row lie within one of them.
+    overlap = rules.quote_words - 1
+    stride = max(PART_WORDS - overlap, rules.quote_words)
+
     def cut(texts, answers, item_ids):
         parts = []
         for words, answer, item_id in zip(_word_lists(texts), _word_lists(strings(answers)), item_ids.to_pylist()):
-            pieces = ceil(len(words) / PART_WORDS) if len(words) >= rules.min_words else 0
+            starts = max(len(words) - overlap, 1)
+            pieces = ceil(starts / stride) if len(words) >= rules.min_words else 0
             for piece in range(pieces):
-                own = words[len(words) * piece // pieces : len(words) * (piece + 1) // pieces]
+                own = words[starts * piece // pieces : starts * (piece + 1) // pieces + overlap]
                 closing = own[-CLOSING_WORDS:] if not answer and piece == pieces - 1 else []
                 parts.append(Part(item_id, own, answer or closing, len(closing)))
         return columns_of(parts, len(Part._fields))
