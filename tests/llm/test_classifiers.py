@@ -13,6 +13,7 @@ from unspent.llm.language import fit_languages, identify_language, letter_vector
 from unspent.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
 from unspent.llm.sparse import SparseRows
 from unspent.llm.tables import held_out_of_labels, read_corpus_table
+from unspent.llm.text import Words, letters_and_digits
 from unspent.llm.toxicity import fit_cumulative_link, fit_severity, score_severity
 
 TONGUES = {"aa": "ba be bi ka ke ki", "bb": "scho ü ßen ach ung", "cc": "да не по ст ов"}
@@ -97,6 +98,14 @@ def test_expected_severity_follows_held_out_grades(spark):
     assert [severities[doc_id] for doc_id in range(400, 500)] == pytest.approx(grades[400:], abs=0.3)
 
 
+def test_every_word_of_a_large_abusive_vocabulary_gets_a_weight(spark):
+    insults = [f"{number:04}grub" for number in range(1200)]
+    texts = [" ".join(insults[group::20]) for group in range(20)] * 10 + ["kind words"] * 800
+    model = fit_severity(documents(spark, texts), labels(spark, "grade", [1] * 200 + [0] * 800))
+    weights = dict(zip(model.terms, model.weights))
+    assert all(weights.get(term, 0) > 0 for term in Words(insults, letters_and_digits()).hashes.view(np.int64))
+
+
 def test_a_profile_is_the_sum_of_its_bound_trigrams():
     def bound(trigram):
         first, middle, last = letter_vectors(np.array([ord(letter) for letter in trigram]), 256)

@@ -39,17 +39,16 @@ def fit_severity(
     label: str = "grade",
     grades_per_flag: int = 1,
     max_rows: int = 20_000,
-    max_terms: int = 1000,
 ) -> SeverityModel:
     """Learn from at most `max_rows` documents that `labels` (`doc_id`, `label`) grades from 0 (harmless) upwards.
 
-    The `max_terms` terms that best tell graded from harmless texts are found on the executors, and only their counts
+    All terms that significantly tell graded from harmless texts are found on the executors, and only their counts
     are collected. If the labels are mere flags, `grades_per_flag` cuts the flagged texts into that many grades of
     equal size, by the evidence that a first fit finds in them. Null labels are left out, and a negative one is 0.
     Without any label above 0, every severity is 0.
     """
     sample = materialize(labelled_sample(documents, labels, label, max_rows), "graded-texts")
-    terms = _telling_terms(sample, max_terms)
+    terms = _telling_terms(sample)
     features, grades = _collect_features(sample, terms)
     weights, thresholds = fit_cumulative_link(features, grades)
     if grades_per_flag > 1 and len(thresholds) == 1:
@@ -116,8 +115,8 @@ def _term_occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose presence goes most clearly with a grade above 0."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The terms whose presence goes clearly with a grade above 0."""
 
     def counted(texts, grades):
         hashes, owners = _term_occurrences(Words(texts, letters_and_digits()))
@@ -139,10 +138,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         - log_likelihood(F.lit(graded), F.lit(texts))
     )
     suspects = counts.where(counts.graded * texts > counts.texts * graded).select("term", statistic.alias("statistic"))
-    best = suspects.orderBy(F.desc("statistic"), "term").take(max_terms)
+    suspects = materialize(suspects, "suspect-terms")
     # A small sample makes no term significant, so there the best ones set the bar.
-    bar = min(SIGNIFICANT, best[0].statistic / 2) if best else 0
-    return np.sort(np.array([row.term for row in best if row.statistic >= bar], np.int64))
+    bar = min(SIGNIFICANT, (suspects.agg(F.max("statistic")).first()[0] or 0) / 2)
+    return np.sort(suspects.where(F.col("statistic") >= bar).select("term").toArrow()["term"].to_numpy())
 
 
 def _features(texts: list[str], terms: np.ndarray) -> SparseRows:
