@@ -1,13 +1,17 @@
 """Repeated passages against planted ones and a listing of all long runs, and chaining against the plain recurrence."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import Writer, assert_adds_columns, by_id, documents, odd_documents
 from tests.support import rows_of
+from unspent.llm import repeated_passages
+from unspent.llm.arrays import offsets_of, packed, unpacked
 from unspent.llm.chaining import Anchor, chain_scores, chains
 from unspent.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
+from unspent.llm.shared_seeds import map_shared_seeds
 
 ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 150), st.integers(0, 150), st.integers(1, 20)), max_size=25)
 
@@ -27,6 +31,47 @@ def test_chain_scores_equal_those_of_trying_every_predecessor(anchors):
     assert sorted(anchor for chain in chains(anchors, 8, 0.1, 40) for anchor in chain) == anchors
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-70, 70) | st.integers(-(2**63), 2**63 - 1)), min_size=1))
+def test_packed_runs_come_back_as_they_were(runs):
+    column = packed(offsets_of(list(map(len, runs))), np.array(sum(runs, []), np.int64))
+    offsets, values = unpacked(column[1:])
+    assert [values[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == runs[1:]
+
+
+def test_shared_seeds_equal_those_of_listing_them_all(spark):
+    writer, uses = Writer(26), {}
+    texts = [writer.text(writer.randint(0, 200), ["ba", "be"]) for _ in range(60)]
+    ids = [writer.getrandbits(64) - 2**63 for _ in texts]
+    for doc_id, words in zip(ids, map(str.split, texts)):
+        for position, seed in enumerate(zip(words, words[1:], words[2:])):
+            uses.setdefault(seed, []).append((doc_id, position))
+    expected = [(*use, len(dict(own)), *min(own)) for own in uses.values() if len(dict(own)) > 1 for use in own]
+    names = "doc_id", "position", "holders", "source_id", "source_position"
+    rows, schema = documents(spark, texts, ids).repartition(5), ", ".join(f"{name} long" for name in names)
+    found = map_shared_seeds(rows, 3, lambda shared: [shared[name] for name in names], schema)
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_a_crowd_that_shares_lines_but_no_passage_is_not_aligned_in_pairs(spark, monkeypatch):
+    writer, counts, aligned = Writer(27), [], repeated_passages._aligned
+    words = writer.words(92)
+    lines = [" ".join(words[start : start + 5]) for start in range(0, 90, 3)]
+    # Each text of the crowd holds every seed of the passage, but in an order of its own.
+    texts = [f" own{number} ".join(writer.sample(lines, len(lines))) for number in range(40)]
+    texts += [" ".join(words), " ".join([*words[:45], "other", *words[46:]])]
+
+    def counting(chained, *others):
+        counts.append(chained.select("doc_id", "source_id").distinct().count())
+        return aligned(chained, *others)
+
+    monkeypatch.setattr(repeated_passages, "_aligned", counting)
+    monkeypatch.setattr("unspent.llm.crowds.TILE_ROWS", 30)
+    removed = by_id(remove_repeated_passages(documents(spark, texts)), "removed_words")
+    assert [removed[doc_id] for doc_id in range(len(texts))] == [0] * 41 + [92]
+    assert sum(counts) < 5 * len(texts)
+
+
 def verbatim_repeats(texts, size=50):
     """The document and position of every word in a run of `size` words that an earlier document has too."""
     first_holders, repeated = {}, set()
