@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents, to_money
 from unspent.functions.months import month_date, month_number, month_start
 from unspent.ledgers import ACTIVE, LIFETIME_MONTHS, Ledgers, expiry_age
+from unspent.operators.sizing import in_bounded_tasks
 
 
 def active_cards(issuance: DataFrame) -> DataFrame:
@@ -119,8 +120,11 @@ def card_activity(
 ) -> DataFrame:
     """Each card joined to its monthly flows from issue to expiry, with the `age` of each.
 
-    With `keep_unused`, a card without any keeps one row whose age and flow are null.
+    With `keep_unused`, a card without any keeps one row whose age and flow are null. As every card is then worked
+    through, they are dealt over tasks of bounded size.
     """
+    if keep_unused:
+        cards = in_bounded_tasks(cards, "card_id", flows)
     age = F.col("month") - F.col("cohort")
     in_life = (F.col("card_id") == F.col("flow_card_id")) & age.between(0, expiry_age(lifetime))
     return (
