@@ -1,6 +1,8 @@
 """Larger ledgers make more tasks, not larger ones."""
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows_of
 from unspent import Warehouse, read_ledgers
@@ -41,3 +43,15 @@ def test_large_colocated_ledgers_are_not_dealt_out_again(ledgers, outgrow, tmp_p
     outgrow()
     assert "REPARTITION_BY_NUM" in physical_plan(card_month_ledger(ledgers))
     assert "REPARTITION_BY_NUM" not in physical_plan(card_month_ledger(colocated))
+
+
+def test_profiles_are_searched_in_tasks_of_bounded_size(ledgers, monkeypatch):
+    sizes, fit = [], KMeans.fit
+
+    def measuring(search, examples):
+        sizes.extend(row[1] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(search, examples)
+
+    monkeypatch.setattr(KMeans, "fit", measuring)
+    monkeypatch.setattr("unspent.models.profiles.CURVES_PER_TASK", 200)
+    assert redemption_profiles(ledgers).count() == sum(sizes) > 400 and max(sizes) < 260

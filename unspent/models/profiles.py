@@ -1,5 +1,7 @@
 """Typical ways of spending a card, found by k-means on the monthly curves of expired cards."""
 
+from math import ceil
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +18,8 @@ from unspent.sources.scratch import materialize
 MAX_ITERATIONS = 100
 # The search ends once no center moves further than this. Next to no card changes cluster by then.
 TOLERANCE = 0.005
+# Curves take a few bytes each in their files, but hundreds in the cache that every step of the search reads.
+CURVES_PER_TASK = 100_000
 
 
 def redemption_curves(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
@@ -40,13 +44,16 @@ def redemption_profiles(
     curves = materialize(redemption_curves(ledgers, lifetime), "curves")
     curves = curves.withColumn("features", array_to_vector("curve"))
     # MLlib fails unless there are at least two different curves.
-    least, greatest = curves.agg(F.min(F.xxhash64("curve")), F.max(F.xxhash64("curve"))).first()
+    cards, least, greatest = curves.agg(F.count("*"), F.min(F.xxhash64("curve")), F.max(F.xxhash64("curve"))).first()
     if least == greatest:
         assigned = curves.withColumn("cluster", F.lit(0))
     else:
         # Its block solver also fails if there are fewer different curves than clusters.
         search = KMeans(k=clusters, seed=seed, solver="row", initSteps=3, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-        assigned = search.fit(curves).transform(curves).withColumnRenamed("prediction", "cluster")
+        tasks = ceil(cards / CURVES_PER_TASK)
+        dealt = curves.repartition(tasks, "card_id").sortWithinPartitions("card_id")
+        examples = dealt if tasks > curves.rdd.getNumPartitions() else curves
+        assigned = search.fit(examples).transform(curves).withColumnRenamed("prediction", "cluster")
 
     # The model's centers are the means of its last assignment but one.
     means = np.zeros((clusters, lifetime))
