@@ -55,3 +55,10 @@ def test_profiles_are_searched_in_tasks_of_bounded_size(ledgers, monkeypatch):
     monkeypatch.setattr(KMeans, "fit", measuring)
     monkeypatch.setattr("unspent.models.profiles.CURVES_PER_TASK", 200)
     assert redemption_profiles(ledgers).count() == sum(sizes) > 400 and max(sizes) < 260
+
+
+def test_the_risks_of_many_cards_are_worked_out_in_more_tasks(ledgers, outgrow):
+    expected = rows_of(breakage_risk(ledgers))
+    tasks = outgrow()
+    risks = breakage_risk(ledgers)
+    assert len(risks.inputFiles()) >= tasks and rows_of(risks) == expected
