@@ -62,3 +62,11 @@ def test_the_risks_of_many_cards_are_worked_out_in_more_tasks(ledgers, outgrow):
     tasks = outgrow()
     risks = breakage_risk(ledgers)
     assert len(risks.inputFiles()) >= tasks and rows_of(risks) == expected
+
+
+def test_the_expected_breakage_of_many_cards_is_worked_out_in_more_tasks(ledgers, outgrow):
+    expected = {row[:-1]: row[-1] for row in rows_of(expected_breakage(ledgers))}
+    tasks = outgrow()
+    result = expected_breakage(ledgers)
+    assert len(result.inputFiles()) >= tasks
+    assert {row[:-1]: row[-1] for row in rows_of(result)} == pytest.approx(expected)
