@@ -9,7 +9,8 @@ from tests.llm.support import Writer, assert_adds_columns, by_id, documents, odd
 from tests.support import rows_of
 from unspent.llm import repeated_passages
 from unspent.llm.arrays import offsets_of, packed, unpacked
-from unspent.llm.chaining import Anchor, chain_scores, chains
+from unspent.llm.chaining import Anchor, chain_scores, chains, passages
+from unspent.llm.openings import openings_at, possible_spans
 from unspent.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from unspent.llm.shared_seeds import map_shared_seeds
 
@@ -72,6 +73,45 @@ def test_a_crowd_that_shares_lines_but_no_passage_is_not_aligned_in_pairs(spark,
     assert sum(counts) < 5 * len(texts)
 
 
+def test_texts_that_share_only_short_phrases_are_not_aligned(spark, monkeypatch):
+    writer, pairs, aligned = Writer(28), set(), repeated_passages._aligned
+    phrases = [f"one{number} two{number} three{number}" for number in range(30)]
+    # The phrases lie as closely as the seeds of a passage, but no two texts have the same two side by side.
+    texts = [" ".join(phrases[place * step % 29] for place in range(29)) for step in range(1, 20)]
+    words = writer.words(51)
+    texts += [" ".join(words), " ".join("other" if place % 4 == 3 else word for place, word in enumerate(words))]
+
+    def listing(chained, *others):
+        pairs.update(rows_of(chained.select("doc_id", "source_id")))
+        return aligned(chained, *others)
+
+    monkeypatch.setattr(repeated_passages, "_aligned", listing)
+    monkeypatch.setattr("unspent.llm.openings.BUCKET_OPENINGS", 500)
+    found = find_repeated_passages(documents(spark, texts).repartition(5))
+    assert rows_of(found.select("doc_id", "source_id", "start", "end")) == [(20, 19, 0, 51)]
+    assert pairs == {(20, 19)}
+
+
+@pytest.mark.parametrize("cost", [1, 2, 3, 4])
+def test_the_shared_openings_of_any_alignment_leave_room_for_all_its_passages(cost):
+    writer, checked = Writer(29), 0
+    for _ in range(1500):
+        sides, runs, fresh = ([], []), [], iter(range(1, 10_000))
+        for _ in range(30):
+            run = [next(fresh) for _ in range(writer.randint(1, writer.choice([2 * cost - 1, 2 * cost, 3 * cost])))]
+            runs.append(Anchor(*map(len, sides), len(run)))
+            for side, gap in zip(sides, writer.choice([(1, 1)] * 12 + [(0, 1), (1, 0), (2, 2), (0, 3)])):
+                side += run + [next(fresh) for _ in range(gap)]
+        found = list(passages(runs, cost / (cost + 1), 16))
+        hashes = [openings_at(np.array(side, np.uint64), np.arange(len(side)), cost) for side in sides]
+        for own, theirs, field in ((*hashes, 0), (*hashes[::-1], 2)):
+            starts, ends = possible_spans(np.flatnonzero(np.isin(own, theirs).any(axis=0)), cost, 20)
+            for start, end in (passage[field : field + 2] for passage in found):
+                assert end - start < 20 or ((starts <= start) & (end <= ends)).any()
+                checked += end - start >= 20
+    assert checked > 1500
+
+
 def verbatim_repeats(texts, size=50):
     """The document and position of every word in a run of `size` words that an earlier document has too."""
     first_holders, repeated = {}, set()
