@@ -11,6 +11,7 @@ from unspent.models.profiles import redemption_profiles
 from unspent.operators.card_months import card_month_ledger
 from unspent.plans.close import close_months
 from unspent.plans.colocate import colocate
+from unspent.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -31,6 +32,19 @@ def outgrow(spark, data_root, monkeypatch):
     return shrink_tasks
 
 
+@pytest.fixture
+def state_plans(monkeypatch):
+    """The plans of the card states that the breakage models store."""
+    plans = []
+
+    def recording(rows, purpose):
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("unspent.models.card_breakage.materialize", recording)
+    return plans
+
+
 def test_a_large_journal_is_closed_in_more_tasks(spark, ledgers, outgrow):
     expected = rows_of(close_months(ledgers, Warehouse.temporary(spark).journal))
     tasks = outgrow()
@@ -70,3 +84,9 @@ def test_the_expected_breakage_of_many_cards_is_worked_out_in_more_tasks(ledgers
     result = expected_breakage(ledgers)
     assert len(result.inputFiles()) >= tasks
     assert {row[:-1]: row[-1] for row in rows_of(result)} == pytest.approx(expected)
+
+
+def test_risks_are_worked_out_without_sorting_the_spans(ledgers, state_plans):
+    breakage_risk(ledgers)
+    after_spans, _ = state_plans[0].split("Generate explode")
+    assert "Sort" not in after_spans

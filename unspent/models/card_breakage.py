@@ -8,7 +8,7 @@ summed into weighted cells first. The bins bound their number, so only the cells
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.literals import array_literal
@@ -91,12 +91,10 @@ def _card_states(ledgers: Ledgers, lifetime: int) -> DataFrame:
         .when(balance > 0, PARTIAL)
         .otherwise(SPENT)
     )
-    latest_first = Window.partitionBy("card_id").orderBy(F.desc("first_age"))
+    unspent = face - clamp("net", face)
     return (
-        balance_spans(cards, ledgers.redemptions, horizon, lifetime)
-        .withColumns(
-            {"balance": face - clamp("net", face), "months_expired": horizon - F.col("cohort") - expiry_age(lifetime)}
-        )
+        balance_spans(cards, ledgers.redemptions, horizon, lifetime, final_balance=unspent)
+        .withColumns({"balance": unspent, "months_expired": horizon - F.col("cohort") - expiry_age(lifetime)})
         .select(
             "card_id",
             split.alias("split"),
@@ -105,7 +103,7 @@ def _card_states(ledgers: Ledgers, lifetime: int) -> DataFrame:
             "end_age",
             face,
             balance,
-            F.first(balance).over(latest_first).alias("final_balance"),
+            "final_balance",
             usage.alias("usage"),
             F.floor(10 * (face - balance) / face).alias("share_bin"),
             F.floor(F.log2(face)).alias("face_bin"),

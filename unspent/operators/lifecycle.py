@@ -156,13 +156,16 @@ def closing_balances(cards: DataFrame, redemptions: DataFrame, lifetime: int = L
 
 
 def balance_spans(
-    cards: DataFrame, redemptions: DataFrame, horizon: Column, lifetime: int = LIFETIME_MONTHS
+    cards: DataFrame, redemptions: DataFrame, horizon: Column, lifetime: int = LIFETIME_MONTHS, **finals: Column
 ) -> DataFrame:
     """Each card's observed life, cut into the stretches over which its `net` total stands still.
 
     A span covers the ages `first_age` through `last_age`. It starts in a month with `transactions`, whose
     sum is `flow`, or at age 0 with none. This says all that one row per card and month would, in a
     number of rows that grows with the card's use rather than with its lifetime.
+
+    Each of `finals`, an expression of the card and `net`, is added with the value that it has in the card's last
+    span. Unlike a window over the result, this takes no further sort.
     """
     by_age = Window.partitionBy("card_id").orderBy("age")
     age, end_age = F.col("age"), F.col("end_age")
@@ -175,15 +178,17 @@ def balance_spans(
         F.when((F.col("position") == 1) & ~age.eqNullSafe(0), before_first_use),
         F.when(age.isNotNull(), from_this_use),
     )
+    lateness, whole_life = F.struct(age, -F.col("position")), Window.partitionBy("card_id")
     return (
         card_activity(cards, monthly_flows(redemptions), lifetime, keep_unused=True)
         .withColumns(
             {"net": running_net(), "next_age": F.lead("age").over(by_age), "position": F.row_number().over(by_age)}
         )
         .withColumn("end_age", last_observed_age(horizon, lifetime))
-        .select(*cards.columns, "end_age", F.explode(spans).alias("span"))
+        .withColumns({name: F.max_by(value, lateness).over(whole_life) for name, value in finals.items()})
+        .select(*cards.columns, *finals, "end_age", F.explode(spans).alias("span"))
         .where(F.col("span").isNotNull())
-        .select(*cards.columns, "end_age", "span.*")
+        .select(*cards.columns, *finals, "end_age", "span.*")
     )
 
 
