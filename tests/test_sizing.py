@@ -90,3 +90,9 @@ def test_risks_are_worked_out_without_sorting_the_spans(ledgers, state_plans):
     breakage_risk(ledgers)
     after_spans, _ = state_plans[0].split("Generate explode")
     assert "Sort" not in after_spans
+
+
+def test_expected_breakage_is_worked_out_without_sorting_the_spans(ledgers, state_plans):
+    expected_breakage(ledgers)
+    after_spans, _ = state_plans[0].split("Generate explode")
+    assert "Sort" not in after_spans
