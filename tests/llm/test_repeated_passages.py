@@ -10,7 +10,8 @@ from tests.support import rows_of
 from unspent.llm import repeated_passages
 from unspent.llm.arrays import offsets_of, packed, unpacked
 from unspent.llm.chaining import Anchor, chain_scores, chains, passages
-from unspent.llm.openings import openings_at, possible_spans
+from unspent.llm.crowds import paired_reaches, reaches
+from unspent.llm.openings import openings_at, possible_spans, shared_spans
 from unspent.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from unspent.llm.shared_seeds import map_shared_seeds
 
@@ -73,6 +74,59 @@ def test_a_crowd_that_shares_lines_but_no_passage_is_not_aligned_in_pairs(spark,
     assert sum(counts) < 5 * len(texts)
 
 
+def test_small_groups_that_share_lines_but_no_passage_are_not_aligned_in_pairs(spark, monkeypatch):
+    writer, pairs, aligned = Writer(30), set(), repeated_passages._aligned
+    words = writer.words(122)
+    lines = [" ".join(words[start : start + 8]) for start in range(0, 120, 6)]
+    texts = [f" own{number} ".join(writer.sample(lines, len(lines))) for number in range(14)]
+    texts += [" ".join(words), " ".join([*words[:45], "other", *words[46:]])]
+
+    def listing(chained, *others):
+        pairs.update(rows_of(chained.select("doc_id", "source_id")))
+        return aligned(chained, *others)
+
+    monkeypatch.setattr(repeated_passages, "_aligned", listing)
+    found = find_repeated_passages(documents(spark, texts))
+    assert rows_of(found.select("doc_id", "source_id", "start", "end")) == [(15, 14, 0, 122)]
+    assert len(pairs) < 3 * len(texts)
+
+
+def test_reaches_are_the_same_pair_by_pair_and_in_a_tile():
+    draws = np.random.default_rng(31)
+    common, others = draws.integers(0, 40, 64), draws.integers(0, 80, (2, 60, 64))
+    words, sources = np.where(draws.random((2, 60, 64)) < draws.random((2, 60, 1)) / 2, others, common)
+    rows, columns = np.indices((60, 60)).reshape(2, -1)
+    expected = reaches(words, sources, 3, 16).reshape(3, -1)
+    assert (paired_reaches(words[rows], sources[columns], 3, 16) == expected).all() and len(set(expected[0])) > 30
+
+
+@pytest.mark.parametrize("partitions", [1, 5], ids=["within a block", "across blocks"])
+def test_spans_end_where_the_sharing_ends_and_tell_copies_from_sources(spark, monkeypatch, partitions):
+    def run(name, length):
+        return " ".join(f"{name}x{number}" for number in range(length))
+
+    texts = [f"{run(f'before{number}', 40)} {run('shared', 60)} {run(f'after{number}', 40)}" for number in range(3)]
+    texts += [" ".join([run("refrain", 10)] * 9), run("alone", 90), ""]
+    monkeypatch.setattr("unspent.llm.openings.BUCKET_OPENINGS", 500)
+    rows = documents(spark, texts).repartition(partitions)
+    forward = shared_spans(rows, 3, 38).toDF("doc_id", "forward", "copies")
+    backward = shared_spans(rows.join(forward, "doc_id").repartition(partitions), 3, 38, ["forward"])
+    starts = forward.select("doc_id", "forward.start", "copies.start")
+    ends = backward.select("doc_id", "spans.end", "copies.end")
+    assert sorted(map(tuple, starts.collect())) == [(0, [40], []), (1, [40], [40]), (2, [40], [40])]
+    assert sorted(map(tuple, ends.collect())) == [(0, [100], []), (1, [100], [100]), (2, [100], [100])]
+
+
+def test_a_source_keeps_its_span_where_the_seeds_of_its_copy_are_common(spark, monkeypatch):
+    words = Writer(32).words(60)
+    # The second text goes on from each seed of the passage in one more way.
+    others = " ".join(f"{' '.join(words[start : start + 3])} own{start}" for start in range(58))
+    rows = documents(spark, [" ".join(words)], [0]).union(documents(spark, [f"{' '.join(words)} {others}"], [1]))
+    monkeypatch.setattr("unspent.llm.openings.MAX_SKETCHES", 1)
+    spans = {row.doc_id: row for row in shared_spans(rows, 3, 38).collect()}
+    assert all(own.start == 0 and own.end >= 60 for own in (spans[0].spans[0], spans[1].copies[0]))
+
+
 def test_texts_that_share_only_short_phrases_are_not_aligned(spark, monkeypatch):
     writer, pairs, aligned = Writer(28), set(), repeated_passages._aligned
     phrases = [f"one{number} two{number} three{number}" for number in range(30)]
@@ -112,6 +166,12 @@ def test_the_shared_openings_of_any_alignment_leave_room_for_all_its_passages(co
     assert checked > 1500
 
 
+def test_a_short_passage_keeps_its_end_after_a_long_one_and_some_chance_openings():
+    places = np.concatenate((np.arange(915), np.arange(4560, 4900, 40), np.arange(4928, 4977)))
+    starts, ends = possible_spans(places, 3, 38)
+    assert starts.tolist() == [0, 4928] and ends[-1] >= 4982
+
+
 def verbatim_repeats(texts, size=50):
     """The document and position of every word in a run of `size` words that an earlier document has too."""
     first_holders, repeated = {}, set()
