@@ -1,5 +1,7 @@
 """Larger ledgers make more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from unspent import Warehouse, read_ledgers
 from unspent.models.card_breakage import breakage_risk, expected_breakage
 from unspent.models.profiles import redemption_profiles
 from unspent.operators.card_months import card_month_ledger
+from unspent.operators.lifecycle import monthly_flows
 from unspent.plans.close import close_months
 from unspent.plans.colocate import colocate
 from unspent.sources.scratch import materialize
@@ -86,6 +89,23 @@ def test_the_expected_breakage_of_many_cards_is_worked_out_in_more_tasks(ledgers
     assert {row[:-1]: row[-1] for row in rows_of(result)} == pytest.approx(expected)
 
 
+def test_every_shuffle_behind_the_card_states_grows_with_the_ledgers(ledgers, outgrow, state_plans):
+    tasks = outgrow()
+    expected_breakage(ledgers)
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", state_plans[0])
+    assert len(counts) <= 3 and set(counts) == {str(tasks)}
+
+
+def test_a_large_ledger_is_dealt_out_before_it_is_summed_and_gives_the_same_flows(ledgers, outgrow):
+    def flows():
+        return monthly_flows(ledgers.redemptions, ledgers.issuance, last_date=F.max("redemption_date"))
+
+    expected = rows_of(flows())
+    outgrow()
+    assert "Aggregate" not in physical_plan(flows()).rpartition("Exchange")[2]
+    assert rows_of(flows()) == expected
+
+
 def test_risks_are_worked_out_without_sorting_the_spans(ledgers, state_plans):
     breakage_risk(ledgers)
     after_spans, _ = state_plans[0].split("Generate explode")

@@ -27,7 +27,7 @@ def redemption_curves(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> Data
     cards = expired_cards(ledgers, lifetime).where(F.col("issued_amount") > 0).select("card_id", "cohort", "face")
     age, flow, face = F.col("age"), F.col("flow"), F.col("face")
     return (
-        card_activity(cards, monthly_flows(ledgers.redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(ledgers.redemptions, cards), lifetime, keep_unused=True)
         .groupBy("card_id", face)
         .agg(F.array(*(F.sum(only_if(age <= reached, flow)) for reached in range(lifetime))).alias("nets"))
         .select("card_id", F.transform("nets", lambda net: clamp(net, face) / face).alias("curve"))

@@ -32,7 +32,7 @@ def full_redemption_survival(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS)
     cards = funded_cards(ledgers.issuance).select("card_id", "currency", "cohort", "face")
     age, drained_at = F.col("age"), F.col("drained_at")
     outcomes = (
-        card_activity(cards, monthly_flows(ledgers.redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(ledgers.redemptions, cards), lifetime, keep_unused=True)
         .withColumn("net", running_net())
         .groupBy("card_id", "currency", "cohort")
         .agg(F.min(F.when(F.col("net") >= F.col("face"), age)).alias("drained_at"))

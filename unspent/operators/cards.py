@@ -72,7 +72,7 @@ def classify_cards(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFra
     Overdrafts are judged at month ends, so an excess that is refunded within its month is none.
     """
     cards = card_terms(ledgers.issuance).select("card_id", "cohort", "face")
-    flows = monthly_flows(ledgers.redemptions)
+    flows = monthly_flows(ledgers.redemptions, cards)
     use = (
         card_activity(cards, flows, lifetime, keep_unused=True)
         .withColumn("net", running_net())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from unspent.functions.money import clamp, only_if, sum_or_zero, to_cents, to_money
 from unspent.functions.months import month_date, month_number, month_start
 from unspent.ledgers import ACTIVE, LIFETIME_MONTHS, Ledgers, expiry_age
-from unspent.operators.sizing import in_bounded_tasks
+from unspent.operators.sizing import bounded_tasks, in_bounded_tasks
 
 
 def active_cards(issuance: DataFrame) -> DataFrame:
@@ -93,19 +93,21 @@ def last_observed_age(horizon: Column, lifetime: int) -> Column:
     return F.least(horizon - F.col("cohort"), F.lit(expiry_age(lifetime)))
 
 
-def monthly_flows(redemptions: DataFrame, **measures: Column) -> DataFrame:
-    """One row per card and `month` with transactions: their number, net `flow`, sum `paid` and `measures`."""
+def monthly_flows(redemptions: DataFrame, *partners: DataFrame, **measures: Column) -> DataFrame:
+    """One row per card and `month` with transactions: their number, net `flow`, sum `paid` and `measures`.
+
+    `measures` aggregate the distinct values of `redemption_date`. A large ledger is summed in tasks of bounded size:
+    by day first, which spreads the busiest card, and then by month, dealt by card as a join with `partners` needs it.
+    """
     cents = F.col("cents")
-    return (
-        redemptions.withColumn("cents", to_cents("redemption_amount"))
-        .groupBy("card_id", month_number("redemption_date").alias("month"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum(cents).alias("flow"),
-            F.sum(F.greatest(cents, F.lit(0))).alias("paid"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
+    sums = {"transactions": F.count("*"), "flow": F.sum(cents), "paid": F.sum(F.greatest(cents, F.lit(0)))}
+    rows = redemptions.withColumn("cents", to_cents("redemption_amount"))
+    if tasks := bounded_tasks(redemptions, *partners):
+        days = rows.repartition(tasks, "card_id", "redemption_date").groupBy("card_id", "redemption_date")
+        rows = days.agg(*(total.alias(name) for name, total in sums.items())).repartition(tasks, "card_id")
+        sums = {name: F.sum(name) for name in sums}
+    months = rows.groupBy("card_id", month_number("redemption_date").alias("month"))
+    return months.agg(*(total.alias(name) for name, total in (sums | measures).items()))
 
 
 def monthly_entries(redemptions: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def closing_balances(cards: DataFrame, redemptions: DataFrame, lifetime: int = L
     """
     redeemed = clamp("net", "face")
     return (
-        card_activity(cards, monthly_flows(redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(redemptions, cards), lifetime, keep_unused=True)
         .groupBy(*cards.columns)
         .agg(sum_or_zero("flow").alias("net"))
         .select(*cards.columns, redeemed.alias("redeemed"), (F.col("face") - redeemed).alias("balance"))
@@ -180,7 +182,7 @@ def balance_spans(
     )
     lateness, whole_life = F.struct(age, -F.col("position")), Window.partitionBy("card_id")
     return (
-        card_activity(cards, monthly_flows(redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(redemptions, cards), lifetime, keep_unused=True)
         .withColumns(
             {"net": running_net(), "next_age": F.lead("age").over(by_age), "position": F.row_number().over(by_age)}
         )

@@ -56,7 +56,7 @@ def _ages_in_each_state(ledgers: Ledgers, lifetime: int) -> DataFrame:
     has_paid, net = F.col("paid") > 0, F.col("net")
     turns = F.bit_xor(only_if(holds_value(net) != holds_value(net - F.col("flow")), from_this_age))
     return (
-        card_activity(cards, monthly_flows(ledgers.redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(ledgers.redemptions, cards), lifetime, keep_unused=True)
         .withColumn("net", running_net())
         .groupBy(*cards.columns)
         .agg(

@@ -54,7 +54,7 @@ def liability_aging(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFr
     live = live_ledgers(ledgers, horizon, lifetime)
     cards = card_terms(live.issuance).select("card_id", "currency", "cohort", "face")
     return (
-        card_activity(cards, monthly_flows(live.redemptions), lifetime, keep_unused=True)
+        card_activity(cards, monthly_flows(live.redemptions, cards), lifetime, keep_unused=True)
         .groupBy(*cards.columns)
         .agg(
             (F.col("face") - clamp(sum_or_zero("flow"), "face")).alias("balance"),
@@ -75,7 +75,7 @@ def lifetime_scenarios(ledgers: Ledgers, lifetimes: Sequence[int] = (12, 18, 24,
     cards = card_terms(ledgers.issuance).select("card_id", "cohort", "face")
     nets = {months: f"net_{months}" for months in lifetimes}
     per_card = (
-        card_activity(cards, monthly_flows(ledgers.redemptions), max(lifetimes), keep_unused=True)
+        card_activity(cards, monthly_flows(ledgers.redemptions, cards), max(lifetimes), keep_unused=True)
         .groupBy(*cards.columns)
         .agg(*(F.sum(only_if(F.col("age") < months, "flow")).alias(net) for months, net in nets.items()))
     )
@@ -114,7 +114,7 @@ def time_to_first_use(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> Data
     """
     cards = card_terms(ledgers.issuance).select("card_id", "cohort", "issuance_date")
     payments = ledgers.redemptions.where(F.col("redemption_amount") > 0)
-    flows = monthly_flows(payments, first_date=F.min("redemption_date"))
+    flows = monthly_flows(payments, cards, first_date=F.min("redemption_date"))
     days = F.datediff(F.min("first_date"), "issuance_date")
     wait, used = F.col("wait"), F.col("used")
     cohort = Window.partitionBy("cohort")

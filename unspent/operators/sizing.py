@@ -15,12 +15,18 @@ def in_bounded_tasks(rows: DataFrame, key: str, *partners: DataFrame) -> DataFra
 
     This takes the place of the join's own shuffle. Small tables are left as they are, and so are bucketed ones.
     """
-    tables = [table for frame in (rows, *partners) for table in _tables_behind(frame)]
+    tasks = bounded_tasks(rows, *partners)
+    return rows.repartition(tasks, key) if tasks else rows
+
+
+def bounded_tasks(*frames: DataFrame) -> int | None:
+    """How many tasks the tables behind `frames` call for, unless they are small or bucketed."""
+    tables = [table for frame in frames for table in _tables_behind(frame)]
     sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
     tasks = sum(size for size in sizes if size < _UNKNOWN_SIZE) // STORED_BYTES_PER_TASK
-    if tasks <= rows.sparkSession.sparkContext.defaultParallelism or any(map(_is_bucketed, tables)):
-        return rows
-    return rows.repartition(tasks, key)
+    if tasks <= frames[0].sparkSession.sparkContext.defaultParallelism or any(map(_is_bucketed, tables)):
+        return None
+    return tasks
 
 
 def _tables_behind(rows: DataFrame) -> list:
