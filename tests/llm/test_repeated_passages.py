@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import Writer, assert_adds_columns, by_id, documents, odd_documents
 from tests.support import physical_plan, rows_of
 from unspent.llm import crowds, openings, repeated_passages
-from unspent.llm.arrays import offsets_of, packed, unpacked
+from unspent.llm.arrays import binary_values, is_among, offsets_of, packed, unpacked
 from unspent.llm.chaining import Anchor, align, chain_scores, chains, passages
 from unspent.llm.crowds import paired_reaches, reaches
 from unspent.llm.openings import openings_at, possible_spans, shared_spans
@@ -45,6 +45,15 @@ def test_packed_runs_come_back_as_they_were(runs):
     assert [values[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == runs[1:]
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_membership_equals_that_of_a_set(count):
+    draws = np.random.default_rng(37)
+    values = np.append(draws.integers(0, 2**64, 8000, np.uint64), np.uint64(0))
+    members = draws.choice(values, count)
+    assert is_among(values, members).tolist() == list(map(set(members.tolist()).__contains__, values.tolist()))
+    assert is_among(values[:0], members).tolist() == []
+
+
 def test_shared_seeds_equal_those_of_listing_them_all(spark):
     writer, uses = Writer(26), {}
     texts = [writer.text(writer.randint(0, 200), ["ba", "be"]) for _ in range(60)]
@@ -142,6 +151,66 @@ def test_sketches_are_shuffled_half_at_a_time_and_give_the_same_spans(spark, mon
     assert [row.doc_id for row in found] == list(range(1, 40, 2))
 
 
+def test_sketches_that_are_spread_over_more_rows_take_more_waves_and_give_the_same_spans(spark, monkeypatch):
+    writer, counts, in_waves = Writer(35), [], openings.in_waves
+    passage = writer.text(90)
+    rows = documents(spark, [f"{writer.text(80)} {passage * (number % 2)} {writer.text(80)}" for number in range(20)])
+
+    def counting(rows_of_wave, waves, purpose):
+        counts.append(waves)
+        return in_waves(rows_of_wave, waves, purpose)
+
+    monkeypatch.setattr(openings, "in_waves", counting)
+    monkeypatch.setattr(openings, "BUCKET_OPENINGS", 500)
+    found = sorted(shared_spans(rows, 3, 38).collect())
+    monkeypatch.setattr(openings, "BLOCK_WORDS", 400)
+    assert found == sorted(shared_spans(rows, 3, 38).collect()) and counts[1] > counts[0]
+    assert [row.doc_id for row in found] == list(range(1, 20, 2))
+
+
+def test_openings_and_clusters_have_left_the_disk_when_crowds_are_screened(spark, monkeypatch, tmp_path):
+    writer, stored, best_pairs = Writer(30), set(), repeated_passages.best_pairs
+    words = writer.words(122)
+    lines = [" ".join(words[start : start + 8]) for start in range(0, 120, 6)]
+    texts = [f" own{number} ".join(writer.sample(lines, len(lines))) for number in range(14)] + [" ".join(words)] * 2
+    (tmp_path / "foreign").mkdir()
+    monkeypatch.setattr("unspent.sources.scratch.shared_folder", lambda spark: str(tmp_path))
+
+    def listing(*arguments):
+        stored.update(path.name.removeprefix("unspent-").rpartition("-")[0] for path in tmp_path.iterdir())
+        return best_pairs(*arguments)
+
+    monkeypatch.setattr(repeated_passages, "best_pairs", listing)
+    found = find_repeated_passages(documents(spark, texts))
+    assert rows_of(found.select("doc_id", "source_id", "start", "end")) == [(15, 14, 0, 122)]
+    assert "holders" in stored and stored.isdisjoint({"openings", "spans", "seed-clusters"})
+    assert (tmp_path / "foreign").is_dir()
+
+
+def test_screening_fetches_two_bytes_of_each_word(spark, monkeypatch):
+    words = repeated_passages._words(documents(spark, [Writer(36).text(70)]))
+    uses = spark.createDataFrame([(7, 0, 30, True)], f"{repeated_passages.USE_SCHEMA}, is_probe boolean")
+    found = spark.createDataFrame([], "doc_id long, start int, end int")
+    monkeypatch.setattr(repeated_passages, "map_batches", lambda rows, *others: rows)
+    fetched = repeated_passages._with_contexts(words, found, repeated_passages.Repeats(), uses)
+    assert [len(value) for value in fetched.drop("doc_id", "uses", "spans").first()] == [2 * 70]
+
+
+def test_words_far_from_anything_shared_are_not_stored(spark, monkeypatch):
+    counts, aligned = [], repeated_passages._aligned
+    passage, *others = (" ".join(f"{name}x{number}" for number in range(900)) for name in "abcde")
+    texts = [f"{before} {passage} {after}" for before, after in (others[:2], others[2:])]
+
+    def counting(chained, words, rules):
+        counts.append(np.count_nonzero(binary_values(words.toArrow()["lower"], np.uint16)[1]))
+        return aligned(chained, words, rules)
+
+    monkeypatch.setattr(repeated_passages, "_aligned", counting)
+    found = find_repeated_passages(documents(spark, texts))
+    assert rows_of(found.select("doc_id", "start", "end", "identity")) == [(1, 900, 1800, 1)]
+    assert 2 * 900 < max(counts) < 2 * 1100
+
+
 def test_a_crowd_that_outgrows_the_corpus_is_screened_in_waves_and_loses_no_pair(spark, monkeypatch):
     sizes, map_groups, rules = [], crowds.map_groups, repeated_passages.Repeats()
     uses = spark.range(60).select(F.lit(7).cast("long").alias("seed"), F.col("id").alias("doc_id"))
