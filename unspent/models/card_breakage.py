@@ -174,4 +174,4 @@ def fit_log_odds(cells: np.ndarray, offsets: int) -> np.ndarray:
     while np.abs(step).max() > TOLERANCE:
         next_loss, next_step = loss_and_step(best - step)
         best, loss, step = (best - step, next_loss, next_step) if next_loss < loss else (best, loss, step / 2)
-    return best
+    return best - step
