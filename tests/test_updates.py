@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS
 from tests.support import frame, ledgers_of, month, rows_of
@@ -10,8 +11,9 @@ from unspent import Warehouse, cohort_mart
 from unspent.operators.corrections import mart_restatement
 from unspent.plans import build
 from unspent.plans.load import store_ledgers
-from unspent.plans.update import apply_updates
+from unspent.plans.update import apply_updates, update_warehouse
 from unspent.schemas import ISSUANCE, REDEMPTION
+from unspent.sources.table import Excerpt
 
 NOON, EVENING = "2024-03-01 12:00:00", "2024-03-01 20:00:00"
 
@@ -28,6 +30,11 @@ def apply(warehouse, spec, messages):
     return apply_updates(frame(warehouse.spark, spec.update_schema, messages), spec, warehouse, cards)
 
 
+def update(warehouse, cards, redemptions):
+    queues = ((ISSUANCE, cards), (REDEMPTION, redemptions))
+    return update_warehouse(*(frame(warehouse.spark, spec.update_schema, rows) for spec, rows in queues), warehouse)
+
+
 def test_the_latest_accepted_message_wins_and_a_rerun_changes_nothing(warehouse):
     messages = [
         (9, "C01-R1", "C01", "2022-03-05", 1, NOON),
@@ -77,6 +84,61 @@ def test_corrections_give_the_rebuilt_mart_without_rebuilding(warehouse, monkeyp
     assert_corrected("2024-06")
 
 
+def test_an_update_searches_each_ledger_by_its_key_only_once(warehouse, monkeypatch):
+    build.refresh_mart(warehouse)
+    snapshots = [ledger.current().path for ledger in (warehouse.issuance, warehouse.redemptions)]
+    inputs, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # The transaction leaves a card that neither queue names.
+    moved = (1, "C08-R1", "C03", "2022-06-01", 120, NOON)
+    mart = update(warehouse, [(1, "C07", "U2", "2022-05-20", 40, "USD", "ACTIVE", NOON)], [moved])
+    assert rows_of(mart) == rows_of(cohort_mart(warehouse.ledgers()))
+    # The transactions are searched once more, by card.
+    assert [sum(snapshot in files for files in inputs) for snapshot in snapshots] == [1, 2]
+
+
+def test_an_update_also_corrects_the_mart_for_one_that_was_cut_short(warehouse):
+    build.refresh_mart(warehouse)
+    apply(warehouse, REDEMPTION, [(1, "C08-R1", "C03", "2022-06-01", 120, NOON)])
+    mart = update(warehouse, [], [(2, "NEW", "C01", "2022-06-01", 5, NOON)])
+    assert rows_of(mart) == rows_of(cohort_mart(warehouse.ledgers()))
+
+
+def test_an_update_of_nulls_and_repeated_ids_stores_what_its_single_steps_do(spark, tmp_path):
+    # Rows made up for the test, which break the ledgers' constraints on purpose.
+    cards = [(name, "U", "2024-01-05", 50, "USD", "ACTIVE") for name in ("A", "A", "B", "B", "C", None)]
+    uses = [*[("R1", "A", "2024-01-09", 10)] * 2, ("R2", "B", "2024-02-01", 20), ("R2", "C", "2024-02-01", 30)]
+    uses += [(None, "A", "2024-02-02", 1), ("R3", None, "2024-02-03", 2), ("R4", "C", None, None)]
+    card_queue = [(1, name, "U", "2024-02-05", 15, "USD", "ACTIVE", NOON) for name in ("A", "D", "D", None)]
+    use_queue = [(1, name, "D", "2024-02-09", 7, NOON) for name in ("R1", "R3", "R4", None)]
+    later_queue = [(2, "R1", "A", "2024-03-01", 9, EVENING), (3, "R2", "A", "2024-03-01", 9, EVENING)]
+    later_queue += [(4, "R5", name, "2024-03-01", 9, EVENING) for name in ("UNKNOWN", None)]
+
+    at_once, in_steps = (Warehouse(spark, str(tmp_path / name)) for name in ("at-once", "in-steps"))
+    for warehouse in (at_once, in_steps):
+        store_ledgers(ledgers_of(spark, cards, uses), warehouse)
+        build.refresh_mart(warehouse)
+    for queues in ((card_queue, use_queue), ([], later_queue)):
+        update(at_once, *queues)
+        for spec, messages in zip((ISSUANCE, REDEMPTION), queues):
+            apply(in_steps, spec, messages)
+        build.refresh_mart(in_steps)
+        for name, stored in at_once.tables().items():
+            assert rows_of(stored.read()) == rows_of(in_steps.tables()[name].read())
+
+
+def test_an_excerpt_never_takes_the_place_of_its_table(spark, warehouse):
+    excerpt = Excerpt(warehouse.issuance, ledgers_of(spark, WORKED_CARDS[:1]).issuance)
+    with pytest.raises(PermissionError):
+        excerpt.replace(excerpt.read())
+    assert (excerpt.read().count(), warehouse.issuance.read().count()) == (1, len(WORKED_CARDS))
+
+
 def test_another_lifetime_rebuilds_the_mart(warehouse):
     build.refresh_mart(warehouse)
     assert build.refresh_mart(warehouse, lifetime=2).count() == 6

@@ -1,6 +1,7 @@
 """Building the stored mart in full, and bringing it up to date after the ledgers have changed."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from unspent.operators.conversion import converted_mart
 from unspent.operators.corrections import LedgerChanges, corrected_mart, horizon_near
 from unspent.operators.mart import cohort_mart
 from unspent.sources.scratch import materialize
-from unspent.sources.table import Table
+from unspent.sources.table import Excerpt, Table
 from unspent.sources.warehouse import Warehouse
 
 # A mart's label: the versions of the two ledgers that it reflects, and the lifetime it was built with.
@@ -17,6 +18,13 @@ _LABEL = "issuance{}-redemption{}-lifetime{}"
 _LABEL_PATTERN = re.compile(_LABEL.replace("{}", r"(\d+)"))
 
 
+class LedgerExcerpts(NamedTuple):
+    """Taken before an update: every card that it can touch, and every transaction that it can replace."""
+
+    issuance: Excerpt
+    redemptions: Excerpt
+
+
 def build_mart(ledgers: Ledgers, target: Table, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
     """Replace `target` by the mart of `ledgers`, and return it as stored.
 
@@ -34,19 +42,22 @@ def build_converted_mart(
     return target.read()
 
 
-def refresh_mart(warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
+def refresh_mart(
+    warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS, excerpts: LedgerExcerpts | None = None
+) -> DataFrame:
     """Bring the warehouse's mart in line with its ledgers by the least work, and return it as stored.
 
     If the ledgers have only had change sets since the mart was stored, just the cards that those touch are
     recomputed. If they have not changed at all, nothing is. The changes are read from the ledgers' own
     history, so none is missed when a job stops between updating a ledger and refreshing the mart.
+    The `excerpts` of an update save searching the ledgers again, provided that the mart lacks no earlier one.
     """
     tables = (warehouse.issuance, warehouse.redemptions)
     versions = [table.current().number for table in tables]
     label, stored_label = _LABEL.format(*versions, lifetime), warehouse.mart.current().label
     if label != stored_label:
         ledgers = _ledgers_as_of(warehouse, versions)
-        mart = _correct_stored_mart(warehouse, stored_label, ledgers, lifetime)
+        mart = _correct_stored_mart(warehouse, stored_label, ledgers, lifetime, excerpts)
         warehouse.mart.replace(cohort_mart(ledgers, lifetime) if mart is None else mart, label=label)
     return warehouse.mart.read()
 
@@ -76,7 +87,9 @@ def _built_from(label: str) -> list[int] | None:
     return [int(number) for number in found.groups()] if found else None
 
 
-def _correct_stored_mart(warehouse: Warehouse, label: str, now: Ledgers, lifetime: int) -> DataFrame | None:
+def _correct_stored_mart(
+    warehouse: Warehouse, label: str, now: Ledgers, lifetime: int, excerpts: LedgerExcerpts | None
+) -> DataFrame | None:
     """The stored mart corrected for the changes since it was built, or None if it cannot be traced to them."""
     built_from = _built_from(label)
     if not built_from:
@@ -87,12 +100,16 @@ def _correct_stored_mart(warehouse: Warehouse, label: str, now: Ledgers, lifetim
     if built_lifetime != lifetime or new_cards is None or new_redemptions is None:
         return None
 
-    then = _ledgers_as_of(warehouse, versions)
+    then = concerned = _ledgers_as_of(warehouse, versions)
+    if excerpts and [excerpt.taken_at for excerpt in excerpts] == versions:
+        concerned = Ledgers(*(excerpt.read(excerpt.taken_at) for excerpt in excerpts))
     # A corrected transaction may have moved to another card or month, so its old row is taken back.
-    old_redemptions = then.redemptions.join(new_redemptions, "redemption_id", "left_semi")
+    old_redemptions = concerned.redemptions.join(new_redemptions, "redemption_id", "left_semi")
     changes = LedgerChanges(new_cards, new_redemptions, materialize(old_redemptions, "replaced-rows"))
     mart = warehouse.mart.read()
-    return corrected_mart(mart, then, changes, horizon_near(mart, now), lifetime)
+    # A touched card is recomputed from all its transactions, not just the replaced ones.
+    before = Ledgers(concerned.issuance, then.redemptions)
+    return corrected_mart(mart, before, changes, horizon_near(mart, now), lifetime)
 
 
 def _ledgers_as_of(warehouse: Warehouse, versions: list[int]) -> Ledgers:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.ledgers import LIFETIME_MONTHS
+from unspent.operators.frames import union_all
 from unspent.operators.history import card_versions
 from unspent.operators.scope import key_scope
 from unspent.operators.updates import changed_rows, latest_updates, review_updates
-from unspent.plans.build import refresh_mart
+from unspent.plans.build import LedgerExcerpts, refresh_mart
 from unspent.schemas import ISSUANCE, REDEMPTION, LedgerSpec
 from unspent.sources.scratch import materialize
-from unspent.sources.table import Table
+from unspent.sources.table import Excerpt, Table
 from unspent.sources.warehouse import Warehouse
 
 
@@ -26,15 +27,20 @@ def accept_updates(
 
 
 def apply_updates(
-    updates: DataFrame, spec: LedgerSpec, warehouse: Warehouse, cards: DataFrame | None = None
+    updates: DataFrame,
+    spec: LedgerSpec,
+    warehouse: Warehouse,
+    cards: DataFrame | None = None,
+    excerpt: Excerpt | None = None,
 ) -> DataFrame:
     """Upsert a ledger from its queue, and return the rows that this `inserted` or `updated`.
 
     With `cards`, a message must name one of them. Nothing is deleted, and a repeated run changes nothing.
+    An `excerpt` of the ledger that covers the queue's keys is searched in its place.
     """
     ledger = warehouse.ledger(spec)
     incoming = accept_updates(updates, spec, warehouse.update_quarantine(spec), cards)
-    changes = materialize(changed_rows(incoming, ledger.read_keys(updates), spec), "changes")
+    changes = materialize(changed_rows(incoming, (excerpt or ledger).read_keys(updates), spec), "changes")
     if not changes.isEmpty():
         ledger.add(changes)
     return changes
@@ -55,6 +61,10 @@ def update_warehouse(
     issuance_updates: DataFrame, redemption_updates: DataFrame, warehouse: Warehouse, lifetime: int = LIFETIME_MONTHS
 ) -> DataFrame:
     """Apply both queues, cards first so that their transactions are accepted, and return the refreshed mart."""
-    apply_updates(issuance_updates, ISSUANCE, warehouse)
-    apply_updates(redemption_updates, REDEMPTION, warehouse, cards=warehouse.issuance.read())
-    return refresh_mart(warehouse, lifetime)
+    redemptions = Excerpt(warehouse.redemptions, redemption_updates)
+    # A correction can take a transaction away from a card that neither queue names.
+    card_ids = union_all(rows.select("card_id") for rows in (issuance_updates, redemption_updates, redemptions.read()))
+    issuance = Excerpt(warehouse.issuance, card_ids)
+    apply_updates(issuance_updates, ISSUANCE, warehouse, excerpt=issuance)
+    apply_updates(redemption_updates, REDEMPTION, warehouse, cards=issuance.read(), excerpt=redemptions)
+    return refresh_mart(warehouse, lifetime, LedgerExcerpts(issuance, redemptions))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unspent.sources.scratch import scratch_folder
 from unspent.sources.versions import CHANGES, EMPTY, FULL, MERGED, Version, VersionedFolder
 
 
@@ -132,3 +133,28 @@ class Table(VersionedFolder):
             number = F.substring_index(F.split_part("_file", F.lit("/"), F.lit(-2)), "_", 1).cast("long")
             rows = rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), number).alias("row")).select("row.*")
         return rows.select(*columns)
+
+
+class Excerpt(Table):
+    """A read-only view of `table` that has all rows of the keys in `batch`, and may lack any others.
+
+    The snapshot is searched for those keys once, so that a series of lookups does not scan and shuffle it for each.
+    Change sets are read where they are, including those published after version `taken_at`.
+    """
+
+    def __init__(self, table: Table, batch: DataFrame):
+        super().__init__(table.spark, table.path, table.schema, table.key, table.order)
+        self.taken_at = table.current().number
+        self._narrowed: dict[Version, Version] = {}
+        snapshot, _ = table._parts(self.taken_at)
+        for version in snapshot:
+            # The folder keeps its name, which is what tells a row's version.
+            path = f"{scratch_folder(self.spark, 'excerpt')}/{version.path.rpartition('/')[2]}"
+            table.read_keys(batch, version.number).write.parquet(path)
+            self._narrowed[version] = version._replace(path=path)
+
+    def publish(self, *arguments, **options) -> Version:
+        raise PermissionError(f"An excerpt of {self.path} lacks rows, so it cannot publish a version.")
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        return super()._scan([self._narrowed.get(version, version) for version in versions])
