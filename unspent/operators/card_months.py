stage_views: compute what the stages share only once

Symptom: The control totals of the seven stages shuffled three times their input, and read more than that back.
Evidence: On 0.08 GB the job wrote 236 MB of shuffle and read 364 MB; the transactions were summed by card and month twice, and three stages each ran the same join and window.
Fix: Store the latest dates, the monthly sums bucketed by card and the balance spans once, and define the views on those. Buckets grow in number with the ledgers, and no broadcast is added.
Effect: at 1 GB of input CPU 781 -> 617 s, shuffle 2.77 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.49 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 206 -> 126 MB; at 6 GB of input CPU 3708 -> 2538 s, shuffle 17.17 -> 9.30 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 9.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 733 -> 564 s, shuffle 2.49 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 206 -> 126 MB.

@@ -19,10 +19,13 @@ from unspent.operators.lifecycle import (
     horizon_month,
     last_observed_age,
     monthly_entries,
+    monthly_flows,
     span_months,
 )
+from unspent.operators.sizing import bounded_tasks
 from unspent.operators.skew import lookup
-from unspent.schemas import AGE, AMOUNT, MART, REDEMPTION, TOTAL
+from unspent.schemas import AGE, AMOUNT, LEDGER_SPECS, MART, REDEMPTION, TOTAL
+from unspent.sources.scratch import materialize, materialize_by
 
 SPINE_COLUMNS = ("card_id", "activity_month", "cohort_month", AGE, "issued_amount")
 
@@ -33,9 +36,10 @@ def card_calendar(issuance: DataFrame, last_age: Column) -> DataFrame:
     return _with_month(months).select(*SPINE_COLUMNS)
 
 
-def card_month_spine(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
-    """One row for each month in which an active card is observed."""
-    return card_calendar(ledgers.issuance, last_observed_age(horizon_month(ledgers), lifetime))
+def card_month_spine(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, horizon: Column | None = None) -> DataFrame:
+    """One row for each month in which an active card is observed. `horizon` is the ledgers', if already known."""
+    horizon = horizon_month(ledgers) if horizon is None else horizon
+    return card_calendar(ledgers.issuance, last_observed_age(horizon, lifetime))
 
 
 def active_redemptions(ledgers: Ledgers) -> DataFrame:
@@ -44,19 +48,23 @@ def active_redemptions(ledgers: Ledgers) -> DataFrame:
     return lookup(ledgers.redemptions.select(*REDEMPTION.columns), card_ids, "card_id", "left_semi")
 
 
-def card_month_redemption(ledgers: Ledgers) -> DataFrame:
-    """Each active card's net redemptions per month, including months outside its life."""
+def card_month_redemption(ledgers: Ledgers, flows: DataFrame | None = None) -> DataFrame:
+    """Each active card's net redemptions per month, including months outside its life.
+
+    `flows` are the `monthly_flows` of all cards, if already known.
+    """
     card_ids = active_cards(ledgers.issuance).select("card_id")
-    entries = monthly_entries(ledgers.redemptions).toDF("card_id", "activity_month", "month_redeemed")
+    entries = monthly_entries(ledgers.redemptions, flows).toDF("card_id", "activity_month", "month_redeemed")
     return entries.join(card_ids, "card_id")
 
 
-def card_month_totals(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> DataFrame:
-    """The spine with each month's net redemptions, 0 if it was quiet, and their unclamped running total."""
-    cards = card_terms(ledgers.issuance).select("card_id", "cohort", "issued_amount")
-    spans = balance_spans(cards, ledgers.redemptions, horizon_month(ledgers), lifetime).withColumns(
-        {"cohort_month": month_date("cohort"), "flow": to_money("flow"), "net": to_money("net")}
-    )
+def card_month_totals(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, spans: DataFrame | None = None) -> DataFrame:
+    """The spine with each month's net redemptions, 0 if it was quiet, and their unclamped running total.
+
+    `spans` are the `balance_spans` of the active cards, if already known.
+    """
+    spans = _card_spans(ledgers, horizon_month(ledgers), lifetime) if spans is None else spans
+    spans = spans.withColumns({"cohort_month": month_date("cohort"), "flow": to_money("flow"), "net": to_money("net")})
     return _with_month(span_months(spans)).select(
         *SPINE_COLUMNS, F.col("flow").alias("month_redeemed"), F.col("net").alias("running_redeemed")
     )
@@ -110,15 +118,24 @@ def cohort_rollup(card_months: DataFrame) -> DataFrame:
     return cohorts.to(MART.schema)
 
 
-def register_stages(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> list[str]:
-    """Make the seven stages from ledgers to card-months available to `spark.sql`, and return their names."""
-    totals = card_month_totals(ledgers, lifetime)
+def register_stages(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, share_work: bool = False) -> list[str]:
+    """Make the seven stages from ledgers to card-months available to `spark.sql`, and return their names.
+
+    Each is computed from the ledgers whenever it is queried. With `share_work`, what they have in common is stored at
+    once instead, which pays if several are queried.
+    """
+    dates = _latest_dates(ledgers) if share_work else ledgers
+    horizon, flows, spans = horizon_month(dates), None, None
+    if share_work:
+        flows = _flows_by_card(ledgers)
+        spans = materialize(_card_spans(ledgers, horizon, lifetime, flows), "balance-spans")
+    totals = card_month_totals(ledgers, lifetime, spans)
     capped = with_cumulative(totals)
     stages = {
         "active_cards": active_cards(ledgers.issuance),
-        "horizon": data_horizon(ledgers),
-        "card_month_spine": card_month_spine(ledgers, lifetime),
-        "card_month_redemption": card_month_redemption(ledgers),
+        "horizon": data_horizon(dates),
+        "card_month_spine": card_month_spine(ledgers, lifetime, horizon),
+        "card_month_redemption": card_month_redemption(ledgers, flows),
         "card_month_joined": totals.drop("running_redeemed"),
         "card_month_capped": capped,
         "card_month_final": with_expiration_flag(capped, lifetime),
@@ -146,10 +163,28 @@ def stage_control_totals(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS) -> D
             F.count("*").alias("row_count"),
             sum_or_zero(amounts[name]).cast(TOTAL).alias("control_total"),
         )
-        for name in register_stages(ledgers, lifetime)
+        for name in register_stages(ledgers, lifetime, share_work=True)
     )
 
 
+def _card_spans(ledgers: Ledgers, horizon: Column, lifetime: int, flows: DataFrame | None = None) -> DataFrame:
+    cards = card_terms(ledgers.issuance).select("card_id", "cohort", "issued_amount")
+    return balance_spans(cards, ledgers.redemptions, horizon, lifetime, flows).drop("end_age")
+
+
+def _latest_dates(ledgers: Ledgers) -> Ledgers:
+    """Each ledger's latest date, stored. It is all that the horizon needs of them."""
+    latest = (rows.agg(F.max(spec.date).alias(spec.date)) for rows, spec in zip(ledgers, LEDGER_SPECS))
+    return Ledgers(*(materialize(row, "latest-date") for row in latest))
+
+
+def _flows_by_card(ledgers: Ledgers) -> DataFrame:
+    """The `monthly_flows`, stored in as many buckets by card as their joins with the cards need tasks."""
+    issuance, redemptions = ledgers
+    buckets = bounded_tasks(redemptions, issuance) or issuance.sparkSession.sparkContext.defaultParallelism
+    return materialize_by(monthly_flows(redemptions, issuance).drop("paid"), "card_id", buckets, "monthly-flows")
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     age = F.col("age")
     return rows.withColumns({"activity_month": month_date(F.col("cohort") + age), AGE: age.cast("smallint")})

@@ -110,9 +110,13 @@ def monthly_flows(redemptions: DataFrame, *partners: DataFrame, **measures: Colu
     return months.agg(*(total.alias(name) for name, total in (sums | measures).items()))
 
 
-def monthly_entries(redemptions: DataFrame) -> DataFrame:
-    """The ledger condensed to one net entry per card and month. It gives every card the same balances."""
-    return monthly_flows(redemptions).select(
+def monthly_entries(redemptions: DataFrame, flows: DataFrame | None = None) -> DataFrame:
+    """The ledger condensed to one net entry per card and month. It gives every card the same balances.
+
+    `flows` are the ledger's `monthly_flows`, if already known.
+    """
+    flows = monthly_flows(redemptions) if flows is None else flows
+    return flows.select(
         "card_id", month_date("month").alias("redemption_date"), to_money("flow").alias("redemption_amount")
     )
 
@@ -158,7 +162,12 @@ def closing_balances(cards: DataFrame, redemptions: DataFrame, lifetime: int = L
 
 
 def balance_spans(
-    cards: DataFrame, redemptions: DataFrame, horizon: Column, lifetime: int = LIFETIME_MONTHS, **finals: Column
+    cards: DataFrame,
+    redemptions: DataFrame,
+    horizon: Column,
+    lifetime: int = LIFETIME_MONTHS,
+    flows: DataFrame | None = None,
+    **finals: Column,
 ) -> DataFrame:
     """Each card's observed life, cut into the stretches over which its `net` total stands still.
 
@@ -168,7 +177,10 @@ def balance_spans(
 
     Each of `finals`, an expression of the card and `net`, is added with the value that it has in the card's last
     span. Unlike a window over the result, this takes no further sort.
+
+    `flows` are the `monthly_flows` of `redemptions`, if already known.
     """
+    flows = monthly_flows(redemptions, cards) if flows is None else flows
     by_age = Window.partitionBy("card_id").orderBy("age")
     age, end_age = F.col("age"), F.col("end_age")
     nothing = F.lit(0).cast("long")
@@ -182,7 +194,7 @@ def balance_spans(
     )
     lateness, whole_life = F.struct(age, -F.col("position")), Window.partitionBy("card_id")
     return (
-        card_activity(cards, monthly_flows(redemptions, cards), lifetime, keep_unused=True)
+        card_activity(cards, flows, lifetime, keep_unused=True)
         .withColumns(
             {"net": running_net(), "next_age": F.lead("age").over(by_age), "position": F.row_number().over(by_age)}
         )

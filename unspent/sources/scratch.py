@@ -55,6 +55,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """The same in `buckets` by `key`, so that joins and windows on that key read the rows without a shuffle."""
+    spark, name = rows.sparkSession, f"unspent_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows")
+    # Spark learns of buckets only through the catalog. The DataFrame remembers them, so the entry can go at once.
+    stored = spark.table(name)
+    spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": name})
+    return stored
+
+
 @contextmanager
 def interim_table(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> Iterator[DataFrame]:
     """The rows that `build` returns, stored until the block ends. What it took to make them is removed at once."""
