@@ -15,7 +15,7 @@ from tests.samples import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, frame, ledgers_of, rows_of, write_data_folder
 from unspent import read_ledgers
 from unspent.operators.mart import in_reporting_types
-from unspent.operators.scope import live_card_scope
+from unspent.operators.scope import live_card_scope, outline_of
 from unspent.queries import streams
 from unspent.schemas import REDEMPTION
 from unspent.sources.parquet import INPUT_SCHEMAS, stream_files
@@ -170,6 +170,38 @@ def test_later_batches_read_only_the_cards_that_are_alive_in_their_months(spark,
     assert len(expired) >= 6 and rows_of(second) == rows_of(first) and second.count() == 40
 
 
+def test_alerts_take_four_passes_over_a_batch(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cards = [(name, "U", "2024-01-05", 9_000, "USD", "ACTIVE") for name in ("POOLED", "RARE")]
+    uses = [(f"R{number:05}", "POOLED" if number else "RARE", "2024-02-01", 1) for number in range(10_000)]
+    data_dir = write_data_folder(tmp_path / "data", card_issuance=cards, card_redemption=uses)
+    job, stream = open_job("overdraft_alerts", spark, data_dir, str(tmp_path / "job"))
+    query = job.start(stream)
+    query.awaitTermination()
+    assert rows_of(job.result()) == [("R09001", "POOLED", 9_000, 9_001, 1)]
+    # Spark counts a batch's rows each time that they are read.
+    assert len(uses) <= sum(progress.numInputRows for progress in query.recentProgress) <= 4 * len(uses)
+
+
+def test_alerts_skip_nulls_and_count_repeated_rows(spark, tmp_path):
+    # Rows made up for the test, which break the ledgers' constraints on purpose.
+    cards = [(name, "U", "2024-01-05", 10, "USD", "ACTIVE") for name in ("A", "B", "B", None)]
+    uses = [*[("R1", "A", "2024-02-01", 6)] * 2, ("R0", "A", None, 20), ("R2", "A", "2024-02-01", None)]
+    uses += [(None, "B", "2024-03-01", 11), ("R3", None, "2024-02-01", 20)]
+    data_dir = write_data_folder(tmp_path, card_issuance=cards, card_redemption=uses)
+    assert rows_of(streams.stream_overdraft_alerts(spark, data_dir)) == [(None, "B", 10, 11, 1), ("R1", "A", 10, 12, 2)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 8, 300])
+def test_an_outline_admits_the_same_cards_as_its_batch(spark, size):
+    cards = [(f"K{number:03}", "U", f"{2000 + number % 25}-01-05", 10, "USD", "ACTIVE") for number in range(500)]
+    uses = [("R", "K024", None, 1), ("R", None, "2024-06-01", 1), *(("R", card[0], card[2], 1) for card in cards[50:])]
+    issuance, batch = ledgers_of(spark, cards, uses[:size])
+    outline = outline_of(batch)
+    admitted, expected = (rows_of(issuance.where(live_card_scope(rows, 24))) for rows in (outline.rows, batch))
+    assert (outline.size, admitted) == (size, expected)
+
+
 def test_a_job_whose_progress_was_lost_refuses_to_run(spark, tmp_path, whole_tables):
     job, stream = open_job("card_balances", spark, whole_tables, str(tmp_path))
     job.balances.add(job.balances.read(), number=5)

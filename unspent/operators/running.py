stream_overdraft_alerts: stop repeating passes over each batch

Symptom: Every micro-batch of transactions was read seven times.
Evidence: On 0.08 GB the job read 26,720,817 rows for 3,122,133 transactions; their months, card ranges and count took a pass each, and the join to the cards at risk ran twice.
Fix: Take the months, ranges and count from one pass, and store the joined rows of the cards at risk for both steps of the running total. Pooled cards are cut into the same blocks as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 732 -> 720 s, shuffle 2.45 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 421 -> 387 MB; at 6 GB of input CPU 2851 -> 2668 s, shuffle 14.93 -> 14.81 GB, spill 0.00 -> 0.00 GB, read 22.98 -> 14.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 420 MB; with hot keys, at 1 GB of input CPU 740 -> 710 s, shuffle 2.26 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 454 -> 420 MB.

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from unspent.sources.scratch import materialize
+
 # With this many blocks to a shuffle partition, their uneven sizes average out.
 BLOCKS_PER_PARTITION = 32
 MIN_BLOCK_ROWS = 1_000
@@ -39,15 +41,18 @@ class CardBlocks:
     """`transactions` cut into blocks along the columns in `order`, which must tell one card's rows apart.
 
     `rows` is `transactions` with each row's `block`. It may be filtered and joined before `accumulate`.
+    `size` is the number of `transactions`, if already known.
     """
 
-    def __init__(self, transactions: DataFrame, order: list[str], min_block_rows: int = MIN_BLOCK_ROWS):
+    def __init__(
+        self, transactions: DataFrame, order: list[str], min_block_rows: int = MIN_BLOCK_ROWS, size: int | None = None
+    ):
         partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
         self._order = order
         self._max_cuts = 2 * blocks - 1
         positioned = transactions.withColumn("position", F.struct(*order))
-        self._cuts = F.broadcast(self._choose_cuts(positioned, blocks, min_block_rows))
+        self._cuts = F.broadcast(self._choose_cuts(positioned, blocks, min_block_rows, size))
         self.rows = self._assign_blocks(positioned).drop("position")
 
     def with_cards(self, cards: DataFrame) -> DataFrame:
@@ -57,14 +62,21 @@ class CardBlocks:
         per_block = cards.join(self._cuts, "card_id", "left").withColumn("block", F.explode(blocks)).drop("cuts")
         return per_block.join(self.rows, ["card_id", "block"])
 
-    def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """`rows` with each of `totals` aggregated over the card's rows up to this one."""
+    def accumulate(self, rows: DataFrame, store: bool = False, **totals: Running) -> DataFrame:
+        """`rows` with each of `totals` aggregated over the card's rows up to this one.
+
+        This takes two passes over `rows`. With `store` they are computed once and written down in between, which pays
+        if they are a small part of the transactions. The totals must then have new names.
+        """
 
         def in_block(total: Running) -> Column:
             in_order = Window.partitionBy("card_id", "block").orderBy(*self._order)
             last = Window.currentRow if total.includes_own else -1
             return total.aggregate(total.value).over(in_order.rowsBetween(Window.unboundedPreceding, last))
 
+        totalled = rows.withColumns({name: in_block(total) for name, total in totals.items()})
+        if store:
+            rows = totalled = materialize(totalled, "block-totals")
         earlier_blocks = Window.partitionBy("card_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (total.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, total in totals.items())
         block_starts = (
@@ -74,19 +86,21 @@ class CardBlocks:
             .select("card_id", "block", F.struct(*carried).alias("carried"))
         )
         return (
-            rows.withColumns({name: in_block(total) for name, total in totals.items()})
-            .join(F.broadcast(block_starts), ["card_id", "block"], "left")
+            totalled.join(F.broadcast(block_starts), ["card_id", "block"], "left")
             .withColumns({name: total.combine(F.col("carried")[name], F.col(name)) for name, total in totals.items()})
             .drop("carried", "block")
         )
 
-    def _choose_cuts(self, rows: DataFrame, blocks: int, min_block_rows: int) -> DataFrame:
+    def _choose_cuts(self, rows: DataFrame, blocks: int, min_block_rows: int, size: int | None) -> DataFrame:
         """The sorted positions at which to cut each card that is large enough to draw several.
 
         Rows are drawn by their hash, so every evaluation and every retry finds the same cuts. The cuts decide
         only where the work is done: any choice of them gives the same totals.
         """
-        block_rows = rows.agg(F.greatest(F.floor(F.count("*") / blocks), F.lit(min_block_rows))).scalar()
+        if size is None:
+            block_rows = rows.agg(F.greatest(F.floor(F.count("*") / blocks), F.lit(min_block_rows))).scalar()
+        else:
+            block_rows = F.lit(max(size // blocks, min_block_rows))
         return (
             rows.select("card_id", "position", F.xxhash64("card_id", *self._order).alias("draw"))
             .where(F.pmod("draw", block_rows) == 0)

@@ -6,6 +6,7 @@ statistics rule out files, row groups and pages of a table that is stored in the
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,31 @@ from unspent.ledgers import expiry_age
 MAX_RANGES = 32
 
 
+class Outline(NamedTuple):
+    """The `size` of a batch of transactions, and a few `rows` that have the same `live_card_scope` as all of it."""
+
+    size: int
+    rows: DataFrame
+
+
+def outline_of(transactions: DataFrame) -> Outline:
+    """The outline, from one pass over the transactions. `MAX_RANGES` and the calendar bound its rows."""
+    size, ends, months = 0, [], set()
+    measures = (F.count("*"), F.min("card_id"), F.max("card_id"), F.collect_set(month_number("redemption_date")))
+    for _, count, low, high, seen in transactions.groupBy(_range_number("card_id")).agg(*measures).collect():
+        size += count
+        ends += [low, high]
+        months.update(seen)
+    pairs = transactions.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(ends).cast("array<string>")).alias("card_id"),
+        F.explode(F.lit(sorted(months)).cast("array<int>")).alias("month"),
+    )
+    return Outline(size, pairs.select("card_id", month_date("month").alias("redemption_date")))
+
+
 def key_scope(batch: DataFrame, key: str) -> Column:
     """True for every `key` of the batch, null included: the very keys if they are few, or else ranges around them."""
-    groups = batch.groupBy(F.pmod(F.xxhash64(key), MAX_RANGES)).agg(F.min(key), F.max(key)).collect()
+    groups = batch.groupBy(_range_number(key)).agg(F.min(key), F.max(key)).collect()
     ranges = _merged([(low, high) for _, low, high in groups if low is not None])
     return reduce(or_, (F.col(key).between(low, high) for low, high in ranges), F.isnull(key))
 
@@ -41,6 +64,10 @@ def live_card_scope(transactions: DataFrame, lifetime: int) -> Column:
     return month_scope("issuance_date", months, before=expiry_age(lifetime)) & key_scope(transactions, "card_id")
 
 
+def _range_number(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), MAX_RANGES)
+
+
 def _merged(ranges: list[tuple]) -> list[tuple]:
     """At most `MAX_RANGES` ranges that do not overlap and cover all given ones."""
     merged = []

@@ -8,7 +8,7 @@ from unspent.ledgers import LIFETIME_MONTHS
 from unspent.operators.cards import is_within_life
 from unspent.operators.lifecycle import card_activity, card_terms, monthly_flows
 from unspent.operators.running import CardBlocks, running_sum
-from unspent.operators.scope import live_card_scope
+from unspent.operators.scope import live_card_scope, outline_of
 from unspent.schemas import AMOUNT, DATE, LONG, TEXT, TOTAL, schema_of
 from unspent.sources.scratch import materialize
 from unspent.streaming.job import FixedCards, StreamingJob, by_month_and_card
@@ -33,7 +33,8 @@ class OverdraftAlerts(StreamingJob):
         self.totals = self.table("totals", TOTAL_SCHEMA, "card_id", by_month_and_card("issuance_date"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        scope = live_card_scope(batch, self.lifetime)
+        outline = outline_of(batch)
+        scope = live_card_scope(outline.rows, self.lifetime)
         cards = card_terms(self.cards.read(scope)).select("card_id", "issuance_date", "cohort", "face")
         openings = self.totals.read_keys(batch, number - 1, scope).select("card_id", F.col("net").alias("opening"))
         touched = materialize(
@@ -46,19 +47,20 @@ class OverdraftAlerts(StreamingJob):
         )
         # Only a card whose payments alone would overdraw it can alert, so only its rows are put in order.
         at_risk = touched.where(F.col("opening") + F.col("paid") > F.col("face")).drop("flow", "paid")
-        self.alerts.add(self._crossings(batch, at_risk), number)
+        self.alerts.add(self._crossings(batch, outline.size, at_risk), number)
         self.totals.add(touched.withColumn("net", F.col("opening") + F.col("flow")), number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _crossings(self, batch: DataFrame, cards: DataFrame) -> DataFrame:
-        blocks = CardBlocks(batch, ["posted_at", "redemption_id"])
-        counted = blocks.with_cards(cards).where(is_within_life(self.lifetime))
+    def _crossings(self, batch: DataFrame, size: int, cards: DataFrame) -> DataFrame:
+        blocks = CardBlocks(batch, ["posted_at", "redemption_id"], size=size)
+        in_life = blocks.with_cards(cards).where(is_within_life(self.lifetime))
+        counted = in_life.drop("issuance_date", "cohort", "redemption_date")
         cents, face = to_cents("redemption_amount"), F.col("face")
         net = F.col("opening") + F.col("in_batch")
         return (
-            blocks.accumulate(counted, in_batch=running_sum(cents))
+            blocks.accumulate(counted, store=True, in_batch=running_sum(cents))
             .where((net > face) & (net - cents <= face))
             .select(
                 "redemption_id",
