@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.samples import WORKED_CARDS, WORKED_REDEMPTIONS
-from tests.support import frame, ledgers_of, month, rows_of
+from tests.support import frame, ledgers_of, month, physical_plan, rows_of
 from unspent import Warehouse, cohort_mart
 from unspent.operators.corrections import mart_restatement
 from unspent.plans import build
@@ -139,6 +139,31 @@ def test_an_excerpt_never_takes_the_place_of_its_table(spark, warehouse):
     assert (excerpt.read().count(), warehouse.issuance.read().count()) == (1, len(WORKED_CARDS))
 
 
+def test_a_full_build_seeks_the_horizon_only_after_its_last_movement(warehouse, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    monkeypatch.setattr(warehouse.mart, "replace", lambda rows, label: plans.append(physical_plan(rows)))
+    build.refresh_mart(warehouse)
+    assert "GreaterThanOrEqual(issuance_date," in plans[0] and "GreaterThanOrEqual(redemption_date," in plans[0]
+
+
+# Rows made up for the test, some of which break the ledgers' constraints on purpose.
+@pytest.mark.parametrize(
+    "cards, uses",
+    [
+        ([("A", "2024-01-05", "ACTIVE")] * 2, [("A", "2024-03-31"), ("A", None)]),
+        ([("A", "2024-01-05", "ACTIVE"), ("B", "2024-02-01", "VOIDED")], []),
+        ([("A", "2024-01-05", "ACTIVE")], [("A", "2024-02-01"), (None, "2024-06-01")]),
+        ([("A", None, "ACTIVE")], [("A", "2024-02-01")]),
+        ([], []),
+    ],
+)
+def test_an_eager_mart_has_the_same_horizon_whichever_row_sets_it(spark, cards, uses):
+    cards = [(name, "U", date, 50, "USD", status) for name, date, status in cards]
+    ledgers = ledgers_of(spark, cards, [("R", name, date, 10) for name, date in uses])
+    assert rows_of(cohort_mart(ledgers, eager=True)) == rows_of(cohort_mart(ledgers))
+
+
 def test_another_lifetime_rebuilds_the_mart(warehouse):
     build.refresh_mart(warehouse)
     assert build.refresh_mart(warehouse, lifetime=2).count() == 6

@@ -22,17 +22,25 @@ from unspent.operators.lifecycle import (
     monthly_flows,
     running_net,
 )
-from unspent.schemas import AGE, COHORT_AMOUNT, INT, LONG, TOTAL, schema_of
+from unspent.schemas import AGE, COHORT_AMOUNT, INT, LEDGER_SPECS, LONG, TOTAL, schema_of
+from unspent.sources.scratch import materialize
 
 MOVEMENT_MEASURES = ("cards", "issued", "flow", "redeemed")
 
 
-def cohort_mart(ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = ()) -> DataFrame:
+def cohort_mart(
+    ledgers: Ledgers, lifetime: int = LIFETIME_MONTHS, by: Sequence[str] = (), eager: bool = False
+) -> DataFrame:
     """One row per cohort and observed month, and per value of the card columns named in `by`.
 
-    Currencies are added without conversion unless `by` includes `currency`.
+    Currencies are added without conversion unless `by` includes `currency`. With `eager`, the movements are computed
+    and stored at once, which spares the pass over both ledgers for the horizon.
     """
-    return mart_from_movements(cohort_movements(ledgers, lifetime, by), horizon_month(ledgers), lifetime, by)
+    movements = cohort_movements(ledgers, lifetime, by)
+    if not eager:
+        return mart_from_movements(movements, horizon_month(ledgers), lifetime, by)
+    movements = materialize(movements, "movements")
+    return mart_from_movements(movements, _horizon_given(movements, ledgers), lifetime, by)
 
 
 def in_reporting_types(rows: DataFrame) -> DataFrame:
@@ -146,3 +154,13 @@ def mart_columns(lifetime: int) -> list[Column]:
         is_expired.alias("is_expired"),
         to_money(only_if(is_expired, balance)).alias("breakage_amount"),
     ]
+
+
+def _horizon_given(movements: DataFrame, ledgers: Ledgers) -> Column:
+    """The horizon of `ledgers`. Only rows after their last movement can extend it, so scans skip files without any."""
+    last_moved = movements.agg(F.max(F.col("cohort") + F.col("age"))).first()[0]
+    if last_moved is None:
+        return horizon_month(ledgers)
+    next_month = month_date(F.lit(last_moved + 1))
+    later = Ledgers(*(rows.where(F.col(spec.date) >= next_month) for rows, spec in zip(ledgers, LEDGER_SPECS)))
+    return F.coalesce(horizon_month(later), F.lit(last_moved))

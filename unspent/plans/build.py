@@ -58,7 +58,7 @@ def refresh_mart(
     if label != stored_label:
         ledgers = _ledgers_as_of(warehouse, versions)
         mart = _correct_stored_mart(warehouse, stored_label, ledgers, lifetime, excerpts)
-        warehouse.mart.replace(cohort_mart(ledgers, lifetime) if mart is None else mart, label=label)
+        warehouse.mart.replace(cohort_mart(ledgers, lifetime, eager=True) if mart is None else mart, label=label)
     return warehouse.mart.read()
 
 
